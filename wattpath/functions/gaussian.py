@@ -1,6 +1,7 @@
 """Gaussian beliefs held in the columns ``mean``, ``variance`` and ``noise_variance``."""
 
 import math
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from wattpath.functions.numeric import is_finite, is_non_negative, is_positive
 
 
+@cache
 def can_route() -> Column:
     """True for beliefs from which a routing weight can be made."""
     return is_finite("mean") & is_non_negative("variance")
 
 
+@cache
 def can_learn() -> Column:
     """True for beliefs that observations change. Zero variance means that the cost is known."""
     return is_finite("mean") & is_positive("variance") & is_positive("noise_variance")

@@ -25,6 +25,16 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of one or more conditions."""
+    return reduce(operator.or_, conditions)
+
+
+def is_missing(value: ColumnOrName) -> Column:
+    """True for null and NaN."""
+    return F.isnull(value) | F.isnan(value)
+
+
 def is_present(*values: ColumnOrName) -> Column:
     """True if no value is null."""
     return all_of(as_column(value).isNotNull() for value in values)

@@ -34,13 +34,11 @@ class BlockNetwork:
     Attributes:
         edges: the input columns and ``block``; for a search also ``scenario`` and ``weight``.
         junctions: ``id`` and ``blocks``, the blocks that touch the junction.
-        gates: ``id`` and ``block``, one row for each gate and block that touches it.
         scenarios: the scenarios' names, unless they come from data.
     """
 
     edges: DataFrame
     junctions: DataFrame
-    gates: DataFrame
     n_blocks: int
     n_edges: int
     n_vertices: int
@@ -89,27 +87,24 @@ def split_into_blocks(edges: DataFrame, part_col: str | None = None) -> BlockNet
     ``segment_id`` otherwise. A junction with very many edges is simply spread over many blocks.
 
     Args:
-        part_col: a column of small integers that holds an existing layout. Each part then
-            becomes a block, or several if it is too large for one task.
+        part_col: a column that holds an existing layout, its parts numbered from 0. Each part
+            then becomes a block, or several if it is too large for one task.
     """
-    spark = edges.sparkSession
-    located, size = measured(
-        stage, edges.withColumn("place", _place(edges)), F.count("*").alias("n_edges")
-    )
-    n_edges = size["n_edges"]
+    spark, n_edges = edges.sparkSession, edges.count()
     n_ranges = math.ceil(n_edges / _max_block_edges(spark))
+    located = edges.withColumn("place", _place(edges))
     if part_col is None:
         worthwhile = math.ceil(n_edges / WORTHWHILE_BLOCK_EDGES)
         n_ranges = max(2, n_ranges, min(worthwhile, spark.sparkContext.defaultParallelism))
-        ranges = located.repartitionByRange(n_ranges, "place", "segment_id")
-        blocks = stage(ranges.withColumn("block", F.spark_partition_id()).drop("place"))
+        located = located.repartitionByRange(n_ranges, "place", "segment_id")
+        block = F.spark_partition_id()
     elif n_ranges > 1:
+        located = located.repartitionByRange(n_ranges, part_col, "place", "segment_id")
         # Range and part numbers both rise along the sort order, so their sum names the pair.
-        ranges = located.repartitionByRange(n_ranges, part_col, "place", "segment_id")
-        block = F.spark_partition_id() + F.col(part_col).cast("int")
-        blocks = stage(ranges.withColumn("block", block).drop("place"))
+        block = F.spark_partition_id() + F.col(part_col)
     else:
-        blocks = located.withColumn("block", F.col(part_col).cast("int")).drop("place")
+        block = F.col(part_col)
+    blocks = stage(located.withColumn("block", block.cast("int")).drop("place"))
 
     ends = blocks.select("block", F.explode(F.array("from_id", "to_id")).alias("id"))
     junctions, extent = measured(
@@ -118,9 +113,8 @@ def split_into_blocks(edges: DataFrame, part_col: str | None = None) -> BlockNet
         F.count("*").alias("n_vertices"),
         F.max(F.array_max("blocks")).alias("last_block"),
     )
-    gates = junctions.where(F.size("blocks") > 1).select("id", F.explode("blocks").alias("block"))
     n_blocks = (extent["last_block"] or 0) + 1
-    return BlockNetwork(blocks, junctions, stage(gates), n_blocks, n_edges, extent["n_vertices"])
+    return BlockNetwork(blocks, junctions, n_blocks, n_edges, extent["n_vertices"])
 
 
 def _place(edges: DataFrame) -> Column:

@@ -5,7 +5,7 @@ keeps nothing between steps, so Spark may rerun it anywhere.
 """
 
 import itertools
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,24 +16,26 @@ REGENERATION = 1 - 1e-9
 SWEEPS_PER_CYCLE_CHECK = 64
 
 _MAX_HOPS = 2**28
-
 _LEG = pa.list_(pa.struct([("segment_id", pa.int64()), ("id", pa.int64())]))
-OFFER_SCHEMA = pa.schema(
+
+# A label describes the best known route of one search to the junction ``id``.
+LABEL_SCHEMA = pa.schema(
     [
         ("scenario", pa.string()),
         ("search_id", pa.int64()),
         ("id", pa.int64()),
-        ("score", pa.float64()),
+        ("score", pa.float64()),  # the cost that ranks routes; -inf reports a negative cycle
         ("tie_score", pa.float64()),
         ("source_id", pa.int64()),
         ("hops", pa.int32()),
         ("prev_segment_id", pa.int64()),
         ("prev_id", pa.int64()),
-        ("owner", pa.int32()),
-        ("step", pa.int32()),
-        ("totals", pa.list_(pa.float64())),
-        ("trail", pa.list_(pa.struct([("step", pa.int32()), ("id", pa.int64())]))),
-        ("leg", _LEG),
+        ("blocks", pa.list_(pa.int32())),  # the blocks that share the junction, if it is a gate
+        ("owner", pa.int32()),  # the block that made the label
+        ("step", pa.int32()),  # the step that made it
+        ("totals", pa.list_(pa.float64())),  # the exact cost, then the carried sums
+        ("trail", pa.list_(pa.struct([("step", pa.int32()), ("id", pa.int64())]))),  # ends of legs
+        ("leg", _LEG),  # the edges driven inside the owner; stored only by the step that made it
     ]
 )
 
@@ -42,8 +44,7 @@ class _NegativeCycle(Exception):
     """Costs inside the block would fall for ever."""
 
 
-@dataclass
-class _Forest:
+class _Forest(NamedTuple):
     """The best routes inside a block, as arrays by junction number."""
 
     score: np.ndarray
@@ -58,18 +59,19 @@ class _Block:
     """A block's edges, sorted by origin, with its junctions numbered from zero."""
 
     def __init__(self, rows: pa.Table):
-        is_edge = rows["segment_id"].is_valid().to_numpy()
+        is_edge = rows["blocks"].is_null().to_numpy()
         ends = np.stack([rows["from_id"].to_numpy(), rows["to_id"].to_numpy()])
         self.ids, (tail, head) = np.unique(ends, return_inverse=True)
-        self.is_gate = np.zeros(len(self.ids), dtype=bool)
-        self.is_gate[tail[~is_edge]] = True
+        self.gate_row = np.full(len(self.ids), -1)
+        self.gate_row[tail[~is_edge]] = np.arange((~is_edge).sum())
+        self.gate_blocks = rows["blocks"].drop_null()
 
-        order = np.flatnonzero(is_edge)[np.argsort(tail[is_edge], kind="stable")]
+        order = np.flatnonzero(is_edge)[np.argsort(tail[is_edge])]
         self.tail, self.head = tail[order], head[order]
         self.segment_id = rows["segment_id"].fill_null(0).to_numpy()[order]
-        amounts = [column.to_numpy() for column in rows["amounts"].flatten()]
-        self.amounts = np.stack(amounts, axis=1)[order]
-        self.score = np.maximum(self.amounts[:, 0], self.amounts[:, 0] * REGENERATION)
+        amounts = [column.to_numpy()[order] for column in rows["amounts"].flatten()]
+        self.amounts = np.stack(amounts, axis=1)
+        self.score = np.maximum(amounts[0], amounts[0] * REGENERATION)
         self.tie_break = rows["tie_break"].to_numpy()[order]
 
     def grow(self, labels: pa.Table, at: np.ndarray) -> _Forest:
@@ -86,7 +88,7 @@ class _Block:
         for known, step in criteria:
             values, tail, head = np.full(size, np.inf), self.tail[ties], self.head[ties]
             values[at[unbeaten]] = known[unbeaten]
-            _settle(values, at[unbeaten], tail, head, step[ties])
+            _lower(values, at[unbeaten], tail, head, step[ties])
             ties = ties[(values[tail] + step[ties] == values[head]) & (values[head] < np.inf)]
             unbeaten &= values[at] == known
             least.append(values)
@@ -126,44 +128,14 @@ class _Block:
         return pa.ListArray.from_arrays(offsets, driven)
 
 
-def _settle(
-    values: np.ndarray, frontier: np.ndarray, tail: np.ndarray, head: np.ndarray, step: np.ndarray
-) -> None:
-    """Lower ``values`` in place along edges sorted by ``tail``, until none improves."""
-    size = len(values)
-    degree = np.bincount(tail, minlength=size)
-    stop = np.cumsum(degree)
-    parent = np.full(size + 1, size)
-    for sweep in itertools.count(1):
-        fan = degree[frontier]
-        edge = np.repeat(stop[frontier] - np.cumsum(fan), fan) + np.arange(fan.sum())
-        offer = values[tail[edge]] + step[edge]
-        better = offer < values[head[edge]]
-        edge, offer = edge[better], offer[better]
-        if not edge.size:
-            return
-        np.minimum.at(values, head[edge], offer)
-        edge = edge[offer == values[head[edge]]]
-        parent[head[edge]] = tail[edge]
-        frontier = np.unique(head[edge])
-        if sweep % SWEEPS_PER_CYCLE_CHECK == 0 and (step < 0).any():
-            # Parents lead back to a starting point unless they run round a negative cycle.
-            ancestor = parent
-            for _ in range(size.bit_length()):
-                ancestor = ancestor[ancestor]
-            if (ancestor != size).any():
-                raise _NegativeCycle
-
-
-@dataclass(frozen=True)
-class Relaxation:
+class Relaxation(NamedTuple):
     """One step's work on a block.
 
     Attributes:
         step: the number stamped on the new labels.
         with_legs: attach to each label the edges that its route drives inside the block.
         interior: label the junctions that have no label yet, to finish a search. Otherwise only
-            gates and labelled junctions get offers, and only if a fresh label leads to them.
+            gates and labelled junctions get offers, and only if news leads to them.
     """
 
     step: int
@@ -172,14 +144,15 @@ class Relaxation:
 
     def run(self, labels: pa.Table, edges: pa.Table) -> pa.Table:
         """The offers of all searches that have labels in the block."""
-        offers = [OFFER_SCHEMA.empty_table()]
+        offers = [LABEL_SCHEMA.empty_table()]
         search_ids = labels["search_id"].to_numpy()
-        due = np.unique(search_ids[labels["fresh"].to_numpy() | self.interior])
+        due = np.unique(search_ids[_is_news(labels) | self.interior])
         if due.size and edges.num_rows:
             block = _Block(edges)
             inside = np.isin(labels["id"].to_numpy(), block.ids)
             for search_id in np.intersect1d(due, search_ids[inside]):
-                offers.append(self._offers(block, labels.filter(inside & (search_ids == search_id))))
+                own = labels.filter(inside & (search_ids == search_id))
+                offers.append(self._offers(block, own))
         return pa.concat_tables(offers).combine_chunks()
 
     def _offers(self, block: _Block, labels: pa.Table) -> pa.Table:
@@ -189,12 +162,12 @@ class Relaxation:
         except _NegativeCycle:
             return _amended(labels.slice(0, 1), score=[-np.inf])
 
-        wanted = block.is_gate.copy()
+        wanted = block.gate_row >= 0
         wanted[at] = True
-        wanted = ~wanted if self.interior else wanted & labels["fresh"].to_numpy()[forest.entry]
+        wanted = ~wanted if self.interior else wanted & _is_news(labels)[forest.entry]
         ends = np.flatnonzero(wanted & (forest.edge >= 0))
-        entries, last_edge = labels.take(forest.entry[ends]), forest.edge[ends]
-        totals = forest.totals[ends]
+        entries = labels.drop_columns(["blocks", "leg"]).take(forest.entry[ends])
+        last_edge, gate_row, totals = forest.edge[ends], block.gate_row[ends], forest.totals[ends]
         leg_lengths = forest.hops[ends] - entries["hops"].to_numpy()
         return _amended(
             entries,
@@ -204,13 +177,50 @@ class Relaxation:
             hops=forest.hops[ends],
             prev_segment_id=block.segment_id[last_edge],
             prev_id=block.ids[block.tail[last_edge]],
+            blocks=block.gate_blocks.take(pa.array(gate_row, mask=gate_row < 0)),
             owner=entries["block"],
             step=np.full(len(ends), self.step),
             totals=pa.FixedSizeListArray.from_arrays(totals.ravel(), totals.shape[1]),
-            leg=block.legs(forest, ends, leg_lengths) if self.with_legs else entries["leg"],
+            trail=pa.nulls(len(ends)) if self.interior else entries["trail"],
+            leg=block.legs(forest, ends, leg_lengths) if self.with_legs else pa.nulls(len(ends)),
         )
 
 
+def _lower(
+    values: np.ndarray, frontier: np.ndarray, tail: np.ndarray, head: np.ndarray, step: np.ndarray
+) -> None:
+    """Lower ``values`` in place along edges sorted by ``tail``, until none improves."""
+    size = len(values)
+    degree = np.bincount(tail, minlength=size)
+    stop = np.cumsum(degree)
+    parent = np.full(size + 1, size)
+    for sweep in itertools.count(1):
+        fan = degree[frontier]
+        edge = np.repeat(stop[frontier] - np.cumsum(fan), fan) + np.arange(fan.sum())
+        offer = values[tail[edge]] + step[edge]
+        better = offer < values[head[edge]]
+        edge, offer = edge[better], offer[better]
+        if not edge.size:
+            return
+        np.minimum.at(values, head[edge], offer)
+        edge = edge[offer == values[head[edge]]]
+        parent[head[edge]] = tail[edge]
+        frontier = np.unique(head[edge])
+        if sweep % SWEEPS_PER_CYCLE_CHECK == 0 and (step < 0).any():
+            # Parents lead back to a starting point unless they run round a negative cycle.
+            ancestor = parent
+            for _ in range(size.bit_length()):
+                ancestor = ancestor[ancestor]
+            if (ancestor != size).any():
+                raise _NegativeCycle
+
+
+def _is_news(labels: pa.Table) -> np.ndarray:
+    """Which labels another block made in the previous step."""
+    foreign = labels["owner"].fill_null(-1).to_numpy() != labels["block"].to_numpy()
+    return foreign & ~labels["settled"].to_numpy()
+
+
 def _amended(labels: pa.Table, **changes) -> pa.Table:
-    columns = {name: changes.get(name, labels[name]) for name in OFFER_SCHEMA.names}
-    return pa.table(columns).cast(OFFER_SCHEMA)
+    columns = dict(zip(labels.column_names, labels.columns)) | changes
+    return pa.table(columns).select(LABEL_SCHEMA.names).cast(LABEL_SCHEMA)

@@ -4,12 +4,12 @@ Relaxing one edge per Spark job takes as many jobs as the longest route has edge
 networks are deep. These searches cross a whole block per step instead (Tian et al., "From
 'Think Like a Vertex' to 'Think Like a Graph'", PVLDB 2013). A step
 
-1. groups the labels of the blocks that have news with those blocks' cached edges,
-2. extends the routes across each block, which yields offers for its gates,
-3. keeps the least label per search and junction, and joins it to the blocks that share it.
+1. sends each label to the blocks that touch its junction, if those blocks have news,
+2. cogroups the labels with the blocks' cached edges and extends the routes across each block,
+3. keeps the least label per search and junction, and checkpoints the labels.
 
-Edges are shuffled once per search. Only the labels of gates, sources and targets move and are
-checkpointed, and a search ends only when no label improves.
+Edges are shuffled once per search. Only the labels of gates, sources and targets move after that,
+and a search ends only when no label improves.
 
 Among routes of equal cost the one with the least sum of the optional, non-negative edge column
 ``tie_break`` wins, then the one with the fewest edges, then the one with the smallest segment ids,
@@ -18,7 +18,8 @@ last edge first. Weights may be negative; an edge whose weight is null is closed
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import Self
 
@@ -40,26 +41,27 @@ cloudpickle.register_pickle_by_value(relaxation)
 
 # More sources than this are spread over lanes, each with its own copy of the edges.
 SEARCHES_PER_LANE = 16
-STEPS_PER_PRUNING = 8
+STEPS_PER_PRUNING = 12
 
 TIE_BREAK = "tie_break"
 PAIR = ["scenario", "source_id", "target_id"]
 _SEARCH = ["scenario", "search_id"]
 _LABEL_KEY = [*_SEARCH, "id"]
 _GROUP = ["shard", "block", "scenario", "lane"]
-_OFFER = from_arrow_schema(relaxation.OFFER_SCHEMA)
+_LABEL = from_arrow_schema(relaxation.LABEL_SCHEMA)
 
 # Labels compare field by field. At equal rank an offer replaces the settled label, because it
-# reports that a tie further back on the same route was decided anew. ``owner`` is the block that
-# made the label, ``leg`` lists the edges driven inside that block, and ``trail`` names the label
-# that ends each leg so far. A leg is stored only in the step that found it.
+# reports that a tie further back on the same route was decided anew.
 _RANK = "score, tie_score, source_id, hops, prev_segment_id"
-_DETAIL = "prev_id, owner, step, totals"
-_SETTLED = f"struct({_RANK}, true AS settled, {_DETAIL}, trail, if(false, leg, NULL) AS leg)"
-_OFFERED = (
+_DETAIL = "prev_id, blocks, owner, step, totals"
+_AS_SETTLED = f"struct({_RANK}, true AS settled, {_DETAIL}, trail, if(false, leg, NULL) AS leg)"
+_AS_OFFER = (
     f"struct({_RANK}, false AS settled, {_DETAIL}, "
     "array_append(trail, struct(step, id)) AS trail, leg)"
 )
+# A route that returns to a gate and still wins there has gone round a negative cycle.
+_LOOPED = "score = double('-inf') OR size(array_distinct(trail.id)) < size(trail)"
+_IS_NEWS = "NOT settled AND NOT block <=> owner"
 
 
 class NegativeCycleError(ValueError):
@@ -78,14 +80,13 @@ def shortest_costs(
             route has no finite value.
 
     Returns:
-        ``scenario``, ``source_id``, ``id``, ``cost``, ``hops``, ``prev_id``,
-        ``prev_segment_id`` and the carried columns. A source reaches itself at no cost.
+        ``scenario``, ``source_id``, ``id``, ``cost``, the carried columns, ``hops``, ``prev_id``
+        and ``prev_segment_id``. A source reaches itself at no cost.
     """
     starts = _known(network, sources, "source_id").withColumns(
         {"search_id": F.col("source_id"), "id": F.col("source_id")}
     )
-    with _Search(network, starts, carry) as search:
-        return search.trees()
+    return Search(network, starts, carry).trees(network.edges)
 
 
 def nearest_sources(network: BlockNetwork, sources: DataFrame) -> DataFrame:
@@ -97,8 +98,7 @@ def nearest_sources(network: BlockNetwork, sources: DataFrame) -> DataFrame:
     starts = _known(network, sources, "source_id").withColumn("search_id", F.lit(0).cast("long"))
     if "id" not in starts.columns:
         starts = starts.withColumn("id", F.col("source_id"))
-    with _Search(network, starts) as search:
-        return search.trees()
+    return Search(network, starts).trees(network.edges)
 
 
 def pair_costs(network: BlockNetwork, pairs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -108,26 +108,27 @@ def pair_costs(network: BlockNetwork, pairs: DataFrame, carry: Sequence[str] = (
         pairs: ``source_id`` and ``target_id``; optionally ``scenario``.
 
     Returns:
-        ``scenario``, ``source_id``, ``target_id``, ``cost``, ``hops`` and the carried columns.
+        ``scenario``, ``source_id``, ``target_id``, ``cost``, the carried columns and ``hops``.
     """
-    with _Search.between(network, pairs, carry) as search:
-        return search.costs()
+    return Search.between(network, pairs, carry).costs(network.edges)
 
 
 def shortest_routes(
     network: BlockNetwork, pairs: DataFrame, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Like :func:`pair_costs`, with each route's ``path`` of junctions and its ``segment_ids``."""
-    with _Search.between(network, pairs, carry) as search:
-        return search.routes()
+    return Search.between(network, pairs, carry).routes(network.edges)
 
 
 def _known(network: BlockNetwork, rows: DataFrame, *ids: str) -> DataFrame:
     return network.in_each_scenario(rows.where(is_present(*ids)))
 
 
-class _Search:
-    """The labels of a set of searches, and the cached edges that they run over."""
+class Search:
+    """Sources and targets, located in a network's blocks once and searchable under any weights.
+
+    Each method takes the network's edges with the ``scenario`` and ``weight`` to use.
+    """
 
     def __init__(
         self,
@@ -137,75 +138,71 @@ class _Search:
         targets: DataFrame | None = None,
     ):
         self._network, self._starts, self._targets, self._carry = network, starts, targets, carry
-        self._history: list[DataFrame] = []
-        self._active_blocks = F.expr("collect_set(if(fresh, block, NULL)) AS active")
-        self._looped = F.expr(
-            "any(score = double('-inf') OR size(array_distinct(trail.id)) < size(trail)) AS looped"
-        )
-        self._labels, found = measured(
-            checkpoint,
-            self._first_labels(),
-            self._active_blocks,
-            F.approx_count_distinct("search_id").alias("n_searches"),
+        self._deliveries = [F.col("*"), F.expr("explode_outer(nvl(blocks, array(owner))) AS block")]
+        self._blocks_with_news = F.expr(f"collect_set(if({_IS_NEWS}, block, NULL)) AS due")
+        self._first_labels, found = self._checkpoint(
+            self._located_ends(),
+            F.collect_set("scenario").alias("scenarios"),
+            F.approx_count_distinct("search_id").alias("n_sources"),
         )
-        self._active = found["active"]
-
-        spark = network.edges.sparkSession
-        n_tasks = min(network.n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        self._n_shards = max(n_tasks, spark.sparkContext.defaultParallelism)
-        self._n_lanes = max(1, math.ceil(found["n_searches"] / SEARCHES_PER_LANE))
+        self._first_due = found["due"]
+        self._scenarios = F.lit(sorted(found["scenarios"])).cast("array<string>")
+        self._n_lanes = max(1, math.ceil(found["n_sources"] / SEARCHES_PER_LANE))
         self._lane = F.expr(f"pmod(hash(search_id), {self._n_lanes})")
-        self._shard = F.expr(f"pmod(block + lane + hash(scenario) % 65536, {self._n_shards})")
+
+        # Groups are dealt out to tasks in turn; hashing so few of them would leave tasks idle.
+        spark = starts.sparkSession
+        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_groups = network.n_blocks * self._n_lanes * max(1, len(found["scenarios"]))
+        self._n_shards = min(n_groups, max(n_tasks, spark.sparkContext.defaultParallelism))
+        copy = F.array_position(self._scenarios, F.col("scenario")) * self._n_lanes + F.col("lane")
+        self._shard = ((copy * network.n_blocks + F.col("block")) % self._n_shards).cast("int")
         self._group = [F.col(name) for name in _GROUP]
-        self._edges = self._edges_and_gates()
 
     @classmethod
-    def between(cls, network: BlockNetwork, pairs: DataFrame, carry: Sequence[str]) -> Self:
-        """One search per source, which watches all of that source's targets."""
-        pairs = _known(network, pairs, "source_id", "target_id").select(PAIR).distinct()
-        keyed = pairs.withColumn("search_id", F.col("source_id"))
+    def between(cls, network: BlockNetwork, pairs: DataFrame, carry: Sequence[str] = ()) -> Self:
+        """One search per ``source_id`` of the pairs, which watches all of that source's targets."""
+        keyed = _known(network, pairs, *PAIR[1:]).selectExpr(*PAIR, "source_id AS search_id")
         starts, targets = (keyed.withColumn("id", F.col(end)) for end in PAIR[1:])
         return cls(network, starts, carry, targets)
 
-    def __enter__(self) -> Self:
-        self._edges.persist()
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._edges.unpersist()
-
-    def trees(self) -> DataFrame:
-        """Run to the end, then label the interior of all blocks in one more pass."""
-        self._run(with_legs=False)
-        interior = self._relax(self._labels, self._edges, Relaxation(step=0, interior=True))
-        labels = self._owned(self._labels).select(interior.columns).union(interior)
-        if "max_cost" in self._starts.columns:
-            labels = labels.join(self._limits(), _SEARCH).where("totals[0] <= max_cost")
-        columns = ["scenario", "source_id", "id", *self._sums(), "hops"]
-        return stage(labels.select(*columns, "prev_id", "prev_segment_id"))
-
-    def costs(self) -> DataFrame:
-        """Run to the end and read the targets' labels."""
-        self._run(with_legs=False)
-        return stage(self._arrivals().select(*PAIR, *self._sums(), "hops"))
-
-    def routes(self) -> DataFrame:
-        """Run to the end and join the legs on each target's trail into its route."""
-        self._run(with_legs=True)
-        found = self._owned(reduce(DataFrame.union, self._history)).where("leg IS NOT NULL")
-        trails = self._arrivals().select(*PAIR, "search_id", "totals", "hops", F.inline("trail"))
-        driven = F.flatten(F.array_sort(F.collect_list(F.struct("step", "leg")))["leg"])
+    def trees(self, edges: DataFrame) -> DataFrame:
+        """Settle the gates, then label the interior of all blocks in one more pass."""
+        with self._cached(edges) as blocks:
+            labels = self._settle(blocks)[-1]
+            inbox = labels.select(self._deliveries).where("block IS NOT NULL")
+            interior = self._relax(inbox, blocks, Relaxation(step=0, interior=True))
+            reached = labels.select(interior.columns).union(interior)
+            if "max_cost" in self._starts.columns:
+                reached = reached.join(self._limits(labels), _SEARCH).where("totals[0] <= max_cost")
+            columns = ["scenario", "source_id", "id", *self._sums(), "hops"]
+            return stage(reached.select(*columns, "prev_id", "prev_segment_id"))
+
+    def costs(self, edges: DataFrame) -> DataFrame:
+        """Settle the gates and targets, and read the targets' labels."""
+        with self._cached(edges) as blocks:
+            labels = self._settle(blocks)[-1]
+        return stage(self._arrivals(labels).select(*PAIR, *self._sums(), "hops"))
+
+    def routes(self, edges: DataFrame) -> DataFrame:
+        """Settle the gates and targets, and join the legs on each target's trail into its route."""
+        with self._cached(edges) as blocks:
+            history = self._settle(blocks, with_legs=True)
+        legs = reduce(DataFrame.union, history).where("leg IS NOT NULL")
+        trails = self._arrivals(history[-1]).selectExpr(
+            *PAIR, "search_id", "totals", "hops", "inline(trail)"
+        )
         routes = (
-            trails.join(found.select(*_LABEL_KEY, "step", "leg"), [*_LABEL_KEY, "step"])
+            trails.join(legs.select(*_LABEL_KEY, "step", "leg"), [*_LABEL_KEY, "step"])
             .groupBy(*PAIR, "totals", "hops")
-            .agg(driven.alias("driven"))
+            .agg(F.expr("flatten(sort_array(collect_list(struct(step, leg))).leg) AS driven"))
         )
-        path = F.array_prepend("driven.id", F.col("source_id")).alias("path")
-        segment_ids = F.col("driven.segment_id").alias("segment_ids")
+        path = F.expr("array_prepend(driven.id, source_id) AS path")
+        segment_ids = F.expr("driven.segment_id AS segment_ids")
         return stage(routes.select(*PAIR, *self._sums(), "hops", path, segment_ids))
 
-    def _first_labels(self) -> DataFrame:
-        """Sources at no cost and targets at infinite cost, in every block that touches them."""
+    def _located_ends(self) -> DataFrame:
+        """The first labels: sources at no cost, and targets at infinite cost."""
         ends = self._starts.selectExpr(*_LABEL_KEY, "source_id", "0d AS score")
         if self._targets is not None:
             ends = ends.union(self._targets.selectExpr(*_LABEL_KEY, "source_id", "double('inf')"))
@@ -219,103 +216,98 @@ class _Search:
             "source_id",
             "0 AS hops",
             "bigint(NULL) AS prev_segment_id",
-            "false AS settled",
+            "score > 0 AS settled",
             "bigint(NULL) AS prev_id",
-            "array_min(blocks) AS owner",
+            "blocks",
+            "int(NULL) AS owner",
             "0 AS step",
             f"array_repeat(0d, {1 + len(self._carry)}) AS totals",
             "array(struct(0 AS step, id)) AS trail",
-            f"cast(array() AS {_OFFER['leg'].dataType.simpleString()}) AS leg",
-            "explode_outer(blocks) AS block",
-            "score = 0 AS fresh",
+            f"cast(array() AS {_LABEL['leg'].dataType.simpleString()}) AS leg",
         )
 
-    def _edges_and_gates(self) -> DataFrame:
-        """What tasks need to know of their blocks. A row without a segment marks a gate."""
-        summed = enumerate(["weight", *self._carry])
-        amounts = F.struct([F.col(name).cast("double").alias(f"amount_{i}") for i, name in summed])
-        edges = self._network.edges.withColumn("amounts", amounts)
+    @contextmanager
+    def _cached(self, edges: DataFrame) -> Iterator[DataFrame]:
+        """What tasks need to know of their blocks: a row per edge, and a row per gate."""
         if TIE_BREAK not in edges.columns:
             edges = edges.withColumn(TIE_BREAK, F.lit(0.0))
-        edges = edges.select("block", "scenario", "from_id", "to_id", "segment_id", TIE_BREAK, "amounts")
-        scenarios = self._labels.select(F.collect_set("scenario")).scalar()
-        gates = self._network.gates.withColumn("scenarios", scenarios).selectExpr(
-            "block", "explode(scenarios) AS scenario", "id AS from_id", "id AS to_id"
+        amounts = ", ".join(f"double(`{name}`)" for name in ["weight", *self._carry])
+        roads = edges.selectExpr(
+            "block", "scenario", "from_id", "to_id", "segment_id", TIE_BREAK, f"struct({amounts}) amounts"
+        )
+        gates = (
+            self._network.junctions.where("size(blocks) > 1")
+            .selectExpr("explode(blocks) AS block", "id AS from_id", "id AS to_id", "blocks")
+            .withColumn("scenario", F.explode(self._scenarios))
         )
-        lanes = F.expr(f"explode(sequence(0, {self._n_lanes - 1}))")
-        rows = edges.unionByName(gates, allowMissingColumns=True)
-        return self._sharded(rows, lanes).sortWithinPartitions(*self._group)
+        rows = roads.unionByName(gates, allowMissingColumns=True)
+        every_lane = F.expr(f"explode(sequence(0, {self._n_lanes - 1}))")
+        blocks = self._sharded(rows, every_lane).sortWithinPartitions(*self._group).persist()
+        try:
+            yield blocks
+        finally:
+            blocks.unpersist()
+
+    def _settle(self, blocks: DataFrame, with_legs: bool = False) -> list[DataFrame]:
+        """Take steps until no block has news. Returns the last labels; with legs, every step's."""
+        key = [F.col(name) for name in _LABEL_KEY]
+        as_settled, as_offer = F.expr(f"{_AS_SETTLED} AS label"), F.expr(f"{_AS_OFFER} AS label")
+        least, looped = F.min("label").alias("label"), F.expr(f"any({_LOOPED}) AS looped")
+
+        history, due, step = [self._first_labels], self._first_due, 0
+        while due:
+            labels, step = history[-1], step + 1
+            has_news = f"block IN ({', '.join(map(str, sorted(due)))})"
+            inbox = labels.select(self._deliveries).where(has_news)
+            offers = self._relax(inbox, blocks.where(has_news), Relaxation(step, with_legs))
+            candidates = labels.select(*key, as_settled).union(offers.select(*key, as_offer))
+            best = candidates.groupBy(key).agg(least).select(*key, "label.*")
+            if step % STEPS_PER_PRUNING == 0 and self._can_prune(blocks):
+                limited = best.join(stage(self._limits(labels)), _SEARCH)
+                best = limited.where("score <= max_cost").drop("max_cost")
+
+            labels, found = self._checkpoint(best, looped)
+            if found["looped"]:
+                raise NegativeCycleError("a source reaches a cycle of negative total cost")
+            history, due = [*history, labels] if with_legs else [labels], found["due"]
+        log.debug("searched %d blocks in %d steps", self._network.n_blocks, step)
+        return history
+
+    def _checkpoint(self, labels: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
+        """Checkpoint labels, and note in the same pass which blocks are ``due`` for a step."""
+
+        def one_copy(delivered: DataFrame) -> DataFrame:
+            return checkpoint(delivered.where("block <=> nvl(blocks[0], owner)").drop("block"))
+
+        return measured(one_copy, labels.select(self._deliveries), self._blocks_with_news, *metrics)
 
     def _sharded(self, rows: DataFrame, lane: Column) -> DataFrame:
         rows = rows.withColumn("lane", lane).withColumn("shard", self._shard)
         return rows.repartitionById(self._n_shards, "shard")
 
-    def _relax(self, labels: DataFrame, edges: DataFrame, work: Relaxation) -> DataFrame:
-        inbox = self._sharded(labels, self._lane).groupBy(self._group)
-        return inbox.cogroup(edges.groupBy(self._group)).applyInArrow(
-            lambda block_labels, block_edges: work.run(block_labels, block_edges), _OFFER
+    def _relax(self, inbox: DataFrame, blocks: DataFrame, work: Relaxation) -> DataFrame:
+        labels = self._sharded(inbox, self._lane).groupBy(self._group)
+        return labels.cogroup(blocks.groupBy(self._group)).applyInArrow(
+            lambda block_labels, block_edges: work.run(block_labels, block_edges), _LABEL
         )
 
-    def _run(self, with_legs: bool) -> None:
-        key = [F.col(name) for name in _LABEL_KEY]
-        settled, offered = F.expr(f"{_SETTLED} AS label"), F.expr(f"{_OFFERED} AS label")
-        least = F.min("label").alias("label")
-        delivered = [
-            F.col("label.*"),
-            F.expr("coalesce(block, label.owner) AS block"),
-            F.expr("NOT label.settled AND coalesce(block <> label.owner, false) AS fresh"),
-        ]
-        self._history.append(self._labels)
-        step = 0
-        while self._active:
-            step += 1
-            due = F.expr(f"block IN ({', '.join(map(str, sorted(self._active)))})")
-            work = Relaxation(step, with_legs)
-            offers = self._relax(self._labels.where(due), self._edges.where(due), work)
-            best = (
-                self._owned(self._labels)
-                .select(*key, settled)
-                .union(offers.select(*key, offered))
-                .groupBy(key)
-                .agg(least)
-            )
-            if step % STEPS_PER_PRUNING == 0:
-                best = self._pruned(best)
-            labels = best.join(self._network.gates, "id", "left").select(*key, *delivered)
-            self._labels, found = measured(checkpoint, labels, self._active_blocks, self._looped)
-            if found["looped"]:
-                raise NegativeCycleError("a source reaches a cycle of negative total cost")
-            self._active = found["active"]
-            if with_legs:
-                self._history.append(self._labels)
-        log.debug("searched %d blocks in %d steps", self._network.n_blocks, step)
-
-    def _pruned(self, best: DataFrame) -> DataFrame:
-        """Drop labels beyond the cost limit or the dearest target, unless costs can fall again."""
-        unlimited = self._targets is None and "max_cost" not in self._starts.columns
-        if unlimited or not self._edges.where("amounts.amount_0 < 0").isEmpty():
-            return best
-        return best.join(stage(self._limits()), _SEARCH).where("label.score <= max_cost")
+    def _can_prune(self, blocks: DataFrame) -> bool:
+        """Labels beyond the cost limit or the dearest target are useless, unless costs can fall."""
+        limited = self._targets is not None or "max_cost" in self._starts.columns
+        return limited and blocks.where("amounts.col1 < 0").isEmpty()
 
-    def _limits(self) -> DataFrame:
+    def _limits(self, labels: DataFrame) -> DataFrame:
         if self._targets is None:
-            limits = self._starts
-        else:
-            limits = self._target_labels().withColumnRenamed("score", "max_cost")
-        return limits.groupBy(_SEARCH).agg(F.max("max_cost").alias("max_cost"))
+            return self._starts.groupBy(_SEARCH).agg(F.max("max_cost").alias("max_cost"))
+        return self._at_targets(labels).groupBy(_SEARCH).agg(F.max("score").alias("max_cost"))
 
-    def _target_labels(self) -> DataFrame:
-        labels = self._owned(self._labels).join(self._targets, _LABEL_KEY, "left_semi")
-        return labels.withColumnRenamed("id", "target_id")
+    def _at_targets(self, labels: DataFrame) -> DataFrame:
+        return labels.join(self._targets.select(_LABEL_KEY).distinct(), _LABEL_KEY)
 
-    def _arrivals(self) -> DataFrame:
-        return self._target_labels().where(F.col("score") < math.inf)
+    def _arrivals(self, labels: DataFrame) -> DataFrame:
+        reached = labels.where("score < double('inf')")
+        return self._at_targets(reached).withColumnRenamed("id", "target_id")
 
     def _sums(self) -> list[Column]:
         names = ["cost", *self._carry]
         return [finite_or_null(F.col("totals")[i]).alias(name) for i, name in enumerate(names)]
-
-    @staticmethod
-    def _owned(labels: DataFrame) -> DataFrame:
-        """One copy of each label, out of those delivered to the blocks that share it."""
-        return labels.where("block <=> owner")

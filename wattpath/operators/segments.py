@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattpath.functions.geo import Box
-from wattpath.functions.numeric import is_finite, is_present
+from wattpath.functions.numeric import any_of, is_finite, is_missing, is_present
 from wattpath.skew import in_chunks, lookup, ordered_scan
 from wattpath.sources.tables import COORDINATES, END_IDS, MEASURES, SEGMENT_COLUMNS
 
@@ -75,22 +75,24 @@ def quality_report(segments: DataFrame, columns: Sequence[str] = SEGMENT_COLUMNS
 
     ``n_only_fault`` counts the rows that mending this column alone would make complete.
     """
-    missing = {name: F.isnull(name) | F.isnan(name) for name in columns}
-
-    def counts(name: str):
-        value = F.col(name)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(value.isNull()).alias("n_null"),
-            F.count_if(F.isnan(value)).alias("n_nan"),
-            F.count_if(value.isin(math.inf, -math.inf)).alias("n_infinite"),
-            F.count_if((value < 0) & (value > -math.inf)).alias("n_negative"),
-            F.count_if(value == 0).alias("n_zero"),
-            F.count_if(missing[name] & (F.col("n_faults") == 1)).alias("n_only_fault"),
-        )
-
-    faults = segments.withColumn("n_faults", sum(flag.cast("int") for flag in missing.values()))
-    return faults.agg(F.array(*map(counts, columns)).alias("counts")).select(F.inline("counts"))
+    value = F.col("value")
+    conditions = {
+        "n_null": value.isNull(),
+        "n_nan": F.isnan(value),
+        "n_infinite": F.abs(value) == math.inf,
+        "n_negative": (value < 0) & (value > -math.inf),
+        "n_zero": value == 0,
+        "n_only_fault": is_missing(value) & (F.col("n_faults") == 1),
+    }
+    cells = segments.select(
+        sum(is_missing(name).cast("int") for name in columns).alias("n_faults"),
+        F.posexplode(F.array(*(F.col(name).cast("double") for name in columns))).alias("pos", "value"),
+    )
+    counts = cells.where(any_of(conditions.values())).groupBy("pos").agg(
+        *(F.count(F.when(condition, True)).alias(name) for name, condition in conditions.items())
+    )
+    names = segments.sparkSession.tvf.posexplode(F.lit(list(columns))).toDF("pos", "column_name")
+    return names.join(counts, "pos", "left").fillna(0).drop("pos")
 
 
 def merge_delivery(network: DataFrame, delivery: DataFrame) -> DataFrame:

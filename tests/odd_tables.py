@@ -8,9 +8,9 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.support import arrow_table
 from wattpath.sources.tables import SCHEMAS, SEGMENT_COLUMNS
 
 SIDE = 6
@@ -29,21 +29,12 @@ REGIONS = [
 ]
 BAD_FIELDS = ["", "NaN", "Inf", "n/a", "1e999", '"1,5"', "12d", "0x1p3", "−3", "٣", "9" * 20, "7.0"]
 POLICIES = ["ucb", " UCB ", "Thompson", None, "", "  ", "ÅNG/öl=1%", "007", 'say "go", +now']
-_TYPES = {
-    "long": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "timestamp_ntz": pa.timestamp("us"),
-}
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> None:
     """Write the standard tables; those that are not given are empty."""
-    for name, ddl in SCHEMAS.items():
-        schema = pa.schema((column, _TYPES[kind]) for column, kind in map(str.split, ddl.split(",")))
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
 
 
 def write_empty_tables(folder: Path) -> None:

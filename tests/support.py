@@ -7,10 +7,19 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from wattpath.sources.tables import SCHEMAS
 
+ARROW_TYPES = {
+    "long": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<long>": pa.list_(pa.int64()),
+}
+
 
 class Dataset:
     """A folder of the standard tables, with a DuckDB view of each."""
@@ -52,12 +61,21 @@ class Outcome:
         return as_rows(self.table)
 
 
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    fields = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
 def as_rows(table: pa.Table) -> list[Row]:
     return [Row(**values) for values in table.to_pylist()]
 
 
-def physical_plan(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_same_rows(actual: Iterable | DataFrame, expected: Iterable | DataFrame) -> None:

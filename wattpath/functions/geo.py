@@ -9,7 +9,11 @@ from wattpath.functions.numeric import ColumnOrName, as_column
 
 MAX_LONGITUDE = 180.0
 MAX_LATITUDE = 90.0
-CURVE_STEPS_PER_DEGREE = 2**16
+# About three metres; 360 degrees then fit into three bytes.
+CURVE_STEPS_PER_DEGREE = 2**15
+
+# Reading a byte's binary digits in base four leaves a free bit beside each of them.
+_SPACED_BYTES = tuple(int(f"{byte:b}", 4) for byte in range(256))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -34,11 +38,14 @@ def degree_cell(coordinate: ColumnOrName, limit: float) -> Column:
 
 def z_order(x: ColumnOrName, y: ColumnOrName) -> Column:
     """A point's place on the Z-order curve, where near points mostly stay near; null off the map."""
+    spaced = F.expr(f"array{_SPACED_BYTES}").cast("array<long>")
 
     def spread_bits(degrees: Column) -> Column:
-        # Reading binary digits in base four leaves a free bit beside each of them.
-        steps = F.floor(degrees * CURVE_STEPS_PER_DEGREE)
-        return F.conv(F.bin(steps), 4, 10).cast("long")
+        steps = (degrees * CURVE_STEPS_PER_DEGREE).cast("int")
+        return sum(
+            F.shiftleft(spaced[F.shiftright(steps, shift).bitwiseAND(255)], 2 * shift)
+            for shift in (0, 8, 16)
+        )
 
     x, y = as_column(x), as_column(y)
     on_map = (F.abs(x) <= MAX_LONGITUDE) & (F.abs(y) <= MAX_LATITUDE)

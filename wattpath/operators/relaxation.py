@@ -30,7 +30,7 @@ LABEL_SCHEMA = pa.schema(
         ("hops", pa.int32()),
         ("prev_segment_id", pa.int64()),
         ("prev_id", pa.int64()),
-        ("blocks", pa.list_(pa.int32())),  # the blocks that share the junction, if it is a gate
+        ("blocks", pa.list_(pa.int32())),  # the blocks that touch the junction
         ("owner", pa.int32()),  # the block that made the label
         ("step", pa.int32()),  # the step that made it
         ("totals", pa.list_(pa.float64())),  # the exact cost, then the carried sums
@@ -39,6 +39,47 @@ LABEL_SCHEMA = pa.schema(
     ]
 )
 
+# One row holds a block under one scenario. Junctions are numbered by their place in ``ids``, and
+# the arrays from ``tail`` on have one entry per edge, in order of origin.
+ADJACENCY_SCHEMA = pa.schema(
+    [
+        ("unit", pa.int64()),
+        ("signed", pa.bool_()),
+        ("ids", pa.list_(pa.int64())),
+        ("gates", pa.list_(pa.int32())),
+        ("gate_blocks", pa.list_(pa.list_(pa.int32()))),
+        ("tail", pa.list_(pa.int32())),
+        ("head", pa.list_(pa.int32())),
+        ("segment_id", pa.list_(pa.int64())),
+        ("tie_break", pa.list_(pa.float64())),
+        ("amounts", pa.list_(pa.list_(pa.float64()))),  # the weights, then each carried column
+    ]
+)
+
+
+def adjacency(edges: pa.Table, gates: pa.Table) -> pa.Table:
+    """Index the edges and gates of a block, once for all steps."""
+    if not edges.num_rows:
+        return ADJACENCY_SCHEMA.empty_table()
+    edges = edges.sort_by("from_id")
+    ends = np.stack([edges["from_id"].to_numpy(), edges["to_id"].to_numpy()])
+    ids, (tail, head) = np.unique(ends, return_inverse=True)
+    at, inside = _locate(ids, gates)
+    amounts = [edges[name].to_numpy() for name in edges.column_names if name.startswith("amount")]
+    arrays = {
+        "ids": ids,
+        "gates": at[inside],
+        "gate_blocks": gates["blocks"].filter(inside).combine_chunks(),
+        "tail": tail,
+        "head": head,
+        "segment_id": edges["segment_id"].combine_chunks(),
+        "tie_break": edges["tie_break"].combine_chunks(),
+        "amounts": pa.array(amounts),
+    }
+    row = {"unit": edges["unit"][:1], "signed": [bool((amounts[0] < 0).any())]}
+    row |= {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
+    return pa.table(row).cast(ADJACENCY_SCHEMA)
+
 
 class _NegativeCycle(Exception):
     """Costs inside the block would fall for ever."""
@@ -56,26 +97,37 @@ class _Forest(NamedTuple):
 
 
 class _Block:
-    """A block's edges, sorted by origin, with its junctions numbered from zero."""
-
-    def __init__(self, rows: pa.Table):
-        is_edge = rows["blocks"].is_null().to_numpy()
-        ends = np.stack([rows["from_id"].to_numpy(), rows["to_id"].to_numpy()])
-        self.ids, (tail, head) = np.unique(ends, return_inverse=True)
-        self.gate_row = np.full(len(self.ids), -1)
-        self.gate_row[tail[~is_edge]] = np.arange((~is_edge).sum())
-        self.gate_blocks = rows["blocks"].drop_null()
-
-        order = np.flatnonzero(is_edge)[np.argsort(tail[is_edge])]
-        self.tail, self.head = tail[order], head[order]
-        self.segment_id = rows["segment_id"].fill_null(0).to_numpy()[order]
-        amounts = [column.to_numpy()[order] for column in rows["amounts"].flatten()]
-        self.amounts = np.stack(amounts, axis=1)
-        self.score = np.maximum(amounts[0], amounts[0] * REGENERATION)
-        self.tie_break = rows["tie_break"].to_numpy()[order]
-
-    def grow(self, labels: pa.Table, at: np.ndarray) -> _Forest:
-        """Extend the labels at junctions ``at`` to all junctions that they reach."""
+    """The arrays of one adjacency row."""
+
+    def __init__(self, row: pa.Table):
+        self.ids, gates, self.tail, self.head, self.segment_id, self.tie_break = (
+            np.asarray(row[name][0].values)
+            for name in ("ids", "gates", "tail", "head", "segment_id", "tie_break")
+        )
+        self.amounts = np.stack([np.asarray(column.values) for column in row["amounts"][0]], axis=1)
+        self.score = np.maximum(self.amounts[:, 0], self.amounts[:, 0] * REGENERATION)
+        self.gate_no = np.zeros(len(self.ids), dtype=np.int64)
+        self.gate_no[gates] = np.arange(1, len(gates) + 1)
+        shared = row["gate_blocks"][0].values
+        self.blocks_of_gate = pa.concat_arrays([pa.array([row["block"].to_pylist()], shared.type), shared])
+
+    def affected(self, labels: pa.Table, at: np.ndarray, news: np.ndarray) -> np.ndarray | None:
+        """The edges that news reaches before it runs into better labels.
+
+        ``None`` if it ties with an old label: only the whole block can decide between the two.
+        """
+        known = np.full(len(self.ids), np.inf)
+        known[at] = labels["score"].to_numpy()
+        score = known.copy()
+        _lower(score, at[news], self.tail, self.head, self.score)
+        improved = score < known
+        improved[at[news]] = True
+        edges = np.flatnonzero(improved[self.tail])
+        edges = edges[score[self.tail[edges]] + self.score[edges] == score[self.head[edges]]]
+        return edges if improved[self.head[edges]].all() else None
+
+    def grow(self, labels: pa.Table, at: np.ndarray, edges: np.ndarray | None) -> _Forest:
+        """Extend the labels at junctions ``at`` along some edges, or along all."""
         size = len(self.ids)
         _, source_order = np.unique(labels["source_id"].to_numpy(), return_inverse=True)
         criteria = (
@@ -84,7 +136,8 @@ class _Block:
             (source_order * _MAX_HOPS + labels["hops"].to_numpy(), np.ones(len(self.tail))),
         )
         # Each criterion decides only among the edges and labels that tie on all earlier ones.
-        ties, unbeaten, least = np.arange(len(self.tail)), labels["score"].to_numpy() < np.inf, []
+        ties = np.arange(len(self.tail)) if edges is None else edges
+        unbeaten, least = labels["score"].to_numpy() < np.inf, []
         for known, step in criteria:
             values, tail, head = np.full(size, np.inf), self.tail[ties], self.head[ties]
             values[at[unbeaten]] = known[unbeaten]
@@ -135,40 +188,43 @@ class Relaxation(NamedTuple):
         step: the number stamped on the new labels.
         with_legs: attach to each label the edges that its route drives inside the block.
         interior: label the junctions that have no label yet, to finish a search. Otherwise only
-            gates and labelled junctions get offers, and only if news leads to them.
+            gates and labelled junctions get offers, and only if ``news`` leads to them.
     """
 
     step: int
     with_legs: bool = False
     interior: bool = False
 
-    def run(self, labels: pa.Table, edges: pa.Table) -> pa.Table:
+    def run(self, labels: pa.Table, adjacency_row: pa.Table) -> pa.Table:
         """The offers of all searches that have labels in the block."""
         offers = [LABEL_SCHEMA.empty_table()]
         search_ids = labels["search_id"].to_numpy()
-        due = np.unique(search_ids[_is_news(labels) | self.interior])
-        if due.size and edges.num_rows:
-            block = _Block(edges)
-            inside = np.isin(labels["id"].to_numpy(), block.ids)
-            for search_id in np.intersect1d(due, search_ids[inside]):
-                own = labels.filter(inside & (search_ids == search_id))
-                offers.append(self._offers(block, own))
+        due = labels["news"].to_numpy() | self.interior
+        if due.any() and adjacency_row.num_rows:
+            block = _Block(adjacency_row)
+            at, inside = _locate(block.ids, labels)
+            for search_id in np.unique(search_ids[due & inside]):
+                own = inside & (search_ids == search_id)
+                offers.append(self._offers(block, labels.filter(own), at[own]))
         return pa.concat_tables(offers).combine_chunks()
 
-    def _offers(self, block: _Block, labels: pa.Table) -> pa.Table:
-        at = np.searchsorted(block.ids, labels["id"].to_numpy())
+    def _offers(self, block: _Block, labels: pa.Table, at: np.ndarray) -> pa.Table:
+        news = labels["news"].to_numpy()
         try:
-            forest = block.grow(labels, at)
+            edges = None if self.interior else block.affected(labels, at, news)
+            forest = block.grow(labels, at, edges)
         except _NegativeCycle:
             return _amended(labels.slice(0, 1), score=[-np.inf])
 
-        wanted = block.gate_row >= 0
+        wanted = block.gate_no > 0
         wanted[at] = True
-        wanted = ~wanted if self.interior else wanted & _is_news(labels)[forest.entry]
+        wanted = ~wanted if self.interior else wanted & news[forest.entry]
         ends = np.flatnonzero(wanted & (forest.edge >= 0))
-        entries = labels.drop_columns(["blocks", "leg"]).take(forest.entry[ends])
-        last_edge, gate_row, totals = forest.edge[ends], block.gate_row[ends], forest.totals[ends]
-        leg_lengths = forest.hops[ends] - entries["hops"].to_numpy()
+        entries = (labels.drop_columns("trail") if self.interior else labels).take(forest.entry[ends])
+        last_edge, totals = forest.edge[ends], forest.totals[ends]
+        if self.with_legs:
+            lengths = forest.hops[ends] - entries["hops"].to_numpy()
+            entries = entries.append_column("leg", block.legs(forest, ends, lengths))
         return _amended(
             entries,
             id=block.ids[ends],
@@ -177,12 +233,10 @@ class Relaxation(NamedTuple):
             hops=forest.hops[ends],
             prev_segment_id=block.segment_id[last_edge],
             prev_id=block.ids[block.tail[last_edge]],
-            blocks=block.gate_blocks.take(pa.array(gate_row, mask=gate_row < 0)),
+            blocks=block.blocks_of_gate.take(block.gate_no[ends]),
             owner=entries["block"],
             step=np.full(len(ends), self.step),
             totals=pa.FixedSizeListArray.from_arrays(totals.ravel(), totals.shape[1]),
-            trail=pa.nulls(len(ends)) if self.interior else entries["trail"],
-            leg=block.legs(forest, ends, leg_lengths) if self.with_legs else pa.nulls(len(ends)),
         )
 
 
@@ -193,34 +247,36 @@ def _lower(
     size = len(values)
     degree = np.bincount(tail, minlength=size)
     stop = np.cumsum(degree)
-    parent = np.full(size + 1, size)
+    last_edge = np.full(size, -1)
     for sweep in itertools.count(1):
         fan = degree[frontier]
         edge = np.repeat(stop[frontier] - np.cumsum(fan), fan) + np.arange(fan.sum())
-        offer = values[tail[edge]] + step[edge]
+        offer = np.repeat(values[frontier], fan) + step[edge]
         better = offer < values[head[edge]]
-        edge, offer = edge[better], offer[better]
-        if not edge.size:
+        if not better.any():
             return
-        np.minimum.at(values, head[edge], offer)
-        edge = edge[offer == values[head[edge]]]
-        parent[head[edge]] = tail[edge]
-        frontier = np.unique(head[edge])
+        edge, offer, end = edge[better], offer[better], head[edge[better]]
+        np.minimum.at(values, end, offer)
+        best = offer == values[end]
+        last_edge[end[best]] = edge[best]
+        frontier = end[last_edge[end] == edge]
         if sweep % SWEEPS_PER_CYCLE_CHECK == 0 and (step < 0).any():
-            # Parents lead back to a starting point unless they run round a negative cycle.
-            ancestor = parent
+            # Last edges lead back to a starting point unless they run round a negative cycle.
+            ancestor = np.append(np.where(last_edge < 0, size, tail[last_edge]), size)
             for _ in range(size.bit_length()):
                 ancestor = ancestor[ancestor]
             if (ancestor != size).any():
                 raise _NegativeCycle
 
 
-def _is_news(labels: pa.Table) -> np.ndarray:
-    """Which labels another block made in the previous step."""
-    foreign = labels["owner"].fill_null(-1).to_numpy() != labels["block"].to_numpy()
-    return foreign & ~labels["settled"].to_numpy()
+def _locate(ids: np.ndarray, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each row's ``id`` among the sorted ``ids``, and whether it is there at all."""
+    at = np.searchsorted(ids[:-1], rows["id"].to_numpy())
+    return at, ids[at] == rows["id"].to_numpy()
 
 
 def _amended(labels: pa.Table, **changes) -> pa.Table:
-    columns = dict(zip(labels.column_names, labels.columns)) | changes
-    return pa.table(columns).select(LABEL_SCHEMA.names).cast(LABEL_SCHEMA)
+    """Labels with some fields changed; fields that they lack are null."""
+    given = dict(zip(labels.column_names, labels.columns)) | changes
+    absent = pa.nulls(labels.num_rows)
+    return pa.table({name: given.get(name, absent) for name in LABEL_SCHEMA.names}).cast(LABEL_SCHEMA)

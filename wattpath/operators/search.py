@@ -8,7 +8,7 @@ networks are deep. These searches cross a whole block per step instead (Tian et
 2. cogroups the labels with the blocks' cached edges and extends the routes across each block,
 3. keeps the least label per search and junction, and checkpoints the labels.
 
-Edges are shuffled once per search. Only the labels of gates, sources and targets move after that,
+Edges are shuffled and indexed once per search. Only the labels of gates, sources and targets move after that,
 and a search ends only when no label improves.
 
 Among routes of equal cost the one with the least sum of the optional, non-negative edge column
@@ -24,14 +24,14 @@ from functools import reduce
 from typing import Self
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattpath.functions.numeric import finite_or_null, is_present
 from wattpath.operators import relaxation
 from wattpath.operators.blocks import BlockNetwork
-from wattpath.operators.relaxation import Relaxation
+from wattpath.operators.relaxation import Relaxation, adjacency
 from wattpath.workspace import checkpoint, measured, stage
 
 log = logging.getLogger(__name__)
@@ -47,8 +47,8 @@ TIE_BREAK = "tie_break"
 PAIR = ["scenario", "source_id", "target_id"]
 _SEARCH = ["scenario", "search_id"]
 _LABEL_KEY = [*_SEARCH, "id"]
-_GROUP = ["shard", "block", "scenario", "lane"]
 _LABEL = from_arrow_schema(relaxation.LABEL_SCHEMA)
+_ADJACENCY = from_arrow_schema(relaxation.ADJACENCY_SCHEMA)
 
 # Labels compare field by field. At equal rank an offer replaces the settled label, because it
 # reports that a tie further back on the same route was decided anew.
@@ -62,6 +62,7 @@ _AS_OFFER = (
 # A route that returns to a gate and still wins there has gone round a negative cycle.
 _LOOPED = "score = double('-inf') OR size(array_distinct(trail.id)) < size(trail)"
 _IS_NEWS = "NOT settled AND NOT block <=> owner"
+_INBOX = ("block", *_LABEL_KEY, *_RANK.split(", "), "totals", "trail", f"{_IS_NEWS} AS news")
 
 
 class NegativeCycleError(ValueError):
@@ -124,6 +125,61 @@ def _known(network: BlockNetwork, rows: DataFrame, *ids: str) -> DataFrame:
     return network.in_each_scenario(rows.where(is_present(*ids)))
 
 
+class _Units:
+    """Numbers the units of work, each one block under one scenario for one lane of sources.
+
+    Units are dealt out to tasks in turn; hashing so few of them would leave tasks idle.
+    """
+
+    def __init__(self, network: BlockNetwork, scenarios: list[str], n_sources: int):
+        spark = network.edges.sparkSession
+        self._n_blocks = network.n_blocks
+        self._per_lane = network.n_blocks * max(1, len(scenarios))
+        self._n_lanes = max(1, math.ceil(n_sources / SEARCHES_PER_LANE))
+        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = max(n_tasks, spark.sparkContext.defaultParallelism)
+        self._n_shards = min(n_tasks, self._per_lane * self._n_lanes)
+        self._shard = F.expr(f"int(unit % {self._n_shards})")
+        self._group = [F.col("shard"), F.col("unit")]
+        scenario_no = F.array_position(F.lit(scenarios).cast("array<string>"), F.col("scenario")) - 1
+        self._in_first_lane = scenario_no * self._n_blocks + F.col("block")
+
+    def of_label(self) -> Column:
+        lane_start = F.expr(f"pmod(hash(search_id), {self._n_lanes}) * {self._per_lane}L")
+        return (lane_start + self._in_first_lane).alias("unit")
+
+    def grouped(self, rows: DataFrame) -> GroupedData:
+        return self._sharded(rows).groupBy(self._group)
+
+    def already_grouped(self, adjacency_rows: DataFrame) -> GroupedData:
+        return adjacency_rows.groupBy(self._group)
+
+    def index(self, edges: DataFrame, junctions: DataFrame, amounts: Sequence[str]) -> DataFrame:
+        """One adjacency row per unit, partitioned and sorted so that no step has to move it."""
+        roads = edges.withColumn("unit", self._in_first_lane).where("unit >= 0").selectExpr(
+            "unit",
+            "from_id",
+            "to_id",
+            "segment_id",
+            TIE_BREAK if TIE_BREAK in edges.columns else f"0d AS {TIE_BREAK}",
+            *(f"double(`{name}`) AS amount_{index}" for index, name in enumerate(amounts)),
+        )
+        in_each_scenario = f"sequence(block, {self._per_lane - 1}L, {self._n_blocks})"
+        gates = (
+            junctions.where("size(blocks) > 1")
+            .selectExpr("id", "blocks", "explode(blocks) AS block")
+            .selectExpr("id", "blocks", f"explode({in_each_scenario}) AS unit")
+        )
+        indexed = self.grouped(roads).cogroup(self.grouped(gates)).applyInArrow(adjacency, _ADJACENCY)
+        in_each_lane = f"sequence(unit, {self._per_lane * self._n_lanes - 1}, {self._per_lane})"
+        rows = indexed.withColumn("unit", F.expr(f"explode({in_each_lane})"))
+        located = rows.withColumn("block", F.expr(f"int(unit % {self._n_blocks})"))
+        return self._sharded(located).sortWithinPartitions(*self._group)
+
+    def _sharded(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("shard", self._shard).repartitionById(self._n_shards, self._group[0])
+
+
 class Search:
     """Sources and targets, located in a network's blocks once and searchable under any weights.
 
@@ -138,7 +194,7 @@ class Search:
         targets: DataFrame | None = None,
     ):
         self._network, self._starts, self._targets, self._carry = network, starts, targets, carry
-        self._deliveries = [F.col("*"), F.expr("explode_outer(nvl(blocks, array(owner))) AS block")]
+        self._deliveries = [F.col("*"), F.expr("explode_outer(blocks) AS block")]
         self._blocks_with_news = F.expr(f"collect_set(if({_IS_NEWS}, block, NULL)) AS due")
         self._first_labels, found = self._checkpoint(
             self._located_ends(),
@@ -146,18 +202,8 @@ class Search:
             F.approx_count_distinct("search_id").alias("n_sources"),
         )
         self._first_due = found["due"]
-        self._scenarios = F.lit(sorted(found["scenarios"])).cast("array<string>")
-        self._n_lanes = max(1, math.ceil(found["n_sources"] / SEARCHES_PER_LANE))
-        self._lane = F.expr(f"pmod(hash(search_id), {self._n_lanes})")
-
-        # Groups are dealt out to tasks in turn; hashing so few of them would leave tasks idle.
-        spark = starts.sparkSession
-        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_groups = network.n_blocks * self._n_lanes * max(1, len(found["scenarios"]))
-        self._n_shards = min(n_groups, max(n_tasks, spark.sparkContext.defaultParallelism))
-        copy = F.array_position(self._scenarios, F.col("scenario")) * self._n_lanes + F.col("lane")
-        self._shard = ((copy * network.n_blocks + F.col("block")) % self._n_shards).cast("int")
-        self._group = [F.col(name) for name in _GROUP]
+        self._units = _Units(network, sorted(found["scenarios"]), found["n_sources"])
+        self._inbox = [self._units.of_label(), *map(F.expr, _INBOX)]
 
     @classmethod
     def between(cls, network: BlockNetwork, pairs: DataFrame, carry: Sequence[str] = ()) -> Self:
@@ -170,8 +216,7 @@ class Search:
         """Settle the gates, then label the interior of all blocks in one more pass."""
         with self._cached(edges) as blocks:
             labels = self._settle(blocks)[-1]
-            inbox = labels.select(self._deliveries).where("block IS NOT NULL")
-            interior = self._relax(inbox, blocks, Relaxation(step=0, interior=True))
+            interior = self._relax(labels, blocks, "block >= 0", Relaxation(step=0, interior=True))
             reached = labels.select(interior.columns).union(interior)
             if "max_cost" in self._starts.columns:
                 reached = reached.join(self._limits(labels), _SEARCH).where("totals[0] <= max_cost")
@@ -228,21 +273,8 @@ class Search:
 
     @contextmanager
     def _cached(self, edges: DataFrame) -> Iterator[DataFrame]:
-        """What tasks need to know of their blocks: a row per edge, and a row per gate."""
-        if TIE_BREAK not in edges.columns:
-            edges = edges.withColumn(TIE_BREAK, F.lit(0.0))
-        amounts = ", ".join(f"double(`{name}`)" for name in ["weight", *self._carry])
-        roads = edges.selectExpr(
-            "block", "scenario", "from_id", "to_id", "segment_id", TIE_BREAK, f"struct({amounts}) amounts"
-        )
-        gates = (
-            self._network.junctions.where("size(blocks) > 1")
-            .selectExpr("explode(blocks) AS block", "id AS from_id", "id AS to_id", "blocks")
-            .withColumn("scenario", F.explode(self._scenarios))
-        )
-        rows = roads.unionByName(gates, allowMissingColumns=True)
-        every_lane = F.expr(f"explode(sequence(0, {self._n_lanes - 1}))")
-        blocks = self._sharded(rows, every_lane).sortWithinPartitions(*self._group).persist()
+        amounts = ["weight", *self._carry]
+        blocks = self._units.index(edges, self._network.junctions, amounts).persist()
         try:
             yield blocks
         finally:
@@ -258,8 +290,7 @@ class Search:
         while due:
             labels, step = history[-1], step + 1
             has_news = f"block IN ({', '.join(map(str, sorted(due)))})"
-            inbox = labels.select(self._deliveries).where(has_news)
-            offers = self._relax(inbox, blocks.where(has_news), Relaxation(step, with_legs))
+            offers = self._relax(labels, blocks, has_news, Relaxation(step, with_legs))
             candidates = labels.select(*key, as_settled).union(offers.select(*key, as_offer))
             best = candidates.groupBy(key).agg(least).select(*key, "label.*")
             if step % STEPS_PER_PRUNING == 0 and self._can_prune(blocks):
@@ -277,24 +308,20 @@ class Search:
         """Checkpoint labels, and note in the same pass which blocks are ``due`` for a step."""
 
         def one_copy(delivered: DataFrame) -> DataFrame:
-            return checkpoint(delivered.where("block <=> nvl(blocks[0], owner)").drop("block"))
+            return checkpoint(delivered.where("block <=> blocks[0]").drop("block"))
 
         return measured(one_copy, labels.select(self._deliveries), self._blocks_with_news, *metrics)
 
-    def _sharded(self, rows: DataFrame, lane: Column) -> DataFrame:
-        rows = rows.withColumn("lane", lane).withColumn("shard", self._shard)
-        return rows.repartitionById(self._n_shards, "shard")
-
-    def _relax(self, inbox: DataFrame, blocks: DataFrame, work: Relaxation) -> DataFrame:
-        labels = self._sharded(inbox, self._lane).groupBy(self._group)
-        return labels.cogroup(blocks.groupBy(self._group)).applyInArrow(
-            lambda block_labels, block_edges: work.run(block_labels, block_edges), _LABEL
+    def _relax(self, labels: DataFrame, blocks: DataFrame, due: str, work: Relaxation) -> DataFrame:
+        inbox = self._units.grouped(labels.select(self._deliveries).where(due).select(self._inbox))
+        return inbox.cogroup(self._units.already_grouped(blocks.where(due))).applyInArrow(
+            lambda known, block: work.run(known, block), _LABEL
         )
 
     def _can_prune(self, blocks: DataFrame) -> bool:
         """Labels beyond the cost limit or the dearest target are useless, unless costs can fall."""
         limited = self._targets is not None or "max_cost" in self._starts.columns
-        return limited and blocks.where("amounts.col1 < 0").isEmpty()
+        return limited and blocks.where("signed").isEmpty()
 
     def _limits(self, labels: DataFrame) -> DataFrame:
         if self._targets is None:

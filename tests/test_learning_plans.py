@@ -58,6 +58,19 @@ def test_every_timed_layout_finds_the_same_route(plan, dataset, outcome):
     assert all(row.search_seconds > 0 for row in outcome.rows)
 
 
+@pytest.mark.parametrize("plan", [layouts.fitted_layout_report])
+def test_fitted_layouts_cut_fewer_vertices_than_the_grid(plan, dataset, outcome):
+    kept = {row.segment_id for row in clean_segments(dataset, "metro")}
+    edges = [row for row in dataset.rows(LAYOUT_BY_GRID_HASH) if row.segment_id in kept]
+    spans = Counter(id_ for id_, _ in {(end, row.part_id) for row in edges for end in row[1:3]})
+    report = {row.layout: row for row in outcome.rows}
+    assert set(report) == ({"kmeans", "gmm", "grid"} if edges else set())
+    if edges:
+        assert report["grid"].replication == pytest.approx(fmean(spans.values()))
+        assert report["grid"].n_cut_vertices == sum(n_parts > 1 for n_parts in spans.values())
+        assert report["gmm"].replication < report["kmeans"].replication < report["grid"].replication
+
+
 @pytest.mark.parametrize(
     "plan, n_parts",
     [(learning.grid_layout_run, 8), (learning.kmeans_layout_run, 12), (learning.gmm_layout_run, 2)],

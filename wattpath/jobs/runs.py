@@ -21,14 +21,8 @@ from wattpath.operators.blocks import split_into_blocks
 from wattpath.operators.layouts import Layout
 from wattpath.operators.policies import Policy
 from wattpath.operators.routing import one_pair
-from wattpath.operators.segments import (
-    distinct_segments,
-    filter_bbox,
-    wholly_finite,
-    with_true_costs,
-)
+from wattpath.operators.segments import clean_edges, filter_bbox, with_true_costs
 from wattpath.sources.versioned import VersionedTable
-from wattpath.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -71,11 +65,6 @@ class RunSettings:
         return cls(**values)
 
 
-def laid_out_edges(segments: DataFrame, layout: Layout) -> DataFrame:
-    """Keep the wholly finite segments, collapse those entered twice and add ``part_id``."""
-    return layout.assign(stage(distinct_segments(wholly_finite(segments)).drop("n_rows")))
-
-
 class LearningRun:
     """The run saved in ``folder``. :meth:`from_segments` and :meth:`from_beliefs` start one."""
 
@@ -100,7 +89,7 @@ class LearningRun:
         if settings.box:
             segments = filter_bbox(segments, settings.box)
         if settings.layout:
-            segments = laid_out_edges(segments, settings.layout)
+            segments = settings.layout.assign(clean_edges(segments))
         return cls.from_beliefs(init_beliefs(segments, settings.spread), settings, folder, true_costs)
 
     @classmethod

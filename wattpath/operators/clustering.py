@@ -31,9 +31,12 @@ def coordinate_features(edges: DataFrame, columns: Sequence[str] = COORDINATES)
 
 
 def fit_kmeans(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> KMeansModel:
-    """Fit ``k`` centres to the ``features`` of at least one row."""
-    vectors = points.select(array_to_vector("features").alias("vector"))
-    return KMeans(k=k, seed=seed, featuresCol="vector", predictionCol="cluster").fit(vectors)
+    """Fit ``k`` centres to ``features``; fewer if there are fewer distinct points, but at least one."""
+    if points.isEmpty():
+        points = points.sparkSession.range(1).withColumn("features", F.lit([0.0] * len(COORDINATES)))
+    # MLlib's block solver fails when it finds fewer than k centres.
+    kmeans = KMeans(k=k, seed=seed, featuresCol="vector", predictionCol="cluster", solver="row")
+    return kmeans.fit(points.select(array_to_vector("features").alias("vector")))
 
 
 def nearest_centres(points: DataFrame, model: KMeansModel) -> DataFrame:
@@ -46,8 +49,6 @@ def nearest_centres(points: DataFrame, model: KMeansModel) -> DataFrame:
 def kmeans_clusters(edges: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Cluster edges on both of their ends; adds ``features``, ``cluster`` and ``centre``."""
     points = coordinate_features(edges)
-    if points.isEmpty():
-        return points.withColumns({"cluster": F.lit(0), "centre": F.col("features")})
     return nearest_centres(points, fit_kmeans(points, k, seed))
 
 

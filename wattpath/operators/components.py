@@ -73,8 +73,9 @@ def _least_labels(network: BlockNetwork, edges: DataFrame) -> DataFrame:
     seeds = (
         edge_ends(edges, "scenario", "from_id")
         .groupBy("scenario", "id")
-        .agg(F.min(F.xxhash64("from_id")).alias("source_id"))
-        .where(F.col("source_id") == F.xxhash64("id"))
+        .agg(F.min(F.xxhash64("from_id")).alias("least_nearby"))
+        .withColumn("source_id", F.xxhash64("id"))
+        .where("source_id <= least_nearby")
     )
     reached = nearest_sources(network.with_edges(edges.withColumn("weight", F.lit(0.0))), seeds)
     return reached.select("scenario", "id", F.col("source_id").alias("label"))

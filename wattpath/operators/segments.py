@@ -10,6 +10,7 @@ from wattpath.functions.geo import Box
 from wattpath.functions.numeric import any_of, is_finite, is_missing, is_present
 from wattpath.skew import in_chunks, lookup, ordered_scan
 from wattpath.sources.tables import COORDINATES, END_IDS, MEASURES, SEGMENT_COLUMNS
+from wattpath.workspace import stage
 
 # Rows that agree in these columns are the same road, whatever their speed and time.
 IDENTITY = (*END_IDS, "length", "mean_consumption", *COORDINATES)
@@ -20,11 +21,6 @@ def drop_incomplete(segments: DataFrame) -> DataFrame:
     return segments.dropna()
 
 
-def wholly_finite(segments: DataFrame) -> DataFrame:
-    """Keep rows with both end ids and a finite value for every measure."""
-    return linked(segments).where(is_finite(*MEASURES))
-
-
 def linked(segments: DataFrame) -> DataFrame:
     """The segments that are edges: those with both end ids."""
     return segments.where(is_present(*END_IDS))
@@ -47,6 +43,12 @@ def distinct_segments(segments: DataFrame) -> DataFrame:
     )
 
 
+def clean_edges(segments: DataFrame) -> DataFrame:
+    """The distinct, wholly finite segments; stored, because fitting a layout reads them often."""
+    finite = linked(segments).where(is_finite(*MEASURES))
+    return stage(distinct_segments(finite).drop("n_rows"))
+
+
 def to_edges(segments: DataFrame, cost_col: str = "mean_consumption") -> DataFrame:
     """The edge list, keyed by ``<from_id>-<to_id>-<n>``; n numbers parallel edges from 1."""
     edges = costed(segments, cost_col).select("segment_id", *END_IDS, F.col(cost_col).alias("cost"))

@@ -11,7 +11,7 @@ from wattpath.jobs.network import store_layout
 from wattpath.operators import clustering, layouts
 from wattpath.operators.graph import with_district
 from wattpath.operators.regions import find_region
-from wattpath.operators.segments import filter_bbox, linked
+from wattpath.operators.segments import clean_edges, filter_bbox, linked
 from wattpath.operators.trips import layout_crossings
 from wattpath.skew import lookup
 from wattpath.sources.tables import END_IDS, read_table, read_tables
@@ -20,11 +20,20 @@ from wattpath.workspace import new_folder
 KMEANS_PARTS = 12
 MIXTURE_PARTS = 2
 HASH_PARTS = 8
+KMEANS_LAYOUT = layouts.Layout("kmeans", KMEANS_PARTS)
+MIXTURE_LAYOUT = layouts.Layout("gmm", MIXTURE_PARTS)
+GRID_LAYOUT = layouts.Layout("grid", HASH_PARTS)
 SWEPT_PART_COUNTS = (2, 8, 12)
 TIMED_REGIONS = ("centre", "metro")
 TIMED_PART_COUNTS = (2, 8)
 
 
+def coordinate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each locatable segment's four coordinates as one vector, ready for any clustering."""
+    roads = read_table(spark, data_dir, "road_segments")
+    return clustering.coordinate_features(roads).select("segment_id", "features")
+
+
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metro area's segments in twelve compact clusters, by k-means on both of their ends."""
     clustered = clustering.kmeans_clusters(_metro(spark, data_dir), KMEANS_PARTS)
@@ -99,6 +108,16 @@ def layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.layout_report(layouts.place(_district_edges(spark, data_dir), parts))
 
 
+def fitted_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance, cut vertices and replication of the three layouts that the learning runs use."""
+    edges = clean_edges(_metro(spark, data_dir))
+    placed = (
+        layout.assign(edges).withColumn("layout", F.lit(layout.kind))
+        for layout in (KMEANS_LAYOUT, MIXTURE_LAYOUT, GRID_LAYOUT)
+    )
+    return layouts.layout_report(reduce(DataFrame.union, placed))
+
+
 def layout_shared_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which parts of the district and grid layouts hand junctions to which, and how many."""
     placed = layouts.place(_district_edges(spark, data_dir), _district_and_grid())

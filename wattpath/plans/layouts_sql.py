@@ -2,6 +2,11 @@
 
 from wattpath.plans.shared_sql import GRID_PART, LINKED, VISITS, vertex_hash
 
+COORDINATE_FEATURES = """
+SELECT segment_id, [from_y, from_x, to_y, to_x] AS features FROM road_segments
+WHERE isfinite(from_y) AND isfinite(from_x) AND isfinite(to_y) AND isfinite(to_x)
+"""
+
 ATTACH_CLUSTERS = """
 SELECT DISTINCT segment_id, district AS cluster, from_id, to_id
 FROM road_segments JOIN junctions ON y = from_y AND x = from_x

@@ -21,7 +21,7 @@ from wattpath.operators.policies import POLICY_KINDS, Policy
 from wattpath.operators.regions import Region, find_region
 from wattpath.operators.search import PAIR, pair_costs, shortest_routes
 from wattpath.operators.segments import costed, filter_bbox, with_true_costs
-from wattpath.plans.layouts import HASH_PARTS, KMEANS_PARTS, MIXTURE_PARTS
+from wattpath.plans.layouts import GRID_LAYOUT, KMEANS_LAYOUT, MIXTURE_LAYOUT
 from wattpath.sources.tables import COORDINATES, read_table, read_tables
 from wattpath.workspace import new_folder
 
@@ -49,17 +49,17 @@ def ucb_regret_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_layout_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thompson learning across the metro area, laid out in twelve k-means clusters."""
-    return _layout_run(spark, data_dir, Layout("kmeans", KMEANS_PARTS))
+    return _layout_run(spark, data_dir, KMEANS_LAYOUT)
 
 
 def gmm_layout_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thompson learning across the metro area, laid out by a mixture of two Gaussians."""
-    return _layout_run(spark, data_dir, Layout("gmm", MIXTURE_PARTS), MIXTURE_RUN_ROUNDS)
+    return _layout_run(spark, data_dir, MIXTURE_LAYOUT, MIXTURE_RUN_ROUNDS)
 
 
 def grid_layout_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thompson learning across the metro area, laid out in a hash grid of eight parts."""
-    return _layout_run(spark, data_dir, Layout("grid", HASH_PARTS))
+    return _layout_run(spark, data_dir, GRID_LAYOUT)
 
 
 def resume_policy_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,9 @@ def test_only_plain_numbers_are_read(delivery):
         "12.0": (None, 12.0),
         "1.5e2": (None, 150.0),
         str(2**63): (None, 2.0**63),
-        **dict.fromkeys(["", "NaN", "Infinity", "1e999", '"1,5"', "12d", "0x1p3", "١٢", "1 2"], (None, None)),
+        "5.": (None, 5.0),
+        **dict.fromkeys(["", "-", ".", "1-2", "1.2.3", "+-1", "9" * 400], (None, None)),
+        **dict.fromkeys(["NaN", "Inf", "1e999", '"1,5"', "12d", "0x1p3", "١٢"], (None, None)),
     }
     lines = delivery(fields=[f"{field},1,{field},2" for field in readings])
     rows = sorted(segment_csv.parse_positional(lines).collect())

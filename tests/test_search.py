@@ -107,7 +107,7 @@ def test_a_deep_network_takes_steps_per_block_and_not_per_edge(spark, configure,
     with caplog.at_level("DEBUG", search.__name__):
         (route,) = search.shortest_routes(network, one_pair(spark, 0, 3000)).collect()
     assert route.path == list(range(3001))
-    assert "3 blocks in 3 steps" in caplog.text
+    assert "took 3 steps" in caplog.text
 
 
 def test_pruning_ends_a_search_early_and_keeps_its_result(spark, monkeypatch, caplog):
@@ -118,7 +118,7 @@ def test_pruning_ends_a_search_early_and_keeps_its_result(spark, monkeypatch, ca
         assert search.shortest_routes(network, pair).first().path == [0, 1, 2, 3]
         near = search.shortest_costs(network, pair.withColumn("max_cost", F.lit(5.0)))
     assert_same_rows(near.select("id"), [(n,) for n in range(6)])
-    assert caplog.text.count("30 blocks in 3 steps") == 2
+    assert caplog.text.count("took 3 steps") == 2
 
 
 def test_a_search_with_descents_is_never_pruned(spark, monkeypatch):

@@ -28,21 +28,27 @@ def field_text(field: Column) -> Column:
     return F.trim(F.regexp_replace(F.trim(field), _QUOTED, "$1"))
 
 
-def field_integer(field: Column) -> Column:
-    """A field as a 64-bit integer; null if it has a decimal point, is too large or is no number."""
-    return _field_matching(field, _INTEGER).try_cast("long")
+def is_bare(line: ColumnOrName) -> Column:
+    """True for lines of digits, points, signs and commas alone, whose fields a cast reads right.
 
+    On other text, a cast would also accept ``NaN``, ``Inf``, ``0x1p3`` and ``12d``.
+    """
+    return ~as_column(line).rlike("[^0-9.,+-]")
 
-def field_decimal(field: Column) -> Column:
-    """A field as a double; null unless it is an ASCII decimal, with or without an exponent.
 
-    A plain cast would also accept ``NaN``, ``Inf``, ``0x1p3`` and ``12d``.
-    """
-    return _field_matching(field, _DECIMAL).try_cast("double")
+def field_integer(field: Column, bare: Column) -> Column:
+    """A field as a 64-bit integer; null if it has a decimal point, is too large or is no number."""
+    return _number_text(field, _INTEGER, bare).try_cast("long")
+
+
+def field_decimal(field: Column, bare: Column) -> Column:
+    """A field as a double; null unless it is an ASCII decimal, with or without an exponent."""
+    return _number_text(field, _DECIMAL, bare).try_cast("double")
 
 
-def _field_matching(field: Column, pattern: str) -> Column:
-    return F.regexp_extract(field, rf'\A *+("?+) *+({pattern}) *+\1 *+\z', 2)
+def _number_text(field: Column, pattern: str, bare: Column) -> Column:
+    checked = F.regexp_extract(field, rf'\A *+("?+) *+({pattern}) *+\1 *+\z', 2)
+    return F.when(bare, field).otherwise(checked)
 
 
 def policy_name(policy: ColumnOrName) -> Column:

@@ -17,52 +17,37 @@ last edge first. Weights may be negative; an edge whose weight is null is closed
 """
 
 import logging
-import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import reduce
 from typing import Self
 
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattpath.functions.numeric import finite_or_null, is_present
-from wattpath.operators import relaxation
 from wattpath.operators.blocks import BlockNetwork
-from wattpath.operators.relaxation import Relaxation, adjacency
+from wattpath.operators.relaxation import Relaxation
+from wattpath.operators.units import LABEL_TYPE, Units
 from wattpath.workspace import checkpoint, measured, stage
 
 log = logging.getLogger(__name__)
 
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(relaxation)
-
-# More sources than this are spread over lanes, each with its own copy of the edges.
-SEARCHES_PER_LANE = 16
+# Pruning takes two small jobs of its own, which short searches are better off without.
 STEPS_PER_PRUNING = 12
 
-TIE_BREAK = "tie_break"
 PAIR = ["scenario", "source_id", "target_id"]
 _SEARCH = ["scenario", "search_id"]
 _LABEL_KEY = [*_SEARCH, "id"]
-_LABEL = from_arrow_schema(relaxation.LABEL_SCHEMA)
-_ADJACENCY = from_arrow_schema(relaxation.ADJACENCY_SCHEMA)
 
 # Labels compare field by field. At equal rank an offer replaces the settled label, because it
 # reports that a tie further back on the same route was decided anew.
-_RANK = "score, tie_score, source_id, hops, prev_segment_id"
-_DETAIL = "prev_id, blocks, owner, step, totals"
-_AS_SETTLED = f"struct({_RANK}, true AS settled, {_DETAIL}, trail, if(false, leg, NULL) AS leg)"
-_AS_OFFER = (
-    f"struct({_RANK}, false AS settled, {_DETAIL}, "
-    "array_append(trail, struct(step, id)) AS trail, leg)"
-)
+_RANK = ("score", "tie_score", "source_id", "hops", "prev_segment_id")
+_FIELDS = (*_RANK, "settled", "prev_id", "blocks", "owner", "step", "totals", "trail", "leg")
+_LEG_TYPE = LABEL_TYPE["leg"].dataType.simpleString()
 # A route that returns to a gate and still wins there has gone round a negative cycle.
 _LOOPED = "score = double('-inf') OR size(array_distinct(trail.id)) < size(trail)"
 _IS_NEWS = "NOT settled AND NOT block <=> owner"
-_INBOX = ("block", *_LABEL_KEY, *_RANK.split(", "), "totals", "trail", f"{_IS_NEWS} AS news")
+_INBOX = ("block", *_LABEL_KEY, *_RANK, "totals", "trail", f"{_IS_NEWS} AS news")
 
 
 class NegativeCycleError(ValueError):
@@ -84,10 +69,7 @@ def shortest_costs(
         ``scenario``, ``source_id``, ``id``, ``cost``, the carried columns, ``hops``, ``prev_id``
         and ``prev_segment_id``. A source reaches itself at no cost.
     """
-    starts = _known(network, sources, "source_id").withColumns(
-        {"search_id": F.col("source_id"), "id": F.col("source_id")}
-    )
-    return Search(network, starts, carry).trees(network.edges)
+    return Search.around(network, sources, carry).trees(network.edges)
 
 
 def nearest_sources(network: BlockNetwork, sources: DataFrame) -> DataFrame:
@@ -96,10 +78,7 @@ def nearest_sources(network: BlockNetwork, sources: DataFrame) -> DataFrame:
     All sources share one search, however many there are. If ``sources`` has an ``id`` column,
     that is the junction to start at and ``source_id`` is just a label.
     """
-    starts = _known(network, sources, "source_id").withColumn("search_id", F.lit(0).cast("long"))
-    if "id" not in starts.columns:
-        starts = starts.withColumn("id", F.col("source_id"))
-    return Search(network, starts).trees(network.edges)
+    return Search.around(network, sources, together=True).trees(network.edges)
 
 
 def pair_costs(network: BlockNetwork, pairs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -121,118 +100,81 @@ def shortest_routes(
     return Search.between(network, pairs, carry).routes(network.edges)
 
 
-def _known(network: BlockNetwork, rows: DataFrame, *ids: str) -> DataFrame:
-    return network.in_each_scenario(rows.where(is_present(*ids)))
-
-
-class _Units:
-    """Numbers the units of work, each one block under one scenario for one lane of sources.
-
-    Units are dealt out to tasks in turn; hashing so few of them would leave tasks idle.
-    """
-
-    def __init__(self, network: BlockNetwork, scenarios: list[str], n_sources: int):
-        spark = network.edges.sparkSession
-        self._n_blocks = network.n_blocks
-        self._per_lane = network.n_blocks * max(1, len(scenarios))
-        self._n_lanes = max(1, math.ceil(n_sources / SEARCHES_PER_LANE))
-        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_tasks = max(n_tasks, spark.sparkContext.defaultParallelism)
-        self._n_shards = min(n_tasks, self._per_lane * self._n_lanes)
-        self._shard = F.expr(f"int(unit % {self._n_shards})")
-        self._group = [F.col("shard"), F.col("unit")]
-        scenario_no = F.array_position(F.lit(scenarios).cast("array<string>"), F.col("scenario")) - 1
-        self._in_first_lane = scenario_no * self._n_blocks + F.col("block")
-
-    def of_label(self) -> Column:
-        lane_start = F.expr(f"pmod(hash(search_id), {self._n_lanes}) * {self._per_lane}L")
-        return (lane_start + self._in_first_lane).alias("unit")
-
-    def grouped(self, rows: DataFrame) -> GroupedData:
-        return self._sharded(rows).groupBy(self._group)
-
-    def already_grouped(self, adjacency_rows: DataFrame) -> GroupedData:
-        return adjacency_rows.groupBy(self._group)
-
-    def index(self, edges: DataFrame, junctions: DataFrame, amounts: Sequence[str]) -> DataFrame:
-        """One adjacency row per unit, partitioned and sorted so that no step has to move it."""
-        roads = edges.withColumn("unit", self._in_first_lane).where("unit >= 0").selectExpr(
-            "unit",
-            "from_id",
-            "to_id",
-            "segment_id",
-            TIE_BREAK if TIE_BREAK in edges.columns else f"0d AS {TIE_BREAK}",
-            *(f"double(`{name}`) AS amount_{index}" for index, name in enumerate(amounts)),
-        )
-        in_each_scenario = f"sequence(block, {self._per_lane - 1}L, {self._n_blocks})"
-        gates = (
-            junctions.where("size(blocks) > 1")
-            .selectExpr("id", "blocks", "explode(blocks) AS block")
-            .selectExpr("id", "blocks", f"explode({in_each_scenario}) AS unit")
-        )
-        indexed = self.grouped(roads).cogroup(self.grouped(gates)).applyInArrow(adjacency, _ADJACENCY)
-        in_each_lane = f"sequence(unit, {self._per_lane * self._n_lanes - 1}, {self._per_lane})"
-        rows = indexed.withColumn("unit", F.expr(f"explode({in_each_lane})"))
-        located = rows.withColumn("block", F.expr(f"int(unit % {self._n_blocks})"))
-        return self._sharded(located).sortWithinPartitions(*self._group)
-
-    def _sharded(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("shard", self._shard).repartitionById(self._n_shards, self._group[0])
-
-
 class Search:
     """Sources and targets, located in a network's blocks once and searchable under any weights.
 
-    Each method takes the network's edges with the ``scenario`` and ``weight`` to use.
+    Make one with :meth:`around` or :meth:`between`. :meth:`trees`, :meth:`costs` and
+    :meth:`routes` then take the network's edges with the ``scenario`` and ``weight`` to use.
     """
 
-    def __init__(
-        self,
-        network: BlockNetwork,
-        starts: DataFrame,
-        carry: Sequence[str] = (),
-        targets: DataFrame | None = None,
-    ):
-        self._network, self._starts, self._targets, self._carry = network, starts, targets, carry
+    def __init__(self, network: BlockNetwork, ends: DataFrame, carry: Sequence[str]):
+        self._amounts = ["weight", *carry]
+        # Built once, because every expression costs several calls to the JVM.
         self._deliveries = [F.col("*"), F.expr("explode_outer(blocks) AS block")]
+        self._inbox = [F.expr(column) for column in _INBOX]
         self._blocks_with_news = F.expr(f"collect_set(if({_IS_NEWS}, block, NULL)) AS due")
-        self._first_labels, found = self._checkpoint(
-            self._located_ends(),
-            F.collect_set("scenario").alias("scenarios"),
-            F.approx_count_distinct("search_id").alias("n_sources"),
+
+        self._ends, found = self._checkpoint(
+            self._first_labels(network, ends),
+            F.expr("sort_array(collect_set(scenario)) AS scenarios"),
+            F.expr("approx_count_distinct(search_id) AS n_sources"),
+            F.expr("any(is_target OR max_cost IS NOT NULL) AS bounded"),
         )
-        self._first_due = found["due"]
-        self._units = _Units(network, sorted(found["scenarios"]), found["n_sources"])
-        self._inbox = [self._units.of_label(), *map(F.expr, _INBOX)]
+        self._first_due, self._bounded = found["due"], found["bounded"]
+        self._units = Units(network, found["scenarios"], found["n_sources"])
+
+    @classmethod
+    def around(
+        cls,
+        network: BlockNetwork,
+        sources: DataFrame,
+        carry: Sequence[str] = (),
+        together: bool = False,
+    ) -> Self:
+        """One search per ``source_id``, or one for all of them ``together``."""
+        ends = network.in_each_scenario(sources.where(is_present("source_id"))).selectExpr(
+            "scenario",
+            "source_id",
+            "0L AS search_id" if together else "source_id AS search_id",
+            "id" if together and "id" in sources.columns else "source_id AS id",
+            "max_cost" if "max_cost" in sources.columns else "double(NULL) AS max_cost",
+            "false AS is_target",
+        )
+        return cls(network, ends, carry)
 
     @classmethod
     def between(cls, network: BlockNetwork, pairs: DataFrame, carry: Sequence[str] = ()) -> Self:
         """One search per ``source_id`` of the pairs, which watches all of that source's targets."""
-        keyed = _known(network, pairs, *PAIR[1:]).selectExpr(*PAIR, "source_id AS search_id")
-        starts, targets = (keyed.withColumn("id", F.col(end)) for end in PAIR[1:])
-        return cls(network, starts, carry, targets)
+        ends = network.in_each_scenario(pairs.where(is_present(*PAIR[1:]))).selectExpr(
+            "scenario",
+            "source_id",
+            "source_id AS search_id",
+            "stack(2, source_id, false, target_id, true) AS (id, is_target)",
+            "double(NULL) AS max_cost",
+        )
+        return cls(network, ends, carry)
 
     def trees(self, edges: DataFrame) -> DataFrame:
         """Settle the gates, then label the interior of all blocks in one more pass."""
-        with self._cached(edges) as blocks:
-            labels = self._settle(blocks)[-1]
-            interior = self._relax(labels, blocks, "block >= 0", Relaxation(step=0, interior=True))
+        with self._units.indexed(edges, self._amounts) as adjacency:
+            labels = self._settle(adjacency)[-1]
+            interior = self._relax(labels, adjacency, "block >= 0", Relaxation(0, interior=True))
             reached = labels.select(interior.columns).union(interior)
-            if "max_cost" in self._starts.columns:
-                reached = reached.join(self._limits(labels), _SEARCH).where("totals[0] <= max_cost")
+            if self._bounded:
+                reached = self._within_limits(reached, labels)
             columns = ["scenario", "source_id", "id", *self._sums(), "hops"]
             return stage(reached.select(*columns, "prev_id", "prev_segment_id"))
 
     def costs(self, edges: DataFrame) -> DataFrame:
         """Settle the gates and targets, and read the targets' labels."""
-        with self._cached(edges) as blocks:
-            labels = self._settle(blocks)[-1]
+        with self._units.indexed(edges, self._amounts) as adjacency:
+            labels = self._settle(adjacency)[-1]
         return stage(self._arrivals(labels).select(*PAIR, *self._sums(), "hops"))
 
     def routes(self, edges: DataFrame) -> DataFrame:
         """Settle the gates and targets, and join the legs on each target's trail into its route."""
-        with self._cached(edges) as blocks:
-            history = self._settle(blocks, with_legs=True)
+        with self._units.indexed(edges, self._amounts) as adjacency:
+            history = self._settle(adjacency, with_legs=True)
         legs = reduce(DataFrame.union, history).where("leg IS NOT NULL")
         trails = self._arrivals(history[-1]).selectExpr(
             *PAIR, "search_id", "totals", "hops", "inline(trail)"
@@ -246,64 +188,62 @@ class Search:
         segment_ids = F.expr("driven.segment_id AS segment_ids")
         return stage(routes.select(*PAIR, *self._sums(), "hops", path, segment_ids))
 
-    def _located_ends(self) -> DataFrame:
-        """The first labels: sources at no cost, and targets at infinite cost."""
-        ends = self._starts.selectExpr(*_LABEL_KEY, "source_id", "0d AS score")
-        if self._targets is not None:
-            ends = ends.union(self._targets.selectExpr(*_LABEL_KEY, "source_id", "double('inf')"))
-        ends = ends.groupBy(_LABEL_KEY).agg(
-            F.min("score").alias("score"), F.min("source_id").alias("source_id")
+    def _first_labels(self, network: BlockNetwork, ends: DataFrame) -> DataFrame:
+        """Sources start at no cost and as news; targets wait at infinite cost."""
+        distinct = ends.groupBy(_LABEL_KEY).agg(
+            F.expr("min(if(is_target, double('inf'), 0d)) AS score"),
+            F.expr("min(source_id) AS source_id"),
+            F.expr("max(max_cost) AS max_cost"),
+            F.expr("any(is_target) AS is_target"),
         )
-        return ends.join(self._network.junctions, "id", "left").selectExpr(
-            *_LABEL_KEY,
-            "score",
+        return distinct.join(network.junctions, "id", "left").selectExpr(
+            *distinct.columns,
+            "blocks",
+            "score > 0 AS settled",
             "0d AS tie_score",
-            "source_id",
             "0 AS hops",
             "bigint(NULL) AS prev_segment_id",
-            "score > 0 AS settled",
             "bigint(NULL) AS prev_id",
-            "blocks",
             "int(NULL) AS owner",
             "0 AS step",
-            f"array_repeat(0d, {1 + len(self._carry)}) AS totals",
+            f"array_repeat(0d, {len(self._amounts)}) AS totals",
             "array(struct(0 AS step, id)) AS trail",
-            f"cast(array() AS {_LABEL['leg'].dataType.simpleString()}) AS leg",
+            f"cast(array() AS {_LEG_TYPE}) AS leg",
         )
 
-    @contextmanager
-    def _cached(self, edges: DataFrame) -> Iterator[DataFrame]:
-        amounts = ["weight", *self._carry]
-        blocks = self._units.index(edges, self._network.junctions, amounts).persist()
-        try:
-            yield blocks
-        finally:
-            blocks.unpersist()
-
-    def _settle(self, blocks: DataFrame, with_legs: bool = False) -> list[DataFrame]:
+    def _settle(self, adjacency: DataFrame, with_legs: bool = False) -> list[DataFrame]:
         """Take steps until no block has news. Returns the last labels; with legs, every step's."""
         key = [F.col(name) for name in _LABEL_KEY]
-        as_settled, as_offer = F.expr(f"{_AS_SETTLED} AS label"), F.expr(f"{_AS_OFFER} AS label")
+        as_settled = _label(settled="true", leg=f"cast(NULL AS {_LEG_TYPE})")
+        as_offer = _label(settled="false", trail="array_append(trail, struct(step, id))")
         least, looped = F.min("label").alias("label"), F.expr(f"any({_LOOPED}) AS looped")
 
-        history, due, step = [self._first_labels], self._first_due, 0
+        history, due, step = [self._ends.select(*key, *_FIELDS)], self._first_due, 0
         while due:
             labels, step = history[-1], step + 1
             has_news = f"block IN ({', '.join(map(str, sorted(due)))})"
-            offers = self._relax(labels, blocks, has_news, Relaxation(step, with_legs))
+            offers = self._relax(labels, adjacency, has_news, Relaxation(step, with_legs))
             candidates = labels.select(*key, as_settled).union(offers.select(*key, as_offer))
             best = candidates.groupBy(key).agg(least).select(*key, "label.*")
-            if step % STEPS_PER_PRUNING == 0 and self._can_prune(blocks):
-                limited = best.join(stage(self._limits(labels)), _SEARCH)
-                best = limited.where("score <= max_cost").drop("max_cost")
+            # A label that is too dear now may still lead somewhere if costs can fall again.
+            may_prune = self._bounded and step % STEPS_PER_PRUNING == 0
+            if may_prune and adjacency.where("signed").isEmpty():
+                best = self._within_limits(best, labels)
 
             labels, found = self._checkpoint(best, looped)
             if found["looped"]:
                 raise NegativeCycleError("a source reaches a cycle of negative total cost")
-            history, due = [*history, labels] if with_legs else [labels], found["due"]
-        log.debug("searched %d blocks in %d steps", self._network.n_blocks, step)
+            history = [*history, labels] if with_legs else [labels]
+            due = found["due"]
+        log.debug("the search took %d steps", step)
         return history
 
+    def _relax(
+        self, labels: DataFrame, adjacency: DataFrame, chosen_blocks: str, work: Relaxation
+    ) -> DataFrame:
+        inbox = labels.select(self._deliveries).where(chosen_blocks).select(self._inbox)
+        return self._units.relax(inbox, adjacency.where(chosen_blocks), work)
+
     def _checkpoint(self, labels: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
         """Checkpoint labels, and note in the same pass which blocks are ``due`` for a step."""
 
@@ -312,29 +252,29 @@ class Search:
 
         return measured(one_copy, labels.select(self._deliveries), self._blocks_with_news, *metrics)
 
-    def _relax(self, labels: DataFrame, blocks: DataFrame, due: str, work: Relaxation) -> DataFrame:
-        inbox = self._units.grouped(labels.select(self._deliveries).where(due).select(self._inbox))
-        return inbox.cogroup(self._units.already_grouped(blocks.where(due))).applyInArrow(
-            lambda known, block: work.run(known, block), _LABEL
+    def _within_limits(self, candidates: DataFrame, labels: DataFrame) -> DataFrame:
+        """Drop what costs more than its search's ``max_cost``, or than its dearest target so far."""
+        budgets = self._ends.select(*_SEARCH, "max_cost")
+        limits = (
+            budgets.union(self._at_targets(labels).select(*_SEARCH, "score"))
+            .groupBy(_SEARCH)
+            .agg(F.expr("nvl(max(max_cost), double('inf')) AS max_cost"))
         )
-
-    def _can_prune(self, blocks: DataFrame) -> bool:
-        """Labels beyond the cost limit or the dearest target are useless, unless costs can fall."""
-        limited = self._targets is not None or "max_cost" in self._starts.columns
-        return limited and blocks.where("signed").isEmpty()
-
-    def _limits(self, labels: DataFrame) -> DataFrame:
-        if self._targets is None:
-            return self._starts.groupBy(_SEARCH).agg(F.max("max_cost").alias("max_cost"))
-        return self._at_targets(labels).groupBy(_SEARCH).agg(F.max("score").alias("max_cost"))
+        return candidates.join(stage(limits), _SEARCH).where("score <= max_cost").drop("max_cost")
 
     def _at_targets(self, labels: DataFrame) -> DataFrame:
-        return labels.join(self._targets.select(_LABEL_KEY).distinct(), _LABEL_KEY)
+        return labels.join(self._ends.where("is_target").select(_LABEL_KEY), _LABEL_KEY)
 
     def _arrivals(self, labels: DataFrame) -> DataFrame:
         reached = labels.where("score < double('inf')")
         return self._at_targets(reached).withColumnRenamed("id", "target_id")
 
     def _sums(self) -> list[Column]:
-        names = ["cost", *self._carry]
+        names = ["cost", *self._amounts[1:]]
         return [finite_or_null(F.col("totals")[i]).alias(name) for i, name in enumerate(names)]
+
+
+def _label(**changes: str) -> Column:
+    """A row's label fields as one comparable value, some of them replaced by SQL expressions."""
+    fields = ", ".join(f"{changes.get(name, name)} AS {name}" for name in _FIELDS)
+    return F.expr(f"struct({fields}) AS label")

@@ -13,6 +13,7 @@ from wattpath.operators.blocks import BlockNetwork, split_into_blocks
 from wattpath.operators.regions import find_region
 from wattpath.operators.routing import ENDS
 from wattpath.operators.segments import costed, filter_bbox, with_true_costs
+from wattpath.operators.units import TIE_BREAK
 from wattpath.skew import in_chunks, ordered_scan
 from wattpath.sources.tables import read_table
 
@@ -103,14 +104,14 @@ def cheapest_versus_fastest(spark: SparkSession, data_dir: str) -> DataFrame:
     energy, duration = _energy(), floored("mean_time")
     network = split_into_blocks(timed).weighted(cheapest=energy, fastest=duration)
     other = F.when(F.col("scenario") == "cheapest", duration).otherwise(energy)
-    network = network.with_edges(network.edges.withColumn(search.TIE_BREAK, other))
+    network = network.with_edges(network.edges.withColumn(TIE_BREAK, other))
     demand = _demand(spark, data_dir)
     compared = routing.side_by_side(
-        search.pair_costs(network, demand, carry=[search.TIE_BREAK]),
+        search.pair_costs(network, demand, carry=[TIE_BREAK]),
         ENDS,
         cheapest_energy=("cheapest", "cost"),
-        cheapest_time=("cheapest", search.TIE_BREAK),
-        fastest_energy=("fastest", search.TIE_BREAK),
+        cheapest_time=("cheapest", TIE_BREAK),
+        fastest_energy=("fastest", TIE_BREAK),
         fastest_time=("fastest", "cost"),
     )
     return demand.join(compared, ENDS)

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Searches checkpoint once per step; Spark drops the files that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams then upload the changes of their state after a batch, not a snapshot of it.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A learning run repeats more distinct stages than the default cache of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down jobs that plan in a loop.

@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattpath.functions.numeric import finite_or_null
-from wattpath.functions.text import csv_fields, field_decimal, field_integer, field_text, is_blank
+from wattpath.functions.text import (
+    csv_fields,
+    field_decimal,
+    field_integer,
+    field_text,
+    is_bare,
+    is_blank,
+)
 from wattpath.skew import lookup
 from wattpath.sources.tables import END_IDS, SEGMENT_COLUMNS
 
@@ -86,12 +93,14 @@ def read_header_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _typed(records: DataFrame, positions: Mapping[str, Column], keep: Sequence[str]) -> DataFrame:
+    fields, bare = F.col("fields"), F.col("bare")
     numbers = {
-        name: (field_integer if name in END_IDS else field_decimal)(F.get("fields", position))
+        name: (field_integer if name in END_IDS else field_decimal)(F.get(fields, position), bare)
         for name, position in positions.items()
     }
     values = [name if name in END_IDS else finite_or_null(name).alias(name) for name in positions]
-    parsed = records.withColumn("fields", csv_fields("line")).withColumns(numbers)
+    split = records.withColumns({"fields": csv_fields("line"), "bare": is_bare("line")})
+    parsed = split.withColumns(numbers)
     # Filters cannot be pushed through a generator. Without one, each later condition on a
     # column would be rewritten to split and parse the line all over again.
     return parsed.select(*keep, F.inline(F.array(F.struct(*values))))

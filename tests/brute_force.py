@@ -107,7 +107,8 @@ class History:
 
     def __init__(self, dataset):
         self.costs = defaultdict(list)
-        for row in dataset.rows("SELECT DISTINCT * FROM observations WHERE isfinite(observed_cost)"):
+        usable = dataset.rows("SELECT DISTINCT * FROM observations WHERE isfinite(observed_cost)")
+        for row in usable:
             self.costs[row.segment_id, row.round_no].append(max(0.0, row.observed_cost))
         self.true_costs = dict(dataset.rows("FROM true_costs WHERE isfinite(true_cost)"))
         last = dataset.rows("SELECT coalesce(max(round_no), 0) AS n FROM observations")[0].n
@@ -124,7 +125,8 @@ class History:
             pairs = pairs_of(round_no)
             edges = [belief.weighed(z, round_no) for belief in beliefs]
             trees = {source: routes_from(edges, source) for source in {pair[0] for pair in pairs}}
-            best |= {source: routes_from(true_edges, source) for source in trees.keys() - best.keys()}
+            for source in trees.keys() - best.keys():
+                best[source] = routes_from(true_edges, source)
             routes = [trees[source].get(target) for source, target in pairs]
             driven = {id_ for route in routes if route for id_ in route.backwards}
             passed = {id_ for route in routes if route for id_ in route.path}
@@ -137,7 +139,8 @@ class History:
                 if route is None:
                     drives.append(Drive(round_no))
                     continue
-                actual, least = sum(truth[id_] for id_ in route.backwards), best[source][target].cost
+                actual = sum(truth[id_] for id_ in route.backwards)
+                least = best[source][target].cost
                 costs = route.cost, float(actual), least, actual - least
                 drives.append(Drive(round_no, list(route.path), *costs, n_updated))
         return drives

@@ -92,7 +92,9 @@ def outcomes(request, spark, open_dataset):
         if "outcome" in item.fixturenames
     }
     with ThreadPoolExecutor(CONCURRENT_PLANS) as pool:
-        return {(plan, name): pool.submit(run, plan, open_dataset(name).folder) for plan, name in wanted}
+        return {
+            (plan, name): pool.submit(run, plan, open_dataset(name).folder) for plan, name in wanted
+        }
 
 
 @pytest.fixture

@@ -47,18 +47,27 @@ def write_odd_tables(folder: Path) -> None:
     segments = _segments(rng, height)
     trips, points = _trips(rng, segments)
     tables = {
-        "road_segments": [(row[0], *(_spoil(rng, value, 0.015) for value in row[1:])) for row in segments],
+        "road_segments": [
+            (row[0], *(_spoil(rng, value, 0.015) for value in row[1:])) for row in segments
+        ],
         "segment_lines": _segment_lines(rng, segments),
         "export_lines": _export_lines(rng, segments),
         "junctions": _junctions(rng, height),
-        "true_costs": [(row[0], _spoil(rng, row[9] + rng.choice([0, 0, 2, 64]))) for row in segments[9:]],
+        "true_costs": [
+            (row[0], _spoil(rng, row[9] + rng.choice([0, 0, 2, 64]))) for row in segments[9:]
+        ],
         "stored_beliefs": _beliefs(rng, segments),
         "observations": _observations(rng, segments),
         "trips": trips,
         "trip_points": points,
         "route_requests": _requests(rng),
         "map_regions": list(REGIONS),
-        "depots": [(HUB, "hub", 96.0), (IDS[0], None, 160.0), (IDS[1], "", math.inf), (NOWHERE, "x", 0.0)],
+        "depots": [
+            (HUB, "hub", 96.0),
+            (IDS[0], None, 160.0),
+            (IDS[1], "", math.inf),
+            (NOWHERE, "x", 0.0),
+        ],
     }
     for rows in tables.values():
         rng.shuffle(rows)
@@ -104,7 +113,9 @@ def _beliefs(rng: random.Random, segments: list[tuple]) -> list[tuple]:
     def variance():
         return _spoil(rng, rng.choice([*[1.0, 4.0, 2.25] * 8, 0.0, -1.0]), 0.03)
 
-    rows = [(*row[:3], _spoil(rng, row[9], 0.03), variance(), variance(), 2) for row in segments[4:]]
+    rows = [
+        (*row[:3], _spoil(rng, row[9], 0.03), variance(), variance(), 2) for row in segments[4:]
+    ]
     swapped = (segments[0][0], segments[0][2], segments[0][1], 50.0, 1.0, 1.0, 0)
     return [*rows, swapped, (5000, IDS[3], IDS[33], 90.0, 1.0, 1.0, 0)]
 
@@ -166,7 +177,7 @@ def _fields(rng: random.Random, values) -> list[str]:
 def _segment_lines(rng: random.Random, segments: list[tuple]) -> list[tuple]:
     records = [row[1:] for row in rng.choices(segments, k=120)]
     records += [(HUB, NOWHERE, *record[2:]) for record in records[:4]]
-    lines = [",".join(_fields(rng, record)) + rng.choice(["", "", ",extra,7"]) for record in records]
+    lines = [",".join(_fields(rng, row)) + rng.choice(["", "", ",extra,7"]) for row in records]
     lines += [",".join(SEGMENT_COLUMNS), "", "  ", "\t", "1,2", "+1,-2,.5,5.,1E2,-1e-2,0,0,-0.0,1"]
     return [(n, f"file_{n % 2}.csv", line) for n, line in enumerate([*lines, "junk " * 5000])]
 

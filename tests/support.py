@@ -62,7 +62,8 @@ class Outcome:
 
 
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
-    fields = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
+    declared = map(str.split, schema.split(","))
+    fields = pa.schema((name, ARROW_TYPES[kind]) for name, kind in declared)
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
 
 

@@ -44,14 +44,17 @@ def test_only_plain_numbers_are_read(delivery):
 
 def test_very_long_quoted_junk_is_harmless(delivery):
     lines = delivery(junk=['"' + 'a,""' * 100_000 + '",5', "9" * 200_000 + "x,5"])
-    assert_same_rows(segment_csv.parse_positional(lines).select("from_id", "to_id"), [(None, 5)] * 2)
+    ends = segment_csv.parse_positional(lines).select("from_id", "to_id")
+    assert_same_rows(ends, [(None, 5)] * 2)
 
 
 def test_the_header_is_found_when_a_file_is_read_in_many_splits(configure, delivery):
     configure({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1})
     lines = delivery(
-        a=[",from_id,to_id,from_y,from_x,mean_consumption", *(f"0,{n},1,55.5,13,9" for n in range(200))],
-        b=[",mean_consumption,from_x,from_y,to_id,from_id", *(f"0,9,13,55.5,1,{n}" for n in range(90))],
+        a=[",from_id,to_id,from_y,from_x,mean_consumption"]
+        + [f"0,{n},1,55.5,13,9" for n in range(200)],
+        b=[",mean_consumption,from_x,from_y,to_id,from_id"]
+        + [f"0,9,13,55.5,1,{n}" for n in range(90)],
     )
     segments = segment_csv.parse_by_header(lines, segment_csv.file_headers(lines))
     expected = [(n, 1, 9.0) for n in [*range(200), *range(90)]]
@@ -60,7 +63,12 @@ def test_the_header_is_found_when_a_file_is_read_in_many_splits(configure, deliv
 
 def test_positional_loading_counts_rejects_and_a_rerun_replaces_the_table(delivery, tmp_path):
     lines = delivery(
-        a=[",".join(SEGMENT_COLUMNS), "1,2,55.5,13,57,15,90,30,20,9", "", "1,2,55.5,13,57,15,90,,20,9"],
+        a=[
+            ",".join(SEGMENT_COLUMNS),
+            "1,2,55.5,13,57,15,90,30,20,9",
+            "",
+            "1,2,55.5,13,57,15,90,,20,9",
+        ],
         b=["1,2,55.5,13,57,15,90,50,20,5", "2,3,55.5,12,55.5,13,90,30,20,9"],
     )
     for spread in (0.05, 0.1):
@@ -80,7 +88,8 @@ def test_header_loading_quarantines_files_and_lines_with_a_reason(spark, deliver
     (file,) = VersionedTable(spark, f"{tmp_path}/rejected_files").read().collect()
     assert file.file_name.endswith("bad.csv") and file.reason == "missing: from_x, mean_consumption"
     (line,) = VersionedTable(spark, f"{tmp_path}/rejected_lines").read().collect()
-    assert (line.line, line.reason) == ("1,2.0,1,55.5,13,n/a", "unreadable: to_id, mean_consumption")
+    assert line.line == "1,2.0,1,55.5,13,n/a"
+    assert line.reason == "unreadable: to_id, mean_consumption"
 
 
 def test_merging_a_delivery_twice_leaves_the_segments_as_they_are(spark, delivery, tmp_path):
@@ -89,4 +98,5 @@ def test_merging_a_delivery_twice_leaves_the_segments_as_they_are(spark, deliver
     lines = delivery(a=["1,2" + ",2" * 8, "1,2" + ",3" * 8, "2,1" + ",4" * 8, "junk"])
     for _ in range(2):
         assert network.merge_network_delivery(table, lines) == 1
-        assert_same_rows(table.read().drop("change"), [(5, 1, 2, *[3.0] * 8), (None, 2, 1, *[4.0] * 8)])
+        merged = table.read().drop("change")
+        assert_same_rows(merged, [(5, 1, 2, *[3.0] * 8), (None, 2, 1, *[4.0] * 8)])

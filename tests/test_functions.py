@@ -44,7 +44,8 @@ def test_a_box_excludes_its_border_and_unknown_points(spark):
 
 def test_the_curve_interleaves_the_bits_of_both_coordinates(spark):
     step = 2.0**-15
-    corners = [(-180 + x * step, -90 + y * step) for x, y in [(0, 0), (1, 0), (0, 1), (3, 2), (256, 0)]]
+    cells = [(0, 0), (1, 0), (0, 1), (3, 2), (256, 0)]
+    corners = [(-180 + x * step, -90 + y * step) for x, y in cells]
     points = frame(spark, "x double, y double", [*corners, (math.nan, 0.0), (0.0, 91.0)])
     places = [row[0] for row in points.select(z_order("x", "y")).collect()]
     assert places == [0, 1, 2, 13, 65536, None, None]
@@ -61,7 +62,8 @@ def test_the_curve_interleaves_the_bits_of_both_coordinates(spark):
     ],
 )
 def test_hand_worked_updates(spark, assumed, observed, expected):
-    road = frame(spark, "segment_id long, from_id long, to_id long, cost double", [(1, 1, 2, assumed)])
+    schema = "segment_id long, from_id long, to_id long, cost double"
+    road = frame(spark, schema, [(1, 1, 2, assumed)])
     log = frame(spark, "obs_id long, observed_cost double", list(enumerate(observed)))
     totals = observation_totals(log.union(log).withColumn("segment_id", F.lit(1)), "segment_id")
     updated = update_beliefs(init_beliefs(road, cost_col="cost"), totals)
@@ -69,10 +71,12 @@ def test_hand_worked_updates(spark, assumed, observed, expected):
 
 
 def test_hand_worked_weights(spark):
-    assert [confidence_width(t) for t in (1, 2, 1501)] == pytest.approx([3.737258, 4.091416, 6.574393])
+    widths = [confidence_width(round_no) for round_no in (1, 2, 1501)]
+    assert widths == pytest.approx([3.737258, 4.091416, 6.574393])
     assert confidence_width(1, n_arms=1) == 0
     belief = frame(spark, "mean double, variance double", [(100.0, 25.0)])
-    weights = [weight_at(F.lit(1)), weight_at(F.lit(25)), Policy("ucb").weight(1), Policy("greedy").weight(9)]
+    weights = [weight_at(F.lit(z)) for z in (1, 25)]
+    weights += [Policy("ucb").weight(1), Policy("greedy").weight(9)]
     assert list(belief.select(weights).first()) == pytest.approx([95, 0, 81.313710, 100])
 
 
@@ -81,12 +85,15 @@ def test_draws_are_standard_normal_and_ignore_partitioning(spark):
         segments = spark.range(0, 50_000, 1, n_partitions).toDF("segment_id")
         return segments.withColumn("z", Policy("thompson").z(1))
 
-    assert [row.z for row in draws(1).head(3)] == pytest.approx([-0.8663, 1.063641, 0.218928], abs=1e-6)
+    first = [row.z for row in draws(1).head(3)]
+    assert first == pytest.approx([-0.8663, 1.063641, 0.218928], abs=1e-6)
     assert list(draws(1).agg(F.avg("z"), F.stddev("z")).first()) == pytest.approx([0, 1], abs=0.02)
     assert draws(1).exceptAll(draws(7)).isEmpty()
 
 
-@pytest.mark.parametrize("make", [lambda: Policy("lucky"), lambda: Layout("hex", 2), lambda: Layout("grid", 0)])
+@pytest.mark.parametrize(
+    "make", [lambda: Policy("lucky"), lambda: Layout("hex", 2), lambda: Layout("grid", 0)]
+)
 def test_unknown_settings_are_refused(make):
     with pytest.raises(ValueError):
         make()

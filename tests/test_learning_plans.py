@@ -138,7 +138,8 @@ def test_sweep_of_regions_and_spreads(plan, dataset, outcome):
             beliefs = priors(dataset.segments_in(name, COSTED), spread)
             drives = history.replay(beliefs, study_route(dataset, name), ucb)
             regrets = [drive.regret for drive in drives if drive.path]
-            expected.append((name, spread, *((sum(regrets), regrets[-1]) if regrets else (None, None))))
+            total, last = (sum(regrets), regrets[-1]) if regrets else (None, None)
+            expected.append((name, spread, total, last))
     assert_same_rows(outcome.rows, expected)
 
 

@@ -81,7 +81,8 @@ def test_part_count_sweep_describes_the_nearest_centre_parts(plan, dataset, outc
         assert len(parts) > k / 2
         assert 0.95 * distances.min(axis=1).sum() < scatter(coordinates(edges), nearest)
         for index, part in enumerate(parts):
-            own, n_cut = distances[nearest == index, index], sum(spans[v] > 1 for v in vertices[index])
+            own = distances[nearest == index, index]
+            n_cut = sum(spans[id_] > 1 for id_ in vertices[index])
             assert part[3:] == pytest.approx((len(own), len(vertices[index]), n_cut, own.sum()))
 
 
@@ -97,7 +98,8 @@ def test_mixture_labels_follow_its_components(plan, dataset, outcome):
         single = log_density(points, points.mean(axis=0), np.cov(points.T, bias=True))
         assert sum(part.weight for part in parts) == pytest.approx(1)
         assert [row.cluster for row in rows] == np.argmax(scores, axis=0).tolist()
-        assert [row.probability for row in rows] == pytest.approx(np.exp(np.maximum(*scores) - mixed))
+        posteriors = np.exp(np.maximum(*scores) - mixed)
+        assert [row.probability for row in rows] == pytest.approx(posteriors)
         assert mixed.mean() >= single.mean() - 0.01
 
 
@@ -190,12 +192,14 @@ def test_route_cost_bounds_are_those_of_the_best_landmarks(plan, dataset, outcom
     expected = []
     for request_id, a, b in dataset.rows(f"""
         WITH {REQUESTS}
-        SELECT request_id, target_id, lead(target_id) OVER (PARTITION BY source_id ORDER BY request_id) AS b
+        SELECT request_id, target_id,
+               lead(target_id) OVER (PARTITION BY source_id ORDER BY request_id) AS b
         FROM requests WHERE source_id NOTNULL AND target_id NOTNULL QUALIFY b NOTNULL"""):
         gaps = [gap for out, back in landmarks for gap in (out[b] - out[a], back[a] - back[b])]
         detours = [0.0] if a == b else [back[a] + out[b] for out, back in landmarks]
         lower = max([0.0, *filter(math.isfinite, gaps)])
-        expected.append((request_id, a, b, lower, min(filter(math.isfinite, detours), default=None)))
+        upper = min(filter(math.isfinite, detours), default=None)
+        expected.append((request_id, a, b, lower, upper))
     assert_same_rows(outcome.rows, expected)
 
 
@@ -203,7 +207,8 @@ def test_route_cost_bounds_are_those_of_the_best_landmarks(plan, dataset, outcom
 def test_consumption_model_beats_a_flat_rate_on_held_out_segments(plan, dataset, outcome):
     roads = dataset.rows("""
         SELECT segment_id,
-               if(isfinite(mean_consumption), if(segment_id % 5 = 0, 'test', 'train'), 'fill') AS split,
+               if(isfinite(mean_consumption),
+                  if(segment_id % 5 = 0, 'test', 'train'), 'fill') AS split,
                b.elevation - a.elevation AS climb, length, mean_consumption AS cost
         FROM road_segments
         JOIN junctions a ON a.junction_id = from_id JOIN junctions b ON b.junction_id = to_id

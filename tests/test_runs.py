@@ -18,9 +18,10 @@ from wattpath.operators.search import NegativeCycleError
 from wattpath.sources.tables import SEGMENT_COLUMNS, read_tables
 from wattpath.sources.versioned import VersionedTable
 
+LINKS = [(1, 2, 10.0), (2, 4, 10.0), (1, 3, 12.0), (3, 4, 12.0), (2, 1, 10.0)]
 ROADS = [
     (segment_id, a, b, 55.5, 13.0, 55.5, 13.0, 100.0, 50.0, cost, 7.0)
-    for segment_id, (a, b, cost) in enumerate([(1, 2, 10.0), (2, 4, 10.0), (1, 3, 12.0), (3, 4, 12.0), (2, 1, 10.0)])
+    for segment_id, (a, b, cost) in enumerate(LINKS)
 ]
 TRUE_COSTS = [(0, 20.0), (1, 20.0), (2, 12.0), (3, 12.0), (4, 20.0)]
 SETTINGS = RunSettings(source_id=1, target_id=4, policy=Policy("greedy"))
@@ -30,7 +31,11 @@ BOX = ["--box", "12", "14", "55", "56"]
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("diamond")
-    log = [(10 * t + id_, id_, None, t, cost, START, START) for t in (1, 2) for id_, cost in TRUE_COSTS]
+    log = [
+        (10 * round_no + segment_id, segment_id, None, round_no, cost, START, START)
+        for round_no in (1, 2)
+        for segment_id, cost in TRUE_COSTS
+    ]
     write_tables(folder, road_segments=ROADS, true_costs=TRUE_COSTS, observations=log)
     return folder
 
@@ -56,7 +61,8 @@ def test_a_round_that_was_saved_in_half_is_not_applied_twice(spark, tables, tmp_
     assert run.rounds().count() == 1
 
     resumed = LearningRun(spark, str(tmp_path))
-    rounds = resumed.advance(log, 2).select("round_no", "path", "planned_cost", "regret", "n_updated")
+    shown = ["round_no", "path", "planned_cost", "regret", "n_updated"]
+    rounds = resumed.advance(log, 2).select(shown)
     assert_same_rows(rounds, [(1, [1, 2, 4], 20.0, 16.0, 3), (2, [1, 3, 4], 24.0, 0.0, 2)])
     learned = [(0, 15.0, 1), (1, 15.0, 1), (2, 12.0, 1), (3, 12.0, 1), (4, 15.0, 1)]
     assert_same_rows(resumed.beliefs().select("segment_id", "mean", "n_obs"), learned)
@@ -88,7 +94,8 @@ def test_learn_from_csv_on_a_layout_and_resume(spark, data_dir, tmp_path, caplog
     csv.write_text("\n".join(",".join(map(str, road[1:])) for road in ROADS))
     log = ["--observations", f"{data_dir}/observations.parquet"]
     route = "--source 1 --target 4 --policy ucb --layout grid --parts 2 --rounds 1".split()
-    cli.main(["learn", "--network", str(csv), "--csv", "positional", "--output", run, *BOX, *log, *route])
+    network = ["--network", str(csv), "--csv", "positional", *BOX]
+    cli.main(["learn", *network, *log, *route, "--output", run])
     cli.main(["resume", run, *log])
     assert "5 edges and 4 vertices" in caplog.text and "round 2 of 2: searched in" in caplog.text
     rounds = LearningRun(spark, run).rounds().select("round_no", "path", "regret")

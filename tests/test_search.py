@@ -27,7 +27,7 @@ def random_graphs(weights: list[float], n_graphs: int, size: int = 9) -> dict[st
     rng = random.Random(len(weights))
     return {
         f"graph {n}": [
-            (id_, rng.randrange(size), rng.randrange(size), rng.choice(weights), rng.randrange(1 + n % 4))
+            (id_, *rng.choices(range(size), k=2), rng.choice(weights), rng.randrange(1 + n % 4))
             for id_ in rng.sample(range(-9, 99), rng.randrange(1, 4 * size))
         ]
         for n in range(n_graphs)
@@ -45,10 +45,11 @@ def best_routes(graphs: dict[str, list[tuple]], pairs: list[tuple]) -> dict:
 def test_ties_loops_and_free_cycles_are_decided_as_on_one_machine(spark):
     graphs = random_graphs([0.0, 1.0, 1.0, 2.0], n_graphs=120)
     pairs = [(name, source, target) for name in graphs for source in (0, 1) for target in range(10)]
-    found = search.shortest_routes(network_of(spark, graphs), frame(spark, PAIRS, pairs), ["segment_id"])
+    network = network_of(spark, graphs)
+    found = search.shortest_routes(network, frame(spark, PAIRS, pairs), carry=["segment_id"])
     expected = [
-        (*pair, route.cost, float(sum(route.backwards)), route.hops, [*route.path], [*route.backwards[::-1]])
-        for pair, route in best_routes(graphs, pairs).items()
+        (*pair, cost, float(sum(backwards)), hops, list(path), list(reversed(backwards)))
+        for pair, (cost, hops, backwards, path) in best_routes(graphs, pairs).items()
     ]
     assert_same_rows(found, expected)
 
@@ -68,13 +69,13 @@ def test_routes_stay_connected_when_sums_differ_only_by_rounding(spark):
 def test_descents_that_cancel_their_climbs_are_no_negative_cycle(spark):
     height = [0.1 * n * n for n in range(9)]
     graphs = {
-        name: [(id_, a, b, effort + height[b] - height[a], part) for id_, a, b, effort, part in edges]
+        name: [(id_, a, b, flat + height[b] - height[a], part) for id_, a, b, flat, part in edges]
         for name, edges in random_graphs([0.0, 0.0, 0.3], n_graphs=60).items()
     }
     pairs = [(name, 4, target) for name in graphs for target in range(9)]
     efforts = best_routes(random_graphs([0.0, 0.0, 0.3], n_graphs=60), pairs)
     found = search.pair_costs(network_of(spark, graphs), frame(spark, PAIRS, pairs))
-    expected = [(*pair, route.cost + height[pair[2]] - height[4]) for pair, route in efforts.items()]
+    expected = [(*pair, flat.cost + height[pair[2]] - height[4]) for pair, flat in efforts.items()]
     assert_same_rows(found.drop("hops"), expected)
 
 
@@ -96,7 +97,8 @@ def test_a_reachable_negative_cycle_fails_the_search(spark, cycle):
 
 def test_unreachable_negative_cycles_and_closed_edges_do_no_harm(spark):
     edges = [(1, 1, 2, 3.0, 0), (2, 3, 3, -1.0, 0), (3, 3, 2, 1.0, 1), (4, 2, 3, None, 1)]
-    found = search.shortest_costs(network_of(spark, {"g": edges}), frame(spark, PAIRS, [("g", 1, 1)]))
+    source = frame(spark, "scenario string, source_id long", [("g", 1)])
+    found = search.shortest_costs(network_of(spark, {"g": edges}), source)
     assert_same_rows(found.select("id", "cost", "prev_id"), [(1, 0.0, None), (2, 3.0, 1)])
 
 

@@ -16,7 +16,10 @@ from wattpath.skew import in_chunks, lookup, ordered_scan
 def test_a_chunked_scan_equals_plain_window_functions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rng = random.Random(5)
-    values = [(rng.choice([0, rng.randrange(40)]), n // 7, n, rng.choice([None, 1, 5])) for n in range(900)]
+    values = [
+        (rng.choice([0, rng.randrange(40)]), n // 7, n, rng.choice([None, 1, 5]))
+        for n in range(900)
+    ]
     rows = frame(spark, "key long, time long, id long, value long", values)
     chunked, value = in_chunks(rows, ["key"], ["time", "id"]), F.col("value")
     assert chunked.where("key = 0").select("chunk").distinct().count() >= 3

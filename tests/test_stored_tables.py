@@ -17,6 +17,7 @@ from wattpath.sources.tables import SCHEMAS
 from wattpath.sources.versioned import VersionedTable
 
 PAIRS = "key long, value string"
+BELIEFS = SCHEMAS["stored_beliefs"]
 OBSERVED = "obs_id long, segment_id long, round_no int, observed_cost double"
 
 
@@ -38,7 +39,7 @@ def test_a_failed_write_leaves_no_trace(spark, tmp_path):
         table.read()
     table.add(spark.range(2))
     with pytest.raises(Exception, match="lost a disk"):
-        table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('lost a disk')) id"), "x")
+        table.replace(spark.range(9).where("id < 8 OR raise_error('lost a disk') IS NULL"), "x")
     assert table.add(spark.range(2, 3), "x")
     assert_same_rows(table.read(), spark.range(3))
 
@@ -57,7 +58,8 @@ def test_rewriting_a_round_replaces_it_for_all_policies(spark, tmp_path, file_fo
 
 def test_one_part_is_read_without_the_others(spark, tmp_path):
     store_layout(spark.range(5).withColumn("part_id", F.lit(9)), str(tmp_path))
-    stored = store_layout(spark.range(6).selectExpr("id", "int(id % 3) - 1 AS part_id"), str(tmp_path))
+    edges = spark.range(6).selectExpr("id", "int(id % 3) - 1 AS part_id")
+    stored = store_layout(edges, str(tmp_path))
     assert stored.count() == 6
     for file in tmp_path.glob("*/part_id=[019]/*.parquet"):
         file.write_text("deliberately corrupted for this test")
@@ -66,19 +68,21 @@ def test_one_part_is_read_without_the_others(spark, tmp_path):
 
 def test_rounds_merge_in_any_order_and_only_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), keys=["segment_id"])
-    priors = frame(spark, SCHEMAS["stored_beliefs"], [(n, 1, 2, 100.0, 25.0, 25.0, 0) for n in (1, 2, 3)])
-    log = frame(spark, OBSERVED, [(1, 1, 1, 90.0), (2, 1, 2, 110.0), (3, 2, 2, 90.0), (4, 9, 1, 5.0)])
+    priors = frame(spark, BELIEFS, [(n, 1, 2, 100.0, 25.0, 25.0, 0) for n in (1, 2, 3)])
+    observed = [(1, 1, 1, 90.0), (2, 1, 2, 110.0), (3, 2, 2, 90.0), (4, 9, 1, 5.0)]
+    log = frame(spark, OBSERVED, observed)
     table.replace(priors.where("segment_id = 1"))
     assert upkeep.merge_rounds(table, log.where("round_no = 2"), priors) == [2]
     assert upkeep.merge_rounds(table, log, priors) == [1]
     assert upkeep.merge_rounds(table, log, priors) == []
-    assert_same_rows(table.read().select("segment_id", "mean", "n_obs"), [(1, 100.0, 2), (2, 95.0, 1)])
+    merged = table.read().select("segment_id", "mean", "n_obs")
+    assert_same_rows(merged, [(1, 100.0, 2), (2, 95.0, 1)])
 
 
 def test_reconciling_archives_what_it_resets_or_drops(spark, tmp_path):
     priors = [(n, 1, 2, 10.0, 1.0, 1.0, 0) for n in (1, 2, 3)]
-    stored = [(1, 1, 2, 11.0, 0.5, 1.0, 4), (2, 2, 1, 12.0, 0.5, 1.0, 4), (4, 1, 2, 14.0, 0.5, 1.0, 4)]
-    tables = (frame(spark, SCHEMAS["stored_beliefs"], rows) for rows in (priors, stored))
+    stored = [(*key, 11.0, 0.5, 1.0, 4) for key in [(1, 1, 2), (2, 2, 1), (4, 1, 2)]]
+    tables = (frame(spark, BELIEFS, rows) for rows in (priors, stored))
     beliefs = upkeep.reconcile(*tables, str(tmp_path))
     assert_same_rows(beliefs, [(*stored[0], "kept"), (*priors[1], "reset"), (*priors[2], "new")])
     archive = VersionedTable(spark, f"{tmp_path}/archive").read()
@@ -86,7 +90,8 @@ def test_reconciling_archives_what_it_resets_or_drops(spark, tmp_path):
 
 
 def test_round_summaries_grow_without_the_older_observations(spark, tmp_path):
-    upkeep.summarise_rounds(frame(spark, OBSERVED, [(n, n, 1, 1.0) for n in range(5)]), str(tmp_path))
+    first = [(n, n, 1, 1.0) for n in range(5)]
+    upkeep.summarise_rounds(frame(spark, OBSERVED, first), str(tmp_path))
     later = [(10, 4, 2, 1.0), (11, 7, 2, 1.0), (4, 4, 1, 1.0), (12, 8, 1, 1.0)]
     sketches = upkeep.summarise_rounds(frame(spark, OBSERVED, later), str(tmp_path))
     assert_same_rows(estimate_observed_segments(sketches), [(1, 6, 6), (2, 2, 7)])
@@ -94,8 +99,10 @@ def test_round_summaries_grow_without_the_older_observations(spark, tmp_path):
 
 def test_trips_that_are_not_valid_are_quarantined(spark, tmp_path):
     trips = frame(spark, "trip_id long, source_id long, target_id long", [(1, 5, 6), (2, 6, 5)])
-    points = frame(spark, SCHEMAS["trip_points"], [(1, 1, 5), (1, 2, 6), (2, 1, 6), (2, 2, 5), (3, 1, None)])
-    upkeep.screen_trips(trips, points, frame(spark, "from_id long, to_id long", [(5, 6)]), str(tmp_path))
+    visited = [(1, 1, 5), (1, 2, 6), (2, 1, 6), (2, 2, 5), (3, 1, None)]
+    points = frame(spark, SCHEMAS["trip_points"], visited)
+    edges = frame(spark, "from_id long, to_id long", [(5, 6)])
+    upkeep.screen_trips(trips, points, edges, str(tmp_path))
     quarantine = VersionedTable(spark, str(tmp_path)).read()
     assert_same_rows(quarantine.select("trip_id", "status"), [(2, "broken"), (3, "unknown_trip")])
 

@@ -79,7 +79,8 @@ def test_ingest_lands_a_retried_batch_once(landing, beliefs, tmp_path):
 def test_an_alert_is_raised_withdrawn_and_raised_again(landing, beliefs, tmp_path):
     log = landing("observations")
     job = watch_drift(log.stream, beliefs, str(tmp_path))
-    for obs_id, (cost, alerts) in enumerate([(140.0, [(1, 140.0)]), (60.0, []), (10.0, [(3, 70.0)])]):
+    course = [(140.0, [(1, 140.0)]), (60.0, []), (10.0, [(3, 70.0)])]
+    for obs_id, (cost, alerts) in enumerate(course):
         log.deliver(observation(obs_id, cost))
         job.catch_up()
         assert_same_rows(job.result().select("n_obs", "observed_mean"), alerts)

@@ -37,7 +37,7 @@ def degree_cell(coordinate: ColumnOrName, limit: float) -> Column:
 
 
 def z_order(x: ColumnOrName, y: ColumnOrName) -> Column:
-    """A point's place on the Z-order curve, where near points mostly stay near; null off the map."""
+    """A point's place on the Z-order curve, which keeps most neighbours near; null off the map."""
     spaced = F.expr(f"array{_SPACED_BYTES}").cast("array<long>")
 
     def spread_bits(degrees: Column) -> Column:

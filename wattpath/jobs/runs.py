@@ -90,7 +90,8 @@ class LearningRun:
             segments = filter_bbox(segments, settings.box)
         if settings.layout:
             segments = settings.layout.assign(clean_edges(segments))
-        return cls.from_beliefs(init_beliefs(segments, settings.spread), settings, folder, true_costs)
+        priors = init_beliefs(segments, settings.spread)
+        return cls.from_beliefs(priors, settings, folder, true_costs)
 
     @classmethod
     def from_beliefs(
@@ -131,7 +132,7 @@ class LearningRun:
         return self._priors.read()
 
     def rounds(self) -> DataFrame:
-        """Per finished round: the route, its costs and regret, ``n_updated``, ``search_seconds``."""
+        """One row per finished round: its route, costs, regret, updates and search time."""
         return self._journal.rounds()
 
     def beliefs(self) -> DataFrame:

@@ -53,7 +53,7 @@ def update_beliefs(beliefs: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def changed_beliefs(beliefs: DataFrame, totals: DataFrame) -> DataFrame:
-    """Like :func:`update_beliefs`, but only the beliefs that learned. ``totals`` may be a stream."""
+    """Like :func:`update_beliefs`, but only the beliefs that learned. Works on a stream."""
     joined = totals.join(beliefs.where(can_learn()), "segment_id")
     return learn(joined, F.col("n"), F.col("total")).select(beliefs.columns)
 
@@ -112,8 +112,10 @@ def belief_errors(beliefs: DataFrame, observations: DataFrame, true_costs: DataF
         .groupBy("round_no")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures))
     )
+    # This window has no partitions, but it sees only one row per round.
+    so_far = Window.orderBy("round_no")
     sums = per_round.withColumns(
-        {name: F.greatest(F.lit(0), F.sum(name).over(Window.orderBy("round_no"))) for name in measures}
+        {name: F.greatest(F.lit(0), F.sum(name).over(so_far)) for name in measures}
     )
     return sums.select(
         "round_no",
@@ -131,7 +133,8 @@ def surprising_observations(
 
     The prediction has learned the segment's ``n_before`` earlier observations, by ``ts``.
     """
-    timed = usable_observations(observations.dropna(subset=["segment_id", "ts"]), "segment_id", "ts")
+    placed = observations.dropna(subset=["segment_id", "ts"])
+    timed = usable_observations(placed, "segment_id", "ts")
     keys, order = ["segment_id"], ["ts", "obs_id"]
     running = ordered_scan(
         in_chunks(timed, keys, order),

@@ -31,9 +31,10 @@ def coordinate_features(edges: DataFrame, columns: Sequence[str] = COORDINATES)
 
 
 def fit_kmeans(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> KMeansModel:
-    """Fit ``k`` centres to ``features``; fewer if there are fewer distinct points, but at least one."""
+    """Fit ``k`` centres to ``features``: fewer if there are too few points, but at least one."""
     if points.isEmpty():
-        points = points.sparkSession.range(1).withColumn("features", F.lit([0.0] * len(COORDINATES)))
+        origin = F.lit([0.0] * len(COORDINATES))
+        points = points.sparkSession.range(1).withColumn("features", origin)
     # MLlib's block solver fails when it finds fewer than k centres.
     kmeans = KMeans(k=k, seed=seed, featuresCol="vector", predictionCol="cluster", solver="row")
     return kmeans.fit(points.select(array_to_vector("features").alias("vector")))

@@ -77,7 +77,9 @@ def part_profile(placed: DataFrame) -> DataFrame:
     )
     is_cut, is_first = F.col("is_cut"), F.col("index") == 0
     shares = vertices.select(
-        "layout", (F.size("parts") > 1).alias("is_cut"), F.posexplode("parts").alias("index", "part")
+        "layout",
+        (F.size("parts") > 1).alias("is_cut"),
+        F.posexplode("parts").alias("index", "part"),
     )
     return shares.groupBy("layout", F.col("part.part_id").alias("part_id")).agg(
         F.sum("part.n_edges").alias("n_edges"),

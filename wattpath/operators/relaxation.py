@@ -77,7 +77,8 @@ def adjacency(edges: pa.Table, gates: pa.Table) -> pa.Table:
         "amounts": pa.array(amounts),
     }
     row = {"unit": edges["unit"][:1], "signed": [bool((amounts[0] < 0).any())]}
-    row |= {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
+    for name, array in arrays.items():
+        row[name] = pa.ListArray.from_arrays([0, len(array)], array)
     return pa.table(row).cast(ADJACENCY_SCHEMA)
 
 
@@ -109,7 +110,8 @@ class _Block:
         self.gate_no = np.zeros(len(self.ids), dtype=np.int64)
         self.gate_no[gates] = np.arange(1, len(gates) + 1)
         shared = row["gate_blocks"][0].values
-        self.blocks_of_gate = pa.concat_arrays([pa.array([row["block"].to_pylist()], shared.type), shared])
+        own = pa.array([row["block"].to_pylist()], shared.type)
+        self.blocks_of_gate = pa.concat_arrays([own, shared])
 
     def affected(self, labels: pa.Table, at: np.ndarray, news: np.ndarray) -> np.ndarray | None:
         """The edges that news reaches before it runs into better labels.
@@ -220,7 +222,8 @@ class Relaxation(NamedTuple):
         wanted[at] = True
         wanted = ~wanted if self.interior else wanted & news[forest.entry]
         ends = np.flatnonzero(wanted & (forest.edge >= 0))
-        entries = (labels.drop_columns("trail") if self.interior else labels).take(forest.entry[ends])
+        inherited = labels.drop_columns("trail") if self.interior else labels
+        entries = inherited.take(forest.entry[ends])
         last_edge, totals = forest.edge[ends], forest.totals[ends]
         if self.with_legs:
             lengths = forest.hops[ends] - entries["hops"].to_numpy()
@@ -279,4 +282,5 @@ def _amended(labels: pa.Table, **changes) -> pa.Table:
     """Labels with some fields changed; fields that they lack are null."""
     given = dict(zip(labels.column_names, labels.columns)) | changes
     absent = pa.nulls(labels.num_rows)
-    return pa.table({name: given.get(name, absent) for name in LABEL_SCHEMA.names}).cast(LABEL_SCHEMA)
+    columns = {name: given.get(name, absent) for name in LABEL_SCHEMA.names}
+    return pa.table(columns).cast(LABEL_SCHEMA)

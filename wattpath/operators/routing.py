@@ -114,7 +114,9 @@ def corridor(network: BlockNetwork, pairs: DataFrame, stretch: float) -> DataFra
     )
 
 
-def closure_detours(network: BlockNetwork, cost: Column, source_id: int, target_id: int) -> DataFrame:
+def closure_detours(
+    network: BlockNetwork, cost: Column, source_id: int, target_id: int
+) -> DataFrame:
     """For each edge of the cheapest route, the cost of the best route that avoids it.
 
     Returns:

@@ -8,8 +8,8 @@ networks are deep. These searches cross a whole block per step instead (Tian et
 2. cogroups the labels with the blocks' cached edges and extends the routes across each block,
 3. keeps the least label per search and junction, and checkpoints the labels.
 
-Edges are shuffled and indexed once per search. Only the labels of gates, sources and targets move after that,
-and a search ends only when no label improves.
+Edges are shuffled and indexed once per search. After that only the labels of gates, sources and
+targets move, and a search ends only when no label improves.
 
 Among routes of equal cost the one with the least sum of the optional, non-negative edge column
 ``tie_break`` wins, then the one with the fewest edges, then the one with the smallest segment ids,
@@ -253,7 +253,7 @@ class Search:
         return measured(one_copy, labels.select(self._deliveries), self._blocks_with_news, *metrics)
 
     def _within_limits(self, candidates: DataFrame, labels: DataFrame) -> DataFrame:
-        """Drop what costs more than its search's ``max_cost``, or than its dearest target so far."""
+        """Drop what costs more than its search's ``max_cost`` or its dearest target so far."""
         budgets = self._ends.select(*_SEARCH, "max_cost")
         limits = (
             budgets.union(self._at_targets(labels).select(*_SEARCH, "score"))

@@ -88,7 +88,7 @@ def quality_report(segments: DataFrame, columns: Sequence[str] = SEGMENT_COLUMNS
     }
     cells = segments.select(
         sum(is_missing(name).cast("int") for name in columns).alias("n_faults"),
-        F.posexplode(F.array(*(F.col(name).cast("double") for name in columns))).alias("pos", "value"),
+        F.posexplode(F.array(*columns).cast("array<double>")).alias("pos", "value"),
     )
     counts = cells.where(any_of(conditions.values())).groupBy("pos").agg(
         *(F.count(F.when(condition, True)).alias(name) for name, condition in conditions.items())

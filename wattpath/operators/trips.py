@@ -143,7 +143,9 @@ def with_actual_costs(trips: DataFrame, walks: DataFrame) -> DataFrame:
     """Add whether a trip is valid and so ``scored``, and if it is, its ``actual_cost``."""
     scored = _path_status() == "valid"
     return trips.join(walks, "trip_id", "left").select(
-        *trips.columns, scored.alias("scored"), F.when(scored, F.col("path_cost")).alias("actual_cost")
+        *trips.columns,
+        scored.alias("scored"),
+        F.when(scored, F.col("path_cost")).alias("actual_cost"),
     )
 
 
@@ -194,7 +196,8 @@ def cost_uncertainty(trip_points: DataFrame, beliefs: DataFrame) -> DataFrame:
         )
     )
     known = F.col("n_unknown") == 0
-    return sums.withColumns({name: F.when(known, F.col(name)) for name in ("expected_cost", "cost_sd")})
+    estimates = ("expected_cost", "cost_sd")
+    return sums.withColumns({name: F.when(known, F.col(name)) for name in estimates})
 
 
 def exploration(trips: DataFrame, trip_points: DataFrame) -> DataFrame:

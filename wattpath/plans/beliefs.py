@@ -42,7 +42,8 @@ def ucb_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         for round_no in SHOWN_ROUNDS
     )
     per_round = beliefs.select("*", F.inline(F.array(*widths)))
-    return per_round.select("segment_id", "round_no", "beta", weight_at(F.col("beta")).alias("weight"))
+    weight = weight_at(F.col("beta")).alias("weight")
+    return per_round.select("segment_id", "round_no", "beta", weight)
 
 
 def update_beliefs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def fit_noise_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_consumption_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict consumption from length, speed and climb, to give costless segments a prior.
 
-    ``split`` tells whether a row was used to ``train``, held out to ``test``, or is one to ``fill``.
+    ``split`` tells whether a row served to ``train``, was held out to ``test``, or is to ``fill``.
     """
     roads = calibration.with_climb(*read_tables(spark, data_dir, "road_segments", "junctions"))
     split = (

@@ -43,14 +43,16 @@ def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def gmm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metro area's segments in two groups, by a Gaussian mixture on their origins."""
     clustered = clustering.gmm_clusters(_metro(spark, data_dir), MIXTURE_PARTS)
-    return clustered.select("segment_id", "cluster", "probability", "weight", "centre", "covariance")
+    component = ("weight", "centre", "covariance")
+    return clustered.select("segment_id", "cluster", "probability", *component)
 
 
 def kmeans_part_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, spread and border of each part under k-means with 2, 8 and 12 parts."""
     edges = linked(_metro(spark, data_dir))
     fits = (
-        clustering.kmeans_clusters(edges, k).withColumn("layout", F.lit(k)) for k in SWEPT_PART_COUNTS
+        clustering.kmeans_clusters(edges, k).withColumn("layout", F.lit(k))
+        for k in SWEPT_PART_COUNTS
     )
     placed = reduce(DataFrame.union, fits).withColumnRenamed("cluster", "part_id")
     spread = placed.groupBy("layout", "part_id", "centre").agg(

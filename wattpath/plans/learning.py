@@ -186,7 +186,7 @@ def routes_after_learning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def thompson_route_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each segment's chance of lying on the route that Thompson sampling takes across the centre."""
+    """Each segment's chance of lying on the next Thompson route across the centre."""
     beliefs, roads = read_tables(spark, data_dir, "stored_beliefs", "road_segments")
     centre = _region(spark, data_dir, "centre")
     inside = filter_bbox(roads, centre.box).select("segment_id", *COORDINATES)

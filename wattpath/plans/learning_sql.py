@@ -13,7 +13,8 @@ drawn AS (
     FROM stored_beliefs WHERE {CAN_ROUTE}),
 {route_trees("tree", "drawn", "asked", "greatest(0, mean - z * sqrt(variance))", "mean", "policy")}
 SELECT policy, request_id, segment_ids, cost AS planned_cost, carried AS expected_cost
-FROM asked LEFT JOIN tree ON scenario = policy AND tree.source_id = asked.source_id AND id = target_id
+FROM asked
+LEFT JOIN tree ON scenario = policy AND tree.source_id = asked.source_id AND id = target_id
 """
 
 ROUTES_AFTER_LEARNING = f"""

@@ -89,7 +89,6 @@ def online_route_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = log_feed(spark, data_dir, "route_requests")
     observations = log_feed(spark, data_dir, "observations")
     priors = read_table(spark, data_dir, "stored_beliefs")
-    job = learn_online(
-        requests.stream, observations.stream, priors, Policy("thompson"), new_folder(spark, "online")
-    )
+    policy, folder = Policy("thompson"), new_folder(spark, "online")
+    job = learn_online(requests.stream, observations.stream, priors, policy, folder)
     return play(job, requests, observations)

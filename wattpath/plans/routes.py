@@ -156,7 +156,8 @@ def approx_route_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     onward = in_turn.where("from_id IS NOT NULL").selectExpr(
         "earlier_request_id AS request_id", "from_id", "target_id AS to_id"
     )
-    return routing.landmark_bounds(_energy_network(spark, data_dir), _depots(spark, data_dir), onward)
+    network = _energy_network(spark, data_dir)
+    return routing.landmark_bounds(network, _depots(spark, data_dir), onward)
 
 
 def _energy() -> Column:

@@ -3,7 +3,8 @@
 from wattpath.plans.shared_sql import COSTED, IN_BOX, REQUESTS, TRULY_COSTED, route_trees
 
 _DEPOTS = "(SELECT junction_id AS source_id FROM depots)"
-_CROPPED = f"{COSTED}, cropped AS (SELECT region_name, costed.* FROM costed JOIN map_regions ON {IN_BOX})"
+_CROPPED = f"""{COSTED}, cropped AS (
+    SELECT region_name, costed.* FROM costed JOIN map_regions ON {IN_BOX})"""
 _REVERSED = "SELECT * REPLACE (to_id AS from_id, from_id AS to_id)"
 
 SHORTEST_COSTS = f"""

@@ -37,6 +37,7 @@ NEW_MEAN = "(mean * noise_variance + total * variance) / (noise_variance + n * v
 NEW_VARIANCE = "variance * noise_variance / (noise_variance + n * variance)"
 PRIOR_VARIANCE = "pow(0.05 * mean_consumption, 2)"
 
+_DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 _DIGEST = "md5('42:ts:1:' || segment_id)"
 FIRST_DRAW = f"""sqrt(-2 * ln((('0x' || {_DIGEST}[1:8])::BIGINT + 0.5e0) / 4294967296))
     * cos(2 * pi() * (('0x' || {_DIGEST}[9:16])::BIGINT + 0.5e0) / 4294967296)"""
@@ -64,7 +65,7 @@ def typed_fields(positions: Sequence[str | int]) -> str:
         if name in END_IDS:
             pattern, value = r"[+-]?\d+", f"try_cast({field} AS BIGINT)"
         else:
-            pattern, value = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", f"try_cast({field} AS DOUBLE)"
+            pattern, value = _DECIMAL, f"try_cast({field} AS DOUBLE)"
         valid = f"regexp_full_match({field}, '{pattern}') AND isfinite({value}::DOUBLE)"
         columns.append(f"if({valid}, {value}, NULL) AS {name}")
     return ", ".join(columns)

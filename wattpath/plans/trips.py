@@ -71,7 +71,9 @@ def policy_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_route_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each trip's path and observed cost as Parquet and as CSV, and read both back."""
-    trips, points, observations = read_tables(spark, data_dir, "trips", "trip_points", "observations")
+    trips, points, observations = read_tables(
+        spark, data_dir, "trips", "trip_points", "observations"
+    )
     records = stage(
         trip_ops.tidy_trips(trips)
         .join(trip_ops.trip_paths(points), "trip_id", "left")

@@ -39,5 +39,6 @@ class RouteStore:
         """All current records, with the schema that they were written with."""
         records = self._table.read().withColumn("policy", F.url_decode("policy"))
         if self._as_text:
-            records = records.withColumn("path", F.split("path", PATH_SEPARATOR).cast("array<long>"))
+            ids = F.split("path", PATH_SEPARATOR)
+            records = records.withColumn("path", ids.cast("array<long>"))
         return records

@@ -25,7 +25,7 @@ REQUIRED_COLUMNS = ("from_id", "to_id", "from_y", "from_x", "mean_consumption")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file or of a folder of files. ``line_id`` is unique and rises within a file."""
+    """The lines of a file or folder of files. ``line_id`` is unique and rises within a file."""
     return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),

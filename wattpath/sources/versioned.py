@@ -95,7 +95,11 @@ class VersionedTable:
         folder = self._folder(commit)
         writer = clustered(rows, self.partition_by).write.partitionBy(*self.partition_by)
         writer.save(folder, self.file_format, **_OPTIONS[self.file_format])
-        described = {"schema": rows.schema.jsonValue(), "keys": self.keys, "format": self.file_format}
+        described = {
+            "schema": rows.schema.jsonValue(),
+            "keys": self.keys,
+            "format": self.file_format,
+        }
         files.write_text(self.spark, f"{folder}/_table.json", json.dumps(described))
         files.write_text(self.spark, f"{self.path}/_commits/{commit}.{kind}.{tag}", "")
         return True

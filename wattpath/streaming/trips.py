@@ -60,7 +60,8 @@ def score_policies(
             sources = sources.join(best_costs.read().where("hops = 0"), "source_id", "left_anti")
         if not (has_costs and sources.isEmpty()):
             found = shortest_costs(truth, sources).withColumnRenamed("id", "target_id")
-            best_costs.add(found.select("source_id", "target_id", "cost", "hops"), batch_tag(batch_id))
+            costs = found.select("source_id", "target_id", "cost", "hops")
+            best_costs.add(costs, batch_tag(batch_id))
         scored = with_regret(driven, best_costs.read()).selectExpr(
             "policy",
             "1L AS n_trips",

@@ -6,6 +6,7 @@ The network is a diamond. Its upper way looks cheaper, at 20 against 24, but tru
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_tables import START, write_tables
 from tests.support import assert_same_rows
@@ -89,10 +90,13 @@ def test_a_cycle_of_negative_true_cost_fails_the_run(tables, tmp_path):
     assert run.rounds().isEmpty()
 
 
-def test_learn_from_csv_on_a_layout_and_resume(spark, data_dir, tmp_path, caplog):
+def test_learn_from_csv_on_a_layout_and_resume(spark, tables, tmp_path, caplog):
     csv, run = tmp_path / "roads.csv", str(tmp_path / "run")
     csv.write_text("\n".join(",".join(map(str, road[1:])) for road in ROADS))
-    log = ["--observations", f"{data_dir}/observations.parquet"]
+    csv_ids = F.array(*(F.xxhash64(F.lit(f"{a}-{b}-1")) for a, b, _ in LINKS))
+    rekeyed = tables[2].withColumn("segment_id", csv_ids[F.col("segment_id")])
+    rekeyed.write.parquet(f"{tmp_path}/log")
+    log = ["--observations", f"{tmp_path}/log"]
     route = "--source 1 --target 4 --policy ucb --layout grid --parts 2 --rounds 1".split()
     network = ["--network", str(csv), "--csv", "positional", *BOX]
     cli.main(["learn", *network, *log, *route, "--output", run])

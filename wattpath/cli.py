@@ -13,6 +13,7 @@ from wattpath.jobs.runs import LearningRun, RunSettings
 from wattpath.operators.beliefs import DEFAULT_SPREAD
 from wattpath.operators.layouts import LAYOUT_KINDS, Layout
 from wattpath.operators.policies import DEFAULT_ARMS, DEFAULT_SEED, POLICY_KINDS, Policy
+from wattpath.operators.segments import filter_bbox, with_segment_ids
 from wattpath.plans.catalog import all_plans
 from wattpath.session import build_session
 from wattpath.sources.segment_csv import read_header_csv, read_lines, read_positional_csv
@@ -97,7 +98,8 @@ def _load(arguments: argparse.Namespace) -> None:
 def _learn(arguments: argparse.Namespace) -> None:
     """Learn the cheapest route between two junctions, round by round."""
     if arguments.csv:
-        segments = _CSV_READERS[arguments.csv](_session(), arguments.network)
+        records = _CSV_READERS[arguments.csv](_session(), arguments.network)
+        segments = with_segment_ids(filter_bbox(records, _box(arguments)))
     else:
         segments = _parquet(arguments.network, "road_segments")
     settings = RunSettings(

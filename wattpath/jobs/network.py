@@ -13,7 +13,12 @@ from wattpath.functions.geo import Box
 from wattpath.functions.numeric import is_present
 from wattpath.operators.beliefs import DEFAULT_SPREAD, init_beliefs
 from wattpath.operators.graph import graph_size
-from wattpath.operators.segments import distinct_segments, merge_delivery
+from wattpath.operators.segments import (
+    distinct_segments,
+    filter_bbox,
+    merge_delivery,
+    with_segment_ids,
+)
 from wattpath.sources import segment_csv
 from wattpath.sources.segment_csv import REQUIRED_COLUMNS
 from wattpath.sources.tables import SEGMENT_COLUMNS
@@ -25,10 +30,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadedNetwork:
-    """The stored edges with their prior beliefs, as read back, and what loading them counted.
-
-    An edge's ``segment_id`` is the id of the line that it came from.
-    """
+    """The stored edges with their prior beliefs, as read back, and what loading them counted."""
 
     edges: DataFrame
     n_edges: int
@@ -46,7 +48,7 @@ def load_positional_network(
         segment_csv.parse_positional(lines).where(~complete | box.contains("from_x", "from_y")),
         F.count_if(~complete).alias("n_rejected"),
     )
-    segments = distinct_segments(parsed.where(complete).withColumnRenamed("line_id", "segment_id"))
+    segments = distinct_segments(with_segment_ids(filter_bbox(parsed, box)).where(complete))
     return _store_edges(init_beliefs(segments.drop("n_rows"), spread), folder, counts["n_rejected"])
 
 
@@ -72,7 +74,8 @@ def load_header_network(
     quarantine = VersionedTable(lines.sparkSession, f"{folder}/rejected_lines")
     quarantine.replace(parsed.where(~complete).select(*lines.columns, reason))
 
-    segments = parsed.where(complete).select(F.col("line_id").alias("segment_id"), *SEGMENT_COLUMNS)
+    inside = filter_bbox(parsed, box).select("line_id", *SEGMENT_COLUMNS)
+    segments = with_segment_ids(inside).where(complete)
     return _store_edges(init_beliefs(segments, spread), folder, counts["n_rejected"])
 
 

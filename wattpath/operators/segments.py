@@ -49,18 +49,35 @@ def clean_edges(segments: DataFrame) -> DataFrame:
     return stage(distinct_segments(finite).drop("n_rows"))
 
 
-def to_edges(segments: DataFrame, cost_col: str = "mean_consumption") -> DataFrame:
-    """The edge list, keyed by ``<from_id>-<to_id>-<n>``; n numbers parallel edges from 1."""
-    edges = costed(segments, cost_col).select("segment_id", *END_IDS, F.col(cost_col).alias("cost"))
+def with_edge_ids(edges: DataFrame, order: str = "segment_id") -> DataFrame:
+    """Add ``n_parallel`` and the ``edge_id`` ``<from_id>-<to_id>-<n>``.
+
+    ``n`` numbers parallel edges from 1, by the unique column ``order``.
+    """
     numbered = ordered_scan(
-        in_chunks(edges, END_IDS, ["segment_id"]),
+        in_chunks(edges, END_IDS, [order]),
         END_IDS,
-        ["segment_id"],
+        [order],
         sum_before={"n_before": F.lit(1)},
         sum_overall={"n_parallel": F.lit(1)},
     )
     edge_id = F.concat_ws("-", *END_IDS, F.col("n_before") + 1).alias("edge_id")
-    return numbered.select("segment_id", edge_id, *END_IDS, "cost", "n_parallel")
+    return numbered.select(*edges.columns, edge_id, "n_parallel")
+
+
+def to_edges(segments: DataFrame, cost_col: str = "mean_consumption") -> DataFrame:
+    """The list of edges that can be routed over, each with its ``edge_id`` and ``cost``."""
+    edges = costed(segments, cost_col).select("segment_id", *END_IDS, F.col(cost_col).alias("cost"))
+    return with_edge_ids(edges).select("segment_id", "edge_id", *END_IDS, "cost", "n_parallel")
+
+
+def with_segment_ids(records: DataFrame) -> DataFrame:
+    """Give CSV records, which have only a ``line_id``, a ``segment_id`` that a log can refer to.
+
+    It is ``xxhash64(edge_id)``, and so depends neither on how files are split nor on other roads.
+    """
+    keyed = with_edge_ids(linked(records), order="line_id")
+    return keyed.select(F.xxhash64("edge_id").alias("segment_id"), *records.columns)
 
 
 def with_true_costs(

@@ -81,15 +81,14 @@ def parse_by_header(
 
 
 def read_positional_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Segments from files without a usable header; the line id serves as ``segment_id``."""
-    return parse_positional(read_lines(spark, path)).withColumnRenamed("line_id", "segment_id")
+    """``line_id`` and the segment columns, from files without a usable header."""
+    return parse_positional(read_lines(spark, path))
 
 
 def read_header_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Segments from files that name their columns; the line id serves as ``segment_id``."""
+    """``line_id`` and the segment columns, from files that name their columns."""
     lines = read_lines(spark, path)
-    segments = parse_by_header(lines, file_headers(lines), keep=["line_id"])
-    return segments.withColumnRenamed("line_id", "segment_id")
+    return parse_by_header(lines, file_headers(lines), keep=["line_id"])
 
 
 def _typed(records: DataFrame, positions: Mapping[str, Column], keep: Sequence[str]) -> DataFrame:

@@ -41,7 +41,7 @@ def clean_segments(dataset, region) -> list:
 def test_every_timed_layout_finds_the_same_route(plan, dataset, outcome):
     history = History(dataset)
     expected = []
-    for name in layouts.TIMED_REGIONS:
+    for name, part_counts in layouts.TIMED_PART_COUNTS.items():
         beliefs = {belief.segment_id: belief for belief in priors(clean_segments(dataset, name))}
         for (segment_id, _), costs in history.costs.items():
             if segment_id in beliefs:
@@ -52,7 +52,7 @@ def test_every_timed_layout_finds_the_same_route(plan, dataset, outcome):
         expected += [
             (name, kind, n_parts, len(edges), route and route.cost)
             for kind in ("kmeans", "gmm", "grid")
-            for n_parts in layouts.TIMED_PART_COUNTS
+            for n_parts in part_counts
         ]
     assert_same_rows([(*row[:4], row.planned_cost) for row in outcome.rows], expected)
     assert all(row.search_seconds > 0 for row in outcome.rows)

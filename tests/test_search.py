@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_same_rows, frame
 from wattpath.operators import search
-from wattpath.operators.blocks import MAX_BLOCK_EDGES_SETTING, split_into_blocks
+from wattpath.operators.blocks import MAX_BLOCK_EDGES_SETTING, blocks_of_layout, split_into_blocks
 from wattpath.operators.components import strong_components
 from wattpath.operators.routing import one_pair
 from wattpath.operators.search import NegativeCycleError
 
-EDGES = "scenario string, segment_id long, from_id long, to_id long, weight double, part int"
+EDGES = "scenario string, segment_id long, from_id long, to_id long, weight double, part_id int"
 PAIRS = "scenario string, source_id long, target_id long"
 
 
 def network_of(spark, graphs: dict[str, list[tuple]]):
     """One scenario per graph of ``(segment_id, from_id, to_id, weight, part)`` edges."""
     rows = [(name, *edge) for name, edges in graphs.items() for edge in edges]
-    return split_into_blocks(frame(spark, EDGES, rows), "part")
+    return blocks_of_layout(frame(spark, EDGES, rows))
 
 
 def random_graphs(weights: list[float], n_graphs: int, size: int = 9) -> dict[str, list[tuple]]:
@@ -130,24 +130,30 @@ def test_a_search_with_descents_is_never_pruned(spark, monkeypatch):
     assert found.first().cost == 0.5
 
 
-@pytest.mark.parametrize("part_col", [None, "part"])
-def test_a_hub_with_half_of_all_edges_is_spread_over_bounded_blocks(spark, configure, part_col):
+@pytest.mark.parametrize("cut", [split_into_blocks, blocks_of_layout])
+def test_a_hub_with_half_of_all_edges_is_spread_over_bounded_blocks(spark, configure, cut):
     configure({MAX_BLOCK_EDGES_SETTING: 500})
     star = spark.range(4000).selectExpr(
         "id AS segment_id",
         "if(id < 2000, -1, id - 2000) AS from_id",
         "if(id < 2000, id, -1) AS to_id",
-        "int(id >= 3900) AS part",
+        "int(id >= 3900) AS part_id",
         *(f"13d AS {end}_{axis}" for end in ("from", "to") for axis in "xy"),
     )
-    network = split_into_blocks(star, part_col).weighted(unit=F.lit(1))
-    blocks = network.edges.groupBy("block").agg(F.count("*"), F.count_distinct("part")).collect()
+    network = cut(star).weighted(unit=F.lit(1))
+    blocks = network.edges.groupBy("block").agg(F.count("*"), F.count_distinct("part_id")).collect()
     assert max(size for _, size, _ in blocks) < 1000
-    assert part_col is None or all(n_parts == 1 for *_, n_parts in blocks)
+    assert cut is split_into_blocks or all(n_parts == 1 for *_, n_parts in blocks)
     costs = search.shortest_costs(network, one_pair(spark, 7, 7)).groupBy("cost").count()
     assert_same_rows(costs, [(0.0, 1), (1.0, 1), (2.0, 1999)])
 
 
+def test_packing_keeps_parts_whole(spark):
+    edges = frame(spark, EDGES, [("g", n, n, n + 1, 1.0, n % 4) for n in range(12)])
+    packed = blocks_of_layout(edges, pack_small_parts=True).edges.select("part_id", "block")
+    assert_same_rows(packed.distinct(), [(0, 0), (1, 0), (2, 1), (3, 1)])
+
+
 def test_waves_cover_every_scenario_once(spark, configure):
     network = network_of(spark, {"g": [(n, n, n + 1, 1.0, 0) for n in range(16)]})
     configure({MAX_BLOCK_EDGES_SETTING: 1})

@@ -74,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     learn.add_argument("--feedback", choices=FEEDBACK_KINDS, default="induced")
     learn.add_argument("--layout", choices=LAYOUT_KINDS, help="clean the edges and lay them out")
     learn.add_argument("--parts", type=int, default=DEFAULT_PARTS, help="of the layout")
+    learn.add_argument("--task-per-part", action="store_true", help="even if the parts are small")
     learn.add_argument("--true-costs", help="Parquet table to score the routes against")
     learn.add_argument("--output", required=True, help="folder for the run")
 
@@ -109,6 +110,7 @@ def _learn(arguments: argparse.Namespace) -> None:
         box=_box(arguments),
         spread=arguments.spread,
         layout=Layout(arguments.layout, arguments.parts) if arguments.layout else None,
+        pack_small_parts=not arguments.task_per_part,
         feedback=arguments.feedback,
     )
     true_costs = _parquet(arguments.true_costs, "true_costs") if arguments.true_costs else None

@@ -17,7 +17,7 @@ from wattpath.functions.gaussian import can_route
 from wattpath.functions.geo import Box
 from wattpath.jobs.replay import Journal, replay, with_best_costs
 from wattpath.operators.beliefs import BELIEF_COLUMNS, DEFAULT_SPREAD, init_beliefs
-from wattpath.operators.blocks import split_into_blocks
+from wattpath.operators.blocks import blocks_of_layout, split_into_blocks
 from wattpath.operators.layouts import Layout
 from wattpath.operators.policies import Policy
 from wattpath.operators.routing import one_pair
@@ -41,6 +41,8 @@ class RunSettings:
         box: the area to crop the network to; ``None`` keeps all of it.
         spread: the priors' standard deviation as a share of the assumed cost.
         layout: parts in which to store and search the edges; ``None`` leaves that to the search.
+        pack_small_parts: let parts of the layout that are too small for a task share one. Turn it
+            off to compare the search times of layouts on a small network.
         feedback: which edges learn from a route, ``induced`` or ``traversed``.
     """
 
@@ -50,6 +52,7 @@ class RunSettings:
     box: Box | None = None
     spread: float = DEFAULT_SPREAD
     layout: Layout | None = None
+    pack_small_parts: bool = True
     feedback: str = "induced"
 
     def to_json(self) -> str:
@@ -71,8 +74,7 @@ class LearningRun:
     def __init__(self, spark: SparkSession, folder: str):
         self.settings = RunSettings.from_json(files.read_text(spark, f"{folder}/{_SETTINGS_FILE}"))
         self._spark = spark
-        self._part_col = "part_id" if self.settings.layout else None
-        by_part = [self._part_col] if self._part_col else []
+        by_part = ["part_id"] if self.settings.layout else []
         self._priors = VersionedTable(spark, f"{folder}/priors", partition_by=by_part)
         self._beliefs = VersionedTable(spark, f"{folder}/beliefs")
         self._journal = Journal(spark, folder)
@@ -141,7 +143,10 @@ class LearningRun:
 
     def _replay(self, edges: DataFrame, observations: DataFrame, n_rounds: int) -> None:
         settings = self.settings
-        network = split_into_blocks(edges, self._part_col)
+        if settings.layout:
+            network = blocks_of_layout(edges, settings.pack_small_parts)
+        else:
+            network = split_into_blocks(edges)
         log.info("the network has %d edges and %d vertices", network.n_edges, network.n_vertices)
         demand = one_pair(self._spark, settings.source_id, settings.target_id)
         if "true_cost" in edges.columns:

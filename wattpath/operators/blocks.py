@@ -18,6 +18,8 @@ from wattpath.workspace import measured, stage
 
 MAX_BLOCK_EDGES_SETTING = "spark.wattpath.maxBlockEdges"
 DEFAULT_MAX_BLOCK_EDGES = 400_000
+# Even the smallest network is cut, so that every size is searched in the same way.
+MIN_BLOCKS = 2
 # Below this size, one more block costs more in exchanges than it saves in parallel work.
 WORTHWHILE_BLOCK_EDGES = 25_000
 # How many full blocks per core a search may hold when it copies the network for many scenarios.
@@ -80,32 +82,43 @@ class BlockNetwork:
         return rows.withColumn("scenario", F.explode(F.lit(list(self.scenarios))))
 
 
-def split_into_blocks(edges: DataFrame, part_col: str | None = None) -> BlockNetwork:
+def split_into_blocks(edges: DataFrame) -> BlockNetwork:
     """Cut edges with a unique ``segment_id``, ``from_id`` and ``to_id`` into blocks.
 
     Blocks are equally large ranges of the Z-order curve if the edges have coordinates, and of
     ``segment_id`` otherwise. A junction with very many edges is simply spread over many blocks.
+    """
+    spark, n_edges = edges.sparkSession, edges.count()
+    n_blocks = max(math.ceil(n_edges / _max_block_edges(spark)), _worthwhile_blocks(spark, n_edges))
+    return _network(_in_ranges(edges, n_blocks), n_edges)
+
+
+def blocks_of_layout(edges: DataFrame, pack_small_parts: bool = False) -> BlockNetwork:
+    """Make a block of each ``part_id``, counted from 0, or several if the part is too large.
 
     Args:
-        part_col: a column that holds an existing layout, its parts numbered from 0. Each part
-            then becomes a block, or several if it is too large for one task.
+        pack_small_parts: let whole parts share a block where one block each is not worthwhile, as
+            Spark packs small files. Searches then take fewer steps, but say less about the layout.
     """
-    spark, n_edges = edges.sparkSession, edges.count()
-    n_ranges = math.ceil(n_edges / _max_block_edges(spark))
-    located = edges.withColumn("place", _place(edges))
-    if part_col is None:
-        worthwhile = math.ceil(n_edges / WORTHWHILE_BLOCK_EDGES)
-        n_ranges = max(2, n_ranges, min(worthwhile, spark.sparkContext.defaultParallelism))
-        located = located.repartitionByRange(n_ranges, "place", "segment_id")
-        block = F.spark_partition_id()
-    elif n_ranges > 1:
-        located = located.repartitionByRange(n_ranges, part_col, "place", "segment_id")
+    spark = edges.sparkSession
+    n_edges, n_parts = edges.selectExpr("count(*)", "nvl(max(part_id), 0) + 1").first()
+    if n_edges > _max_block_edges(spark):
+        ranges = _in_ranges(edges, math.ceil(n_edges / _max_block_edges(spark)), "part_id")
         # Range and part numbers both rise along the sort order, so their sum names the pair.
-        block = F.spark_partition_id() + F.col(part_col)
-    else:
-        block = F.col(part_col)
-    blocks = stage(located.withColumn("block", block.cast("int")).drop("place"))
+        return _network(ranges.withColumn("block", F.expr("int(block + part_id)")), n_edges)
+    n_blocks = min(n_parts, _worthwhile_blocks(spark, n_edges)) if pack_small_parts else n_parts
+    block = F.expr(f"int(part_id * {n_blocks}L DIV {n_parts})")
+    return _network(edges.withColumn("block", block), n_edges)
 
+
+def _in_ranges(edges: DataFrame, n_ranges: int, *first_by: str) -> DataFrame:
+    located = edges.withColumn("place", _place(edges))
+    ranges = located.repartitionByRange(n_ranges, *first_by, "place", "segment_id")
+    return ranges.withColumn("block", F.spark_partition_id()).drop("place")
+
+
+def _network(edges: DataFrame, n_edges: int) -> BlockNetwork:
+    blocks = stage(edges)
     ends = blocks.select("block", F.explode(F.array("from_id", "to_id")).alias("id"))
     junctions, extent = measured(
         stage,
@@ -124,5 +137,10 @@ def _place(edges: DataFrame) -> Column:
     return F.greatest(z_order("from_x", "from_y"), z_order("to_x", "to_y"))
 
 
+def _worthwhile_blocks(spark: SparkSession, n_edges: int) -> int:
+    by_size = math.ceil(n_edges / WORTHWHILE_BLOCK_EDGES)
+    return max(MIN_BLOCKS, min(by_size, spark.sparkContext.defaultParallelism))
+
+
 def _max_block_edges(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BLOCK_EDGES_SETTING, str(DEFAULT_MAX_BLOCK_EDGES)))

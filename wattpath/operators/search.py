@@ -45,9 +45,18 @@ _RANK = ("score", "tie_score", "source_id", "hops", "prev_segment_id")
 _FIELDS = (*_RANK, "settled", "prev_id", "blocks", "owner", "step", "totals", "trail", "leg")
 _LEG_TYPE = LABEL_TYPE["leg"].dataType.simpleString()
 # A route that returns to a gate and still wins there has gone round a negative cycle.
-_LOOPED = "score = double('-inf') OR size(array_distinct(trail.id)) < size(trail)"
+_ANY_LOOPED = """any(
+    NOT settled AND (score = double('-inf') OR array_position(trail.id, id) < size(trail))
+) AS looped"""
 _IS_NEWS = "NOT settled AND NOT block <=> owner"
-_INBOX = ("block", *_LABEL_KEY, *_RANK, "totals", "trail", f"{_IS_NEWS} AS news")
+_INBOX = (
+    "block",
+    *_LABEL_KEY,
+    *_RANK,
+    "totals",
+    f"{_IS_NEWS} AS news",
+    f"if({_IS_NEWS}, trail, array()) AS trail",
+)
 
 
 class NegativeCycleError(ValueError):
@@ -216,7 +225,7 @@ class Search:
         key = [F.col(name) for name in _LABEL_KEY]
         as_settled = _label(settled="true", leg=f"cast(NULL AS {_LEG_TYPE})")
         as_offer = _label(settled="false", trail="array_append(trail, struct(step, id))")
-        least, looped = F.min("label").alias("label"), F.expr(f"any({_LOOPED}) AS looped")
+        least, looped = F.min("label").alias("label"), F.expr(_ANY_LOOPED)
 
         history, due, step = [self._ends.select(*key, *_FIELDS)], self._first_due, 0
         while due:

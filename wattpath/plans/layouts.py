@@ -24,8 +24,9 @@ KMEANS_LAYOUT = layouts.Layout("kmeans", KMEANS_PARTS)
 MIXTURE_LAYOUT = layouts.Layout("gmm", MIXTURE_PARTS)
 GRID_LAYOUT = layouts.Layout("grid", HASH_PARTS)
 SWEPT_PART_COUNTS = (2, 8, 12)
-TIMED_REGIONS = ("centre", "metro")
-TIMED_PART_COUNTS = (2, 8)
+# Two parts of the centre are the yardstick; the other trials have more parts or a larger region.
+TIMED_PART_COUNTS = {"centre": (2, 8), "metro": (2,)}
+TIMED_KINDS = ("kmeans", "gmm", "grid")
 
 
 def coordinate_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,17 +140,17 @@ def route_layout_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layout_timing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seconds per route search under k-means, mixture and grid layouts of two sizes of region."""
+    """Seconds per route search under k-means, mixture and grid layouts, by size and part count."""
     roads, regions, observations = read_tables(
         spark, data_dir, "road_segments", "map_regions", "observations"
     )
-    timed = [
-        layouts.Layout(kind, n_parts)
-        for kind in ("kmeans", "gmm", "grid")
-        for n_parts in TIMED_PART_COUNTS
-    ]
-    studied = [find_region(regions, name) for name in TIMED_REGIONS]
-    return time_layouts(roads, observations, studied, timed)
+    trials = {
+        find_region(regions, name): [
+            layouts.Layout(kind, n_parts) for n_parts in part_counts for kind in TIMED_KINDS
+        ]
+        for name, part_counts in TIMED_PART_COUNTS.items()
+    }
+    return time_layouts(roads, observations, trials)
 
 
 def _metro(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,21 @@
 
 import random
 from collections import Counter
+from dataclasses import astuple
 from statistics import fmean
+from unittest.mock import Mock
 
 import pytest
 
 from tests import brute_force
 from tests.brute_force import Belief, History, greedy, thompson, ucb
 from tests.support import assert_same_rows
+from wattpath.jobs import runs
+from wattpath.operators.policies import Policy
 from wattpath.plans import layouts, learning, live
 from wattpath.plans.layouts_sql import LAYOUT_BY_GRID_HASH
 from wattpath.plans.shared_sql import CAN_LEARN, CAN_ROUTE
+from wattpath.sources.tables import read_tables
 
 COSTED = "from_id IS NOT NULL AND to_id IS NOT NULL AND isfinite(mean_consumption)"
 
@@ -98,6 +103,29 @@ def test_regret_run(plan, z, dataset, outcome):
     assert_same_rows(outcome.rows, [[getattr(drive, name) for name in names] for drive in drives])
 
 
+def test_narrowing_a_long_run_changes_neither_routes_nor_beliefs(
+    spark, open_dataset, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(runs, "MIN_ROUNDS_TO_NARROW", 1)
+    monkeypatch.setattr(runs, "ROUNDS_PER_NARROWING", 3)
+    monkeypatch.setattr(runs, "replay", replays := Mock(wraps=runs.replay))
+    tables = open_dataset("sf0.001")
+    centre = tables.region("centre")
+    roads, log = read_tables(spark, tables.folder, "road_segments", "observations")
+    settings = runs.RunSettings(
+        source_id=centre.source_id, target_id=centre.target_id, policy=Policy("thompson", seed=9)
+    )
+    run = runs.LearningRun.from_segments(roads, settings, str(tmp_path))
+    rounds = run.advance(log, 5).select("round_no", "path", "planned_cost")
+
+    beliefs = priors(tables.rows(f"FROM road_segments WHERE {COSTED}"))
+    drives = History(tables).replay(beliefs, study_route(tables, "centre"), thompson(9))
+    assert_same_rows(rounds, [drive[:3] for drive in drives])
+    assert_same_rows(run.beliefs(), map(astuple, beliefs))
+    searched = [call.args[0].n_edges for call in replays.call_args_list]
+    assert len(searched) == 2 and max(searched) < len(beliefs) / 2
+
+
 @pytest.mark.parametrize("plan", [learning.resume_policy_run])
 def test_resumed_run_ends_like_an_unbroken_one(plan, dataset, outcome):
     beliefs = stored(dataset, CAN_ROUTE)

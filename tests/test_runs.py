@@ -3,6 +3,7 @@
 The network is a diamond. Its upper way looks cheaper, at 20 against 24, but truly costs 40.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
@@ -15,7 +16,7 @@ from wattpath.functions.geo import Box
 from wattpath.jobs.runs import LearningRun, RunSettings, SettingsMismatchError
 from wattpath.operators.layouts import Layout
 from wattpath.operators.policies import Policy
-from wattpath.operators.search import NegativeCycleError
+from wattpath.plans import learning, live, routes, trips
 from wattpath.sources.tables import SEGMENT_COLUMNS, read_tables
 from wattpath.sources.versioned import VersionedTable
 
@@ -82,12 +83,29 @@ def test_settings_survive_being_saved():
     assert RunSettings.from_json(settings.to_json()) == settings
 
 
-def test_a_cycle_of_negative_true_cost_fails_the_run(tables, tmp_path):
-    roads, true_costs, log = tables
-    run = LearningRun.from_segments(roads, SETTINGS, str(tmp_path), true_costs.replace(20.0, -1.0))
-    with pytest.raises(NegativeCycleError):
-        run.advance(log, 1)
-    assert run.rounds().isEmpty()
+def test_a_reachable_negative_cycle_fails_every_plan_that_keeps_signs(spark, tmp_path):
+    names = ("centre", "province")
+    write_tables(
+        tmp_path,
+        road_segments=[*ROADS, (5, 1, 1, *ROADS[0][3:9], -1.0, 7.0)],
+        stored_beliefs=[(5, 1, 1, -1.0, 1.0, 1.0, 0)],
+        observations=[(1, 0, None, 1, 1.0, START, START)],
+        map_regions=[(name, 12.0, 14.0, 55.0, 56.0, 1, 4) for name in names],
+        depots=[(1, "depot", 9.0)],
+        route_requests=[(1, 1, 2, START)],
+        trips=[(1, "ucb", 1, 1, 2, START)],
+        trip_points=[(1, 1, 1), (1, 2, 2)],
+    )
+    plans = [
+        *(routes.signed_shortest_costs, routes.dual_shortest_costs, routes.route_summary),
+        *(trips.route_regret, trips.regret_curve, live.stream_policy_regret),
+        *(learning.thompson_regret_run, learning.ucb_regret_run, learning.thompson_regret_bands),
+        *(learning.replay_policies, learning.replay_fleet_policy, learning.ucb_parameter_sweep),
+    ]
+    with ThreadPoolExecutor(6) as pool:
+        attempts = {plan.__name__: pool.submit(plan, spark, str(tmp_path)) for plan in plans}
+    for name, attempt in attempts.items():
+        assert "cycle of negative total cost" in str(attempt.exception()), name
 
 
 def test_learn_from_csv_on_a_layout_and_resume(spark, tables, tmp_path, caplog):

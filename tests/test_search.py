@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame
+from wattpath import workspace
 from wattpath.operators import search
 from wattpath.operators.blocks import MAX_BLOCK_EDGES_SETTING, blocks_of_layout, split_into_blocks
 from wattpath.operators.components import strong_components
@@ -112,6 +113,18 @@ def test_a_deep_network_takes_steps_per_block_and_not_per_edge(spark, configure,
     assert "took 3 steps" in caplog.text
 
 
+def test_a_search_survives_losing_everything_cached(spark, monkeypatch):
+    def checkpoint_and_forget(rows):
+        kept = workspace.checkpoint(rows)
+        spark.catalog.clearCache()
+        return kept
+
+    monkeypatch.setattr(search, "checkpoint", checkpoint_and_forget)
+    network = network_of(spark, {"g": [(n, n, n + 1, 1.0, n) for n in range(3)]})
+    route = search.shortest_routes(network, frame(spark, PAIRS, [("g", 0, 3)])).first()
+    assert route.path == [0, 1, 2, 3]
+
+
 def test_pruning_ends_a_search_early_and_keeps_its_result(spark, monkeypatch, caplog):
     monkeypatch.setattr(search, "STEPS_PER_PRUNING", 1)
     network = network_of(spark, {"g": [(n, n, n + 1, 1.0, n // 2) for n in range(60)]})

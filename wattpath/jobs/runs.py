@@ -16,16 +16,27 @@ from wattpath import files
 from wattpath.functions.gaussian import can_route
 from wattpath.functions.geo import Box
 from wattpath.jobs.replay import Journal, replay, with_best_costs
-from wattpath.operators.beliefs import BELIEF_COLUMNS, DEFAULT_SPREAD, init_beliefs
-from wattpath.operators.blocks import blocks_of_layout, split_into_blocks
+from wattpath.operators.beliefs import (
+    BELIEF_COLUMNS,
+    DEFAULT_SPREAD,
+    init_beliefs,
+    with_weight_bounds,
+)
+from wattpath.operators.blocks import BlockNetwork, blocks_of_layout, split_into_blocks
 from wattpath.operators.layouts import Layout
 from wattpath.operators.policies import Policy
-from wattpath.operators.routing import one_pair
+from wattpath.operators.routing import narrowed, one_pair
 from wattpath.operators.segments import clean_edges, filter_bbox, with_true_costs
 from wattpath.sources.versioned import VersionedTable
+from wattpath.workspace import short_lived_stages
 
 log = logging.getLogger(__name__)
 
+# A long run searches the whole network only once in this many rounds, to find the part of it that
+# those rounds can use. For fewer rounds than the minimum, that search costs more than it saves.
+ROUNDS_PER_NARROWING = 64
+MIN_ROUNDS_TO_NARROW = 8
+
 _SETTINGS_FILE = "settings.json"
 
 
@@ -121,12 +132,10 @@ class LearningRun:
     def advance(self, observations: DataFrame, n_rounds: int) -> DataFrame:
         """Run from the first unfinished round to ``n_rounds``; returns all rounds so far."""
         priors = self.priors()
-        if self._journal.n_finished() < n_rounds:
-            self._replay(priors.where(can_route()), observations, n_rounds)
-        n_finished = self._journal.n_finished()
-        named = priors.withColumn("scenario", F.lit(self.settings.policy.kind))
-        final = self._journal.beliefs(named, n_finished).select(*BELIEF_COLUMNS)
-        self._beliefs.replace(final, f"round-{n_finished}")
+        if due := range(self._journal.n_finished() + 1, n_rounds + 1):
+            self._run(priors.where(can_route()), observations, due)
+        final = self._current(priors).select(*BELIEF_COLUMNS)
+        self._beliefs.replace(final, f"round-{self._journal.n_finished()}")
         return self.rounds()
 
     def priors(self) -> DataFrame:
@@ -141,7 +150,7 @@ class LearningRun:
         """The beliefs at the end of the last :meth:`advance`."""
         return self._beliefs.read()
 
-    def _replay(self, edges: DataFrame, observations: DataFrame, n_rounds: int) -> None:
+    def _run(self, edges: DataFrame, observations: DataFrame, due: range) -> None:
         settings = self.settings
         if settings.layout:
             network = blocks_of_layout(edges, settings.pack_small_parts)
@@ -151,7 +160,26 @@ class LearningRun:
         demand = one_pair(self._spark, settings.source_id, settings.target_id)
         if "true_cost" in edges.columns:
             demand = with_best_costs(network, demand)
-        named = network.copied([settings.policy.kind])
-        replay(
-            named, demand, settings.policy, observations, n_rounds, self._journal, settings.feedback
-        )
+
+        # A run on a layout is there to time that layout, so it always searches all of it.
+        if settings.layout or len(due) < MIN_ROUNDS_TO_NARROW:
+            self._replay(network, demand, observations, due[-1])
+            return
+        for start in range(0, len(due), ROUNDS_PER_NARROWING):
+            rounds = due[start : start + ROUNDS_PER_NARROWING]
+            beliefs = self._current(network.edges)
+            bounded = with_weight_bounds(beliefs, observations, settings.policy, rounds)
+            with short_lived_stages(self._spark):
+                part = narrowed(network.with_edges(bounded), settings.source_id, settings.target_id)
+                self._replay(part, demand, observations, rounds[-1])
+
+    def _replay(
+        self, network: BlockNetwork, demand: DataFrame, observations: DataFrame, n_rounds: int
+    ) -> None:
+        policy, feedback = self.settings.policy, self.settings.feedback
+        named = network.copied([policy.kind])
+        replay(named, demand, policy, observations, n_rounds, self._journal, feedback)
+
+    def _current(self, priors: DataFrame) -> DataFrame:
+        named = priors.withColumn("scenario", F.lit(self.settings.policy.kind))
+        return self._journal.beliefs(named, self._journal.n_finished()).drop("scenario")

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattpath.functions.gaussian import can_learn, can_route, posterior
-from wattpath.functions.numeric import is_finite, is_non_negative
+from wattpath.functions.numeric import floored, is_finite, is_non_negative
 from wattpath.operators.observations import logged_rounds, round_totals, usable_observations
+from wattpath.operators.policies import Policy
 from wattpath.operators.segments import costed
 from wattpath.skew import in_chunks, ordered_scan
 from wattpath.sources.tables import END_IDS
@@ -72,6 +73,32 @@ def upserted_beliefs(beliefs: DataFrame, priors: DataFrame, totals: DataFrame) -
     return learn(affected, F.col("n"), F.col("total")).select(*BELIEF_COLUMNS)
 
 
+def with_weight_bounds(
+    beliefs: DataFrame, observations: DataFrame, policy: Policy, rounds: range
+) -> DataFrame:
+    """Add a ``low`` and ``high`` bound on each edge's weight in some rounds, whatever it learns.
+
+    Learning only shrinks the variance, and moves the mean towards the averages observed per round.
+    """
+    average = F.col("total") / F.col("n")
+    observed = (
+        round_totals(observations.where(F.col("round_no").between(rounds[0], rounds[-1])))
+        .groupBy("segment_id")
+        .agg(F.min(average).alias("least"), F.max(average).alias("most"))
+    )
+    shifts = F.array_append(policy.all_z(rounds), 0.0)
+    deviation = F.sqrt("variance")
+    return (
+        beliefs.join(observed, "segment_id", "left")
+        .withColumn("shifts", shifts)
+        .select(
+            *beliefs.columns,
+            floored(F.least("mean", "least") - F.array_max("shifts") * deviation).alias("low"),
+            floored(F.greatest("mean", "most") - F.array_min("shifts") * deviation).alias("high"),
+        )
+    )
+
+
 def belief_history(beliefs: DataFrame, observations: DataFrame) -> DataFrame:
     """Each belief after every ``round_no`` in which it learned, ``n_round`` being how much.
 

@@ -19,9 +19,9 @@ DEFAULT_SEED = 42
 DEFAULT_ARMS = 2704
 
 
-def thompson_draw(seed: int | Column, round_no: int) -> Column:
+def thompson_draw(seed: int | Column, round_no: int | Column) -> Column:
     """A standard normal draw fixed by seed, round and ``segment_id``."""
-    return keyed_normal(F.concat_ws(":", F.lit(seed), F.lit(f"ts:{round_no}"), "segment_id"))
+    return keyed_normal(F.concat_ws(":", F.lit(seed), F.lit("ts"), F.lit(round_no), "segment_id"))
 
 
 def confidence_width(round_no: int, n_arms: int = DEFAULT_ARMS) -> float:
@@ -52,6 +52,12 @@ class Policy:
             return thompson_draw(self.seed, round_no)
         return F.lit(confidence_width(round_no, self.n_arms) if self.kind == "ucb" else 0.0)
 
+    def all_z(self, rounds: range) -> Column:
+        """The values of :meth:`z` in several rounds, as one array."""
+        if self.kind == "thompson":
+            return F.transform(F.lit(list(rounds)), lambda t: thompson_draw(self.seed, t))
+        return F.array(*map(self.z, rounds))
+
     def weight(self, round_no: int) -> Column:
         """Each edge's routing weight in a round."""
         return weight_at(self.z(round_no))

@@ -6,14 +6,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattpath.operators.blocks import BlockNetwork
+from wattpath.operators.blocks import BlockNetwork, split_into_blocks
 from wattpath.operators.policies import thompson_draw, weight_at
 from wattpath.operators.regions import crop_to_regions
 from wattpath.operators.search import pair_costs, shortest_costs, shortest_routes
 from wattpath.skew import lookup
+from wattpath.workspace import stage
 
 ENDS = ["source_id", "target_id"]
 _OUTBOUND, _INBOUND = ">", "<"
+_ROUNDING_ALLOWANCE = 1 + 1e-9
 
 
 def one_pair(spark: SparkSession, source_id: int, target_id: int) -> DataFrame:
@@ -114,6 +116,28 @@ def corridor(network: BlockNetwork, pairs: DataFrame, stretch: float) -> DataFra
     )
 
 
+def narrowed(network: BlockNetwork, source_id: int, target_id: int) -> BlockNetwork:
+    """The part of a network that holds the cheapest route under *any* weights within bounds.
+
+    A junction is left out if passing it costs more under the edges' ``low`` weights than the best
+    route does under their ``high`` ones. One search of the whole network thus makes many later
+    searches small. Every edge between two remaining junctions stays.
+    """
+    edges = stage(network.edges)
+    pair = one_pair(edges.sparkSession, source_id, target_id)
+    out, back = costs_out_and_back(
+        network.with_edges(edges).weighted(low=F.col("low"), high=F.col("high")),
+        pair.select("source_id"),
+        pair.selectExpr("target_id", "'low' AS scenario"),
+    )
+    at_worst = out.where("scenario = 'high'").where(F.col("id") == target_id).select("out_cost")
+    possible = F.col("out_cost") + F.col("back_cost") <= at_worst.scalar() * _ROUNDING_ALLOWANCE
+    junctions = stage(out.join(back, ["scenario", "id"]).where(possible).select("id"))
+    for end in ("from_id", "to_id"):
+        edges = edges.join(junctions.toDF(end), end, "left_semi")
+    return split_into_blocks(edges.drop("low", "high"))
+
+
 def closure_detours(
     network: BlockNetwork, cost: Column, source_id: int, target_id: int
 ) -> DataFrame:
@@ -144,11 +168,16 @@ def route_shares(network: BlockNetwork, source_id: int, target_id: int, n_draws:
 
     The standard error is at most ``0.5 / sqrt(n_draws)``. Edges on no route have no row.
     """
+    draws = F.transform(F.sequence(F.lit(1), F.lit(n_draws)), lambda seed: thompson_draw(seed, 1))
+    bounds = {"low": weight_at(F.array_max("draws")), "high": weight_at(F.array_min("draws"))}
+    bounded = network.edges.withColumn("draws", draws).withColumns(bounds).drop("draws")
+    network = narrowed(network.with_edges(bounded), source_id, target_id)
+
     pair = one_pair(network.edges.sparkSession, source_id, target_id)
     weight = weight_at(thompson_draw(seed=F.col("scenario"), round_no=1))
     routes = [
         shortest_routes(wave.with_edges(wave.edges.withColumn("weight", weight)), pair)
-        for wave in network.waves([str(seed) for seed in range(n_draws)])
+        for wave in network.waves([str(seed) for seed in range(1, n_draws + 1)])
     ]
     shares = (
         reduce(DataFrame.union, routes)

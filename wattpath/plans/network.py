@@ -41,7 +41,7 @@ def load_header_network(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, regions = read_tables(spark, data_dir, "export_lines", "map_regions")
     box = find_region(regions, "centre").box
     loaded = jobs.load_header_network(lines, box, new_folder(spark, "network"))
-    return loaded.edges.select(F.col("segment_id").alias("line_id"), *END_IDS, *_PRIOR)
+    return loaded.edges.select("line_id", *END_IDS, *_PRIOR)
 
 
 def merge_network_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

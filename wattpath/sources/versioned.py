@@ -78,8 +78,9 @@ class VersionedTable:
         folders = [self._folder(marker.commit) for marker in live]
         described = json.loads(files.read_text(self.spark, f"{folders[-1]}/_table.json"))
         schema, file_format = StructType.fromJson(described["schema"]), described["format"]
+        with_commit = StructType([*schema]).add(_COMMIT, "string")
         rows = self.spark.read.load(
-            folders, file_format, schema, basePath=self.path, **_OPTIONS[file_format]
+            folders, file_format, with_commit, basePath=self.path, **_OPTIONS[file_format]
         )
         if described["keys"] and len(live) > 1:
             rows = _newest(rows, described["keys"], live[0].commit)

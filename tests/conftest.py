@@ -26,7 +26,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "dataset" in metafunc.fixturenames:
-        names = metafunc.config.getoption("dataset", None) or DEFAULT_DATASETS
+        default = getattr(metafunc.module, "DATASETS", DEFAULT_DATASETS)
+        names = metafunc.config.getoption("dataset", None) or default
         metafunc.parametrize("dataset", names, indirect=True)
 
 

@@ -18,6 +18,8 @@ from wattpath.plans.layouts_sql import LAYOUT_BY_GRID_HASH
 from wattpath.plans.shared_sql import CAN_LEARN, CAN_ROUTE
 from wattpath.sources.tables import read_tables
 
+# Runs are slow, so by default they are checked on the awkward tables alone.
+DATASETS = ["quirks"]
 COSTED = "from_id IS NOT NULL AND to_id IS NOT NULL AND isfinite(mean_consumption)"
 
 

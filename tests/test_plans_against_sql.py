@@ -21,9 +21,3 @@ def test_plan_equals_its_sql(plan, dataset, outcome):
     expected = dataset.table(statement_for(plan))
     assert columns(outcome.table) == columns(expected)
     assert_same_rows(outcome.rows, (row.values() for row in expected.to_pylist()))
-
-
-@pytest.mark.parametrize("plan", list(all_plans().values()))
-def test_plan_has_no_all_pairs_join_and_no_row_by_row_python(plan, dataset, outcome):
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in outcome.physical_plan

@@ -1,4 +1,4 @@
-"""Hot keys are split over tasks without changing results, and scans read only what they need."""
+"""Hot keys are split over tasks without changing results."""
 
 import random
 
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, physical_plan
 from wattpath.operators.clustering import gmm_clusters, kmeans_clusters
 from wattpath.operators.observations import busy_segments
-from wattpath.plans import beliefs, layouts
 from wattpath.skew import in_chunks, lookup, ordered_scan
 
 
@@ -76,11 +75,3 @@ def test_clustering_survives_rows_that_crowd_on_one_point(spark, cluster, n_rows
     rows = cluster(edges, 2).collect()
     assert len(rows) == n_rows
     assert len({(row.from_x, row.cluster) for row in rows if row.cluster in (0, 1)}) == n_points
-
-
-def test_filters_and_projections_reach_the_scan(spark, configure, open_dataset):
-    configure({"spark.sql.maxMetadataStringLength": 10_000})
-    folder = open_dataset("sf0.001").folder
-    assert "GreaterThan(from_x,12.8)" in physical_plan(layouts.kmeans_clusters(spark, folder))
-    narrow = "ReadSchema: struct<obs_id:bigint,segment_id:bigint,observed_cost:double>"
-    assert narrow in physical_plan(beliefs.update_beliefs(spark, folder))

@@ -19,6 +19,7 @@ from wattpath.jobs.replay import Journal, replay, with_best_costs
 from wattpath.operators.beliefs import (
     BELIEF_COLUMNS,
     DEFAULT_SPREAD,
+    STATE_COLUMNS,
     init_beliefs,
     with_weight_bounds,
 )
@@ -152,13 +153,14 @@ class LearningRun:
 
     def _run(self, edges: DataFrame, observations: DataFrame, due: range) -> None:
         settings = self.settings
+        scoring = ["true_cost"] if "true_cost" in edges.columns else []
         if settings.layout:
             network = blocks_of_layout(edges, settings.pack_small_parts)
         else:
-            network = split_into_blocks(edges)
+            network = split_into_blocks(edges, [*STATE_COLUMNS, *scoring])
         log.info("the network has %d edges and %d vertices", network.n_edges, network.n_vertices)
         demand = one_pair(self._spark, settings.source_id, settings.target_id)
-        if "true_cost" in edges.columns:
+        if scoring:
             demand = with_best_costs(network, demand)
 
         # A run on a layout is there to time that layout, so it always searches all of it.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattpath.functions.geo import z_order
-from wattpath.sources.tables import COORDINATES
+from wattpath.sources.tables import COORDINATES, END_IDS
 from wattpath.workspace import measured, stage
 
 MAX_BLOCK_EDGES_SETTING = "spark.wattpath.maxBlockEdges"
@@ -82,15 +82,21 @@ class BlockNetwork:
         return rows.withColumn("scenario", F.explode(F.lit(list(self.scenarios))))
 
 
-def split_into_blocks(edges: DataFrame) -> BlockNetwork:
+def split_into_blocks(edges: DataFrame, keep: Sequence[str] | None = None) -> BlockNetwork:
     """Cut edges with a unique ``segment_id``, ``from_id`` and ``to_id`` into blocks.
 
     Blocks are equally large ranges of the Z-order curve if the edges have coordinates, and of
     ``segment_id`` otherwise. A junction with very many edges is simply spread over many blocks.
+
+    Args:
+        keep: the columns to store with the blocks, besides those three; all if not given.
     """
     spark, n_edges = edges.sparkSession, edges.count()
     n_blocks = max(math.ceil(n_edges / _max_block_edges(spark)), _worthwhile_blocks(spark, n_edges))
-    return _network(_in_ranges(edges, n_blocks), n_edges)
+    blocks = _in_ranges(edges, n_blocks)
+    if keep is not None:
+        blocks = blocks.select("segment_id", *END_IDS, *keep, "block")
+    return _network(blocks, n_edges)
 
 
 def blocks_of_layout(edges: DataFrame, pack_small_parts: bool = False) -> BlockNetwork:
@@ -119,7 +125,7 @@ def _in_ranges(edges: DataFrame, n_ranges: int, *first_by: str) -> DataFrame:
 
 def _network(edges: DataFrame, n_edges: int) -> BlockNetwork:
     blocks = stage(edges)
-    ends = blocks.select("block", F.explode(F.array("from_id", "to_id")).alias("id"))
+    ends = blocks.select("block", F.explode(F.array(*END_IDS)).alias("id"))
     junctions, extent = measured(
         stage,
         ends.distinct().groupBy("id").agg(F.collect_list("block").alias("blocks")),

@@ -34,6 +34,7 @@ SHARE_DRAWS = 128
 # A route is worth replanning if that saves more than rounding noise.
 REPLAN_MARGIN = 1e-6
 
+_GAUSSIAN = ("mean", "variance")
 _REGRET_COLUMNS = ("round_no", "path", "planned_cost", "actual_cost", "best_cost", "regret")
 
 
@@ -123,13 +124,9 @@ def ucb_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_fleet_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per round, the regret of a fleet that shares its beliefs and learns only where it drives."""
     trips, observations = read_tables(spark, data_dir, "trips", "observations")
+    beliefs, n_rounds = init_beliefs(_scored_edges(spark, data_dir)), rounds_in_log(observations)
     rounds = backtests.replay_fleet(
-        init_beliefs(_scored_edges(spark, data_dir)),
-        trips,
-        Policy("ucb"),
-        observations,
-        n_rounds := rounds_in_log(observations),
-        new_folder(spark, "fleet"),
+        beliefs, trips, Policy("ucb"), observations, n_rounds, new_folder(spark, "fleet")
     )
     costs = ("actual_cost", "best_cost", "regret")
     totals = (
@@ -149,7 +146,7 @@ def recommend_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A route for every request under each exploring policy, from the stored beliefs."""
     beliefs, logged = read_tables(spark, data_dir, "stored_beliefs", "route_requests")
     weights = {kind: Policy(kind).weight(round_no=1) for kind in ("ucb", "thompson")}
-    network = split_into_blocks(beliefs.where(can_route())).weighted(**weights)
+    network = split_into_blocks(beliefs.where(can_route()), _GAUSSIAN).weighted(**weights)
     routes = shortest_routes(network, logged, carry=["mean"])
     requests = network.in_each_scenario(routing.distinct_requests(logged))
     return routing.answer_requests(requests, routes, PAIR).selectExpr(
@@ -168,7 +165,8 @@ def routes_after_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     before = stored.where(is_finite("mean")).withColumn("old_weight", floored("mean"))
     after = update_beliefs(before, observation_totals(observations, "segment_id"))
-    network = split_into_blocks(after.withColumn("new_weight", floored("mean")))
+    edges = after.withColumn("new_weight", floored("mean"))
+    network = split_into_blocks(edges, ["old_weight", "new_weight"])
     costs = pair_costs(
         network.weighted(old=F.col("old_weight"), new=F.col("new_weight")),
         requests.where("source_id <> target_id"),
@@ -190,7 +188,7 @@ def thompson_route_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     beliefs, roads = read_tables(spark, data_dir, "stored_beliefs", "road_segments")
     centre = _region(spark, data_dir, "centre")
     inside = filter_bbox(roads, centre.box).select("segment_id", *COORDINATES)
-    network = split_into_blocks(beliefs.where(can_route()).join(inside, "segment_id"))
+    network = split_into_blocks(beliefs.where(can_route()).join(inside, "segment_id"), _GAUSSIAN)
     return routing.route_shares(network, centre.source_id, centre.target_id, SHARE_DRAWS)
 
 

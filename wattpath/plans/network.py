@@ -102,7 +102,7 @@ def edge_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces into which cropping breaks each region, and which hold its route's ends."""
     regions = read_table(spark, data_dir, "map_regions")
-    network = per_region(split_into_blocks(_edges(spark, data_dir)), regions)
+    network = per_region(split_into_blocks(_edges(spark, data_dir), keep=COORDINATES), regions)
     members = components.connected_components(network)
     return (
         members.join(graph.graph_vertices(network.edges, ["scenario"]), ["scenario", "id"])
@@ -121,7 +121,7 @@ def region_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of junctions that can all reach each other, which expose one-way traps."""
-    return components.strong_components(split_into_blocks(_edges(spark, data_dir)))
+    return components.strong_components(split_into_blocks(_edges(spark, data_dir), keep=[]))
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:

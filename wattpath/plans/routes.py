@@ -15,7 +15,7 @@ from wattpath.operators.routing import ENDS
 from wattpath.operators.segments import costed, filter_bbox, with_true_costs
 from wattpath.operators.units import TIE_BREAK
 from wattpath.skew import in_chunks, ordered_scan
-from wattpath.sources.tables import read_table
+from wattpath.sources.tables import COORDINATES, read_table
 
 CORRIDOR_STRETCH = 1.05
 
@@ -37,7 +37,7 @@ def shortest_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest route between each region's two ends, on that region's roads alone."""
     regions = read_table(spark, data_dir, "map_regions")
     pairs = routing.region_pairs(regions)
-    network = routing.per_region(_energy_network(spark, data_dir), regions)
+    network = routing.per_region(_energy_network(spark, data_dir, *COORDINATES), regions)
     answers = routing.answer_requests(pairs, search.shortest_routes(network, pairs), search.PAIR)
     return answers.selectExpr(
         "scenario AS region_name", "reachable", "path", "segment_ids", "hops", "cost"
@@ -46,9 +46,9 @@ def shortest_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carried_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travel time and distance along the least-energy route from each depot to every junction."""
-    trees = search.shortest_costs(
-        _energy_network(spark, data_dir), _depots(spark, data_dir), carry=["mean_time", "length"]
-    )
+    carried = ["mean_time", "length"]
+    network = _energy_network(spark, data_dir, *carried)
+    trees = search.shortest_costs(network, _depots(spark, data_dir), carried)
     return trees.selectExpr(
         *_TREE_KEY, "cost", "mean_time AS carried_time", "length AS carried_length"
     )
@@ -73,7 +73,7 @@ def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signed_shortest_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least energy from each depot if descents give energy back, and if they do not."""
-    network = split_into_blocks(_edges(spark, data_dir)).weighted(
+    network = split_into_blocks(_edges(spark, data_dir), ["mean_consumption"]).weighted(
         signed=F.col("mean_consumption"), floored=_energy()
     )
     trees = search.shortest_costs(network, _depots(spark, data_dir))
@@ -102,7 +102,8 @@ def cheapest_versus_fastest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested pair, energy and time of the cheapest route and of the fastest."""
     timed = _edges(spark, data_dir).where(is_finite("mean_time"))
     energy, duration = _energy(), floored("mean_time")
-    network = split_into_blocks(timed).weighted(cheapest=energy, fastest=duration)
+    blocks = split_into_blocks(timed, ["mean_consumption", "mean_time"])
+    network = blocks.weighted(cheapest=energy, fastest=duration)
     other = F.when(F.col("scenario") == "cheapest", duration).otherwise(energy)
     network = network.with_edges(network.edges.withColumn(TIE_BREAK, other))
     demand = _demand(spark, data_dir)
@@ -129,7 +130,7 @@ def segment_route_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_optimal_corridor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's segments on routes within five percent of the cheapest: those worth trying."""
     regions = read_table(spark, data_dir, "map_regions")
-    network = routing.per_region(_energy_network(spark, data_dir), regions)
+    network = routing.per_region(_energy_network(spark, data_dir, *COORDINATES), regions)
     near = routing.corridor(network, routing.region_pairs(regions), CORRIDOR_STRETCH)
     return near.withColumnRenamed("scenario", "region_name")
 
@@ -168,13 +169,15 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return costed(read_table(spark, data_dir, "road_segments"))
 
 
-def _energy_network(spark: SparkSession, data_dir: str) -> BlockNetwork:
-    return split_into_blocks(_edges(spark, data_dir)).weighted(energy=_energy())
+def _energy_network(spark: SparkSession, data_dir: str, *keep: str) -> BlockNetwork:
+    network = split_into_blocks(_edges(spark, data_dir), ["mean_consumption", *keep])
+    return network.weighted(energy=_energy())
 
 
 def _planned_and_true_network(spark: SparkSession, data_dir: str) -> BlockNetwork:
     edges = with_true_costs(_edges(spark, data_dir), read_table(spark, data_dir, "true_costs"))
-    return split_into_blocks(edges).weighted(planned=_energy(), truth=F.col("true_cost"))
+    network = split_into_blocks(edges, ["mean_consumption", "true_cost"])
+    return network.weighted(planned=_energy(), truth=F.col("true_cost"))
 
 
 def _depots(spark: SparkSession, data_dir: str) -> DataFrame:

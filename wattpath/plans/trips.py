@@ -95,7 +95,7 @@ def _scored_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     roads, true_costs, trips, points = read_tables(
         spark, data_dir, "road_segments", "true_costs", "trips", "trip_points"
     )
-    network = split_into_blocks(with_true_costs(costed(roads), true_costs))
+    network = split_into_blocks(with_true_costs(costed(roads), true_costs), ["true_cost"])
     true_cost = F.col("true_cost")
     walks = trip_ops.walk_paths(points, network.edges, true_cost)
     driven = stage(trip_ops.with_actual_costs(trips, walks))

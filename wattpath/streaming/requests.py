@@ -20,7 +20,8 @@ _REQUEST = ["request_id", *ENDS]
 def answer_routes(requests: DataFrame, beliefs: DataFrame, folder: str) -> StreamJob:
     """Append to ``<folder>/answers`` the route of least believed cost, once per request."""
     answers = VersionedTable(requests.sparkSession, f"{folder}/answers")
-    network = split_into_blocks(beliefs.where(is_finite("mean"))).weighted(believed=floored("mean"))
+    blocks = split_into_blocks(beliefs.where(is_finite("mean")), ["mean"])
+    network = blocks.weighted(believed=floored("mean"))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         answered = answer_requests(batch, shortest_routes(network, batch))

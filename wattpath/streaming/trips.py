@@ -47,7 +47,7 @@ def score_policies(
     spark = trips.sparkSession
     scoreboard = VersionedTable(spark, f"{folder}/scoreboard", keys=["policy"])
     best_costs = VersionedTable(spark, f"{folder}/best_costs")
-    network = split_into_blocks(edges)
+    network = split_into_blocks(edges, ["true_cost"])
     truth = network.weighted(truth=F.col("true_cost"))
     walks = stage(walk_paths(trip_points, network.edges, F.col("true_cost")))
     sums = [F.sum(name).alias(name) for name in ("n_trips", "n_scored", "total_regret")]

@@ -6,9 +6,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan
 from wattpath.operators.policies import Policy
+from wattpath.skew import one_per_id
 from wattpath.sources.tables import SCHEMAS
+from wattpath.streaming import StreamJob
 from wattpath.streaming.feeds import read_landing_folder
 from wattpath.streaming.observations import ingest, monitor_hours, track_beliefs, watch_drift
 from wattpath.streaming.requests import learn_online
@@ -65,6 +67,21 @@ def test_beliefs_count_a_retried_batch_and_a_late_repeat_once(landing, beliefs,
     assert_same_rows(job.result().select("mean", "variance", "n_obs"), [(100.0, 25 / 3, 2)])
 
 
+def test_copies_are_thinned_before_the_shuffle_and_batches_run_adaptively(landing, tmp_path):
+    log, plans = landing("observations"), []
+
+    def note_plan(batch, _):
+        plans.append(physical_plan(batch.distinct()))
+
+    job = StreamJob(one_per_id(log.stream, "obs_id"), str(tmp_path), note_plan, result=list)
+    log.deliver(*[observation(1, 90.0)] * 5000)
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 1 and state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_ingest_lands_a_retried_batch_once(landing, beliefs, tmp_path):
     log = landing("observations")
     job = ingest(log.stream, beliefs, str(tmp_path))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattpath.functions.numeric import floored, is_finite
+from wattpath.skew import one_per_id
 
 # Quantiles are off by at most one part in this many ranks.
 QUANTILE_ACCURACY = 1000
@@ -19,14 +20,11 @@ THETA_BITS = 14
 
 
 def usable_observations(observations: DataFrame, *keep: str) -> DataFrame:
-    """Each ``obs_id`` with a finite ``observed_cost`` once, floored at zero, with ``keep``.
-
-    On a stream, ids are remembered for good, because a repeat may come any time later.
-    """
+    """Each ``obs_id`` with a finite ``observed_cost`` once, floored at zero, with ``keep``."""
     rows = observations.where(is_finite("observed_cost")).select(
         "obs_id", *keep, floored("observed_cost").alias("observed_cost")
     )
-    return rows.dropDuplicates(["obs_id"]) if rows.isStreaming else rows.distinct()
+    return one_per_id(rows, "obs_id")
 
 
 def observation_totals(observations: DataFrame, *keys: str) -> DataFrame:

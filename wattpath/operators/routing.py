@@ -10,7 +10,7 @@ from wattpath.operators.blocks import BlockNetwork, split_into_blocks
 from wattpath.operators.policies import thompson_draw, weight_at
 from wattpath.operators.regions import crop_to_regions
 from wattpath.operators.search import pair_costs, shortest_costs, shortest_routes
-from wattpath.skew import lookup
+from wattpath.skew import lookup, one_per_id
 from wattpath.workspace import stage
 
 ENDS = ["source_id", "target_id"]
@@ -47,7 +47,7 @@ def side_by_side(found: DataFrame, keys: Sequence[str], **columns: tuple[str, st
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """``request_id``, ``source_id`` and ``target_id``, once however often a request was logged."""
-    return requests.select("request_id", *ENDS).distinct()
+    return one_per_id(requests.select("request_id", *ENDS), "request_id")
 
 
 def answer_requests(requests: DataFrame, routes: DataFrame, on: Sequence[str] = ENDS) -> DataFrame:

@@ -207,17 +207,19 @@ def exploration(trips: DataFrame, trip_points: DataFrame) -> DataFrame:
     """
     group = ["policy", "round_no"]
     dated = tidy_trips(trips).select("trip_id", *group).dropna()
-    visits = trip_visits(trip_points).join(dated, "trip_id")
+    visits = trip_visits(trip_points)
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "position", "to_id")) for half in range(2))
     paths = (
-        visits.groupBy(*group, "trip_id")
+        visits.groupBy("trip_id")
         .agg(F.array(*halves).alias("fingerprint"))
+        .join(dated, "trip_id")
         .groupBy(group)
         .agg(F.count("*").alias("n_trips"), F.count_distinct("fingerprint").alias("n_paths"))
     )
     first_round = F.min("round_no").over(Window.partitionBy("policy", *END_IDS))
     links = (
         visits.where("from_id IS NOT NULL")
+        .join(dated, "trip_id")
         .select(*group, *END_IDS)
         .distinct()
         .withColumn("is_new", F.col("round_no") == first_round)

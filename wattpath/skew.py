@@ -1,7 +1,9 @@
-"""Joins and ordered scans that stay parallel when one key holds a large share of the rows."""
+"""Joins, de-duplication and ordered scans that stay parallel when one key is very frequent."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,23 @@ def lookup(
     return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def one_per_id(rows: DataFrame, id_col: str) -> DataFrame:
+    """Drop the further copies of each row. A stream remembers its ids for good.
+
+    Spark thins out copies before the shuffle only in a batch. In a stream that is done here, or a
+    row that is resent without end would flood one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch[id_col].to_numpy(), return_index=True)
+            yield batch.take(first)
+
+    if rows.isStreaming:
+        rows = rows.mapInArrow(thin_out, rows.schema)
+    return rows.dropDuplicates([id_col])
+
+
 def in_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add a ``chunk`` for :func:`ordered_scan` by cutting the sorted rows into even ranges."""
     ranges = rows.repartitionByRange(*keys, *order)

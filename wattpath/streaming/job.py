@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wattpath.sources.versioned import VersionedTable
-from wattpath.workspace import short_lived_stages, stage
+from wattpath.workspace import new_folder, short_lived_stages, stage
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,8 +61,12 @@ class StreamJob:
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Stateful operators must run exactly once per batch, even if its output is already stored.
-        with short_lived_stages(batch.sparkSession):
-            self.handle(stage(batch), batch_id)
+        # The copy is read with the job's session, because the batch's has no adaptive execution.
+        spark = self.stream.sparkSession
+        with short_lived_stages(spark):
+            folder = new_folder(spark, "batch")
+            batch.write.parquet(folder)
+            self.handle(spark.read.schema(batch.schema).parquet(folder), batch_id)
 
 
 def upserting(updates: DataFrame, folder: str, table: str, keys: Sequence[str]) -> StreamJob:

@@ -7,6 +7,7 @@ from wattpath.functions.numeric import floored, is_finite
 from wattpath.operators.beliefs import SURPRISE_LIMIT, changed_beliefs, drift_scores
 from wattpath.operators.graph import with_district
 from wattpath.operators.observations import observation_totals, usable_observations
+from wattpath.skew import one_per_id
 from wattpath.sources.versioned import VersionedTable
 from wattpath.streaming.job import StreamJob, accumulate, batch_tag, upserting
 
@@ -69,7 +70,7 @@ def ingest(observations: DataFrame, segments: DataFrame, folder: str) -> StreamJ
         log.add(rows.where(accepted), batch_tag(batch_id))
         quarantine.add(rows.where(~accepted), batch_tag(batch_id))
 
-    first_copies = observations.dropDuplicates(["obs_id"])
+    first_copies = one_per_id(observations, "obs_id")
     return StreamJob(first_copies, folder, land, lambda: log.read().unionByName(quarantine.read()))
 
 

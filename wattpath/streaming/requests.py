@@ -9,7 +9,7 @@ from wattpath.operators.beliefs import update_beliefs
 from wattpath.operators.blocks import split_into_blocks
 from wattpath.operators.observations import usable_observations
 from wattpath.operators.policies import Policy
-from wattpath.operators.routing import ENDS, answer_requests
+from wattpath.operators.routing import ENDS, answer_requests, distinct_requests
 from wattpath.operators.search import shortest_routes
 from wattpath.sources.versioned import VersionedTable
 from wattpath.streaming.job import StreamJob, accumulate, batch_tag
@@ -28,7 +28,7 @@ def answer_routes(requests: DataFrame, beliefs: DataFrame, folder: str) -> Strea
         rows = answered.selectExpr(*_REQUEST, "reachable", "path", "cost AS expected_cost")
         answers.add(rows, batch_tag(batch_id))
 
-    return StreamJob(_first_copies(requests), folder, answer, answers.read)
+    return StreamJob(distinct_requests(requests), folder, answer, answers.read)
 
 
 def learn_online(
@@ -73,9 +73,5 @@ def learn_online(
         )
 
     measured = usable_observations(observations.dropna(subset="segment_id"), "segment_id")
-    events = _first_copies(requests).unionByName(measured, allowMissingColumns=True)
+    events = distinct_requests(requests).unionByName(measured, allowMissingColumns=True)
     return StreamJob(events, folder, answer_and_learn, answers.read)
-
-
-def _first_copies(requests: DataFrame) -> DataFrame:
-    return requests.select(_REQUEST).dropDuplicates(["request_id"])

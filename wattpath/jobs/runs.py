@@ -36,7 +36,7 @@ log = logging.getLogger(__name__)
 # A long run searches the whole network only once in this many rounds, to find the part of it that
 # those rounds can use. For fewer rounds than the minimum, that search costs more than it saves.
 ROUNDS_PER_NARROWING = 64
-MIN_ROUNDS_TO_NARROW = 8
+MIN_ROUNDS_TO_NARROW = 5
 
 _SETTINGS_FILE = "settings.json"
 
@@ -170,7 +170,7 @@ class LearningRun:
         for start in range(0, len(due), ROUNDS_PER_NARROWING):
             rounds = due[start : start + ROUNDS_PER_NARROWING]
             beliefs = self._current(network.edges)
-            bounded = with_weight_bounds(beliefs, observations, settings.policy, rounds)
+            bounded = with_weight_bounds(beliefs, observations, [settings.policy], rounds)
             with short_lived_stages(self._spark):
                 part = narrowed(network.with_edges(bounded), settings.source_id, settings.target_id)
                 self._replay(part, demand, observations, rounds[-1])

@@ -4,6 +4,8 @@ A belief has a ``mean`` and ``variance``, the ``noise_variance`` of a single obs
 number ``n_obs`` of observations learned so far.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,19 +76,20 @@ def upserted_beliefs(beliefs: DataFrame, priors: DataFrame, totals: DataFrame) -
 
 
 def with_weight_bounds(
-    beliefs: DataFrame, observations: DataFrame, policy: Policy, rounds: range
+    beliefs: DataFrame, observations: DataFrame, policies: Iterable[Policy], rounds: range
 ) -> DataFrame:
     """Add a ``low`` and ``high`` bound on each edge's weight in some rounds, whatever it learns.
 
     Learning only shrinks the variance, and moves the mean towards the averages observed per round.
     """
     average = F.col("total") / F.col("n")
+    in_time = observations.where(F.col("round_no").between(rounds[0], rounds[-1]))
     observed = (
-        round_totals(observations.where(F.col("round_no").between(rounds[0], rounds[-1])))
+        round_totals(in_time.join(beliefs, "segment_id", "left_semi"))
         .groupBy("segment_id")
         .agg(F.min(average).alias("least"), F.max(average).alias("most"))
     )
-    shifts = F.array_append(policy.all_z(rounds), 0.0)
+    shifts = F.concat(F.lit([0.0]), *(policy.all_z(rounds) for policy in policies))
     deviation = F.sqrt("variance")
     return (
         beliefs.join(observed, "segment_id", "left")

@@ -82,7 +82,9 @@ class BlockNetwork:
         return rows.withColumn("scenario", F.explode(F.lit(list(self.scenarios))))
 
 
-def split_into_blocks(edges: DataFrame, keep: Sequence[str] | None = None) -> BlockNetwork:
+def split_into_blocks(
+    edges: DataFrame, keep: Sequence[str] | None = None, min_blocks: int = MIN_BLOCKS
+) -> BlockNetwork:
     """Cut edges with a unique ``segment_id``, ``from_id`` and ``to_id`` into blocks.
 
     Blocks are equally large ranges of the Z-order curve if the edges have coordinates, and of
@@ -90,10 +92,10 @@ def split_into_blocks(edges: DataFrame, keep: Sequence[str] | None = None) -> Bl
 
     Args:
         keep: the columns to store with the blocks, besides those three; all if not given.
+        min_blocks: how many blocks to make even of very few edges.
     """
     spark, n_edges = edges.sparkSession, edges.count()
-    n_blocks = max(math.ceil(n_edges / _max_block_edges(spark)), _worthwhile_blocks(spark, n_edges))
-    blocks = _in_ranges(edges, n_blocks)
+    blocks = _in_ranges(edges, max(min_blocks, _blocks_for(spark, n_edges)))
     if keep is not None:
         blocks = blocks.select("segment_id", *END_IDS, *keep, "block")
     return _network(blocks, n_edges)
@@ -112,7 +114,9 @@ def blocks_of_layout(edges: DataFrame, pack_small_parts: bool = False) -> BlockN
         ranges = _in_ranges(edges, math.ceil(n_edges / _max_block_edges(spark)), "part_id")
         # Range and part numbers both rise along the sort order, so their sum names the pair.
         return _network(ranges.withColumn("block", F.expr("int(block + part_id)")), n_edges)
-    n_blocks = min(n_parts, _worthwhile_blocks(spark, n_edges)) if pack_small_parts else n_parts
+    n_blocks = n_parts
+    if pack_small_parts:
+        n_blocks = min(n_parts, max(MIN_BLOCKS, _blocks_for(spark, n_edges)))
     block = F.expr(f"int(part_id * {n_blocks}L DIV {n_parts})")
     return _network(edges.withColumn("block", block), n_edges)
 
@@ -143,9 +147,11 @@ def _place(edges: DataFrame) -> Column:
     return F.greatest(z_order("from_x", "from_y"), z_order("to_x", "to_y"))
 
 
-def _worthwhile_blocks(spark: SparkSession, n_edges: int) -> int:
-    by_size = math.ceil(n_edges / WORTHWHILE_BLOCK_EDGES)
-    return max(MIN_BLOCKS, min(by_size, spark.sparkContext.defaultParallelism))
+def _blocks_for(spark: SparkSession, n_edges: int) -> int:
+    """As many blocks as keep the cores busy, and as the size of a task demands."""
+    cores = spark.sparkContext.defaultParallelism
+    worthwhile = min(cores, math.ceil(n_edges / WORTHWHILE_BLOCK_EDGES))
+    return max(worthwhile, math.ceil(n_edges / _max_block_edges(spark)))
 
 
 def _max_block_edges(spark: SparkSession) -> int:

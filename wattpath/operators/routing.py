@@ -135,7 +135,7 @@ def narrowed(network: BlockNetwork, source_id: int, target_id: int) -> BlockNetw
     junctions = stage(out.join(back, ["scenario", "id"]).where(possible).select("id"))
     for end in ("from_id", "to_id"):
         edges = edges.join(junctions.toDF(end), end, "left_semi")
-    return split_into_blocks(edges.drop("low", "high"))
+    return split_into_blocks(edges.drop("low", "high"), min_blocks=1)
 
 
 def closure_detours(

@@ -239,6 +239,7 @@ def _compare(
     policies: dict[str, Policy],
 ) -> DataFrame:
     observations = read_table(spark, data_dir, "observations")
-    pair = routing.one_pair(spark, region.source_id, region.target_id)
     n_rounds, folder = rounds_in_log(observations), new_folder(spark, "backtest")
-    return backtests.compare_policies(beliefs, pair, policies, observations, n_rounds, folder)
+    return backtests.compare_policies(
+        beliefs, region.source_id, region.target_id, policies, observations, n_rounds, folder
+    )

@@ -22,10 +22,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a text file, and its folder if need be. Fails if the file exists."""
+    write_bytes(spark, file, text.encode())
+
+
+def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create a file, and its folder if need be. Fails if the file exists."""
     file_system, path = _resolve(spark, file)
     stream = file_system.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

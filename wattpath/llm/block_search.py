@@ -84,7 +84,8 @@ class Segment:
                 due, waiting, run = waiting[:run], waiting[run:], run * _RUN_GROWTH
                 scores, ids = forward[due] @ query, self.ids[due]
                 enters = (scores >= kth) & self.is_document[due] & (ids != own_id)
-                hits[:] = sorted([*hits, *zip((-scores[enters]).tolist(), ids[enters].tolist())])[:k]
+                entrants = zip((-scores[enters]).tolist(), ids[enters].tolist())
+                hits[:] = sorted([*hits, *entrants])[:k]
                 kth = -hits[-1][0] if len(hits) == k else kth
                 n_scored += len(due)
         return n_scored
@@ -108,7 +109,9 @@ def build_index(vectors: DataFrame, *, block_size: int = 16, segment_size: int =
     )
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int, *, batch_size: int = 1024) -> DataFrame:
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int, *, batch_size: int = 1024
+) -> DataFrame:
     """The ``k`` highest inner products of each query, or all if there are fewer.
 
     Ties go to the smaller id. Documents with the query's own id are no candidates. Terms that only
@@ -123,7 +126,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, *, batch_size: in
         raise ValueError("k must be at least 1")
     ship_package()
     spark, n_rows = index.sparkSession, F.count("*").alias("n_rows")
-    index, segments = measured(stage, index.withColumn("no", F.monotonically_increasing_id()), n_rows)
+    numbered = index.withColumn("no", F.monotonically_increasing_id())
+    index, segments = measured(stage, numbered, n_rows)
     queries, asked = measured(stage, _usable(queries).distinct(), n_rows)
     n_batches = max(1, math.ceil(asked["n_rows"] / batch_size))
     n_lanes = max(segments["n_rows"] // _SEGMENTS_PER_LANE, spark.sparkContext.defaultParallelism)
@@ -134,9 +138,10 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, *, batch_size: in
         .withColumn("lane", _each_of(n_lanes))
     )
     lanes = index.select("segment", F.pmod(F.xxhash64("no"), n_lanes).alias("lane"))
+    lanes = lanes.withColumn("batch", _each_of(n_batches))
     tile, n_tasks = ["batch", "lane"], task_count(spark, n_batches * n_lanes)
-    sides = [s.repartition(n_tasks, *tile) for s in (lanes.withColumn("batch", _each_of(n_batches)), batches)]
-    tiles = sides[0].join(sides[1].hint("merge"), tile).sortWithinPartitions(*tile)
+    lanes, batches = (side.repartition(n_tasks, *tile) for side in (lanes, batches))
+    tiles = lanes.join(batches.hint("merge"), tile).sortWithinPartitions(*tile)
 
     same_query = Window.partitionBy("batch", "slot").orderBy(F.desc("score"), "vec_id")
     return (
@@ -147,9 +152,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, *, batch_size: in
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector")
-    )
+    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<long>) AS vector")
     return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
@@ -166,8 +169,8 @@ def _segments(block_size: int, segment_size: int, batches: Batches) -> Batches:
 
 
 def _search_tiles(k: int, batches: Batches) -> Batches:
-    tiles = (row for b in batches for row in zip(b["batch"].to_pylist(), b["queries"], b["segment"]))
-    for number, visits in groupby(tiles, lambda tile: tile[0]):
+    tiles = (tile for b in batches for tile in zip(b["batch"], b["queries"], b["segment"]))
+    for number, visits in groupby(tiles, lambda tile: tile[0].as_py()):
         best = None
         for _, asked, content in visits:
             if best is None:

@@ -169,8 +169,8 @@ def _reassemble(batches: Batches) -> Batches:
         n_words = block["n_words"].values.to_numpy()
         firsts = offsets_of(n_words)
         for span in spans_by_size(n_words, _ITEMS_PER_SLICE):
-            by_position = ids.take(word_nos[firsts[span.start] : firsts[span.stop]].combine_chunks())
-            token_ids = concatenate_lists(by_position, offsets_of(n_words[span]))
+            by_position = word_nos[firsts[span.start] : firsts[span.stop]].combine_chunks()
+            token_ids = concatenate_lists(ids.take(by_position), offsets_of(n_words[span]))
             yield pa.record_batch({"doc_id": block["doc_ids"].values[span], "token_ids": token_ids})
 
 

@@ -118,7 +118,8 @@ def _histograms(examples: DataFrame, features: Sequence[str]) -> list[Row]:
     values = F.array(*(F.col("features")[name].cast("double") for name in features))
     named = F.explode(F.map_from_arrays(F.lit(list(features)), values)).alias("feature", "value")
     finite = examples.select("bad", named).where(F.abs("value") < math.inf)
-    bins = finite.groupBy("feature", F.format_string("%.1e", F.col("value") + 0.0).alias("bin")).agg(
+    two_digits = F.format_string("%.1e", F.col("value") + 0.0)
+    bins = finite.groupBy("feature", two_digits.alias("bin")).agg(
         F.min("value").alias("low"),
         F.max("value").alias("high"),
         F.count_if("bad").alias("n_bad"),
@@ -160,9 +161,10 @@ def _prune(grown: Rule, examples: DataFrame, min_precision: float, min_support:
         worth = F.when(covered & F.col("for_pruning"), 2 * bad.cast("int") - 1).otherwise(0)
         return F.struct(F.count_if(covered & bad), F.count_if(covered), F.sum(worth))
 
+    tallies = examples.agg(*map(tally, prefixes)).first()
     acceptable = [
         (worth, rule)
-        for rule, (n_bad, n_covered, worth) in zip(prefixes, examples.agg(*map(tally, prefixes)).first())
+        for rule, (n_bad, n_covered, worth) in zip(prefixes, tallies)
         if n_bad >= max(min_support, min_precision * n_covered)
     ]
     return max(acceptable, key=operator.itemgetter(0), default=(0, None))[1]

@@ -80,7 +80,7 @@ def _match(node: Node, term: Term | None, parent: _Match | None) -> _Match:
 
 
 def _holds_article(node: Node) -> bool:
-    """Whether an element that is named like furniture ("with-sidebar") in fact wraps the page."""
+    """Whether an element that is marked as furniture in fact wraps the page, as forms may."""
     tags = [child.tag for child in node.children]
     is_titled_text = "h1" in tags and (node.tag == "article" or tags.count("p") > 2)
     return node.tag == "main" or is_titled_text or any(map(_holds_article, node.children))
@@ -109,7 +109,8 @@ def _authored(match: _Match, body: _Match, novelty: float) -> Iterator[_Match]:
             and _novelty(term) > 0.5
             and text_hash(node.text) in term.constants
         )
-        if match.enclosing("h1") or not (is_constant_line or _is_usual_template(match, body, novelty)):
+        is_template = is_constant_line or _is_usual_template(match, body, novelty)
+        if match.enclosing("h1") or not is_template:
             yield match
     elif not _is_inset(match, body, novelty) or body in match.walk():
         for child in match.children:

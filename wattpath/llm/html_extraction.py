@@ -39,7 +39,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         ``host``, ``n_pages``, the readable ``expression`` and the ``wrapper`` as JSON.
     """
     ship_package()
-    hosted = pages.select(_host(F.col("url")).alias("host"), valid_text(F.col("html")).alias("html"))
+    hosted = pages.select(_host(F.col("url")), valid_text(F.col("html"))).toDF("host", "html")
     wrappers = hosted.where("host IS NOT NULL AND html != ''").mapInArrow(_align_pages, _WRAPPERS)
     wrappers = wrappers.withColumn("salt", F.spark_partition_id() % _SALTS)
     for keys in (["host", "salt"], ["host"]):
@@ -64,7 +64,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
         wrappers = F.broadcast(wrappers)
     hosted = pages.select(F.struct("*").alias("row"), _host(F.col("url")).alias("host"))
     text = F.arrow_udf(_read_articles, "string")(valid_text(F.col("row.html")), "wrapper")
-    return unpacked(hosted.join(wrappers, "host", "left").withColumn("text", text), text=F.col("text"))
+    return unpacked(hosted.join(wrappers, "host", "left"), text=text)
 
 
 def _host(url: Column) -> Column:

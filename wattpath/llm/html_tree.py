@@ -35,6 +35,8 @@ _FURNITURE_WORDS = re.compile(
     "|cookies?|consent|gdpr|notices?|alert|popup|modal|dialog|newsletter|subscribe|signup|login"
     "|search|comments?|reply|replies|respond|discussion"
 )
+# Generated names such as "x7ad3f", and those that name something else, such as "has-sidebar".
+_SAYS_NOTHING = re.compile(r"\b(?=\w*\d[a-zA-Z])\w+|\b(has|with|without|no|tag|category)-\S+")
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?
@@ -130,9 +132,10 @@ class _Builder:
 
     def close(self, tag: str) -> None:
         """Close the nearest such element. An inline end tag never closes a block."""
-        if tag in _BLOCKS and not self._stack[-1].is_unseen:
+        places = self._open_at[tag]
+        if places and tag in _BLOCKS and not self._stack[-1].is_unseen:
             self.end_block()
-        if (places := self._open_at[tag]) and (tag in _BLOCKS or places[-1] > self._stack[-1].block):
+        if places and (tag in _BLOCKS or places[-1] > self._stack[-1].block):
             self._close_from(places[-1])
 
     def finish(self) -> Node:
@@ -165,8 +168,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """A tag's label, whether it is named like furniture, and whether a reader cannot see it."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role"))
-    # Generated names such as "x7ad3f" hold no words.
-    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", re.sub(r"\b(?=\w*\d[a-zA-Z])\w+", "", names))
+    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _SAYS_NOTHING.sub("", names))
     # The number in "post-1234" belongs to one page, and would never match again.
     stable = sorted(re.sub(r"[-_]\d+\b", "", names).split())
     return (

@@ -170,7 +170,8 @@ class Term:
             low, high = met[0][0], met[-1][1]
             # Overlapping repeats become one group, in which each of them may still run alone.
             loops = [(place, passed - 1), *((a, b) for a, b in met if b > a)]
-            skipped = [t for a, b in loops for t in self.terms[low:a] + self.terms[b + 1 : high + 1]]
+            firsts, lasts = zip(*loops)
+            skipped = self.terms[low : max(firsts)] + self.terms[min(lasts) + 1 : high + 1]
             for term in self.terms[low + 1 : high + 1]:
                 term.joined = True
         for term in skipped:

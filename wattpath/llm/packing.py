@@ -62,7 +62,7 @@ class PackedCorpus:
         gathered = self.placed("doc_id", "ids").groupBy("sequence_id").agg(parts)
         return gathered.select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
@@ -122,7 +122,8 @@ def _pack_cohorts(items: DataFrame, capacity: int, evolution: Evolution) -> Data
     items, found = measured(stage, items, F.count("*").alias("n_items"))
     n_cohorts = max(1, math.ceil(found["n_items"] / evolution.cohort_size))
     members = F.sort_array(F.collect_list(F.struct("length", "item"))).alias("members")
-    cohorts = stage(items.groupBy(F.pmod(F.xxhash64("item"), n_cohorts).alias("cohort")).agg(members))
+    cohort = F.pmod(F.xxhash64("item"), n_cohorts).alias("cohort")
+    cohorts = stage(items.groupBy(cohort).agg(members))
 
     individuals = cohorts.select(
         "cohort",

@@ -45,7 +45,8 @@ class ChatTemplate:
 
     def render(self, turns: Column) -> Column:
         """The text of an array of turns."""
-        return F.array_join(F.transform(turns, lambda t: F.concat(self.header(t), self.body(t))), "")
+        written = F.transform(turns, lambda turn: F.concat(self.header(turn), self.body(turn)))
+        return F.array_join(written, "")
 
     def loss_spans(self, turns: Column) -> Column:
         """The half-open ranges of code points in :meth:`render` that the trained role wrote."""
@@ -69,8 +70,9 @@ def gather_conversations(turns: DataFrame) -> DataFrame:
     and those without a number come last. Turns without a ``conv_id`` are in no conversation.
     """
     rows = turns.select("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL").distinct()
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
-    plain = F.transform(ordered, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
+    unnumbered = F.isnull("turn").alias("unnumbered")
+    ordered = F.sort_array(F.collect_list(F.struct(unnumbered, "turn", "role", "text")))
+    plain = F.transform(ordered, lambda turn: turn.dropFields("unnumbered", "turn"))
     return rows.groupBy("conv_id").agg(plain.alias("turns"))
 
 

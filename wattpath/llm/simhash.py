@@ -133,7 +133,8 @@ def _members(table: DataFrame, shingle_words: int, radius: int) -> DataFrame:
         "fingerprint", "claim", F.coalesce("root", "fingerprint").alias("root")
     )
     leaders = rooted.groupBy("root").agg(F.min("claim")["key"].alias("leader"))
-    return hashed.join(lookup(rooted, leaders, "root").select("fingerprint", "leader"), "fingerprint")
+    led = lookup(rooted, leaders, "root").select("fingerprint", "leader")
+    return lookup(hashed, led, "fingerprint")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -77,6 +77,5 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     exact = let(let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
-    return (
-        F.when(n_windows < 2, 0).when(F.size(F.array_distinct(hashes)) == n_windows, 0).otherwise(exact)
-    )
+    all_differ = F.size(F.array_distinct(hashes)) == n_windows
+    return F.when(n_windows < 2, 0).when(all_differ, 0).otherwise(exact)

@@ -51,7 +51,7 @@ def count_tokens(
         ``doc_id``, ``text``, ``n_tokens``, the tree as ``char_sums`` and ``token_sums``, and what
         this call did: the ``token_change`` and the ``n_encoded_chars``.
     """
-    texts = documents.select(F.col("doc_id").alias("doc_id"), valid_text(F.col("text")).alias("text"))
+    texts = documents.select("doc_id", valid_text(F.col("text"))).toDF("doc_id", "text")
     return texts.mapInArrow(partial(_plant, vocabulary, leaf_words), _schema(texts))
 
 
@@ -100,8 +100,8 @@ def _plant(vocabulary: Vocabulary, leaf_words: int, batches: Batches) -> Batches
 
 def _revise(vocabulary: Vocabulary, leaf_words: int, batches: Batches) -> Batches:
     for batch in bounded_batches(batches, "text"):
-        texts = batch["text"].to_pylist()
-        trees = list(map(TokenTree, batch["char_sums"].to_pylist(), batch["token_sums"].to_pylist()))
+        texts, *sums = (batch[name].to_pylist() for name in ("text", "char_sums", "token_sums"))
+        trees = list(map(TokenTree, *sums))
         before, encoded = [tree.token_sums[1] for tree in trees], [0] * len(trees)
         touched = [
             (row, region, region.edited(texts[row]))
@@ -146,12 +146,12 @@ def _patched(text: str, edits: list[tuple[int, int, str]], start: int, end: int)
 
 
 def _counted(
-    doc_ids: pa.Array, texts: pa.Array, trees: list[TokenTree], before: list[int], encoded: list[int]
+    ids: pa.Array, texts: pa.Array, trees: list[TokenTree], before: list[int], encoded: list[int]
 ) -> pa.RecordBatch:
     n_tokens = [tree.token_sums[1] for tree in trees]
     return pa.record_batch(
         {
-            "doc_id": doc_ids,
+            "doc_id": ids,
             "text": texts,
             "n_tokens": n_tokens,
             "char_sums": pa.array([tree.char_sums for tree in trees], pa.list_(pa.int32())),

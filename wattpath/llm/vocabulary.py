@@ -39,7 +39,8 @@ class Vocabulary:
         """The ids of a bounded batch of non-null texts."""
         words, first_words = split_pretokens(texts)
         coded = pc.dictionary_encode(words)
-        return concatenate_lists(self.encode_words(coded.dictionary).take(coded.indices), first_words)
+        by_position = self.encode_words(coded.dictionary).take(coded.indices)
+        return concatenate_lists(by_position, first_words)
 
     def token_table(self) -> pa.Table:
         """``token_id`` and ``token_bytes`` of every token."""

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattpath.llm.tasks import ship_package, task_count
+from wattpath.llm.tasks import prepare_tasks, task_count
 from wattpath.workspace import measured, stage
 
 _SEGMENTS_PER_LANE = 16
@@ -102,7 +102,7 @@ def build_index(vectors: DataFrame, *, block_size: int = 16, segment_size: int =
 
     Rows with a null id, vector or component take no part. Repeated rows are all indexed.
     """
-    ship_package()
+    prepare_tasks()
     ordered = _usable(vectors).repartitionByRange("vec_id", "vector")
     return ordered.sortWithinPartitions("vec_id", "vector").mapInArrow(
         partial(_segments, block_size, segment_size), "first_id long, segment binary"
@@ -124,7 +124,7 @@ def search_index(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_package()
+    prepare_tasks()
     spark, n_rows = index.sparkSession, F.count("*").alias("n_rows")
     numbered = index.withColumn("no", F.monotonically_increasing_id())
     index, segments = measured(stage, numbered, n_rows)

@@ -105,6 +105,8 @@ def _explode_into_blocks(block_bytes: int, batches: Batches) -> Batches:
             pending, size = [], 0
     if pending:
         yield _block(pending)
+    pending.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def _block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -188,6 +190,7 @@ def _rows(batches: Batches) -> Iterator[dict[str, pa.Scalar]]:
     for batch in batches:
         for values in zip(*batch.columns):
             yield dict(zip(batch.schema.names, values))
+            pa.default_memory_pool().release_unused()
 
 
 def _squeeze(numbers: np.ndarray) -> bytes:

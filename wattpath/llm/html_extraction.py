@@ -16,7 +16,7 @@ from wattpath.llm.html_article import article_blocks
 from wattpath.llm.html_tree import parse_page
 from wattpath.llm.html_wrappers import Term
 from wattpath.llm.rows import unpacked
-from wattpath.llm.tasks import ship_package, valid_text
+from wattpath.llm.tasks import prepare_tasks, valid_text
 from wattpath.workspace import measured, stage
 
 # Beyond this size a wrapper drops its rarest terms. Pages that have them supply their own.
@@ -38,7 +38,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     Returns:
         ``host``, ``n_pages``, the readable ``expression`` and the ``wrapper`` as JSON.
     """
-    ship_package()
+    prepare_tasks()
     hosted = pages.select(_host(F.col("url")), valid_text(F.col("html"))).toDF("host", "html")
     wrappers = hosted.where("host IS NOT NULL AND html != ''").mapInArrow(_align_pages, _WRAPPERS)
     wrappers = wrappers.withColumn("salt", F.spark_partition_id() % _SALTS)
@@ -56,7 +56,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     ``url`` is null or has no wrapper is read by itself. Broken markup is repaired, and nothing is
     cut for its length. Every row gives one row; a column named ``text`` is replaced.
     """
-    ship_package()
+    prepare_tasks()
     size = F.sum(F.octet_length("wrapper") + F.octet_length("host")).alias("n_bytes")
     wrappers, found = measured(stage, wrappers.select("host", "wrapper"), size)
     # Beyond the bound this is a shuffle join, whose hot hosts adaptive execution splits.

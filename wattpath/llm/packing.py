@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wattpath.llm.genetic import Island
 from wattpath.llm.rows import keyed
-from wattpath.llm.tasks import ship_package, task_count
+from wattpath.llm.tasks import prepare_tasks, task_count
 from wattpath.llm.word_tokens import ID_TYPE, token_ids
 from wattpath.workspace import measured, stage
 
@@ -106,7 +106,7 @@ def pack_items(items: DataFrame, capacity: int, evolution: Evolution = Evolution
 
     The result depends on the items and the seed, and not on partitioning.
     """
-    ship_package()
+    prepare_tasks()
     first = stage(_pack_cohorts(items.select("item", "length"), capacity, evolution))
     second = _pack_cohorts(first.where("in_emptiest").select("item", "length"), capacity, evolution)
     settled = first.where("NOT in_emptiest").withColumn("sequence_id", F.col("bin") * 2)

@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from wattpath.llm.components import component_roots
 from wattpath.llm.rows import keyed, without_keys
-from wattpath.llm.tasks import map_texts, ship_package
+from wattpath.llm.tasks import map_texts, prepare_tasks
 from wattpath.skew import lookup
 from wattpath.workspace import measured, stage
 
@@ -94,7 +94,7 @@ def link_fingerprints(distinct: DataFrame, radius: int, max_bucket: int = MAX_BU
     """
     if not 1 <= 2**radius <= max_bucket:
         raise ValueError("radius must lie between 0 and log2(max_bucket)")
-    ship_package()
+    prepare_tasks()
     bucket = ["mask", "masked"]
     is_crowded = F.col("count") > max_bucket
     crowded_masks = F.collect_set(F.when(is_crowded, F.col("mask"))).alias("masks")

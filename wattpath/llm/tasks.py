@@ -16,11 +16,19 @@ from wattpath.files import write_bytes
 from wattpath.workspace import shared_folder
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def ship_package() -> None:
-    """Send this package to the executors, so that it need not be installed there."""
-    _ship_once(SparkSession.active().sparkContext.applicationId)
+def prepare_tasks() -> None:
+    """Send this package to the executors, and keep Arrow batches small unless their size is set.
+
+    A task holds several copies of a batch outside the heap, so Spark's default of 64 MB would cost
+    some hundred MB per core on whole documents.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+    _ship_once(spark.sparkContext.applicationId)
 
 
 @cache
@@ -53,7 +61,7 @@ def utf8(text: Column) -> Column:
 
 def map_texts(text: Column, compute: Callable[[list[bytes]], pa.Array], returns: str) -> Column:
     """Compute one value per text in Python, from slices of about ``SLICE_BYTES`` of UTF-8."""
-    ship_package()
+    prepare_tasks()
 
     @F.arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

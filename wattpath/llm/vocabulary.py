@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from wattpath.llm.pretokens import split_pretokens
-from wattpath.llm.tasks import ship_package
+from wattpath.llm.tasks import prepare_tasks
 
 ID_LISTS = pa.list_(pa.int32())
 
@@ -27,7 +27,7 @@ class Vocabulary:
     @classmethod
     def load(cls, spark: SparkSession, ranks_file: str) -> "Vocabulary":
         """Read a file with one token per line: its bytes in base64, a space and its rank."""
-        ship_package()
+        prepare_tasks()
         return cls(spark.sparkContext.broadcast(Path(ranks_file).read_bytes()))
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:

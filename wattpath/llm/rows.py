@@ -19,10 +19,9 @@ def keyed(rows: DataFrame, id_col: str) -> DataFrame:
 
     numbered = packed.withColumn("copy", F.lit(0).cast("long"))
     if found["n_ids"]:
-        is_shared = F.col("id").eqNullSafe(F.col("shared_id"))
-        copies = packed.join(repeated, is_shared, "left_semi")
-        copies = stage(copies.withColumn("copy", F.monotonically_increasing_id()))
-        numbered = numbered.join(repeated, is_shared, "left_anti").unionByName(copies)
+        marked = numbered.join(repeated, F.col("id").eqNullSafe(F.col("shared_id")), "left")
+        copies = marked.where("count > 1").withColumn("copy", F.monotonically_increasing_id())
+        numbered = marked.where("count IS NULL").unionByName(stage(copies))
     return numbered.select(F.struct("id", "copy").alias("key"), "row")
 
 
@@ -36,4 +35,6 @@ def unpacked(table: DataFrame, **added: Column) -> DataFrame:
 
 def without_keys(table: DataFrame, dropped: DataFrame) -> DataFrame:
     """The original rows of a :func:`keyed` table, but for those whose ``key`` is in ``dropped``."""
-    return unpacked(table.join(stage(dropped.select("key")), "key", "left_anti"))
+    # Not an anti join, which the optimizer of Spark 4.1 can fail to push through a union.
+    marks = stage(dropped.select("key", F.lit(True).alias("dropped")))
+    return unpacked(table.join(marks, "key", "left").where("dropped IS NULL"))

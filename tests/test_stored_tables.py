@@ -40,6 +40,7 @@ def test_a_failed_write_leaves_no_trace(spark, tmp_path):
     table.add(spark.range(2))
     with pytest.raises(Exception, match="lost a disk"):
         table.replace(spark.range(9).where("id < 8 OR raise_error('lost a disk') IS NULL"), "x")
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("id"), spark.range(2))
     assert table.add(spark.range(2, 3), "x")
     assert_same_rows(table.read(), spark.range(3))
 
@@ -53,6 +54,8 @@ def test_rewriting_a_round_replaces_it_for_all_policies(spark, tmp_path, file_fo
     store.write(frame(spark, schema, [*kept, ("ucb", 2, [1], 1.0), ("thompson", 2, [2], 2.0)]))
     store.write(frame(spark, schema, rewritten))
     assert_same_rows(store.read(), [*kept, *rewritten])
+    plain = spark.read.load(str(tmp_path), file_format, header=True)
+    assert_same_rows(plain.select("round_no"), [(1,), (None,), (2,)])
     assert list(tmp_path.glob(f"*/policy=ucb/round_no=1/*.{file_format}"))
 
 
@@ -60,13 +63,14 @@ def test_one_part_is_read_without_the_others(spark, tmp_path):
     store_layout(spark.range(5).withColumn("part_id", F.lit(9)), str(tmp_path))
     edges = spark.range(6).selectExpr("id", "int(id % 3) - 1 AS part_id")
     stored = store_layout(edges, str(tmp_path))
-    assert stored.count() == 6
+    assert stored.count() == spark.read.parquet(str(tmp_path)).count() == 6
+    assert list(tmp_path.glob("_retired/*/*/part_id=9/*.parquet"))
     for file in tmp_path.glob("*/part_id=[019]/*.parquet"):
         file.write_text("deliberately corrupted for this test")
     assert_same_rows(stored.where("part_id = -1"), [(0, -1), (3, -1)])
 
 
-def test_rounds_merge_in_any_order_and_only_once(spark, tmp_path):
+def test_rounds_merge_in_any_order_and_only_once(spark, tmp_path, caplog):
     table = VersionedTable(spark, str(tmp_path), keys=["segment_id"])
     priors = frame(spark, BELIEFS, [(n, 1, 2, 100.0, 25.0, 25.0, 0) for n in (1, 2, 3)])
     observed = [(1, 1, 1, 90.0), (2, 1, 2, 110.0), (3, 2, 2, 90.0), (4, 9, 1, 5.0)]
@@ -75,6 +79,7 @@ def test_rounds_merge_in_any_order_and_only_once(spark, tmp_path):
     assert upkeep.merge_rounds(table, log.where("round_no = 2"), priors) == [2]
     assert upkeep.merge_rounds(table, log, priors) == [1]
     assert upkeep.merge_rounds(table, log, priors) == []
+    assert "round 2 is already merged; skipped 2 observations" in caplog.text
     merged = table.read().select("segment_id", "mean", "n_obs")
     assert_same_rows(merged, [(1, 100.0, 2), (2, 95.0, 1)])
 

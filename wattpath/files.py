@@ -45,6 +45,14 @@ def read_text(spark: SparkSession, file: str) -> str:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a path that is not yet taken, making the folders above it."""
+    file_system, old = _resolve(spark, source)
+    _, new = _resolve(spark, destination)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"could not move {source} to {destination}")
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new random name, and remove that folder on leaving the block."""

@@ -1,5 +1,7 @@
 """Recurring jobs that keep the tables of beliefs, summaries and trips in order."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from wattpath.operators.observations import THETA_BITS, round_sketches, round_to
 from wattpath.sources.versioned import VersionedTable
 from wattpath.workspace import measured, stage
 
+log = logging.getLogger(__name__)
+
 
 def merge_rounds(beliefs: VersionedTable, observations: DataFrame, priors: DataFrame) -> list[int]:
     """Merge each round of a log into a belief table keyed by ``segment_id``.
@@ -29,6 +33,9 @@ def merge_rounds(beliefs: VersionedTable, observations: DataFrame, priors: DataF
         observed = totals.where(F.col("round_no") == round_no)
         if beliefs.add(upserted_beliefs(beliefs.read(), priors, observed), f"round-{round_no}"):
             merged.append(round_no)
+        else:
+            (n_skipped,) = observed.agg(F.sum("n")).first()
+            log.warning("round %d is already merged; skipped %d observations", round_no, n_skipped)
     return merged
 
 

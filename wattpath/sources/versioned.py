@@ -2,12 +2,16 @@
 
 Each write is an ordinary Spark write into a new subfolder, followed by an empty marker file.
 Readers see only marked folders, so a job that dies in mid-write leaves the table as it was.
-Nothing is overwritten or deleted. A table has one writer at a time.
+
+Folders that a write supersedes whole are then set aside in the table's ``_retired`` folder, which
+Spark's own readers skip. A replaced table can thus be read without this module, and so can one
+whose keys are partition columns. Nothing is overwritten or deleted: emptying ``_retired`` is left
+to the table's owner. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import KW_ONLY, dataclass
 from typing import NamedTuple
 
@@ -62,16 +66,25 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, tag: str = "") -> bool:
         """Make ``rows`` the whole table. Returns whether anything was written."""
-        return self._write(rows, _FULL, tag)
+        written = self._write(rows, _FULL, tag)
+        live = {f"{_COMMIT}={marker.commit}" for marker in self._live()}
+        marked = {f"{_COMMIT}={marker.commit}" for marker in self._markers()}
+        self._retire((marked - live).intersection(files.list_names(self.spark, self.path)))
+        return written
 
     def add(self, rows: DataFrame, tag: str = "") -> bool:
         """Append ``rows``, or upsert them by key. Returns whether anything was written."""
         if self.keys and self.compact_after and len(self._live()) > self.compact_after:
-            self.replace(self.read())
-        return self._write(rows, _CHANGES, tag)
+            self._write(self.read(), _FULL, tag="")
+        written = self._write(rows, _CHANGES, tag)
+        if self.keys and set(self.keys) <= set(self.partition_by):
+            *older, newest = map(self._partitions, self._live())
+            rewritten = set(newest.values())
+            self._retire(name for own in older for name, key in own.items() if key in rewritten)
+        return written
 
     def read(self, as_of: str | None = None) -> DataFrame:
-        """The table now, or as it was after the write tagged ``as_of``."""
+        """The table now, or as it was after the write tagged ``as_of`` if that is not retired."""
         live = self._live(as_of)
         if not live:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
@@ -105,6 +118,23 @@ class VersionedTable:
         files.write_text(self.spark, f"{self.path}/_commits/{commit}.{kind}.{tag}", "")
         return True
 
+    def _partitions(self, marker: _Marker) -> dict[str, tuple[str, ...]]:
+        """The innermost folders of a write, each with those parts of its path that name a key."""
+        found = {f"{_COMMIT}={marker.commit}": ()}
+        for column in self.partition_by:
+            found = {
+                f"{folder}/{name}": (*key, name) if column in self.keys else key
+                for folder, key in found.items()
+                for name in files.list_names(self.spark, f"{self.path}/{folder}")
+                if name.startswith(f"{column}=")
+            }
+        return found
+
+    def _retire(self, folders: Iterable[str]) -> None:
+        for folder in folders:
+            retired = f"{self.path}/_retired/{uuid.uuid4().hex}/{folder}"
+            files.move(self.spark, f"{self.path}/{folder}", retired)
+
     def _markers(self) -> list[_Marker]:
         names = files.list_names(self.spark, f"{self.path}/_commits")
         return [_Marker(*name.split(".", 2)) for name in names]

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml.clustering import GaussianMixture, KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -20,7 +22,6 @@ DEFAULT_SEED = 1
 # Origins are blurred by about a decimetre for fitting. Otherwise a junction with very many
 # edges draws a component onto a single point, whose covariance cannot be inverted.
 BLUR_DEGREES = 1e-6
-MIN_POINTS_PER_COMPONENT = 32
 # Fitting stops when the mean log-likelihood gains less than this in an iteration.
 LIKELIHOOD_TOLERANCE = 1e-4
 
@@ -76,21 +77,31 @@ class Component:
 
 
 def fit_mixture(edges: DataFrame, k: int, seed: int = DEFAULT_SEED) -> list[Component]:
-    """Fit ``k`` Gaussians with full covariances to the finite origins of edges."""
-    n_points, *middle = edges.agg(F.count("*"), *map(F.avg, ORIGIN)).first()
+    """Fit ``k`` Gaussians with full covariances to the finite origins of edges, each once.
+
+    If the origins cannot carry ``k`` components, because one collapses onto a single row, all
+    components are the one Gaussian that fits best.
+    """
+    moments = (F.covar_pop(a, b) for a in ORIGIN for b in ORIGIN)
+    n_points, *values = edges.agg(F.count("*"), *map(F.avg, ORIGIN), *moments).first()
+    middle, *spread = np.reshape([value or 0.0 for value in values], (3, 2))
+    blur = np.eye(2) * BLUR_DEGREES**2
+    single = [Component(1 / k, middle, spread + blur)] * k
     if not n_points:
-        return [Component(1 / k, np.zeros(2), np.eye(2))] * k
-    n_copies = math.ceil(k * MIN_POINTS_PER_COMPONENT / n_points)
-    copies = edges.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(n_copies))))
+        return single
     blurred = (
-        F.col(name) - mean + F.hash("segment_id", "copy", F.lit(name)) / 2.0**31 * BLUR_DEGREES
+        F.col(name) - float(mean) + F.hash("segment_id", F.lit(name)) / 2.0**31 * BLUR_DEGREES
         for name, mean in zip(ORIGIN, middle)
     )
-    vectors = copies.select(array_to_vector(F.array(*blurred)).alias("features"))
-    tolerance = LIKELIHOOD_TOLERANCE * n_points * n_copies
-    model = GaussianMixture(k=k, seed=seed, tol=tolerance).fit(vectors)
+    vectors = edges.select(array_to_vector(F.array(*blurred)).alias("features"))
+    try:
+        model = GaussianMixture(k=k, seed=seed, tol=LIKELIHOOD_TOLERANCE * n_points).fit(vectors)
+    except (Py4JJavaError, PySparkException) as error:
+        if "no non-zero singular values" not in str(error):
+            raise
+        return single
     return [
-        Component(weight, gaussian.mean.toArray() + middle, gaussian.cov.toArray())
+        Component(weight, gaussian.mean.toArray() + middle, gaussian.cov.toArray() + blur)
         for weight, gaussian in zip(model.weights, model.gaussians)
     ]
 

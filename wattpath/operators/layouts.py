@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattpath.functions.hashing import HASH_LAYOUTS
-from wattpath.operators.clustering import DEFAULT_SEED, gmm_clusters, kmeans_clusters
+from wattpath.functions.numeric import is_finite
+from wattpath.operators.clustering import DEFAULT_SEED, ORIGIN, gmm_clusters, kmeans_clusters
 from wattpath.operators.graph import edge_ends
+from wattpath.sources.tables import COORDINATES
 
-CLUSTER_LAYOUTS = {"kmeans": kmeans_clusters, "gmm": gmm_clusters}
+CLUSTER_LAYOUTS = {"kmeans": (kmeans_clusters, COORDINATES), "gmm": (gmm_clusters, ORIGIN)}
 LAYOUT_KINDS = (*CLUSTER_LAYOUTS, *HASH_LAYOUTS)
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% from 8 KB per part.
@@ -36,13 +38,15 @@ class Layout:
             raise ValueError("a layout needs at least one part")
 
     def assign(self, edges: DataFrame) -> DataFrame:
-        """Add ``part_id``, from 0. Cluster layouts keep only edges with finite coordinates."""
+        """Add ``part_id``, from 0. Edges that a cluster layout cannot locate go into part 0."""
         if self.n_parts == 1:
             return edges.withColumn("part_id", F.lit(0))
         if self.kind in HASH_LAYOUTS:
             return edges.withColumn("part_id", HASH_LAYOUTS[self.kind](self.n_parts))
-        clustered = CLUSTER_LAYOUTS[self.kind](edges, self.n_parts, self.seed)
-        return clustered.select(*edges.columns, F.col("cluster").alias("part_id"))
+        cluster, coordinates = CLUSTER_LAYOUTS[self.kind]
+        clustered = cluster(edges, self.n_parts, self.seed)
+        unlocated = edges.where(~is_finite(*coordinates)).withColumn("part_id", F.lit(0))
+        return clustered.select(*edges.columns, F.col("cluster").alias("part_id")).union(unlocated)
 
 
 def place(edges: DataFrame, parts: Mapping[str, Column]) -> DataFrame:

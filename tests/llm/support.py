@@ -7,6 +7,7 @@ import re
 from functools import cache
 from pathlib import Path
 
+import pytest
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,11 +58,17 @@ def words(text: str | None) -> list[str]:
 
 
 def data_dir(name: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], name))
+    return _below("TEST_DATA_DIR", name)
 
 
 def tokenizer_file(name: str) -> str:
-    return str(Path(os.environ["TOKENIZER_DIR"], name))
+    return _below("TOKENIZER_DIR", name)
+
+
+def _below(variable: str, name: str) -> str:
+    if variable not in os.environ:
+        pytest.skip(f"{variable} is not set")
+    return str(Path(os.environ[variable], name))
 
 
 @cache

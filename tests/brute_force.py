@@ -5,6 +5,7 @@ import math
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import NamedTuple
 
 
@@ -105,14 +106,19 @@ class Drive(NamedTuple):
 class History:
     """The observation log and true costs of a data set."""
 
-    def __init__(self, dataset):
+    def __init__(self, dataset, rounds_by_arrival: int | None = None):
         self.costs = defaultdict(list)
+        first, end = dataset.rows("SELECT min(received_at), max(received_at) FROM observations")[0]
         usable = dataset.rows("SELECT DISTINCT * FROM observations WHERE isfinite(observed_cost)")
         for row in usable:
-            self.costs[row.segment_id, row.round_no].append(max(0.0, row.observed_cost))
+            round_no = row.round_no
+            if rounds_by_arrival:
+                span = end - first + timedelta(microseconds=1)
+                round_no = 1 + rounds_by_arrival * (row.received_at - first) // span
+            self.costs[row.segment_id, round_no].append(max(0.0, row.observed_cost))
         self.true_costs = dict(dataset.rows("FROM true_costs WHERE isfinite(true_cost)"))
         last = dataset.rows("SELECT coalesce(max(round_no), 0) AS n FROM observations")[0].n
-        self.rounds = range(1, last + 1)
+        self.rounds = range(1, (rounds_by_arrival or last) + 1)
 
     def replay(
         self, beliefs: list[Belief], pairs_of: Callable, z: Callable, driven_only: bool = False

@@ -65,6 +65,8 @@ def open_dataset(tmp_path_factory):
     @cache
     def by_name(name: str) -> Dataset:
         if name not in BUILT_DATASETS:
+            if "TEST_DATA_DIR" not in os.environ:
+                pytest.skip("TEST_DATA_DIR does not name the generated data sets")
             return Dataset(Path(os.environ["TEST_DATA_DIR"], name))
         folder = tmp_path_factory.mktemp(name)
         BUILT_DATASETS[name](folder)
@@ -79,9 +81,23 @@ def dataset(request, open_dataset):
 
 
 @pytest.fixture(scope="session")
-def outcomes(request, spark, open_dataset):
+def staged_plans():
+    """The physical plans of what the plans stored or checkpointed on their way, by columns."""
+    return {}
+
+
+@pytest.fixture(scope="session")
+def outcomes(request, spark, open_dataset, staged_plans):
     """Run every selected plan once, several at a time: on small tables they mostly wait."""
 
+    def noting(keep):
+        def note_and_keep(rows, *arguments):
+            if (columns := tuple(rows.columns)) not in staged_plans:
+                staged_plans[columns] = physical_plan(rows)
+            return keep(rows, *arguments)
+
+        return note_and_keep
+
     def run(plan, folder: str) -> Outcome:
         frame = plan(spark, folder)
         planned = physical_plan(frame)
@@ -91,8 +107,12 @@ def outcomes(request, spark, open_dataset):
         (item.callspec.params["plan"], item.callspec.params["dataset"]): None
         for item in request.session.items
         if "outcome" in item.fixturenames
+        and (item.callspec.params["dataset"] in BUILT_DATASETS or "TEST_DATA_DIR" in os.environ)
     }
-    with ThreadPoolExecutor(CONCURRENT_PLANS) as pool:
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(CONCURRENT_PLANS) as pool:
+        patch.setattr(frames, "checkpoint", noting(frames.checkpoint))
+        patch.setattr(frames, "write", property(noting(frames.write.fget)))
         return {
             (plan, name): pool.submit(run, plan, open_dataset(name).folder) for plan, name in wanted
         }

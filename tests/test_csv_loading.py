@@ -61,6 +61,14 @@ def test_the_header_is_found_when_a_file_is_read_in_many_splits(configure, deliv
     assert_same_rows(segments.select("from_id", "to_id", "mean_consumption"), expected)
 
 
+def test_lines_are_numbered_by_file_name_whatever_the_sizes(configure, delivery):
+    configure({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1})
+    for n_first in (2, 500):
+        numbers = list(map(str, range(1, 504)))
+        lines = delivery(a=numbers[:n_first], b=numbers[n_first:]).select("line_id", "line")
+        assert_same_rows(lines, enumerate(numbers, 1))
+
+
 def test_positional_loading_counts_rejects_and_a_rerun_replaces_the_table(delivery, tmp_path):
     lines = delivery(
         a=[
@@ -75,6 +83,7 @@ def test_positional_loading_counts_rejects_and_a_rerun_replaces_the_table(delive
         loaded = network.load_positional_network(lines, BOX, str(tmp_path), spread)
         assert (loaded.n_edges, loaded.n_vertices, loaded.n_rejected_lines) == (1, 2, 2)
         assert_same_rows(loaded.edges.select("mean", "variance"), [(20.0, (20 * spread) ** 2)])
+        assert lines.sparkSession.read.parquet(f"{tmp_path}/edges").count() == 1
 
 
 def test_header_loading_quarantines_files_and_lines_with_a_reason(spark, delivery, tmp_path):

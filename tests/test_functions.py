@@ -71,9 +71,9 @@ def test_hand_worked_updates(spark, assumed, observed, expected):
 
 
 def test_hand_worked_weights(spark):
-    widths = [confidence_width(round_no) for round_no in (1, 2, 1501)]
+    widths = spark.range(1).select(*map(confidence_width, (1, 2, 1501))).first()
     assert widths == pytest.approx([3.737258, 4.091416, 6.574393])
-    assert confidence_width(1, n_arms=1) == 0
+    assert spark.range(1).select(confidence_width(1, n_arms=1)).first() == (0,)
     belief = frame(spark, "mean double, variance double", [(100.0, 25.0)])
     weights = [weight_at(F.lit(z)) for z in (1, 25)]
     weights += [Policy("ucb").weight(1), Policy("greedy").weight(9)]

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from dataclasses import astuple
+from datetime import timedelta
 from statistics import fmean
 from unittest.mock import Mock
 
@@ -15,7 +16,8 @@ from wattpath.jobs import runs
 from wattpath.operators.policies import Policy
 from wattpath.plans import layouts, learning, live
 from wattpath.plans.layouts_sql import LAYOUT_BY_GRID_HASH
-from wattpath.plans.shared_sql import CAN_LEARN, CAN_ROUTE
+from wattpath.plans.network_sql import COMPLETE_LINES
+from wattpath.plans.shared_sql import CAN_LEARN, CAN_ROUTE, IN_BOX
 from wattpath.sources.tables import read_tables
 
 # Runs are slow, so by default they are checked on the awkward tables alone.
@@ -48,7 +50,7 @@ def clean_segments(dataset, region) -> list:
 def test_every_timed_layout_finds_the_same_route(plan, dataset, outcome):
     history = History(dataset)
     expected = []
-    for name, part_counts in layouts.TIMED_PART_COUNTS.items():
+    for name in ("centre", "metro", "province"):
         beliefs = {belief.segment_id: belief for belief in priors(clean_segments(dataset, name))}
         for (segment_id, _), costs in history.costs.items():
             if segment_id in beliefs:
@@ -59,10 +61,10 @@ def test_every_timed_layout_finds_the_same_route(plan, dataset, outcome):
         expected += [
             (name, kind, n_parts, len(edges), route and route.cost)
             for kind in ("kmeans", "gmm", "grid")
-            for n_parts in part_counts
+            for n_parts in (2, 8, 12)
         ]
     assert_same_rows([(*row[:4], row.planned_cost) for row in outcome.rows], expected)
-    assert all(row.search_seconds > 0 for row in outcome.rows)
+    assert all(row.search_seconds > 0 and len(row.round_seconds) == 2 for row in outcome.rows)
 
 
 @pytest.mark.parametrize("plan", [layouts.fitted_layout_report])
@@ -108,7 +110,6 @@ def test_regret_run(plan, z, dataset, outcome):
 def test_narrowing_a_long_run_changes_neither_routes_nor_beliefs(
     spark, open_dataset, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(runs, "MIN_ROUNDS_TO_NARROW", 1)
     monkeypatch.setattr(runs, "ROUNDS_PER_NARROWING", 3)
     monkeypatch.setattr(runs, "replay", replays := Mock(wraps=runs.replay))
     tables = open_dataset("sf0.001")
@@ -126,6 +127,38 @@ def test_narrowing_a_long_run_changes_neither_routes_nor_beliefs(
     assert_same_rows(run.beliefs(), map(astuple, beliefs))
     searched = [call.args[0].n_edges for call in replays.call_args_list]
     assert len(searched) == 2 and max(searched) < len(beliefs) / 2
+    assert all(call.args[0].n_blocks > 1 for call in replays.call_args_list)
+
+
+@pytest.mark.parametrize("plan", [learning.long_regret_run])
+def test_looking_ahead_gives_the_same_1501_rounds(plan, dataset, outcome):
+    history, expected = History(dataset, rounds_by_arrival=1501), []
+    segments, route = dataset.segments_in("centre", COSTED), study_route(dataset, "centre")
+    for name, z in {"ucb": ucb, "thompson": thompson(42)}.items():
+        total = 0.0
+        for drive in history.replay(priors(segments), route, z):
+            total = drive.path and total + drive.regret
+            expected.append((name, drive.round_no, drive.path, drive.regret, total))
+    assert_same_rows(outcome.rows, expected)
+
+
+@pytest.mark.parametrize("plan", [learning.survey_route_learning])
+def test_a_survey_replaces_its_pairs_and_learns_from_the_old_log(plan, dataset, outcome):
+    segments = dataset.rows(f"""
+        WITH winners AS (
+            FROM ({COMPLETE_LINES})
+            QUALIFY line_id = max(line_id) OVER (PARTITION BY from_id, to_id)),
+        known AS (SELECT from_id, to_id, min(segment_id) AS id FROM road_segments GROUP BY ALL),
+        merged AS (
+            FROM road_segments ANTI JOIN winners USING (from_id, to_id)
+            UNION ALL
+            SELECT coalesce(id, -line_id), winners.* EXCLUDE (line_id)
+            FROM winners LEFT JOIN known USING (from_id, to_id))
+        SELECT s.* FROM (FROM merged WHERE isfinite(COLUMNS(*)::DOUBLE)) s
+        JOIN map_regions ON region_name = 'metro' AND {IN_BOX}""")
+    drives = History(dataset).replay(priors(segments), study_route(dataset, "metro"), thompson(42))
+    expected = [(d.round_no, len(segments), d.path, d.planned_cost, d.n_updated) for d in drives]
+    assert_same_rows(outcome.rows, expected)
 
 
 @pytest.mark.parametrize("plan", [learning.resume_policy_run])
@@ -210,15 +243,25 @@ def test_route_shares_form_a_flow_near_the_true_chances(plan, dataset, outcome):
     assert {id_: flow for id_, flow in balance.items() if flow} == ends
 
 
-@pytest.mark.parametrize("plan", [live.online_route_learning])
-def test_online_answers_use_only_earlier_observations(plan, dataset, outcome):
+def two_hourly_route_learning(spark, data_dir):
+    return live.online_route_learning(spark, data_dir, timedelta(hours=2))
+
+
+@pytest.mark.parametrize(
+    "plan, hours", [(live.online_route_learning, 12), (two_hourly_route_learning, 2)]
+)
+def test_online_rounds_follow_arrival_and_use_only_earlier_rows(plan, hours, dataset, outcome):
     asked_at = dict(dataset.rows("SELECT request_id, requested_at FROM route_requests"))
     assert sorted(row.request_id for row in outcome.rows) == sorted(asked_at)
+    bucket = f"time_bucket(INTERVAL {hours} HOUR, requested_at) AS start"
+    start_of = dict(dataset.rows(f"SELECT request_id, {bucket} FROM route_requests"))
+    starts = sorted(set(start_of.values()) - {None})
+    for row in outcome.rows:
+        assert starts[row.round_no - 1] == (start_of[row.request_id] or starts[0])
     for round_no in {row.round_no for row in outcome.rows}:
         beliefs = {belief.segment_id: belief for belief in stored(dataset, CAN_ROUTE)}
-        earlier = [asked_at[row.request_id] for row in outcome.rows if row.round_no < round_no]
-        if cut := max(filter(None, earlier), default=None):
-            arrived = f"isfinite(observed_cost) AND received_at <= '{cut}'"
+        if round_no > 1:
+            arrived = f"isfinite(observed_cost) AND received_at < '{starts[round_no - 1]}'"
             for row in dataset.rows(f"SELECT DISTINCT * FROM observations WHERE {arrived}"):
                 if row.segment_id in beliefs:
                     beliefs[row.segment_id].learn([max(0.0, row.observed_cost)])

@@ -1,25 +1,63 @@
 """Plans avoid the operators that do not scale, and scans read only what they need."""
 
+from unittest.mock import Mock, create_autospec
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan
 from wattpath import workspace
+from wattpath.jobs import replay
+from wattpath.jobs.runs import LearningRun, RunSettings
 from wattpath.operators import search
 from wattpath.operators.blocks import split_into_blocks
+from wattpath.operators.layouts import Layout
+from wattpath.operators.policies import Policy
 from wattpath.operators.routing import one_pair
-from wattpath.plans import beliefs, layouts
+from wattpath.operators.units import Units
+from wattpath.plans import beliefs, layouts, learning, network
 from wattpath.plans.catalog import all_plans
+from wattpath.sources.tables import read_tables
 
 DATASETS = ["quirks"]
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("plan", list(all_plans().values()))
 def test_plan_has_no_all_pairs_join_and_no_row_by_row_python(plan, dataset, outcome):
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+    for operator in UNSCALABLE:
         assert operator not in outcome.physical_plan
 
 
+@pytest.mark.parametrize("plan", [learning.thompson_regret_run])
+def test_neither_has_the_work_that_plans_stage(plan, dataset, outcome, staged_plans):
+    assert any("FlatMapCoGroupsInArrow" in staged for staged in staged_plans.values())
+    for columns, staged in staged_plans.items():
+        assert not any(operator in staged for operator in UNSCALABLE), columns
+
+
+def test_a_round_shuffles_neither_edges_nor_the_log(spark, open_dataset, tmp_path, monkeypatch):
+    reweigh, plans = Units._reweighed, []
+
+    def record(units, *arguments):
+        plans.append(physical_plan(rows := reweigh(units, *arguments)))
+        return rows
+
+    monkeypatch.setattr(Units, "_reweighed", record)
+    indexing = create_autospec(Units._adjacency, side_effect=Units._adjacency)
+    monkeypatch.setattr(Units, "_adjacency", indexing)
+    monkeypatch.setattr(replay, "round_totals", summing := Mock(wraps=replay.round_totals))
+    tables = open_dataset("quirks")
+    roads, log = read_tables(spark, tables.folder, "road_segments", "observations")
+    *_, source_id, target_id = tables.region("metro")
+    settings = RunSettings(
+        source_id=source_id, target_id=target_id, policy=Policy("ucb"), layout=Layout("kmeans", 2)
+    )
+    LearningRun.from_segments(roads, settings, str(tmp_path)).advance(log, 3)
+    assert (len(plans), indexing.call_count, summing.call_count) == (3, 1, 1)
+    assert not any("Exchange" in plan.split("InMemoryTableScan")[0] for plan in plans)
+
+
 def test_a_search_step_shuffles_labels_but_no_edges(spark, monkeypatch):
     steps = []
 
@@ -38,5 +76,6 @@ def test_filters_and_projections_reach_the_scan(spark, configure, open_dataset):
     configure({"spark.sql.maxMetadataStringLength": 10_000})
     folder = open_dataset("sf0.001").folder
     assert "GreaterThan(from_x,12.8)" in physical_plan(layouts.kmeans_clusters(spark, folder))
+    assert "GreaterThan(from_x," in physical_plan(network.filter_bbox(spark, folder))
     narrow = "ReadSchema: struct<obs_id:bigint,segment_id:bigint,observed_cost:double>"
     assert narrow in physical_plan(beliefs.update_beliefs(spark, folder))

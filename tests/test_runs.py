@@ -7,12 +7,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.odd_tables import START, write_tables
 from tests.support import assert_same_rows
 from wattpath import cli
 from wattpath.functions.geo import Box
+from wattpath.jobs.network import UnmatchedIdsError
 from wattpath.jobs.runs import LearningRun, RunSettings, SettingsMismatchError
 from wattpath.operators.layouts import Layout
 from wattpath.operators.policies import Policy
@@ -28,6 +28,9 @@ ROADS = [
 TRUE_COSTS = [(0, 20.0), (1, 20.0), (2, 12.0), (3, 12.0), (4, 20.0)]
 SETTINGS = RunSettings(source_id=1, target_id=4, policy=Policy("greedy"))
 BOX = ["--box", "12", "14", "55", "56"]
+ENDS = ["--source", "1", "--target", "4"]
+SHOWN = ["round_no", "path", "planned_cost", "regret", "n_updated"]
+GREEDY_ROUNDS = [(1, [1, 2, 4], 20.0, 16.0, 3), (2, [1, 3, 4], 24.0, 0.0, 2)]
 
 
 @pytest.fixture(scope="module")
@@ -63,9 +66,7 @@ def test_a_round_that_was_saved_in_half_is_not_applied_twice(spark, tables, tmp_
     assert run.rounds().count() == 1
 
     resumed = LearningRun(spark, str(tmp_path))
-    shown = ["round_no", "path", "planned_cost", "regret", "n_updated"]
-    rounds = resumed.advance(log, 2).select(shown)
-    assert_same_rows(rounds, [(1, [1, 2, 4], 20.0, 16.0, 3), (2, [1, 3, 4], 24.0, 0.0, 2)])
+    assert_same_rows(resumed.advance(log, 2).select(SHOWN), GREEDY_ROUNDS)
     learned = [(0, 15.0, 1), (1, 15.0, 1), (2, 12.0, 1), (3, 12.0, 1), (4, 15.0, 1)]
     assert_same_rows(resumed.beliefs().select("segment_id", "mean", "n_obs"), learned)
 
@@ -108,22 +109,62 @@ def test_a_reachable_negative_cycle_fails_every_plan_that_keeps_signs(spark, tmp
         assert "cycle of negative total cost" in str(attempt.exception()), name
 
 
-def test_learn_from_csv_on_a_layout_and_resume(spark, tables, tmp_path, caplog):
-    csv, run = tmp_path / "roads.csv", str(tmp_path / "run")
-    csv.write_text("\n".join(",".join(map(str, road[1:])) for road in ROADS))
-    csv_ids = F.array(*(F.xxhash64(F.lit(f"{a}-{b}-1")) for a, b, _ in LINKS))
-    rekeyed = tables[2].withColumn("segment_id", csv_ids[F.col("segment_id")])
-    rekeyed.write.parquet(f"{tmp_path}/log")
-    log = ["--observations", f"{tmp_path}/log"]
-    route = "--source 1 --target 4 --policy ucb --layout grid --parts 2 --rounds 1".split()
-    network = ["--network", str(csv), "--csv", "positional", *BOX]
-    cli.main(["learn", *network, *log, *route, "--output", run])
+def write_csv(path, rows):
+    path.write_text("\n".join(",".join(map(str, row)) for row in rows))
+    return str(path)
+
+
+def table_options(data_dir, **options):
+    return [f"--{option}={data_dir}/{table}.parquet" for option, table in options.items()]
+
+
+def test_learn_from_csv_on_a_layout_and_resume(spark, data_dir, tmp_path, caplog):
+    csv, run = write_csv(tmp_path / "roads.csv", [road[1:] for road in ROADS]), f"{tmp_path}/run"
+    log = table_options(data_dir, observations="observations")
+    route = [*ENDS, *"--policy ucb --layout grid --parts 2 --rounds 1".split(), "--output", run]
+    learn = ["learn", "--network", csv, "--csv", "positional", *BOX, *log, *route]
+    with pytest.raises(UnmatchedIdsError):
+        cli.main(learn)
+    cli.main([*learn, *table_options(data_dir, known="road_segments")])
     cli.main(["resume", run, *log])
     assert "5 edges and 4 vertices" in caplog.text and "round 2 of 2: searched in" in caplog.text
     rounds = LearningRun(spark, run).rounds().select("round_no", "path", "regret")
     assert_same_rows(rounds, [(1, [1, 2, 4], None), (2, [1, 3, 4], None)])
 
 
+def test_a_loaded_export_learns_like_the_table_it_came_from(spark, data_dir, tmp_path, caplog):
+    (export := tmp_path / "export").mkdir()
+    write_csv(export / "a.csv", [("", *SEGMENT_COLUMNS), *ROADS, (9, 7, 8, *ROADS[0][3:])])
+    write_csv(export / "b.csv", [("", "from_id", "to_id")])
+    load = ["--network", str(export), "--csv", "header", "--output", f"{tmp_path}/network", *BOX]
+    cli.main(["load", *load, *table_options(data_dir, known="road_segments")])
+    assert "1 files lack required columns" in caplog.text and "1 lines match no" in caplog.text
+
+    given = table_options(data_dir, **{"observations": "observations", "true-costs": "true_costs"})
+    route = [*ENDS, *"--policy greedy --layout kmeans --parts 2".split(), *BOX, *given]
+    cli.main(["learn", "--network", load[5], "--loaded", *route, "--output", f"{tmp_path}/run"])
+    assert_same_rows(LearningRun(spark, f"{tmp_path}/run").rounds().select(SHOWN), GREEDY_ROUNDS)
+
+
+def test_survey_costs_and_comparison_commands(spark, data_dir, tmp_path):
+    known = table_options(data_dir, known="road_segments")
+    log = table_options(data_dir, observations="observations")
+    survey = write_csv(tmp_path / "survey.csv", [ROADS[1][1:], (7, 8, *ROADS[0][3:])])
+    cli.main(["load-survey", "--network", survey, *BOX, *known, "--output", str(tmp_path)])
+    edges = spark.read.parquet(f"{tmp_path}/edges").select("segment_id")
+    assert_same_rows(edges, [(n,) for n in (-2, 0, 1, 2, 3, 4)])
+
+    export = write_csv(tmp_path / "export.csv", [("", *SEGMENT_COLUMNS), ROADS[1]])
+    cli.main(["learn-costs", "--network", export, *known, *log, "--output", str(tmp_path)])
+    beliefs = spark.read.parquet(f"{tmp_path}/beliefs").select("segment_id", "mean", "n_obs")
+    assert_same_rows(beliefs, [(1, 50 / 3, 2)])
+
+    given = table_options(data_dir, **{"network": "road_segments", "true-costs": "true_costs"})
+    cli.main(["compare", *given, *log, *BOX, *ENDS, "--rounds", "2", "--output", str(tmp_path)])
+    rounds = spark.read.parquet(f"{tmp_path}/rounds").select("round_no", "regret")
+    assert_same_rows(rounds, [(1, 16.0), (2, 0.0)] * 2)
+
+
 def test_load_query_and_list(spark, data_dir, tmp_path, capsys):
     csv = tmp_path / "roads.csv"
     csv.write_text("\n".join(",".join(map(str, row)) for row in [("", *SEGMENT_COLUMNS), *ROADS]))

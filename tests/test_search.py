@@ -11,6 +11,7 @@ from wattpath import workspace
 from wattpath.operators import search
 from wattpath.operators.blocks import MAX_BLOCK_EDGES_SETTING, blocks_of_layout, split_into_blocks
 from wattpath.operators.components import strong_components
+from wattpath.operators.places import with_places
 from wattpath.operators.routing import one_pair
 from wattpath.operators.search import NegativeCycleError
 
@@ -87,8 +88,9 @@ def test_descents_that_cancel_their_climbs_are_no_negative_cycle(spark):
         [(2, 2, 3, 5.0, 1), (3, 3, 2, -5.001, 1)],
         [(2, 2, 3, 5.0, 0), (3, 3, 4, 1.0, 1), (4, 4, 2, -6.001, 2)],
         [(2, 2, 1, -1001.0, 1)],
+        [(2, 2, 1, -1000.0000005, 1)],
     ],
-    ids=["loop", "inside a block", "across blocks", "through the source"],
+    ids=["loop", "inside a block", "across blocks", "through the source", "very slight"],
 )
 def test_a_reachable_negative_cycle_fails_the_search(spark, cycle):
     network = network_of(spark, {"g": [(1, 1, 2, 1000.0, 0), (9, 1, 9, 1.0, 0), *cycle]})
@@ -161,10 +163,36 @@ def test_a_hub_with_half_of_all_edges_is_spread_over_bounded_blocks(spark, confi
     assert_same_rows(costs, [(0.0, 1), (1.0, 1), (2.0, 1999)])
 
 
-def test_packing_keeps_parts_whole(spark):
-    edges = frame(spark, EDGES, [("g", n, n, n + 1, 1.0, n % 4) for n in range(12)])
-    packed = blocks_of_layout(edges, pack_small_parts=True).edges.select("part_id", "block")
-    assert_same_rows(packed.distinct(), [(0, 0), (1, 0), (2, 1), (3, 1)])
+def test_a_small_layout_has_one_block_per_part_that_is_not_empty(spark):
+    edges = frame(spark, EDGES, [("g", n, n, n + 1, 1.0, n % 4 * 2) for n in range(12)])
+    blocks = blocks_of_layout(edges).edges.select("part_id", "block")
+    assert_same_rows(blocks.distinct(), [(0, 0), (2, 2), (4, 4), (6, 6)])
+
+
+def test_a_thousand_sources_take_turns_on_one_copy_of_the_edges(spark, monkeypatch):
+    monkeypatch.setattr(search, "LABELS_PER_BLOCK", 400)
+    settle, cached_rows = search.Search._settle, []
+
+    def note_and_settle(self, adjacency, ends):
+        cached_rows.append(adjacency.count())
+        return settle(self, adjacency, ends)
+
+    monkeypatch.setattr(search.Search, "_settle", note_and_settle)
+    network = network_of(spark, {"g": [(n, n, n + 1, 1.0, n // 500) for n in range(1000)]})
+    found = search.pair_costs(network, frame(spark, PAIRS, [("g", n, 1000) for n in range(1000)]))
+    assert_same_rows(found.select("source_id", "cost"), [(n, 1000.0 - n) for n in range(1000)])
+    assert cached_rows == [2, 2, 2]
+
+
+def test_blocks_follow_the_roads_when_there_are_no_coordinates_and_ids_are_hashed(spark, configure):
+    configure({MAX_BLOCK_EDGES_SETTING: 2000})
+    grid = spark.range(3600).selectExpr("id", "explode(array(id + 1, id + 60)) AS next")
+    edges = grid.where("next < 3600 AND (next - id = 60 OR next % 60 > 0)").selectExpr(
+        "xxhash64(id, next) AS segment_id", "xxhash64(id) AS from_id", "xxhash64(next) AS to_id"
+    )
+    network = split_into_blocks(with_places(edges))
+    assert (network.n_blocks, network.n_edges) == (4, 7080)
+    assert network.n_gates < split_into_blocks(edges).n_gates / 10
 
 
 def test_waves_cover_every_scenario_once(spark, configure):

@@ -7,22 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wattpath.functions.geo import Box
-from wattpath.jobs.network import load_header_network, load_positional_network
-from wattpath.jobs.replay import FEEDBACK_KINDS, rounds_in_log
+from wattpath.jobs import network as loading
+from wattpath.jobs.backtests import compare_policies
+from wattpath.jobs.replay import FEEDBACK_KINDS
 from wattpath.jobs.runs import LearningRun, RunSettings
-from wattpath.operators.beliefs import DEFAULT_SPREAD
+from wattpath.operators.beliefs import DEFAULT_SPREAD, init_beliefs
 from wattpath.operators.layouts import LAYOUT_KINDS, Layout
+from wattpath.operators.observations import last_round, rounds_by_arrival
 from wattpath.operators.policies import DEFAULT_ARMS, DEFAULT_SEED, POLICY_KINDS, Policy
-from wattpath.operators.segments import filter_bbox, with_segment_ids
+from wattpath.operators.segments import filter_bbox, with_true_costs
 from wattpath.plans.catalog import all_plans
+from wattpath.plans.learning import MAX_ROUNDS
 from wattpath.session import build_session
-from wattpath.sources.segment_csv import read_header_csv, read_lines, read_positional_csv
+from wattpath.sources.segment_csv import read_lines
 from wattpath.sources.tables import SCHEMAS
+from wattpath.sources.versioned import VersionedTable
 
 DEFAULT_PARTS = 8
 
-_LOADERS = {"positional": load_positional_network, "header": load_header_network}
-_CSV_READERS = {"positional": read_positional_csv, "header": read_header_csv}
+_LOADERS = {"positional": loading.load_positional_network, "header": loading.load_header_network}
 _SHOWN = ["round_no", "planned_cost", "actual_cost", "best_cost", "regret", "search_seconds"]
 
 
@@ -60,23 +63,44 @@ def _parser() -> argparse.ArgumentParser:
     history.add_argument("--observations", required=True, help="Parquet log of measured costs")
     history.add_argument("--rounds", type=int, help="default: as many as the log has")
 
+    route = argparse.ArgumentParser(add_help=False)
+    route.add_argument("--source", required=True, type=int, help="junction to start from")
+    route.add_argument("--target", required=True, type=int, help="junction to reach")
+    route.add_argument("--seed", type=int, default=DEFAULT_SEED, help="of the Thompson draws")
+    route.add_argument("--arms", type=int, default=DEFAULT_ARMS, help="of the confidence bound")
+    route.add_argument("--output", required=True, help="folder for the run")
+
+    known = "Parquet table of the segments whose ids the log uses"
     load = command("load", _load, network)
     load.add_argument("--csv", required=True, choices=_LOADERS, help="how columns are found")
+    load.add_argument("--known", help=known)
     load.add_argument("--output", required=True, help="folder for the edges and the rejects")
 
-    learn = command("learn", _learn, network, history)
-    learn.add_argument("--csv", choices=_CSV_READERS, help="default: the network is Parquet")
-    learn.add_argument("--source", required=True, type=int, help="junction to start from")
-    learn.add_argument("--target", required=True, type=int, help="junction to reach")
+    survey = command("load-survey", _load_survey, network)
+    survey.add_argument("--known", required=True, help=known)
+    survey.add_argument("--output", required=True, help="folder for the edges")
+
+    costs = command("learn-costs", _learn_costs)
+    costs.add_argument("--network", required=True, help="CSV files with headers")
+    costs.add_argument("--known", required=True, help=known)
+    costs.add_argument("--observations", required=True, help="Parquet log of measured costs")
+    costs.add_argument("--output", required=True, help="folder for the beliefs and the rejects")
+
+    learn = command("learn", _learn, network, history, route)
+    form = learn.add_mutually_exclusive_group()
+    form.add_argument("--csv", choices=_LOADERS, help="default: the network is Parquet")
+    form.add_argument("--loaded", action="store_true", help="the network is the output of a load")
+    learn.add_argument("--known", help=f"with --csv: {known}")
     learn.add_argument("--policy", choices=POLICY_KINDS, default="thompson")
-    learn.add_argument("--seed", type=int, default=DEFAULT_SEED, help="of the Thompson draws")
-    learn.add_argument("--arms", type=int, default=DEFAULT_ARMS, help="of the confidence bound")
     learn.add_argument("--feedback", choices=FEEDBACK_KINDS, default="induced")
-    learn.add_argument("--layout", choices=LAYOUT_KINDS, help="clean the edges and lay them out")
+    learn.add_argument("--layout", choices=LAYOUT_KINDS, help="store and search the edges in parts")
     learn.add_argument("--parts", type=int, default=DEFAULT_PARTS, help="of the layout")
-    learn.add_argument("--task-per-part", action="store_true", help="even if the parts are small")
     learn.add_argument("--true-costs", help="Parquet table to score the routes against")
-    learn.add_argument("--output", required=True, help="folder for the run")
+
+    compare = command("compare", _compare, network, route)
+    compare.add_argument("--observations", required=True, help="Parquet log of measured costs")
+    compare.add_argument("--rounds", type=int, default=MAX_ROUNDS, help="to cut the log into")
+    compare.add_argument("--true-costs", required=True, help="Parquet table to score against")
 
     resume = command("resume", _resume, history)
     resume.add_argument("run", help="folder of the run")
@@ -90,19 +114,32 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _load(arguments: argparse.Namespace) -> None:
+def _load(arguments: argparse.Namespace) -> loading.LoadedNetwork:
     """Turn CSV files into a stored, cropped edge table with prior beliefs."""
+    known = _parquet(arguments.known, "road_segments") if arguments.known else None
+    lines, load = read_lines(_session(), arguments.network), _LOADERS[arguments.csv]
+    return load(lines, _box(arguments), arguments.output, arguments.spread, known)
+
+
+def _load_survey(arguments: argparse.Namespace) -> None:
+    """Store the known network with a survey's positional CSV files laid over it."""
     lines = read_lines(_session(), arguments.network)
-    _LOADERS[arguments.csv](lines, _box(arguments), arguments.output, arguments.spread)
+    known = _parquet(arguments.known, "road_segments")
+    loading.load_survey(lines, known, _box(arguments), arguments.output, arguments.spread)
+
+
+def _learn_costs(arguments: argparse.Namespace) -> None:
+    """Learn the cost of every road in CSV files from a whole log."""
+    loading.learn_survey_costs(
+        read_lines(_session(), arguments.network),
+        _parquet(arguments.known, "road_segments"),
+        _parquet(arguments.observations, "observations"),
+        arguments.output,
+    )
 
 
 def _learn(arguments: argparse.Namespace) -> None:
     """Learn the cheapest route between two junctions, round by round."""
-    if arguments.csv:
-        records = _CSV_READERS[arguments.csv](_session(), arguments.network)
-        segments = with_segment_ids(filter_bbox(records, _box(arguments)))
-    else:
-        segments = _parquet(arguments.network, "road_segments")
     settings = RunSettings(
         source_id=arguments.source,
         target_id=arguments.target,
@@ -110,11 +147,44 @@ def _learn(arguments: argparse.Namespace) -> None:
         box=_box(arguments),
         spread=arguments.spread,
         layout=Layout(arguments.layout, arguments.parts) if arguments.layout else None,
-        pack_small_parts=not arguments.task_per_part,
         feedback=arguments.feedback,
     )
+    if arguments.csv:
+        loaded = _load(arguments)
+        edges, ids = loaded.edges, loaded.all_ids
+    elif arguments.loaded:
+        edges = ids = VersionedTable(_session(), f"{arguments.network}/edges").read()
+    else:
+        edges = ids = _parquet(arguments.network, "road_segments")
+
+    loading.require_matching_ids(_parquet(arguments.observations, "observations"), "log", ids)
     true_costs = _parquet(arguments.true_costs, "true_costs") if arguments.true_costs else None
-    _advance(LearningRun.from_segments(segments, settings, arguments.output, true_costs), arguments)
+    if true_costs is not None:
+        loading.require_matching_ids(true_costs, "true costs", ids)
+
+    if arguments.csv or arguments.loaded:
+        priors = init_beliefs(filter_bbox(edges, settings.box), settings.spread)
+        run = LearningRun.from_beliefs(priors, settings, arguments.output, true_costs)
+    else:
+        run = LearningRun.from_segments(edges, settings, arguments.output, true_costs)
+    _advance(run, arguments)
+
+
+def _compare(arguments: argparse.Namespace) -> None:
+    """Run both exploring policies for many rounds, re-planning as the log arrives."""
+    edges = filter_bbox(_parquet(arguments.network, "road_segments"), _box(arguments))
+    edges = with_true_costs(edges, _parquet(arguments.true_costs, "true_costs"))
+    rounds = compare_policies(
+        init_beliefs(edges, arguments.spread),
+        arguments.source,
+        arguments.target,
+        {kind: Policy(kind, arguments.seed, arguments.arms) for kind in ("ucb", "thompson")},
+        rounds_by_arrival(_parquet(arguments.observations, "observations"), arguments.rounds),
+        arguments.rounds,
+        arguments.output,
+        look_ahead=True,
+    )
+    rounds.groupBy("scenario").sum("regret").show()
 
 
 def _resume(arguments: argparse.Namespace) -> None:
@@ -139,7 +209,7 @@ def _list(_: argparse.Namespace) -> None:
 
 def _advance(run: LearningRun, arguments: argparse.Namespace) -> None:
     observations = _parquet(arguments.observations, "observations")
-    n_rounds = rounds_in_log(observations) if arguments.rounds is None else arguments.rounds
+    n_rounds = last_round(observations) if arguments.rounds is None else arguments.rounds
     run.advance(observations, n_rounds).select(_SHOWN).orderBy("round_no").show(n_rounds)
 
 

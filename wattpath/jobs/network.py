@@ -4,24 +4,27 @@ The jobs take lines; :func:`wattpath.sources.segment_csv.read_lines` makes them
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattpath.functions.geo import Box
-from wattpath.functions.numeric import is_present
-from wattpath.operators.beliefs import DEFAULT_SPREAD, init_beliefs
+from wattpath.functions.numeric import is_finite, is_present
+from wattpath.operators.beliefs import BELIEF_COLUMNS, DEFAULT_SPREAD, init_beliefs, update_beliefs
 from wattpath.operators.graph import graph_size
+from wattpath.operators.observations import observation_totals
 from wattpath.operators.segments import (
     distinct_segments,
     filter_bbox,
     merge_delivery,
+    overlay_survey,
     with_segment_ids,
 )
 from wattpath.sources import segment_csv
 from wattpath.sources.segment_csv import REQUIRED_COLUMNS
-from wattpath.sources.tables import SEGMENT_COLUMNS
+from wattpath.sources.tables import END_IDS, MEASURES, SEGMENT_COLUMNS
 from wattpath.sources.versioned import VersionedTable
 from wattpath.workspace import measured, stage
 
@@ -30,60 +33,143 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadedNetwork:
-    """The stored edges with their prior beliefs, as read back, and what loading them counted."""
+    """The stored edges with their prior beliefs, as read back, and what loading them counted.
+
+    ``all_ids`` has the ``segment_id`` of every record, before cleaning and cropping.
+    """
 
     edges: DataFrame
+    all_ids: DataFrame
     n_edges: int
     n_vertices: int
     n_rejected_lines: int
 
 
+class UnmatchedIdsError(ValueError):
+    """A table that is keyed by ``segment_id`` refers to none of a network's segments."""
+
+
 def load_positional_network(
-    lines: DataFrame, box: Box, folder: str, spread: float = DEFAULT_SPREAD
+    lines: DataFrame,
+    box: Box,
+    folder: str,
+    spread: float = DEFAULT_SPREAD,
+    known: DataFrame | None = None,
 ) -> LoadedNetwork:
-    """Clean, crop and de-duplicate positional CSV lines, and replace ``<folder>/edges``."""
+    """Clean, crop and de-duplicate positional CSV lines, and replace ``<folder>/edges``.
+
+    Args:
+        known: the segments whose ids the lines take; see :func:`identified`.
+    """
     complete = is_present(*SEGMENT_COLUMNS)
     parsed, counts = measured(
-        stage,
-        segment_csv.parse_positional(lines).where(~complete | box.contains("from_x", "from_y")),
-        F.count_if(~complete).alias("n_rejected"),
+        stage, segment_csv.parse_positional(lines), F.count_if(~complete).alias("n_rejected")
     )
-    segments = distinct_segments(with_segment_ids(filter_bbox(parsed, box)).where(complete))
-    return _store_edges(init_beliefs(segments.drop("n_rows"), spread), folder, counts["n_rejected"])
+    records = identified(parsed, known, folder)
+    segments = distinct_segments(filter_bbox(records, box).where(complete)).drop("n_rows")
+    return _store_edges(init_beliefs(segments, spread), records, folder, counts["n_rejected"])
 
 
 def load_header_network(
-    lines: DataFrame, box: Box, folder: str, spread: float = DEFAULT_SPREAD
+    lines: DataFrame,
+    box: Box,
+    folder: str,
+    spread: float = DEFAULT_SPREAD,
+    known: DataFrame | None = None,
 ) -> LoadedNetwork:
     """Validate and crop CSV files with headers, and replace ``<folder>/edges``.
 
     What is refused goes to ``<folder>/rejected_files`` and ``<folder>/rejected_lines``, with
     the reason. Repeated records stay, as parallel edges.
+
+    Args:
+        known: the segments whose ids the lines take; see :func:`identified`.
+    """
+    parsed, n_rejected = _screened(lines, REQUIRED_COLUMNS, folder)
+    records = identified(parsed, known, folder)
+    segments = filter_bbox(records, box).select("segment_id", "line_id", *SEGMENT_COLUMNS)
+    return _store_edges(init_beliefs(segments, spread), records, folder, n_rejected)
+
+
+def load_survey(
+    lines: DataFrame, network: DataFrame, box: Box, folder: str, spread: float = DEFAULT_SPREAD
+) -> LoadedNetwork:
+    """Lay a survey's positional CSV lines over a known network, and replace ``<folder>/edges``.
+
+    Surveyed roads keep their ids, so the existing log still applies. The stored edges are the
+    wholly finite segments, surveyed or not, that start in the box.
     """
-    headers = checked_headers(lines, f"{folder}/rejected_files")
-    records = segment_csv.parse_by_header(lines, headers, keep=lines.columns)
-    complete = is_present(*REQUIRED_COLUMNS)
-    relevant = records.where(~complete | box.contains("from_x", "from_y"))
+    complete = is_present(*SEGMENT_COLUMNS)
     parsed, counts = measured(
-        stage,
-        relevant.withColumn("line", F.when(~complete, F.col("line"))),
-        F.count_if(~complete).alias("n_rejected"),
+        stage, segment_csv.parse_positional(lines), F.count_if(~complete).alias("n_rejected")
     )
-    faults = F.concat_ws(", ", *(F.when(F.isnull(name), name) for name in REQUIRED_COLUMNS))
-    reason = F.concat(F.lit("unreadable: "), faults).alias("reason")
-    quarantine = VersionedTable(lines.sparkSession, f"{folder}/rejected_lines")
-    quarantine.replace(parsed.where(~complete).select(*lines.columns, reason))
+    merged, pairs = measured(
+        stage, overlay_survey(network, parsed.where(complete)), F.count_if("is_new").alias("n_new")
+    )
+    log.info("the survey has %d new pairs of junctions", pairs["n_new"])
+    segments = filter_bbox(merged, box).where(is_finite(*MEASURES))
+    return _store_edges(init_beliefs(segments, spread), merged, folder, counts["n_rejected"])
+
+
+def learn_survey_costs(
+    lines: DataFrame,
+    known: DataFrame,
+    observations: DataFrame,
+    folder: str,
+    spread: float = DEFAULT_SPREAD,
+) -> DataFrame:
+    """Learn the costs of CSV files with headers from a whole log; replace ``<folder>/beliefs``.
+
+    A record needs only its end ids and a cost. One that matches no ``known`` segment has a null
+    ``segment_id`` and keeps its prior. Refusals are stored as by :func:`load_header_network`.
+    """
+    parsed, n_rejected = _screened(lines, (*END_IDS, "mean_consumption"), folder)
+    priors = init_beliefs(identified(parsed, known, folder), spread).withColumn(
+        "segment_id", F.when(F.col("is_known"), F.col("segment_id"))
+    )
+    totals = stage(observation_totals(observations, "segment_id"))
+    # Unmatched records bypass the join, in which they would all have the same key.
+    beliefs = update_beliefs(priors.where("is_known"), totals).union(priors.where("NOT is_known"))
+    table = VersionedTable(lines.sparkSession, f"{folder}/beliefs")
+    table.replace(beliefs.select("line_id", *BELIEF_COLUMNS))
+    unused = totals.join(table.read().dropna(subset="segment_id"), "segment_id", "left_anti")
+    (n_unused,) = unused.agg(F.zeroifnull(F.sum("n"))).first()
+    log.info("%d lines rejected; %d observations have no record", n_rejected, n_unused)
+    return table.read()
+
+
+def identified(records: DataFrame, known: DataFrame | None, folder: str) -> DataFrame:
+    """Give records, before any cleaning, the ids of the ``known`` segments with the same ends.
+
+    Those without a match get new ids, and are listed in ``<folder>/unmatched_lines``. Without
+    known segments all ids are new.
+    """
+    if known is None:
+        return with_segment_ids(records)
+    unmatched = ~F.col("is_known")
+    records, counts = measured(
+        stage, with_segment_ids(records, known), F.count_if(unmatched).alias("n_unmatched")
+    )
+    report = VersionedTable(records.sparkSession, f"{folder}/unmatched_lines")
+    report.replace(records.where(unmatched).select("line_id", "segment_id", *END_IDS))
+    if counts["n_unmatched"]:
+        log.warning("%d lines match no known segment, see %s", counts["n_unmatched"], report.path)
+    return records
 
-    inside = filter_bbox(parsed, box).select("line_id", *SEGMENT_COLUMNS)
-    segments = with_segment_ids(inside).where(complete)
-    return _store_edges(init_beliefs(segments, spread), folder, counts["n_rejected"])
 
+def require_matching_ids(table: DataFrame, name: str, segments: DataFrame) -> None:
+    """Fail if a table has rows but none for ``segments``: a run would silently learn nothing."""
+    if not table.isEmpty() and table.join(segments, "segment_id", "left_semi").isEmpty():
+        raise UnmatchedIdsError(f"no segment_id of the {name} occurs in the network")
 
-def checked_headers(lines: DataFrame, report_path: str) -> DataFrame:
+
+def checked_headers(
+    lines: DataFrame, report_path: str, required: Sequence[str] = REQUIRED_COLUMNS
+) -> DataFrame:
     """Each file's header. Files that lack required columns are listed in a table of their own."""
     headers, counts = measured(
         stage,
-        segment_csv.file_headers(lines),
+        segment_csv.file_headers(lines, required),
         F.count_if(F.size("missing_columns") > 0).alias("n_rejected"),
     )
     reason = F.concat(F.lit("missing: "), F.array_join("missing_columns", ", "))
@@ -118,10 +204,33 @@ def store_layout(edges: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def _store_edges(edges: DataFrame, folder: str, n_rejected: int) -> LoadedNetwork:
+def _screened(lines: DataFrame, required: Sequence[str], folder: str) -> tuple[DataFrame, int]:
+    """All records of files with headers, and how many lines of accepted files are incomplete.
+
+    Incomplete records stay, because they count when a pair's records are numbered.
+    """
+    headers = checked_headers(lines, f"{folder}/rejected_files", required)
+    keep = [*lines.columns, "missing_columns"]
+    records = segment_csv.parse_by_header(lines, headers, keep, with_rejected=True)
+    refused = ~is_present(*required) & (F.size("missing_columns") == 0)
+    parsed, counts = measured(
+        stage,
+        records.withColumn("line", F.when(refused, F.col("line"))),
+        F.count_if(refused).alias("n_rejected"),
+    )
+    faults = F.concat_ws(", ", *(F.when(F.isnull(name), name) for name in required))
+    reason = F.concat(F.lit("unreadable: "), faults).alias("reason")
+    quarantine = VersionedTable(lines.sparkSession, f"{folder}/rejected_lines")
+    quarantine.replace(parsed.where(refused).select(*lines.columns, reason))
+    return parsed.select("line_id", *SEGMENT_COLUMNS), counts["n_rejected"]
+
+
+def _store_edges(
+    edges: DataFrame, records: DataFrame, folder: str, n_rejected: int
+) -> LoadedNetwork:
     table = VersionedTable(edges.sparkSession, f"{folder}/edges")
     table.replace(edges)
     stored = table.read()
     n_edges, n_vertices, _ = graph_size(stored).first()
     log.info("loaded %d edges and %d vertices; %d lines rejected", n_edges, n_vertices, n_rejected)
-    return LoadedNetwork(stored, n_edges, n_vertices, n_rejected)
+    return LoadedNetwork(stored, records.select("segment_id"), n_edges, n_vertices, n_rejected)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wattpath import files
 from wattpath.functions.gaussian import can_route
 from wattpath.functions.geo import Box
-from wattpath.jobs.replay import Journal, replay, with_best_costs
+from wattpath.jobs.replay import Journal, replay, summed_log, with_best_costs
 from wattpath.operators.beliefs import (
     BELIEF_COLUMNS,
     DEFAULT_SPREAD,
@@ -25,6 +25,7 @@ from wattpath.operators.beliefs import (
 )
 from wattpath.operators.blocks import BlockNetwork, blocks_of_layout, split_into_blocks
 from wattpath.operators.layouts import Layout
+from wattpath.operators.places import with_places
 from wattpath.operators.policies import Policy
 from wattpath.operators.routing import narrowed, one_pair
 from wattpath.operators.segments import clean_edges, filter_bbox, with_true_costs
@@ -33,10 +34,9 @@ from wattpath.workspace import short_lived_stages
 
 log = logging.getLogger(__name__)
 
-# A long run searches the whole network only once in this many rounds, to find the part of it that
-# those rounds can use. For fewer rounds than the minimum, that search costs more than it saves.
+# A run without a layout searches the whole network only once in this many rounds, to find the part
+# of it that those rounds can use.
 ROUNDS_PER_NARROWING = 64
-MIN_ROUNDS_TO_NARROW = 5
 
 _SETTINGS_FILE = "settings.json"
 
@@ -53,8 +53,6 @@ class RunSettings:
         box: the area to crop the network to; ``None`` keeps all of it.
         spread: the priors' standard deviation as a share of the assumed cost.
         layout: parts in which to store and search the edges; ``None`` leaves that to the search.
-        pack_small_parts: let parts of the layout that are too small for a task share one. Turn it
-            off to compare the search times of layouts on a small network.
         feedback: which edges learn from a route, ``induced`` or ``traversed``.
     """
 
@@ -64,7 +62,6 @@ class RunSettings:
     box: Box | None = None
     spread: float = DEFAULT_SPREAD
     layout: Layout | None = None
-    pack_small_parts: bool = True
     feedback: str = "induced"
 
     def to_json(self) -> str:
@@ -99,11 +96,11 @@ class LearningRun:
         folder: str,
         true_costs: DataFrame | None = None,
     ) -> Self:
-        """Crop the network, lay it out if the settings say so, and start from assumed costs."""
+        """Crop the network, clean it if it is to be laid out, and start from assumed costs."""
         if settings.box:
             segments = filter_bbox(segments, settings.box)
         if settings.layout:
-            segments = settings.layout.assign(clean_edges(segments))
+            segments = clean_edges(segments)
         priors = init_beliefs(segments, settings.spread)
         return cls.from_beliefs(priors, settings, folder, true_costs)
 
@@ -125,6 +122,9 @@ class LearningRun:
         run = cls(spark, folder)
         if run.settings != settings:
             raise SettingsMismatchError(f"{folder} was started with {run.settings}, not {settings}")
+        if run._priors.tags():
+            return run
+        beliefs = settings.layout.assign(beliefs) if settings.layout else with_places(beliefs)
         if true_costs is not None:
             beliefs = with_true_costs(beliefs, true_costs, assumed_col="mean")
         run._priors.replace(beliefs, "start")
@@ -134,7 +134,8 @@ class LearningRun:
         """Run from the first unfinished round to ``n_rounds``; returns all rounds so far."""
         priors = self.priors()
         if due := range(self._journal.n_finished() + 1, n_rounds + 1):
-            self._run(priors.where(can_route()), observations, due)
+            with short_lived_stages(self._spark):
+                self._run(priors.where(can_route()), observations, due)
         final = self._current(priors).select(*BELIEF_COLUMNS)
         self._beliefs.replace(final, f"round-{self._journal.n_finished()}")
         return self.rounds()
@@ -155,32 +156,33 @@ class LearningRun:
         settings = self.settings
         scoring = ["true_cost"] if "true_cost" in edges.columns else []
         if settings.layout:
-            network = blocks_of_layout(edges, settings.pack_small_parts)
+            network = blocks_of_layout(edges)
         else:
             network = split_into_blocks(edges, [*STATE_COLUMNS, *scoring])
         log.info("the network has %d edges and %d vertices", network.n_edges, network.n_vertices)
         demand = one_pair(self._spark, settings.source_id, settings.target_id)
         if scoring:
             demand = with_best_costs(network, demand)
+        totals = summed_log(observations, network.edges, due)
 
         # A run on a layout is there to time that layout, so it always searches all of it.
-        if settings.layout or len(due) < MIN_ROUNDS_TO_NARROW:
-            self._replay(network, demand, observations, due[-1])
+        if settings.layout:
+            self._replay(network, demand, totals, due[-1])
             return
         for start in range(0, len(due), ROUNDS_PER_NARROWING):
             rounds = due[start : start + ROUNDS_PER_NARROWING]
             beliefs = self._current(network.edges)
-            bounded = with_weight_bounds(beliefs, observations, [settings.policy], rounds)
+            bounded = with_weight_bounds(beliefs, totals, [settings.policy], rounds)
             with short_lived_stages(self._spark):
                 part = narrowed(network.with_edges(bounded), settings.source_id, settings.target_id)
-                self._replay(part, demand, observations, rounds[-1])
+                self._replay(part, demand, totals, rounds[-1])
 
     def _replay(
-        self, network: BlockNetwork, demand: DataFrame, observations: DataFrame, n_rounds: int
+        self, network: BlockNetwork, demand: DataFrame, totals: DataFrame, n_rounds: int
     ) -> None:
         policy, feedback = self.settings.policy, self.settings.feedback
         named = network.copied([policy.kind])
-        replay(named, demand, policy, observations, n_rounds, self._journal, feedback)
+        replay(named, demand, policy, totals, n_rounds, self._journal, feedback)
 
     def _current(self, priors: DataFrame) -> DataFrame:
         named = priors.withColumn("scenario", F.lit(self.settings.policy.kind))

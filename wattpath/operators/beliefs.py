@@ -27,6 +27,9 @@ INTERVAL_WIDTH = 1.96
 STATE_COLUMNS = ("mean", "variance", "noise_variance", "n_obs")
 BELIEF_COLUMNS = ("segment_id", *END_IDS, *STATE_COLUMNS)
 
+_SCORED = ("mean", "variance", "true_cost")
+_LAST_ROUND = 2**31 - 1
+
 
 def init_beliefs(
     segments: DataFrame, spread: float | Column = DEFAULT_SPREAD, cost_col: str = "mean_consumption"
@@ -76,16 +79,18 @@ def upserted_beliefs(beliefs: DataFrame, priors: DataFrame, totals: DataFrame) -
 
 
 def with_weight_bounds(
-    beliefs: DataFrame, observations: DataFrame, policies: Iterable[Policy], rounds: range
+    beliefs: DataFrame, totals: DataFrame, policies: Iterable[Policy], rounds: range
 ) -> DataFrame:
     """Add a ``low`` and ``high`` bound on each edge's weight in some rounds, whatever it learns.
 
     Learning only shrinks the variance, and moves the mean towards the averages observed per round.
+
+    Args:
+        totals: the log's ``n`` and ``total`` per ``segment_id`` and ``round_no``.
     """
     average = F.col("total") / F.col("n")
-    in_time = observations.where(F.col("round_no").between(rounds[0], rounds[-1]))
     observed = (
-        round_totals(in_time.join(beliefs, "segment_id", "left_semi"))
+        totals.where(F.col("round_no").between(rounds[0], rounds[-1]))
         .groupBy("segment_id")
         .agg(F.min(average).alias("least"), F.max(average).alias("most"))
     )
@@ -119,7 +124,8 @@ def belief_errors(beliefs: DataFrame, observations: DataFrame, true_costs: DataF
     """How far beliefs are from the true costs before learning (round 0) and after each round.
 
     ``n_covered`` counts the beliefs whose 95% interval holds the true cost. Beliefs are not
-    repeated per round: each contributes only the changes of its error, which are then summed up.
+    repeated per round: their errors are summed per span of rounds in which they hold. Nothing is
+    ever subtracted, so one huge error leaves no trace in the rounds after it.
     """
     scored = beliefs.where(can_learn()).join(true_costs.where(is_finite("true_cost")), "segment_id")
     error = F.abs(F.col("mean") - F.col("true_cost"))
@@ -129,23 +135,28 @@ def belief_errors(beliefs: DataFrame, observations: DataFrame, true_costs: DataF
         "squared": error * error,
         "n_covered": (error <= INTERVAL_WIDTH * F.sqrt("variance")).cast("int"),
     }
-    start = scored.withColumns(measures)
-    in_order = Window.partitionBy("segment_id").orderBy("round_no")
-    changes = belief_history(start, observations).withColumns(
-        {name: now - F.coalesce(F.lag(now).over(in_order), name) for name, now in measures.items()}
+    states = belief_history(scored, observations).select("segment_id", "round_no", *_SCORED)
+    states = states.union(scored.select("segment_id", F.lit(0), *_SCORED))
+    next_change = F.lead("round_no").over(Window.partitionBy("segment_id").orderBy("round_no"))
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in measures]
+    spans = (
+        states.withColumns({"last": F.coalesce(next_change - 1, F.lit(_LAST_ROUND)), **measures})
+        .groupBy(F.col("round_no").alias("first"), "last")
+        .agg(*totals)
     )
-    round_zero = beliefs.sparkSession.range(1).select(F.lit(0).alias("round_no"))
-    per_round = (
-        start.select(F.lit(0).alias("round_no"), *measures)
-        .union(changes.select("round_no", *measures))
-        .unionByName(logged_rounds(observations).union(round_zero), allowMissingColumns=True)
-        .groupBy("round_no")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures))
+    # Each round gathers, for every start up to it, the spans that last at least until then.
+    all_rounds = F.expr("array(0) || collect_list(round_no) AS rounds")
+    calendar = logged_rounds(observations).agg(all_rounds)
+    probes = calendar.selectExpr("rounds", "explode(rounds) AS first").selectExpr(
+        "first", "explode(filter(rounds, r -> r >= first)) AS last", "true AS is_probe"
     )
-    # This window has no partitions, but it sees only one row per round.
-    so_far = Window.orderBy("round_no")
-    sums = per_round.withColumns(
-        {name: F.greatest(F.lit(0), F.sum(name).over(so_far)) for name in measures}
+    lasting = Window.partitionBy("first").orderBy(F.desc("last"))
+    sums = (
+        spans.unionByName(probes, allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(lasting) for name in measures})
+        .where("is_probe")
+        .groupBy(F.col("last").alias("round_no"))
+        .agg(*totals)
     )
     return sums.select(
         "round_no",

@@ -34,8 +34,10 @@ class BlockNetwork:
     measure, policy or region. One search serves all scenarios in the same steps.
 
     Attributes:
-        edges: the input columns and ``block``; for a search also ``scenario`` and ``weight``.
+        edges: the input columns, ``place`` and ``block``; for a search also ``scenario`` and
+            ``weight``.
         junctions: ``id`` and ``blocks``, the blocks that touch the junction.
+        n_gates: the gates of all blocks together; a gate counts in each of its blocks.
         scenarios: the scenarios' names, unless they come from data.
     """
 
@@ -44,6 +46,7 @@ class BlockNetwork:
     n_blocks: int
     n_edges: int
     n_vertices: int
+    n_gates: int
     scenarios: tuple[str, ...] = ()
 
     def with_edges(self, edges: DataFrame) -> Self:
@@ -65,11 +68,15 @@ class BlockNetwork:
         edges = copies.drop("scenario", "weight").select("*", "choice.*").drop("choice")
         return replace(self, edges=edges, scenarios=tuple(weights))
 
-    def waves(self, scenarios: Sequence[str]) -> Iterator[Self]:
-        """Like :meth:`copied`, but in as many goes as the cluster needs to hold the copies."""
+    def max_copies(self) -> int:
+        """How many copies of the edges the cluster can hold in one search; at least one."""
         spark = self.edges.sparkSession
         room = BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism * _max_block_edges(spark)
-        size = max(1, room // max(1, self.n_edges))
+        return max(1, room // max(1, self.n_edges))
+
+    def waves(self, scenarios: Sequence[str]) -> Iterator[Self]:
+        """Like :meth:`copied`, but in as many goes as the cluster needs to hold the copies."""
+        size = self.max_copies()
         for first in range(0, len(scenarios), size):
             yield self.copied(scenarios[first : first + size])
 
@@ -82,49 +89,38 @@ class BlockNetwork:
         return rows.withColumn("scenario", F.explode(F.lit(list(self.scenarios))))
 
 
-def split_into_blocks(
-    edges: DataFrame, keep: Sequence[str] | None = None, min_blocks: int = MIN_BLOCKS
-) -> BlockNetwork:
+def split_into_blocks(edges: DataFrame, keep: Sequence[str] | None = None) -> BlockNetwork:
     """Cut edges with a unique ``segment_id``, ``from_id`` and ``to_id`` into blocks.
 
-    Blocks are equally large ranges of the Z-order curve if the edges have coordinates, and of
-    ``segment_id`` otherwise. A junction with very many edges is simply spread over many blocks.
+    Blocks are equally large ranges of the edges' ``place`` if they have one, else of the Z-order
+    curve if they have coordinates, else of ``segment_id``. A junction with very many edges is
+    simply spread over many blocks.
 
     Args:
         keep: the columns to store with the blocks, besides those three; all if not given.
-        min_blocks: how many blocks to make even of very few edges.
     """
     spark, n_edges = edges.sparkSession, edges.count()
-    blocks = _in_ranges(edges, max(min_blocks, _blocks_for(spark, n_edges)))
+    blocks = _in_ranges(edges, max(MIN_BLOCKS, _blocks_for(spark, n_edges)))
     if keep is not None:
-        blocks = blocks.select("segment_id", *END_IDS, *keep, "block")
+        blocks = blocks.select("segment_id", *END_IDS, *keep, "place", "block")
     return _network(blocks, n_edges)
 
 
-def blocks_of_layout(edges: DataFrame, pack_small_parts: bool = False) -> BlockNetwork:
-    """Make a block of each ``part_id``, counted from 0, or several if the part is too large.
+def blocks_of_layout(edges: DataFrame) -> BlockNetwork:
+    """Make a block of each ``part_id``, counted from 0, and cut blocks further to bound their size.
 
-    Args:
-        pack_small_parts: let whole parts share a block where one block each is not worthwhile, as
-            Spark packs small files. Searches then take fewer steps, but say less about the layout.
+    A block never holds two parts.
     """
-    spark = edges.sparkSession
-    n_edges, n_parts = edges.selectExpr("count(*)", "nvl(max(part_id), 0) + 1").first()
-    if n_edges > _max_block_edges(spark):
-        ranges = _in_ranges(edges, math.ceil(n_edges / _max_block_edges(spark)), "part_id")
-        # Range and part numbers both rise along the sort order, so their sum names the pair.
-        return _network(ranges.withColumn("block", F.expr("int(block + part_id)")), n_edges)
-    n_blocks = n_parts
-    if pack_small_parts:
-        n_blocks = min(n_parts, max(MIN_BLOCKS, _blocks_for(spark, n_edges)))
-    block = F.expr(f"int(part_id * {n_blocks}L DIV {n_parts})")
-    return _network(edges.withColumn("block", block), n_edges)
+    n_edges = edges.count()
+    ranges = _in_ranges(edges, n_edges // _max_block_edges(edges.sparkSession) + 1, "part_id")
+    # Range and part numbers both rise along the sort order, so their sum names the pair.
+    return _network(ranges.withColumn("block", F.expr("int(block + part_id)")), n_edges)
 
 
 def _in_ranges(edges: DataFrame, n_ranges: int, *first_by: str) -> DataFrame:
-    located = edges.withColumn("place", _place(edges))
+    located = edges if "place" in edges.columns else edges.withColumn("place", _place(edges))
     ranges = located.repartitionByRange(n_ranges, *first_by, "place", "segment_id")
-    return ranges.withColumn("block", F.spark_partition_id()).drop("place")
+    return ranges.withColumn("block", F.spark_partition_id())
 
 
 def _network(edges: DataFrame, n_edges: int) -> BlockNetwork:
@@ -134,10 +130,11 @@ def _network(edges: DataFrame, n_edges: int) -> BlockNetwork:
         stage,
         ends.distinct().groupBy("id").agg(F.collect_list("block").alias("blocks")),
         F.count("*").alias("n_vertices"),
+        F.expr("coalesce(sum(if(size(blocks) > 1, size(blocks), 0)), 0) AS n_gates"),
         F.max(F.array_max("blocks")).alias("last_block"),
     )
-    n_blocks = (extent["last_block"] or 0) + 1
-    return BlockNetwork(blocks, junctions, n_blocks, n_edges, extent["n_vertices"])
+    sizes = (extent["last_block"] or 0) + 1, n_edges, extent["n_vertices"], extent["n_gates"]
+    return BlockNetwork(blocks, junctions, *sizes)
 
 
 def _place(edges: DataFrame) -> Column:

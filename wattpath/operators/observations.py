@@ -41,6 +41,13 @@ def round_totals(observations: DataFrame) -> DataFrame:
     return observation_totals(observations.where("round_no >= 1"), "segment_id", "round_no")
 
 
+def mean_observed_costs(observations: DataFrame) -> DataFrame:
+    """Per ``segment_id``: the ``observed_mean`` of its finite costs, which keep their sign."""
+    rows = observations.where(is_finite("observed_cost") & F.col("segment_id").isNotNull())
+    distinct = one_per_id(rows.select("obs_id", "segment_id", "observed_cost"), "obs_id")
+    return distinct.groupBy("segment_id").agg(F.avg("observed_cost").alias("observed_mean"))
+
+
 def logged_rounds(observations: DataFrame) -> DataFrame:
     """Each positive ``round_no`` of the log once, whether or not its rows are usable."""
     return observations.where("round_no >= 1").select("round_no").distinct()
@@ -51,6 +58,15 @@ def last_round(observations: DataFrame) -> int:
     return max(0, observations.agg(F.max("round_no")).first()[0] or 0)
 
 
+def rounds_by_arrival(observations: DataFrame, n_rounds: int) -> DataFrame:
+    """Renumber ``round_no`` by cutting the span of ``received_at`` into equally long rounds."""
+    micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at)"
+    span = observations.selectExpr(f"nvl(min({micros}), 0)", f"nvl(max({micros}), 0)")
+    first, last = span.first()
+    round_no = f"int(1 + {n_rounds}BD * ({micros} - ({first})) DIV {last - first + 1}BD)"
+    return observations.withColumn("round_no", F.expr(round_no))
+
+
 def coverage(observations: DataFrame, members: DataFrame, regions: DataFrame) -> DataFrame:
     """Per region and logged round: how many of the region's segments were observed, and so far.
 

@@ -5,6 +5,7 @@ tried. They differ in how they choose ``z``.
 """
 
 import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -24,9 +25,9 @@ def thompson_draw(seed: int | Column, round_no: int | Column) -> Column:
     return keyed_normal(F.concat_ws(":", F.lit(seed), F.lit("ts"), F.lit(round_no), "segment_id"))
 
 
-def confidence_width(round_no: int, n_arms: int = DEFAULT_ARMS) -> float:
+def confidence_width(round_no: int | Column, n_arms: int = DEFAULT_ARMS) -> Column:
     """How many standard deviations the confidence bound allows; it widens slowly with time."""
-    return math.sqrt(2 * max(0.0, math.log(n_arms * round_no**2 / math.sqrt(2 * math.pi))))
+    return F.sqrt(2 * floored(F.log(n_arms * F.lit(round_no) ** 2 / math.sqrt(2 * math.pi))))
 
 
 def weight_at(z: Column) -> Column:
@@ -46,18 +47,26 @@ class Policy:
         if self.kind not in POLICY_KINDS:
             raise ValueError(f"unknown policy {self.kind!r}; choose from {POLICY_KINDS}")
 
-    def z(self, round_no: int) -> Column:
+    def z(self, round_no: int | Column) -> Column:
         """The standard deviations taken off each edge's mean in a round, counted from 1."""
         if self.kind == "thompson":
             return thompson_draw(self.seed, round_no)
-        return F.lit(confidence_width(round_no, self.n_arms) if self.kind == "ucb" else 0.0)
+        return confidence_width(round_no, self.n_arms) if self.kind == "ucb" else F.lit(0.0)
 
     def all_z(self, rounds: range) -> Column:
         """The values of :meth:`z` in several rounds, as one array."""
-        if self.kind == "thompson":
-            return F.transform(F.lit(list(rounds)), lambda t: thompson_draw(self.seed, t))
-        return F.array(*map(self.z, rounds))
+        return F.transform(F.sequence(F.lit(rounds[0]), F.lit(rounds[-1])), lambda t: self.z(t))
 
     def weight(self, round_no: int) -> Column:
         """Each edge's routing weight in a round."""
         return weight_at(self.z(round_no))
+
+
+def per_scenario(
+    policies: Policy | Mapping[str, Policy], value: Callable[[Policy], Column]
+) -> Column:
+    """For each row, the value of the only policy, or of the one that its ``scenario`` names."""
+    if isinstance(policies, Policy):
+        return value(policies)
+    scenario = F.col("scenario")
+    return F.coalesce(*(F.when(scenario == name, value(own)) for name, own in policies.items()))

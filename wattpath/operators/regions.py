@@ -35,8 +35,11 @@ def crop_to_regions(segments: DataFrame, regions: DataFrame) -> DataFrame:
     """One row per region and segment whose origin is strictly inside the region's box.
 
     Adds ``region_name``, and ``leaves_box`` where the destination is known. Segments meet boxes
-    in an equi-join on whole degrees, so none is compared with every box.
+    in an equi-join on whole degrees, so none is compared with every box. The box around all regions
+    is applied first, as constants that reach the scan.
     """
+    outermost = regions.selectExpr(*(f"{bound[:3]}({bound}) AS {bound}" for bound in _BOUNDS))
+    segments = segments.where(Box(**outermost.first().asDict()).contains("from_x", "from_y"))
     boxes = regions.select("region_name", *_BOUNDS)
     for axis, limit in _AXES.items():
         covered = F.sequence(degree_cell(f"min_{axis}", limit), degree_cell(f"max_{axis}", limit))

@@ -10,9 +10,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# Routes are ranked as if descents gave back a billionth less. Rounding then cannot make a
-# cycle that sums to zero look profitable. Reported costs use the exact weights.
-REGENERATION = 1 - 1e-9
+# Routes are ranked as if each descent gave back this much less. Rounding then cannot make a cycle
+# that sums to zero look profitable, on routes of up to 1e6. Reported costs use the exact weights.
+DESCENT_LOSS = 1e-9
 SWEEPS_PER_CYCLE_CHECK = 64
 
 _MAX_HOPS = 2**28
@@ -40,7 +40,7 @@ LABEL_SCHEMA = pa.schema(
 )
 
 # One row holds a block under one scenario. Junctions are numbered by their place in ``ids``, and
-# the arrays from ``tail`` on have one entry per edge, in order of origin.
+# the arrays from ``tail`` on have one entry per edge, in order of origin and segment id.
 ADJACENCY_SCHEMA = pa.schema(
     [
         ("unit", pa.int64()),
@@ -61,7 +61,7 @@ def adjacency(edges: pa.Table, gates: pa.Table) -> pa.Table:
     """Index the edges and gates of a block, once for all steps."""
     if not edges.num_rows:
         return ADJACENCY_SCHEMA.empty_table()
-    edges = edges.sort_by("from_id")
+    edges = edges.sort_by([("from_id", "ascending"), ("segment_id", "ascending")])
     ends = np.stack([edges["from_id"].to_numpy(), edges["to_id"].to_numpy()])
     ids, (tail, head) = np.unique(ends, return_inverse=True)
     at, inside = _locate(ids, gates)
@@ -106,7 +106,7 @@ class _Block:
             for name in ("ids", "gates", "tail", "head", "segment_id", "tie_break")
         )
         self.amounts = np.stack([np.asarray(column.values) for column in row["amounts"][0]], axis=1)
-        self.score = np.maximum(self.amounts[:, 0], self.amounts[:, 0] * REGENERATION)
+        self.score = self.amounts[:, 0] + DESCENT_LOSS * (self.amounts[:, 0] < 0)
         self.gate_no = np.zeros(len(self.ids), dtype=np.int64)
         self.gate_no[gates] = np.arange(1, len(gates) + 1)
         shared = row["gate_blocks"][0].values

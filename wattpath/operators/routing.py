@@ -1,5 +1,6 @@
 """Questions about routes that take more than one search to answer."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -16,6 +17,8 @@ from wattpath.workspace import stage
 ENDS = ["source_id", "target_id"]
 _OUTBOUND, _INBOUND = ">", "<"
 _ROUNDING_ALLOWANCE = 1 + 1e-9
+# Detours are first sought on the routes that cost at most this many times the cheapest one.
+_LIKELY_DETOUR = 1.2
 
 
 def one_pair(spark: SparkSession, source_id: int, target_id: int) -> DataFrame:
@@ -135,7 +138,7 @@ def narrowed(network: BlockNetwork, source_id: int, target_id: int) -> BlockNetw
     junctions = stage(out.join(back, ["scenario", "id"]).where(possible).select("id"))
     for end in ("from_id", "to_id"):
         edges = edges.join(junctions.toDF(end), end, "left_semi")
-    return split_into_blocks(edges.drop("low", "high"), min_blocks=1)
+    return split_into_blocks(edges.drop("low", "high"))
 
 
 def closure_detours(
@@ -143,24 +146,47 @@ def closure_detours(
 ) -> DataFrame:
     """For each edge of the cheapest route, the cost of the best route that avoids it.
 
+    The trees from the source and to the target give the least cost of any route through each edge,
+    so a search for a detour within some limit needs only the edges within that limit. Detours that
+    exceed the first limit are sought again, up to the cost of the one found, if any.
+
     Returns:
         ``position`` (from 1), ``segment_id``, ``route_cost`` and ``detour_cost`` (null if none).
     """
     pair = one_pair(network.edges.sparkSession, source_id, target_id)
-    route = shortest_routes(network.weighted(open=cost), pair)
-    closures = route.select(F.posexplode("segment_ids"), "cost").selectExpr(
-        "pos + 1 AS position", "col AS segment_id", "cost AS route_cost", "string(pos) AS scenario"
+    whole = network.weighted(open=cost)
+    closures = shortest_routes(whole, pair).select(F.posexplode("segment_ids"), "cost").selectExpr(
+        "string(pos + 1) AS scenario",
+        "col AS closed_id",
+        "cost AS route_cost",
+        f"cost * {_LIKELY_DETOUR}d AS max_cost",
+        "double(NULL) AS detour_cost",
+    )
+    useful = whole.edges.join(corridor(whole, pair, math.inf), ["scenario", "segment_id"])
+    network = network.with_edges(stage(useful.drop("scenario")))
+
+    likely = _limited_detours(network, closures, pair)
+    is_final = F.expr("(detour_cost <= max_cost) IS TRUE")
+    others = likely.where(~is_final).withColumn("max_cost", F.nvl("detour_cost", F.lit(math.inf)))
+    priced = likely.where(is_final).unionByName(_limited_detours(network, others, pair))
+    return priced.selectExpr(
+        "int(scenario) AS position", "closed_id AS segment_id", "route_cost", "detour_cost"
     )
-    n_closures = closures.count()
-    if not n_closures:
-        return closures.withColumn("detour_cost", F.lit(None).cast("double")).drop("scenario")
-
-    detours = []
-    for wave in network.waves([str(index) for index in range(n_closures)]):
-        still_open = wave.edges.join(closures, ["scenario", "segment_id"], "left_anti")
-        detours.append(pair_costs(wave.with_edges(still_open.withColumn("weight", cost)), pair))
+
+
+def _limited_detours(network: BlockNetwork, closures: DataFrame, pair: DataFrame) -> DataFrame:
+    """Set each closure's ``detour_cost`` over the edges with a ``via_cost`` up to its limit."""
+    names, widest = closures.agg(F.collect_list("scenario"), F.max("max_cost")).first()
+    if not names:
+        return closures
+    via_cost = F.col("via_cost") / _ROUNDING_ALLOWANCE
+    usable = (via_cost <= F.col("max_cost")) & (F.col("segment_id") != F.col("closed_id"))
+    detours = [
+        pair_costs(wave.with_edges(wave.edges.join(closures, "scenario").where(usable)), pair)
+        for wave in network.with_edges(network.edges.where(via_cost <= widest)).waves(names)
+    ]
     priced = reduce(DataFrame.union, detours).selectExpr("scenario", "cost AS detour_cost")
-    return closures.join(priced, "scenario", "left").drop("scenario")
+    return stage(closures.drop("detour_cost").join(priced, "scenario", "left"))
 
 
 def route_shares(network: BlockNetwork, source_id: int, target_id: int, n_draws: int) -> DataFrame:

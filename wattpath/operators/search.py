@@ -8,8 +8,9 @@ networks are deep. These searches cross a whole block per step instead (Tian et
 2. cogroups the labels with the blocks' cached edges and extends the routes across each block,
 3. keeps the least label per search and junction, and checkpoints the labels.
 
-Edges are shuffled and indexed once per search. After that only the labels of gates, sources and
-targets move, and a search ends only when no label improves.
+Edges are shuffled and indexed once per search, or once for many searches under changing weights.
+After that only the labels of gates, sources and targets move, and only those at blocks with news.
+Many sources take turns on the same index, in waves. A search ends only when no label improves.
 
 Among routes of equal cost the one with the least sum of the optional, non-negative edge column
 ``tie_break`` wins, then the one with the fewest edges, then the one with the smallest segment ids,
@@ -17,9 +18,12 @@ last edge first. Weights may be negative; an edge whose weight is null is closed
 """
 
 import logging
-from collections.abc import Sequence
+import math
+import time
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +38,10 @@ log = logging.getLogger(__name__)
 
 # Pruning takes two small jobs of its own, which short searches are better off without.
 STEPS_PER_PRUNING = 12
+# A wave holds as many sources as keep the labels of an average block within this number.
+LABELS_PER_BLOCK = 2_000_000
+# A step learns which blocks have news only modulo this number, so that its plan stays small.
+BLOCK_CLASSES = 1024
 
 PAIR = ["scenario", "source_id", "target_id"]
 _SEARCH = ["scenario", "search_id"]
@@ -63,6 +71,14 @@ class NegativeCycleError(ValueError):
     """A source reaches a cycle of negative total cost, so no route is cheapest."""
 
 
+class Timing(NamedTuple):
+    """The result of :meth:`Search.costs`, and what its steps alone took."""
+
+    costs: DataFrame
+    seconds: float
+    n_steps: int
+
+
 def shortest_costs(
     network: BlockNetwork, sources: DataFrame, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -117,11 +133,13 @@ class Search:
     """
 
     def __init__(self, network: BlockNetwork, ends: DataFrame, carry: Sequence[str]):
-        self._amounts = ["weight", *carry]
+        self._network, self._amounts, self._n_steps = network, ["weight", *carry], 0
         # Built once, because every expression costs several calls to the JVM.
         self._deliveries = [F.col("*"), F.expr("explode_outer(blocks) AS block")]
         self._inbox = [F.expr(column) for column in _INBOX]
-        self._blocks_with_news = F.expr(f"collect_set(if({_IS_NEWS}, block, NULL)) AS due")
+        self._blocks_with_news = F.expr(
+            f"collect_set(if({_IS_NEWS}, block % {BLOCK_CLASSES}, NULL)) AS due"
+        )
 
         self._ends, found = self._checkpoint(
             self._first_labels(network, ends),
@@ -130,7 +148,7 @@ class Search:
             F.expr("any(is_target OR max_cost IS NOT NULL) AS bounded"),
         )
         self._first_due, self._bounded = found["due"], found["bounded"]
-        self._units = Units(network, found["scenarios"], found["n_sources"])
+        self._n_sources, self._units = found["n_sources"], Units(network, found["scenarios"])
 
     @classmethod
     def around(
@@ -163,27 +181,65 @@ class Search:
         )
         return cls(network, ends, carry)
 
+    def with_pairs(self, pairs: DataFrame) -> Self:
+        """A search for some of this one's pairs, which takes the same :meth:`laid_out` edges."""
+        search = self.between(self._network, pairs, self._amounts[1:])
+        search._units = self._units
+        return search
+
+    def laid_out(self, edges: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Place and index edges once, to search them under many weights without shuffling them.
+
+        Add a ``weight`` to the rows that this gives, and keep all rows and columns.
+        """
+        return self._units.laid_out(edges, self._amounts)
+
     def trees(self, edges: DataFrame) -> DataFrame:
         """Settle the gates, then label the interior of all blocks in one more pass."""
-        with self._units.indexed(edges, self._amounts) as adjacency:
-            labels = self._settle(adjacency)[-1]
-            interior = self._relax(labels, adjacency, "block >= 0", Relaxation(0, interior=True))
-            reached = labels.select(interior.columns).union(interior)
-            if self._bounded:
-                reached = self._within_limits(reached, labels)
-            columns = ["scenario", "source_id", "id", *self._sums(), "hops"]
-            return stage(reached.select(*columns, "prev_id", "prev_segment_id"))
+        return self._in_waves(edges, self._network.n_vertices, self._trees)
 
     def costs(self, edges: DataFrame) -> DataFrame:
         """Settle the gates and targets, and read the targets' labels."""
-        with self._units.indexed(edges, self._amounts) as adjacency:
-            labels = self._settle(adjacency)[-1]
-        return stage(self._arrivals(labels).select(*PAIR, *self._sums(), "hops"))
+        return self._in_waves(edges, self._network.n_gates, self._costs)
 
     def routes(self, edges: DataFrame) -> DataFrame:
         """Settle the gates and targets, and join the legs on each target's trail into its route."""
+        return self._in_waves(edges, self._network.n_gates, self._routes)
+
+    def timed(self, edges: DataFrame) -> Timing:
+        """Like :meth:`costs` for a few sources, timed without indexing and storing."""
         with self._units.indexed(edges, self._amounts) as adjacency:
-            history = self._settle(adjacency, with_legs=True)
+            adjacency.count()
+            started = time.perf_counter()
+            costs = self._costs(adjacency, self._ends)
+            return Timing(costs, time.perf_counter() - started, self._n_steps)
+
+    def _in_waves(
+        self, edges: DataFrame, n_labels: int, search: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Run bounded groups of sources, with up to ``n_labels`` labels each, on one index."""
+        per_wave = max(1, LABELS_PER_BLOCK * self._network.n_blocks // max(1, n_labels))
+        n_waves = max(1, math.ceil(self._n_sources / per_wave))
+        wave_no = F.pmod(F.hash("search_id"), n_waves)
+        waves = (self._ends.where(wave_no == number) for number in range(n_waves))
+        with self._units.indexed(edges, self._amounts) as adjacency:
+            return reduce(DataFrame.union, [stage(search(adjacency, ends)) for ends in waves])
+
+    def _trees(self, adjacency: DataFrame, ends: DataFrame) -> DataFrame:
+        labels = self._settle(adjacency, ends)[-1]
+        interior = self._relax(labels, adjacency, "block >= 0", Relaxation(0, interior=True))
+        reached = labels.select(interior.columns).union(interior)
+        if self._bounded:
+            reached = self._within_limits(reached, labels)
+        columns = ["scenario", "source_id", "id", *self._sums(), "hops"]
+        return reached.select(*columns, "prev_id", "prev_segment_id")
+
+    def _costs(self, adjacency: DataFrame, ends: DataFrame) -> DataFrame:
+        labels = self._settle(adjacency, ends)[-1]
+        return self._arrivals(labels).select(*PAIR, *self._sums(), "hops")
+
+    def _routes(self, adjacency: DataFrame, ends: DataFrame) -> DataFrame:
+        history = self._settle(adjacency, ends, with_legs=True)
         legs = reduce(DataFrame.union, history).where("leg IS NOT NULL")
         trails = self._arrivals(history[-1]).selectExpr(
             *PAIR, "search_id", "totals", "hops", "inline(trail)"
@@ -195,7 +251,7 @@ class Search:
         )
         path = F.expr("array_prepend(driven.id, source_id) AS path")
         segment_ids = F.expr("driven.segment_id AS segment_ids")
-        return stage(routes.select(*PAIR, *self._sums(), "hops", path, segment_ids))
+        return routes.select(*PAIR, *self._sums(), "hops", path, segment_ids)
 
     def _first_labels(self, network: BlockNetwork, ends: DataFrame) -> DataFrame:
         """Sources start at no cost and as news; targets wait at infinite cost."""
@@ -220,31 +276,38 @@ class Search:
             f"cast(array() AS {_LEG_TYPE}) AS leg",
         )
 
-    def _settle(self, adjacency: DataFrame, with_legs: bool = False) -> list[DataFrame]:
+    def _settle(
+        self, adjacency: DataFrame, ends: DataFrame, with_legs: bool = False
+    ) -> list[DataFrame]:
         """Take steps until no block has news. Returns the last labels; with legs, every step's."""
         key = [F.col(name) for name in _LABEL_KEY]
         as_settled = _label(settled="true", leg=f"cast(NULL AS {_LEG_TYPE})")
         as_offer = _label(settled="false", trail="array_append(trail, struct(step, id))")
-        least, looped = F.min("label").alias("label"), F.expr(_ANY_LOOPED)
+        least = F.min("label").alias("label")
+        metrics = F.expr(_ANY_LOOPED), F.expr("count(*) AS n_labels")
 
-        history, due, step = [self._ends.select(*key, *_FIELDS)], self._first_due, 0
+        history, due, step, n_labels = [ends.select(*key, *_FIELDS)], self._first_due, 0, 0
         while due:
             labels, step = history[-1], step + 1
-            has_news = f"block IN ({', '.join(map(str, sorted(due)))})"
+            has_news = f"block % {BLOCK_CLASSES} IN ({', '.join(map(str, sorted(due)))})"
             offers = self._relax(labels, adjacency, has_news, Relaxation(step, with_legs))
-            candidates = labels.select(*key, as_settled).union(offers.select(*key, as_offer))
-            best = candidates.groupBy(key).agg(least).select(*key, "label.*")
-            # A label that is too dear now may still lead somewhere if costs can fall again.
-            may_prune = self._bounded and step % STEPS_PER_PRUNING == 0
-            if may_prune and adjacency.where("signed").isEmpty():
-                best = self._within_limits(best, labels)
-
-            labels, found = self._checkpoint(best, looped)
+            # Only a block with news makes offers, so all other labels bypass the shuffle.
+            in_play = f"exists(blocks, block -> {has_news}) IS TRUE"
+            contested = labels.where(in_play).select(*key, as_settled)
+            resting = labels.where(f"NOT ({in_play})").select(*key, as_settled)
+            winners = contested.union(offers.select(*key, as_offer)).groupBy(key).agg(least)
+            best = winners.union(resting.coalesce(n_labels // LABELS_PER_BLOCK + 1))
+            best = best.select(*key, "label.*")
+            if self._bounded and step % STEPS_PER_PRUNING == 0:
+                best = self._pruned(best, labels, adjacency)
+
+            labels, found = self._checkpoint(best, *metrics)
             if found["looped"]:
                 raise NegativeCycleError("a source reaches a cycle of negative total cost")
             history = [*history, labels] if with_legs else [labels]
-            due = found["due"]
+            due, n_labels = found["due"], found["n_labels"]
         log.debug("the search took %d steps", step)
+        self._n_steps = step
         return history
 
     def _relax(
@@ -261,7 +324,13 @@ class Search:
 
         return measured(one_copy, labels.select(self._deliveries), self._blocks_with_news, *metrics)
 
-    def _within_limits(self, candidates: DataFrame, labels: DataFrame) -> DataFrame:
+    def _pruned(self, candidates: DataFrame, labels: DataFrame, adjacency: DataFrame) -> DataFrame:
+        """A label that is too dear now may still lead somewhere if its scenario has descents."""
+        return self._within_limits(candidates, labels, self._units.signed_scenarios(adjacency))
+
+    def _within_limits(
+        self, candidates: DataFrame, labels: DataFrame, exempt: Sequence[str] = ()
+    ) -> DataFrame:
         """Drop what costs more than its search's ``max_cost`` or its dearest target so far."""
         budgets = self._ends.select(*_SEARCH, "max_cost")
         limits = (
@@ -269,7 +338,8 @@ class Search:
             .groupBy(_SEARCH)
             .agg(F.expr("nvl(max(max_cost), double('inf')) AS max_cost"))
         )
-        return candidates.join(stage(limits), _SEARCH).where("score <= max_cost").drop("max_cost")
+        kept = F.expr("score <= max_cost") | F.col("scenario").isin(list(exempt))
+        return candidates.join(stage(limits), _SEARCH).where(kept).drop("max_cost")
 
     def _at_targets(self, labels: DataFrame) -> DataFrame:
         return labels.join(self._ends.where("is_target").select(_LABEL_KEY), _LABEL_KEY)

@@ -71,13 +71,40 @@ def to_edges(segments: DataFrame, cost_col: str = "mean_consumption") -> DataFra
     return with_edge_ids(edges).select("segment_id", "edge_id", *END_IDS, "cost", "n_parallel")
 
 
-def with_segment_ids(records: DataFrame) -> DataFrame:
-    """Give CSV records, which have only a ``line_id``, a ``segment_id`` that a log can refer to.
+def with_segment_ids(records: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Give CSV records with both end ids a ``segment_id``, and tell whether it ``is_known``.
 
-    It is ``xxhash64(edge_id)``, and so depends neither on how files are split nor on other roads.
+    A pair's k-th record by ``line_id`` takes that pair's k-th smallest id among the ``known``
+    segments, so that a log which is keyed by them applies. Any other record gets a new id,
+    ``xxhash64(edge_id)``, which depends neither on how files are split nor on other roads.
     """
-    keyed = with_edge_ids(linked(records), order="line_id")
-    return keyed.select(F.xxhash64("edge_id").alias("segment_id"), *records.columns)
+    numbered, new_id = with_edge_ids(linked(records), order="line_id"), F.xxhash64("edge_id")
+    if known is None:
+        numbered = numbered.withColumn("known_id", F.lit(None).cast("long"))
+    else:
+        ids = with_edge_ids(linked(known).select("segment_id", *END_IDS))
+        ids = ids.selectExpr("edge_id", "segment_id AS known_id")
+        numbered = numbered.join(ids, "edge_id", "left")
+    return numbered.select(
+        F.coalesce("known_id", new_id).alias("segment_id"),
+        F.isnotnull("known_id").alias("is_known"),
+        *records.columns,
+    )
+
+
+def overlay_survey(network: DataFrame, survey: DataFrame) -> DataFrame:
+    """Replace all segments of each surveyed pair by the pair's record of greatest ``line_id``.
+
+    It takes their least ``segment_id``. A pair that ``is_new`` gets the negated ``line_id``.
+    """
+    winners = survey.groupBy(*END_IDS).agg(F.max(F.struct("line_id", *MEASURES)).alias("last"))
+    known = network.groupBy(*END_IDS).agg(F.min("segment_id").alias("known_id"))
+    surveyed = winners.join(known, list(END_IDS), "left").selectExpr(
+        "nvl(known_id, -last.line_id) AS segment_id", "isnull(known_id) AS is_new", "*", "last.*"
+    )
+    others = lookup(network, winners, END_IDS, "left_anti").withColumn("is_new", F.lit(False))
+    columns = ["segment_id", *SEGMENT_COLUMNS, "is_new"]
+    return surveyed.select(columns).union(others.select(columns))
 
 
 def with_true_costs(

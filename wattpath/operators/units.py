@@ -1,12 +1,11 @@
 """Bring the edges and the labels of a search together in the same tasks.
 
-A *unit* of work is one block, under one scenario, for one lane of sources. Its edges become a
-single cached row; in each step, only labels are shuffled to meet that row.
+A *unit* of work is one block under one scenario. Its edges become a single cached row, whatever the
+number of sources; in each step, only labels are shuffled to meet that row.
 """
 
-import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -19,27 +18,22 @@ from wattpath.operators.blocks import BlockNetwork
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(relaxation)
 
-# More sources than this are spread over several lanes, which bounds the labels of a unit.
-SOURCES_PER_LANE = 16
 TIE_BREAK = "tie_break"
 LABEL_TYPE = from_arrow_schema(relaxation.LABEL_SCHEMA)
 _ADJACENCY_TYPE = from_arrow_schema(relaxation.ADJACENCY_SCHEMA)
+_INDEX = "unit_index"
 
 
 class Units:
     """Numbers the units and deals them out to tasks in turn; hashing would leave tasks idle."""
 
-    def __init__(self, network: BlockNetwork, scenarios: Sequence[str], n_sources: int):
-        self._network = network
-        self._per_lane = network.n_blocks * max(1, len(scenarios))
-        n_lanes = max(1, math.ceil(n_sources / SOURCES_PER_LANE))
-        self._n_units = self._per_lane * n_lanes
+    def __init__(self, network: BlockNetwork, scenarios: Sequence[str]):
+        self._network, self._scenarios = network, scenarios
+        self._n_units = network.n_blocks * max(1, len(scenarios))
 
         names = F.lit(list(scenarios)).cast("array<string>")
         scenario_no = F.array_position(names, F.col("scenario")) - 1
-        self._unit_of_edge = scenario_no * network.n_blocks + F.col("block")
-        lane_start = F.expr(f"pmod(hash(search_id), {n_lanes}) * {self._per_lane}L")
-        self._unit_of_label = lane_start + self._unit_of_edge
+        self._unit = scenario_no * network.n_blocks + F.col("block")
 
         spark = network.edges.sparkSession
         n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -47,15 +41,51 @@ class Units:
         self._shard_of_unit = F.expr(f"int(unit % {self._n_shards})")
         self._group = [F.col("shard"), F.col("unit")]
 
-    @contextmanager
-    def indexed(self, edges: DataFrame, amounts: Sequence[str]) -> Iterator[DataFrame]:
+    def indexed(self, edges: DataFrame, amounts: Sequence[str]) -> AbstractContextManager:
         """One cached adjacency row per unit, partitioned and sorted so that no step moves it.
 
         Args:
             amounts: the edge columns to sum along routes, of which the first ranks them.
         """
-        searched = edges.withColumn("unit", self._unit_of_edge).where("unit >= 0")
-        roads = searched.selectExpr(
+        if _INDEX in edges.columns:
+            rows = self._reweighed(edges, amounts[0])
+        else:
+            rows = self._sharded(self._adjacency(edges, amounts))
+        return _cached(rows.sortWithinPartitions(*self._group))
+
+    @contextmanager
+    def laid_out(self, edges: DataFrame, amounts: Sequence[str]) -> Iterator[DataFrame]:
+        """Cache edges in the tasks of their units, beside one more row with each unit's index."""
+        adjacency = self._adjacency(edges.withColumn(amounts[0], F.lit(0.0)), amounts)
+        indexes = adjacency.select("unit", F.struct("*").dropFields("unit").alias(_INDEX))
+        rows = self._in_units(edges).unionByName(indexes, allowMissingColumns=True)
+        with _cached(self._sharded(rows)) as placed:
+            # Spark plans with the partitioning of a cache only once it is filled.
+            placed.count()
+            yield placed
+
+    def relax(
+        self, labels: DataFrame, adjacency: DataFrame, work: relaxation.Relaxation
+    ) -> DataFrame:
+        """The labels that ``work`` derives in each unit from the labels sent to its ``block``.
+
+        The labels must hold no null arrays: Spark converts those to Arrow in quadratic time.
+        """
+        inbox = self._sharded(labels.withColumn("unit", self._unit))
+        return self._cogroup(inbox, adjacency).applyInArrow(
+            lambda known, edges: work.run(known, edges), LABEL_TYPE
+        )
+
+    def signed_scenarios(self, adjacency: DataFrame) -> list[str]:
+        """The scenarios that have an edge of negative weight."""
+        numbers = adjacency.where("signed").selectExpr(f"unit DIV {self._network.n_blocks}")
+        return [self._scenarios[number] for (number,) in numbers.distinct().collect()]
+
+    def _in_units(self, edges: DataFrame) -> DataFrame:
+        return edges.withColumn("unit", self._unit).where("unit >= 0")
+
+    def _adjacency(self, edges: DataFrame, amounts: Sequence[str]) -> DataFrame:
+        roads = self._in_units(edges).selectExpr(
             "unit",
             "from_id",
             "to_id",
@@ -63,36 +93,30 @@ class Units:
             TIE_BREAK if TIE_BREAK in edges.columns else f"0d AS {TIE_BREAK}",
             *(f"double(`{name}`) AS amount_{index}" for index, name in enumerate(amounts)),
         )
-        in_each_scenario = f"sequence(block, {self._per_lane - 1}L, {self._network.n_blocks})"
+        in_each_scenario = f"sequence(block, {self._n_units - 1}L, {self._network.n_blocks})"
         gates = (
             self._network.junctions.where("size(blocks) > 1")
             .selectExpr("id", "blocks", "explode(blocks) AS block")
             .selectExpr("id", "blocks", f"explode({in_each_scenario}) AS unit")
         )
-        in_each_lane = f"sequence(unit, {self._n_units - 1}, {self._per_lane})"
-        rows = (
+        return (
             self._cogroup(self._sharded(roads), self._sharded(gates))
             .applyInArrow(relaxation.adjacency, _ADJACENCY_TYPE)
             .withColumn("block", F.expr(f"int(unit % {self._network.n_blocks})"))
-            .withColumn("unit", F.expr(f"explode({in_each_lane})"))
         )
-        adjacency = self._sharded(rows).sortWithinPartitions(*self._group).persist()
-        try:
-            yield adjacency
-        finally:
-            adjacency.unpersist()
-
-    def relax(
-        self, labels: DataFrame, adjacency: DataFrame, work: relaxation.Relaxation
-    ) -> DataFrame:
-        """The labels that ``work`` derives in each unit from the labels sent to its ``block``.
 
-        The labels must hold no null arrays: Spark converts those to Arrow in quadratic time.
-        """
-        inbox = self._sharded(labels.withColumn("unit", self._unit_of_label))
-        return self._cogroup(inbox, adjacency).applyInArrow(
-            lambda known, edges: work.run(known, edges), LABEL_TYPE
+    def _reweighed(self, laid_out: DataFrame, weight: str) -> DataFrame:
+        """Put new weights into the indexes of edges that are already in place."""
+        edge = f"if({_INDEX} IS NULL, struct(from_id, segment_id, double({weight}) AS cost), NULL)"
+        units = laid_out.groupBy(self._group).agg(
+            F.any_value(_INDEX, True).alias("index"),
+            F.expr(f"sort_array(collect_list({edge})).cost AS weights"),
         )
+        changes = {
+            "signed": F.expr("array_min(weights) < 0"),
+            "amounts": F.expr("concat(array(weights), slice(amounts, 2, size(amounts)))"),
+        }
+        return units.select(*self._group, "index.*", "weights").withColumns(changes).drop("weights")
 
     def _sharded(self, rows: DataFrame) -> DataFrame:
         with_shard = rows.withColumn("shard", self._shard_of_unit)
@@ -100,3 +124,11 @@ class Units:
 
     def _cogroup(self, left: DataFrame, right: DataFrame):
         return left.groupBy(self._group).cogroup(right.groupBy(self._group))
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -24,8 +24,8 @@ KMEANS_LAYOUT = layouts.Layout("kmeans", KMEANS_PARTS)
 MIXTURE_LAYOUT = layouts.Layout("gmm", MIXTURE_PARTS)
 GRID_LAYOUT = layouts.Layout("grid", HASH_PARTS)
 SWEPT_PART_COUNTS = (2, 8, 12)
-# Two parts of the centre are the yardstick; the other trials have more parts or a larger region.
-TIMED_PART_COUNTS = {"centre": (2, 8), "metro": (2,)}
+# A fifth, two thirds and nearly all of the network; each is timed at every swept part count.
+TIMED_REGIONS = ("centre", "metro", "province")
 TIMED_KINDS = ("kmeans", "gmm", "grid")
 
 
@@ -144,12 +144,8 @@ def layout_timing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     roads, regions, observations = read_tables(
         spark, data_dir, "road_segments", "map_regions", "observations"
     )
-    trials = {
-        find_region(regions, name): [
-            layouts.Layout(kind, n_parts) for n_parts in part_counts for kind in TIMED_KINDS
-        ]
-        for name, part_counts in TIMED_PART_COUNTS.items()
-    }
+    grid = [layouts.Layout(kind, n_parts) for n_parts in SWEPT_PART_COUNTS for kind in TIMED_KINDS]
+    trials = {find_region(regions, name): grid for name in TIMED_REGIONS}
     return time_layouts(roads, observations, trials)
 
 

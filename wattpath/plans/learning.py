@@ -1,22 +1,24 @@
 """Route under uncertain costs, and learn them: runs, backtests and recommendations.
 
-Runs last as many rounds as the observation log has. Regret is a route's true cost less that of
-the best route; a query that reports it fails if its source reaches a cycle of negative true cost.
+Runs last as many rounds as the observation log has, and ``MAX_ROUNDS`` at most. Regret is a route's
+true cost less that of the best route; a query that reports it fails if its source reaches a cycle
+of negative true cost.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattpath.functions.gaussian import can_learn, can_route
 from wattpath.functions.numeric import floored, is_finite
 from wattpath.jobs import backtests
-from wattpath.jobs.replay import MAX_ROUNDS, rounds_in_log
+from wattpath.jobs.network import load_survey
 from wattpath.jobs.runs import LearningRun, RunSettings
 from wattpath.operators import routing
 from wattpath.operators.beliefs import init_beliefs, update_beliefs
 from wattpath.operators.blocks import split_into_blocks
 from wattpath.operators.layouts import Layout, part_sizes
-from wattpath.operators.observations import observation_totals
+from wattpath.operators.observations import last_round, observation_totals, rounds_by_arrival
+from wattpath.operators.places import with_places
 from wattpath.operators.policies import POLICY_KINDS, Policy
 from wattpath.operators.regions import Region, find_region
 from wattpath.operators.search import PAIR, pair_costs, shortest_routes
@@ -25,6 +27,7 @@ from wattpath.plans.layouts import GRID_LAYOUT, KMEANS_LAYOUT, MIXTURE_LAYOUT
 from wattpath.sources.tables import COORDINATES, read_table, read_tables
 from wattpath.workspace import new_folder
 
+MAX_ROUNDS = 1501
 MIXTURE_RUN_ROUNDS = 11
 STOP_AFTER_ROUND = 2
 BAND_SEEDS = (1, 2, 3, 4, 5)
@@ -48,6 +51,41 @@ def ucb_regret_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _regret_run(spark, data_dir, Policy("ucb")).select(*_REGRET_COLUMNS, "n_updated")
 
 
+def long_regret_run(spark: SparkSession, data_dir: str, n_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """The regret curves of both exploring policies over 1,501 rounds, cut by arrival time."""
+    centre = _region(spark, data_dir, "centre")
+    rounds = backtests.compare_policies(
+        init_beliefs(filter_bbox(_scored_edges(spark, data_dir), centre.box)),
+        centre.source_id,
+        centre.target_id,
+        {kind: Policy(kind) for kind in ("ucb", "thompson")},
+        rounds_by_arrival(read_table(spark, data_dir, "observations"), n_rounds),
+        n_rounds,
+        new_folder(spark, "long-run"),
+        look_ahead=True,
+    )
+    so_far = F.sum("regret").over(Window.partitionBy("scenario").orderBy("round_no"))
+    return rounds.withColumn("cumulative_regret", so_far).selectExpr(
+        "scenario AS policy", "round_no", "path", "regret", "cumulative_regret"
+    )
+
+
+def survey_route_learning(
+    spark: SparkSession, data_dir: str, layout: Layout | None = None
+) -> DataFrame:
+    """Store the metro area with a new survey laid over it, and learn its route from the old log."""
+    lines, roads, observations = read_tables(
+        spark, data_dir, "segment_lines", "road_segments", "observations"
+    )
+    metro, folder = _region(spark, data_dir, "metro"), new_folder(spark, "survey")
+    loaded = load_survey(lines, roads, metro.box, folder)
+    settings = _settings(metro, Policy("thompson"), layout)
+    run = LearningRun.from_beliefs(loaded.edges, settings, f"{folder}/run")
+    return run.advance(observations, _n_rounds(observations)).selectExpr(
+        "round_no", f"{loaded.n_edges}L AS n_edges", "path", "planned_cost", "n_updated"
+    )
+
+
 def kmeans_layout_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thompson learning across the metro area, laid out in twelve k-means clusters."""
     return _layout_run(spark, data_dir, KMEANS_LAYOUT)
@@ -70,7 +108,7 @@ def resume_policy_run(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = RunSettings(
         source_id=province.source_id, target_id=province.target_id, policy=Policy("ucb")
     )
-    n_rounds, folder = rounds_in_log(observations), new_folder(spark, "run")
+    n_rounds, folder = _n_rounds(observations), new_folder(spark, "run")
     first_shift = LearningRun.from_beliefs(beliefs, settings, folder)
     first_shift.advance(observations, min(n_rounds, STOP_AFTER_ROUND))
 
@@ -113,7 +151,7 @@ def ucb_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         SWEPT_SPREADS,
         Policy("ucb"),
         observations,
-        rounds_in_log(observations),
+        _n_rounds(observations),
         new_folder(spark, "sweep"),
     )
     return rounds.groupBy("region_name", "spread").agg(
@@ -124,7 +162,7 @@ def ucb_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_fleet_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per round, the regret of a fleet that shares its beliefs and learns only where it drives."""
     trips, observations = read_tables(spark, data_dir, "trips", "observations")
-    beliefs, n_rounds = init_beliefs(_scored_edges(spark, data_dir)), rounds_in_log(observations)
+    beliefs, n_rounds = init_beliefs(_scored_edges(spark, data_dir)), _n_rounds(observations)
     rounds = backtests.replay_fleet(
         beliefs, trips, Policy("ucb"), observations, n_rounds, new_folder(spark, "fleet")
     )
@@ -146,7 +184,8 @@ def recommend_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A route for every request under each exploring policy, from the stored beliefs."""
     beliefs, logged = read_tables(spark, data_dir, "stored_beliefs", "route_requests")
     weights = {kind: Policy(kind).weight(round_no=1) for kind in ("ucb", "thompson")}
-    network = split_into_blocks(beliefs.where(can_route()), _GAUSSIAN).weighted(**weights)
+    blocks = split_into_blocks(with_places(beliefs.where(can_route())), _GAUSSIAN)
+    network = blocks.weighted(**weights)
     routes = shortest_routes(network, logged, carry=["mean"])
     requests = network.in_each_scenario(routing.distinct_requests(logged))
     return routing.answer_requests(requests, routes, PAIR).selectExpr(
@@ -166,7 +205,7 @@ def routes_after_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     before = stored.where(is_finite("mean")).withColumn("old_weight", floored("mean"))
     after = update_beliefs(before, observation_totals(observations, "segment_id"))
     edges = after.withColumn("new_weight", floored("mean"))
-    network = split_into_blocks(edges, ["old_weight", "new_weight"])
+    network = split_into_blocks(with_places(edges), ["old_weight", "new_weight"])
     costs = pair_costs(
         network.weighted(old=F.col("old_weight"), new=F.col("new_weight")),
         requests.where("source_id <> target_id"),
@@ -192,6 +231,10 @@ def thompson_route_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.route_shares(network, centre.source_id, centre.target_id, SHARE_DRAWS)
 
 
+def _n_rounds(observations: DataFrame, limit: int = MAX_ROUNDS) -> int:
+    return min(limit, last_round(observations))
+
+
 def _region(spark: SparkSession, data_dir: str, name: str) -> Region:
     return find_region(read_table(spark, data_dir, "map_regions"), name)
 
@@ -217,7 +260,7 @@ def _regret_run(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame
     )
     settings = _settings(_region(spark, data_dir, "centre"), policy)
     run = LearningRun.from_segments(roads, settings, new_folder(spark, "run"), true_costs)
-    return run.advance(observations, rounds_in_log(observations))
+    return run.advance(observations, _n_rounds(observations))
 
 
 def _layout_run(
@@ -226,7 +269,7 @@ def _layout_run(
     roads, observations = read_tables(spark, data_dir, "road_segments", "observations")
     settings = _settings(_region(spark, data_dir, "metro"), Policy("thompson"), layout)
     run = LearningRun.from_segments(roads, settings, new_folder(spark, "run"))
-    rounds = run.advance(observations, rounds_in_log(observations, max_rounds))
+    rounds = run.advance(observations, _n_rounds(observations, max_rounds))
     sizes = part_sizes(run.priors(), layout.n_parts).alias("part_sizes")
     return rounds.select("round_no", "path", "planned_cost", sizes)
 
@@ -239,7 +282,7 @@ def _compare(
     policies: dict[str, Policy],
 ) -> DataFrame:
     observations = read_table(spark, data_dir, "observations")
-    n_rounds, folder = rounds_in_log(observations), new_folder(spark, "backtest")
+    n_rounds, folder = _n_rounds(observations), new_folder(spark, "backtest")
     return backtests.compare_policies(
         beliefs, region.source_id, region.target_id, policies, observations, n_rounds, folder
     )

@@ -3,6 +3,8 @@
 The logs arrive in several deliveries, and each job stops and resumes between them.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattpath.operators.clustering import coordinate_features, fit_kmeans
@@ -18,6 +20,8 @@ from wattpath.streaming.segments import place_segments
 from wattpath.streaming.trips import score_policies, track_trip_costs
 from wattpath.workspace import new_folder
 
+ROUND_INTERVAL = timedelta(hours=12)
+
 
 def stream_beliefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The beliefs that arriving observations have changed."""
@@ -84,11 +88,16 @@ def stream_segment_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("line_id", *END_IDS, "features", "cluster", "centre")
 
 
-def online_route_learning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arriving request's route, drawn from beliefs that arriving observations update."""
+def online_route_learning(
+    spark: SparkSession, data_dir: str, interval: timedelta = ROUND_INTERVAL
+) -> DataFrame:
+    """Each arriving request's route, drawn from beliefs that arriving observations update.
+
+    Every ``interval`` with requests is a round, which has learned all that arrived before it.
+    """
     requests = log_feed(spark, data_dir, "route_requests")
     observations = log_feed(spark, data_dir, "observations")
     priors = read_table(spark, data_dir, "stored_beliefs")
     policy, folder = Policy("thompson"), new_folder(spark, "online")
     job = learn_online(requests.stream, observations.stream, priors, policy, folder)
-    return play(job, requests, observations)
+    return play(job, requests, observations, interval=interval)

@@ -44,6 +44,12 @@ def load_header_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.edges.select("line_id", *END_IDS, *_PRIOR)
 
 
+def learn_survey_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give exported lines the ids of the known segments, and learn their costs from the log."""
+    tables = read_tables(spark, data_dir, "export_lines", "road_segments", "observations")
+    return jobs.learn_survey_costs(*tables, new_folder(spark, "survey"))
+
+
 def merge_network_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the network, upsert the delivered segment lines into it, and read it back."""
     roads, lines = read_tables(spark, data_dir, "road_segments", "segment_lines")

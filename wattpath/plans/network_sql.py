@@ -6,6 +6,7 @@ from wattpath.plans.shared_sql import (
     IN_BOX,
     LINKED,
     PRIOR_VARIANCE,
+    TOTALS,
     typed_fields,
 )
 from wattpath.sources.tables import MEASURES, SEGMENT_COLUMNS
@@ -46,6 +47,27 @@ FROM ({READ_HEADER_CSV}) JOIN map_regions ON region_name = 'centre' AND {IN_BOX}
 WHERE from_id IS NOT NULL AND to_id IS NOT NULL AND mean_consumption IS NOT NULL
 """
 
+LEARN_SURVEY_COSTS = f"""
+WITH {TOTALS}, lines AS (SELECT *, {FIELDS} AS fields FROM export_lines),
+headers AS (SELECT file_name, arg_min(fields, line_id)[2:] AS names FROM lines GROUP BY file_name),
+records AS (
+    SELECT *, row_number() OVER (PARTITION BY from_id, to_id ORDER BY line_id) AS k
+    FROM (SELECT line_id, {_BY_NAME} FROM lines JOIN headers USING (file_name))
+    WHERE from_id IS NOT NULL AND to_id IS NOT NULL),
+known AS (
+    SELECT segment_id, from_id, to_id,
+           row_number() OVER (PARTITION BY from_id, to_id ORDER BY segment_id) AS k
+    FROM road_segments),
+observed AS (
+    SELECT *, if(mean_consumption = 0, 0, coalesce(n, 0)) AS n_obs
+    FROM records LEFT JOIN known USING (from_id, to_id, k) LEFT JOIN totals USING (segment_id)
+    WHERE mean_consumption IS NOT NULL)
+SELECT line_id, segment_id, from_id, to_id,
+       (mean_consumption + if(n_obs > 0, total, 0)) / (n_obs + 1) AS mean,
+       {PRIOR_VARIANCE} / (n_obs + 1) AS variance, {PRIOR_VARIANCE} AS noise_variance, n_obs
+FROM observed
+"""
+
 _NEWEST_MEASURES = ", ".join(f"coalesce(w.{name}, r.{name}) AS {name}" for name in MEASURES)
 
 MERGE_NETWORK_DELIVERY = f"""

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from wattpath.functions.numeric import floored, is_finite
 from wattpath.operators import routing, search
 from wattpath.operators.blocks import BlockNetwork, split_into_blocks
-from wattpath.operators.regions import find_region
+from wattpath.operators.cycles import negative_cycles
+from wattpath.operators.observations import mean_observed_costs
+from wattpath.operators.regions import crop_to_regions, find_region
 from wattpath.operators.routing import ENDS
 from wattpath.operators.segments import costed, filter_bbox, with_true_costs
 from wattpath.operators.units import TIE_BREAK
 from wattpath.skew import in_chunks, ordered_scan
-from wattpath.sources.tables import COORDINATES, read_table
+from wattpath.sources.tables import COORDINATES, read_table, read_tables
 
 CORRIDOR_STRETCH = 1.05
 
@@ -142,6 +144,24 @@ def route_closure_detours(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.closure_detours(network, _energy(), metro.source_id, metro.target_id)
 
 
+def negative_cycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region, a reachable cycle that gains energy under true and under measured costs."""
+    regions, true_costs, observations = read_tables(
+        spark, data_dir, "map_regions", "true_costs", "observations"
+    )
+    edges = with_true_costs(_edges(spark, data_dir), true_costs)
+    edges = edges.join(mean_observed_costs(observations), "segment_id", "left")
+    network = split_into_blocks(edges).weighted(
+        true=F.col("true_cost"), measured=F.coalesce("observed_mean", "mean_consumption")
+    )
+    case = {"basis": F.col("scenario"), "scenario": F.concat_ws(" ", "scenario", "region_name")}
+    cases = network.in_each_scenario(regions).withColumns(case)
+    cropped = network.with_edges(crop_to_regions(network.edges, regions).withColumns(case))
+    return cases.join(negative_cycles(cropped, cases), "scenario", "left").selectExpr(
+        "region_name", "basis", "segment_ids IS NOT NULL AS found", "segment_ids", "cycle_cost"
+    )
+
+
 def approx_route_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounds on the cost of driving on from each request's target to its depot's next one.
 

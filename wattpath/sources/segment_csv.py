@@ -18,19 +18,32 @@ from wattpath.functions.text import (
     is_bare,
     is_blank,
 )
-from wattpath.skew import lookup
+from wattpath.skew import in_chunks, lookup, ordered_scan
 from wattpath.sources.tables import END_IDS, SEGMENT_COLUMNS
+from wattpath.workspace import stage
 
 REQUIRED_COLUMNS = ("from_id", "to_id", "from_y", "from_x", "mean_consumption")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file or folder of files. ``line_id`` is unique and rises within a file."""
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
+    """The lines of a file or folder of files, numbered from 1 by file name and then by line.
+
+    The numbers do not depend on the sizes of the files, or on how Spark splits and groups them.
+    """
+    split = ["file_name", "split_start"]
+    lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("read_no"),
         F.col("value").alias("line"),
     )
+    sizes = lines.groupBy(split).agg(F.min("read_no").alias("first_no"), F.count("*").alias("size"))
+    starts = ordered_scan(
+        in_chunks(sizes, [], split), [], split, sum_before={"before": F.col("size")}
+    )
+    return lines.join(stage(starts), split).selectExpr(
+        "before + read_no - first_no + 1 AS line_id", "file_name", "line"
+    )
 
 
 def parse_positional(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
@@ -42,7 +55,7 @@ def parse_positional(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> Da
     return _typed(records, {name: F.lit(i) for i, name in enumerate(SEGMENT_COLUMNS)}, keep)
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Per ``file_name``: its ``header``, the ``positions`` it names and its ``missing_columns``.
 
     The first column is a row index and is never read, whatever it is called.
@@ -61,7 +74,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
             "file_name",
             "header",
             F.struct(*position.values()).alias("positions"),
-            F.array_except(F.lit(list(REQUIRED_COLUMNS)), "names").alias("missing_columns"),
+            F.array_except(F.lit(list(required)), "names").alias("missing_columns"),
         )
     )
 
@@ -72,25 +85,21 @@ def rejected_files(headers: DataFrame) -> DataFrame:
 
 
 def parse_by_header(
-    lines: DataFrame, headers: DataFrame, keep: Sequence[str] = ("line_id", "file_name")
+    lines: DataFrame,
+    headers: DataFrame,
+    keep: Sequence[str] = ("line_id", "file_name"),
+    with_rejected: bool = False,
 ) -> DataFrame:
-    """Read the lines of all accepted files, skipping blank lines and repeats of the header."""
-    accepted = headers.where(F.size("missing_columns") == 0)
+    """Read the lines of all accepted files, skipping blank lines and repeats of the header.
+
+    Args:
+        with_rejected: also read the rejected files, with nulls for what they lack.
+    """
+    accepted = headers if with_rejected else headers.where(F.size("missing_columns") == 0)
     records = lookup(lines.where(~is_blank("line")), accepted, "file_name").where("line <> header")
     return _typed(records, {name: F.col("positions")[name] for name in SEGMENT_COLUMNS}, keep)
 
 
-def read_positional_csv(spark: SparkSession, path: str) -> DataFrame:
-    """``line_id`` and the segment columns, from files without a usable header."""
-    return parse_positional(read_lines(spark, path))
-
-
-def read_header_csv(spark: SparkSession, path: str) -> DataFrame:
-    """``line_id`` and the segment columns, from files that name their columns."""
-    lines = read_lines(spark, path)
-    return parse_by_header(lines, file_headers(lines), keep=["line_id"])
-
-
 def _typed(records: DataFrame, positions: Mapping[str, Column], keep: Sequence[str]) -> DataFrame:
     fields, bare = F.col("fields"), F.col("bare")
     numbers = {

@@ -1,6 +1,9 @@
 """Streams over landing folders, and the replay of stored logs through them."""
 
+import math
 from dataclasses import dataclass
+from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,18 +54,28 @@ def log_feed(spark: SparkSession, data_dir: str, table: str) -> LogFeed:
     return LogFeed(log, arrival.cast("double"), folder, stream)
 
 
-def play(job: StreamJob, *feeds: LogFeed, n_batches: int = DEFAULT_BATCHES) -> DataFrame:
+def play(job: StreamJob, *feeds: LogFeed, interval: timedelta | None = None) -> DataFrame:
     """Deliver logs in order of arrival, and return the job's final result.
 
-    The job is started for each delivery and stopped after it, as a scheduler would run it.
-    Deliveries hold about equal shares of the first feed; the others are cut at the same times.
+    The job is started for each delivery and stopped after it, as a scheduler would run it. All
+    feeds are cut at the same times, which the first one sets. Rows without a time come first.
+
+    Args:
+        interval: start a delivery with each such span of time in which the first feed has rows.
+            If not given, there are ``DEFAULT_BATCHES`` deliveries with about equal shares of it.
     """
-    lead = feeds[0]
-    shares = [index / n_batches for index in range(1, n_batches)]
-    cuts = lead.log.select(lead.arrival.alias("arrival")).approxQuantile("arrival", shares, 0.001)
-    for index in range(n_batches):
+    arrivals = feeds[0].log.select(feeds[0].arrival.alias("arrival")).dropna()
+    if interval:
+        seconds = interval.total_seconds()
+        starts = arrivals.select(F.floor(F.col("arrival") / seconds) * seconds).distinct()
+        cuts = sorted(start for (start,) in starts.collect())[1:]
+    else:
+        shares = [index / DEFAULT_BATCHES for index in range(1, DEFAULT_BATCHES)]
+        cuts = arrivals.approxQuantile("arrival", shares, 0.001)
+    for index, (start, end) in enumerate(pairwise([-math.inf, *cuts, math.inf])):
         for feed in feeds:
-            delivery = sum((F.when(feed.arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-            feed.log.where(delivery == index).write.parquet(f"{feed.folder}/delivery-{index}")
+            arrival = F.coalesce(feed.arrival, F.lit(-math.inf))
+            delivery = feed.log.where((arrival >= start) & (arrival < end))
+            delivery.write.parquet(f"{feed.folder}/delivery-{index}")
         job.catch_up()
     return job.result()

@@ -8,6 +8,7 @@ from wattpath.functions.numeric import floored, is_finite
 from wattpath.operators.beliefs import update_beliefs
 from wattpath.operators.blocks import split_into_blocks
 from wattpath.operators.observations import usable_observations
+from wattpath.operators.places import with_places
 from wattpath.operators.policies import Policy
 from wattpath.operators.routing import ENDS, answer_requests, distinct_requests
 from wattpath.operators.search import shortest_routes
@@ -20,7 +21,7 @@ _REQUEST = ["request_id", *ENDS]
 def answer_routes(requests: DataFrame, beliefs: DataFrame, folder: str) -> StreamJob:
     """Append to ``<folder>/answers`` the route of least believed cost, once per request."""
     answers = VersionedTable(requests.sparkSession, f"{folder}/answers")
-    blocks = split_into_blocks(beliefs.where(is_finite("mean")), ["mean"])
+    blocks = split_into_blocks(with_places(beliefs.where(is_finite("mean"))), ["mean"])
     network = blocks.weighted(believed=floored("mean"))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
@@ -44,7 +45,7 @@ def learn_online(
     spark = requests.sparkSession
     answers = VersionedTable(spark, f"{folder}/answers")
     evidence = VersionedTable(spark, f"{folder}/evidence", keys=["segment_id"])
-    network = split_into_blocks(priors.where(can_route())).copied([policy.kind])
+    network = split_into_blocks(with_places(priors.where(can_route()))).copied([policy.kind])
 
     def answer_and_learn(batch: DataFrame, batch_id: int) -> None:
         round_no = batch_id + 1

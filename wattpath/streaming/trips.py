@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wattpath.operators.blocks import split_into_blocks
 from wattpath.operators.observations import usable_observations
-from wattpath.operators.search import shortest_costs
+from wattpath.operators.routing import ENDS
+from wattpath.operators.search import pair_costs
 from wattpath.operators.trips import tidy_trips, walk_paths, with_actual_costs, with_regret
 from wattpath.sources.versioned import VersionedTable
 from wattpath.streaming.job import StreamJob, accumulate, batch_tag, upserting
@@ -38,7 +39,7 @@ def score_policies(
 ) -> StreamJob:
     """Keep each policy's trip counts and regret in ``<folder>/scoreboard``.
 
-    A source is searched once, when its first trip arrives; its costs stay in
+    A pair of ends is searched once, when its first trip arrives; its cost stays in
     ``<folder>/best_costs``. The job fails if a source reaches a negative cycle.
 
     Args:
@@ -54,14 +55,10 @@ def score_policies(
 
     def score(batch: DataFrame, batch_id: int) -> None:
         driven = stage(with_actual_costs(batch, walks))
-        sources = driven.where("scored").select("source_id").distinct()
-        has_costs = bool(best_costs.tags())
-        if has_costs:
-            sources = sources.join(best_costs.read().where("hops = 0"), "source_id", "left_anti")
-        if not (has_costs and sources.isEmpty()):
-            found = shortest_costs(truth, sources).withColumnRenamed("id", "target_id")
-            costs = found.select("source_id", "target_id", "cost", "hops")
-            best_costs.add(costs, batch_tag(batch_id))
+        pairs = driven.where("scored").select(ENDS).distinct()
+        if best_costs.tags():
+            pairs = pairs.join(best_costs.read(), ENDS, "left_anti")
+        best_costs.add(pair_costs(truth, pairs).select(*ENDS, "cost"), batch_tag(batch_id))
         scored = with_regret(driven, best_costs.read()).selectExpr(
             "policy",
             "1L AS n_trips",

@@ -4,7 +4,9 @@ Such a tokenizer gives a word the same ids wherever it stands. Each worker there
 bounded number of words and asks the library only about new ones, which is several times as fast.
 """
 
-import os
+import re
+import string
+import struct
 from functools import lru_cache
 from pathlib import Path
 
@@ -18,49 +20,62 @@ from wattpath.llm.tasks import map_texts
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 690_000
 
-_WORDS_PER_CALL = 1000
-_SEPARATOR = "`"
-_PROBE = "It's  two\twords,\n\nor 23. "
+# Most new words are Latin letters and perhaps some closing marks. Those skip the library's
+# normalizer and pre-tokenizer, which cost more than merging, unless the probe comes out wrong.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = b".,;:!?#$%&*"
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
+_PROBE = f"It's  TWO\twords,\n\nor 23. Größe{_MARKS.decode()} {_LETTERS} {'. '.join(_LETTERS)}"
 
 
-class WordEncoder:
-    """Encodes texts word by word, to the same ids as the tokenizer gives the whole text."""
+class WordEncoder(dict):
+    """The ids of each word, as little-endian unsigned 32-bit numbers, worked out on first use."""
 
     def __init__(self, definition: str) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separator = self._ask(_SEPARATOR)
-        self._known: dict[bytes, bytes] = {}
-        if self.encode(_PROBE.encode()) != self._ask(_PROBE):
-            raise ValueError("the tokenizer must drop the white space between words")
+        self._merge = self._tokenizer.model.tokenize
+        for symbols in ({ord(c): self._prepared(c) for c in _LETTERS}, None):
+            self._symbols = symbols
+            self.clear()
+            if self.encode(_PROBE.encode()) == self._ask(_PROBE):
+                return
+        raise ValueError("the tokenizer must drop the white space between words")
 
     def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, as little-endian unsigned 32-bit numbers."""
-        words = text.split()
-        new = list(set(words).difference(self._known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        ids = b"".join(map(self._known.__getitem__, words))
+        """The ids that the tokenizer gives a whole UTF-8 text."""
+        ids = b"".join(map(self.__getitem__, text.split()))
         # Frequent words turn up early, so the latest arrivals are the ones to forget.
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            while len(self._known) > 0.9 * MAX_REMEMBERED_WORDS:
-                self._known.popitem()
+        if len(self) > MAX_REMEMBERED_WORDS:
+            for _ in range(len(self) - MAX_REMEMBERED_WORDS * 9 // 10):
+                self.popitem()
         return ids
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode words in one call, or one by one if the separator's id occurs among theirs."""
-        texts = [word.decode() for word in words]
-        parts = self._ask(f" {_SEPARATOR} ".join(texts)).split(self._separator)
-        if len(parts) != len(words) or any(len(part) % ID_TYPE.itemsize for part in parts):
-            parts = map(self._ask, texts)
-        self._known.update(zip(words, parts))
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(_MARKS)
+        if not (self._symbols and _PLAIN_WORD.fullmatch(letters := stem.decode())):
+            ids = self._ask(word.decode())
+        elif word != (lower := stem.lower()):
+            ids = self[lower] + self[word[len(stem) :]]
+        else:
+            ids = _packed([token.id for token in self._merge(letters.translate(self._symbols))])
+        self[word] = ids
+        return ids
+
+    def _prepared(self, letter: str) -> str:
+        """A letter as the tokenizer's model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return splitter.pre_tokenize_str(letter)[0][0] if splitter else letter
 
     def _ask(self, text: str) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 _worker_encoder = lru_cache(maxsize=1)(WordEncoder)
@@ -78,5 +93,5 @@ def token_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
 
 
 def _encode_all(texts: list[bytes], definition: str, end_id: int) -> pa.Array:
-    encoder, end = _worker_encoder(definition), np.array(end_id, ID_TYPE).tobytes()
+    encoder, end = _worker_encoder(definition), _packed([end_id])
     return pa.array([encoder.encode(text) + end for text in texts], pa.binary())

@@ -41,7 +41,12 @@ def _links(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _parents(links: DataFrame, seed: int) -> DataFrame:
-    """For each ``id``, the first of itself and its neighbours in a seeded random order."""
+    """For each ``id``, the first of itself and its neighbours in a seeded random order.
+
+    One that another has chosen stays its own parent, so that every cluster is connected.
+    """
     first = F.least(*(F.struct(F.xxhash64(F.lit(seed), e), F.col(e).alias("id")) for e in END_IDS))
     ends = links.select(F.explode(F.array(*END_IDS)).alias("id"), first.alias("first"))
-    return stage(ends.groupBy("id").agg(F.min("first")["id"].alias("parent")))
+    choices = ends.groupBy("id").agg(F.min("first")["id"].alias("parent"))
+    members = choices.selectExpr("explode(array(id, parent)) AS id", "parent")
+    return stage(members.groupBy("id").agg(F.expr("max_by(parent, parent = id) AS parent")))

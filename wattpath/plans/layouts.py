@@ -146,7 +146,7 @@ def layout_timing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     grid = [layouts.Layout(kind, n_parts) for n_parts in SWEPT_PART_COUNTS for kind in TIMED_KINDS]
     trials = {find_region(regions, name): grid for name in TIMED_REGIONS}
-    return time_layouts(roads, observations, trials)
+    return time_layouts(roads, observations, trials, concurrent_regions=len(trials))
 
 
 def _metro(spark: SparkSession, data_dir: str) -> DataFrame:

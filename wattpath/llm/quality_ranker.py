@@ -20,7 +20,6 @@ from wattpath.llm.labels import sample_labels, texts_of
 from wattpath.llm.quality_features import N_FEATURES, text_features
 from wattpath.llm.rows import keyed, unpacked, without_keys
 from wattpath.llm.tasks import map_texts
-from wattpath.skew import lookup
 from wattpath.workspace import stage
 
 # The quantile is read from a histogram of all utilities, whose size these two values bound.
@@ -134,9 +133,9 @@ def fit_ranker(
 ) -> Ranker:
     """Fit a ranker to a repeatable sample of at most ``max_pairs`` preferences.
 
-    Only the sampled pairs and the features of their documents reach the driver program. Pairs that
-    name no document are left out, and a repeated pair counts again. Without pairs all weights are
-    0, so that all documents tie.
+    Only the sampled pairs and the features of their documents are collected. Pairs that name no
+    document are left out, and a repeated pair counts again. Without pairs all weights are 0, so
+    that all documents tie.
 
     Args:
         documents: ``doc_id`` and ``text``.

@@ -113,11 +113,12 @@ def test_a_mixture_of_very_few_origins_labels_each_once(spark, n_points, k):
 
 def test_the_audit_names_only_reachable_cycles_that_gain_energy(spark, tmp_path):
     roads, true_costs = graph_tables("1 2 1 1, 2 3 5 5, 3 4 5 -9, 4 2 5 3, 2 1 5 5, 8 8 -1 -1")
+    log = [(1, -3.0), (1, -3.0), (2, 1.0)]
     write_tables(
         tmp_path,
         road_segments=roads,
         true_costs=true_costs,
-        observations=[(n, 4, None, 0, cost, START, START) for n, cost in [(1, -3), (1, -3), (2, 1)]],
+        observations=[(n, 4, None, 0, cost, START, START) for n, cost in log],
         map_regions=[("all", 0, 9, 0, 9, 1, 1), ("west", 0, 4, 0, 9, 1, 1)],
     )
     audit = {row[:2]: row for row in routes.negative_cycle_audit(spark, str(tmp_path)).collect()}

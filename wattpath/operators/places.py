@@ -1,7 +1,7 @@
 """An order of edges that keeps neighbours together, for networks without coordinates.
 
 Junctions merge into their neighbours level by level, as in multilevel graph partitioning, until no
-edge joins different clusters. Each level has about a third of the clusters of the one before.
+edge joins different clusters. Each level has about half the clusters of the one before.
 Sorting by the clusters, from coarse to fine, then plays the part of a space-filling curve.
 """
 
@@ -17,7 +17,8 @@ def with_places(edges: DataFrame) -> DataFrame:
     """Add the ``place`` by which to cut edges into blocks, unless they have coordinates."""
     if set(COORDINATES) <= set(edges.columns):
         return edges
-    (links, n_links), levels = _links(edges), []
+    links, n_links = _links(edges.select(*END_IDS, F.lit(1).alias("n_edges")))
+    levels = []
     while n_links:
         levels.append(parents := _parents(links, seed=len(levels)))
         for end in END_IDS:
@@ -33,19 +34,20 @@ def with_places(edges: DataFrame) -> DataFrame:
 
 
 def _links(edges: DataFrame) -> tuple[DataFrame, int]:
-    """One row per pair of different neighbours, and the number of those rows."""
+    """One row per pair of different neighbours with its ``n_edges``, and the number of rows."""
     ends = F.least(*END_IDS).alias("from_id"), F.greatest(*END_IDS).alias("to_id")
-    pairs = edges.where("from_id <> to_id").select(*ends).distinct()
+    pairs = edges.where("from_id <> to_id").groupBy(*ends).agg(F.sum("n_edges").alias("n_edges"))
     links, found = measured(stage, pairs, F.count("*").alias("n_links"))
     return links, found["n_links"]
 
 
 def _parents(links: DataFrame, seed: int) -> DataFrame:
-    """For each ``id``, the first of itself and its neighbours in a seeded random order.
+    """For each ``id``, the end of its strongest link that comes first in a seeded random order.
 
     One that another has chosen stays its own parent, so that every cluster is connected.
     """
-    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), e), F.col(e).alias("id")) for e in END_IDS))
+    ranks = (f"struct(-n_edges AS n, xxhash64({seed}, {e}) AS draw, {e} AS id)" for e in END_IDS)
+    first = F.least(*map(F.expr, ranks))
     ends = links.select(F.explode(F.array(*END_IDS)).alias("id"), first.alias("first"))
     choices = ends.groupBy("id").agg(F.min("first")["id"].alias("parent"))
     members = choices.selectExpr("explode(array(id, parent)) AS id", "parent")

@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -29,6 +30,11 @@ def plain_pieces(tokenizer, rows, capacity):
             yield doc_id, piece, start, len(part), np.array(part, "<u4").tobytes()
 
 
+def assert_same_ids(encoder, tokenizer, text):
+    ids = np.frombuffer(encoder.encode([text.encode()])[0].as_py(), "<u4")
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def count_sequences(rows, capacity):
     filled = defaultdict(int)
     for row in sorted(rows, key=lambda row: row.offset):
@@ -79,8 +85,14 @@ def test_forgetting_words_changes_no_ids(tokenizer, monkeypatch):
     monkeypatch.setattr(word_tokens, "MAX_REMEMBERED_WORDS", 50)
     encoder = word_tokens.WordEncoder(tokenizer.to_str())
     for text in (prose(seed, 200) for seed in range(5)):
-        ids = np.frombuffer(encoder.encode(text.encode()), "<u4")
-        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert_same_ids(encoder, tokenizer, text)
+
+
+def test_plain_words_get_the_same_ids_as_through_the_whole_tokenizer(tokenizer):
+    draw, encoder = random.Random(0), word_tokens.WordEncoder(tokenizer.to_str())
+    pieces = [*"aeJSÉßÿ×İΣ\u030c'1.,!#<   \n\x1c\xa0", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    for _ in range(2000):
+        assert_same_ids(encoder, tokenizer, "".join(draw.choices(pieces, k=draw.randrange(12))))
 
 
 def test_a_tokenizer_that_keeps_white_space_is_refused():

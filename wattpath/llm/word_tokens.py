@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
@@ -28,40 +29,45 @@ _PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
 _PROBE = f"It's  TWO\twords,\n\nor 23. Größe{_MARKS.decode()} {_LETTERS} {'. '.join(_LETTERS)}"
 
 
-class WordEncoder(dict):
-    """The ids of each word, as little-endian unsigned 32-bit numbers, worked out on first use."""
+class WordEncoder:
+    """Encodes texts word by word, to the same ids as the tokenizer gives each whole text."""
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
         for symbols in ({ord(c): self._prepared(c) for c in _LETTERS}, None):
-            self._symbols = symbols
-            self.clear()
-            if self.encode(_PROBE.encode()) == self._ask(_PROBE):
+            # A plain dict of bytes, because the garbage collector does not walk those.
+            self._symbols, self._known = symbols, {}
+            if self.encode([_PROBE.encode()])[0].as_py() == self._ask(_PROBE):
                 return
         raise ValueError("the tokenizer must drop the white space between words")
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids that the tokenizer gives a whole UTF-8 text."""
-        ids = b"".join(map(self.__getitem__, text.split()))
+    def encode(self, texts: list[bytes]) -> pa.Array:
+        """The ids of UTF-8 texts, as little-endian unsigned 32-bit numbers."""
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        coded = pc.dictionary_encode(words.values.cast(pa.binary()))
+        ids = pa.array(map(self._ids, coded.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
         # Frequent words turn up early, so the latest arrivals are the ones to forget.
-        if len(self) > MAX_REMEMBERED_WORDS:
-            for _ in range(len(self) - MAX_REMEMBERED_WORDS * 9 // 10):
-                self.popitem()
-        return ids
-
-    def __missing__(self, word: bytes) -> bytes:
+        if len(self._known) > MAX_REMEMBERED_WORDS:
+            for _ in range(len(self._known) - MAX_REMEMBERED_WORDS * 9 // 10):
+                self._known.popitem()
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"")
+
+    def _ids(self, word: bytes) -> bytes:
+        """Only lower-case stems of plain words are remembered, so that more of them fit."""
+        if (ids := self._known.get(word)) is not None:
+            return ids
         stem = word.rstrip(_MARKS)
-        if not (self._symbols and _PLAIN_WORD.fullmatch(letters := stem.decode())):
+        if not (self._symbols and (stem.isalpha() or _PLAIN_WORD.fullmatch(stem.decode()))):
             ids = self._ask(word.decode())
         elif word != (lower := stem.lower()):
-            ids = self[lower] + self[word[len(stem) :]]
+            return self._ids(lower) + self._ids(word[len(stem) :])
         else:
-            ids = _packed([token.id for token in self._merge(letters.translate(self._symbols))])
-        self[word] = ids
+            tokens = self._merge(word.decode().translate(self._symbols))
+            ids = _packed([token.id for token in tokens])
+        self._known[word] = ids
         return ids
 
     def _prepared(self, letter: str) -> str:
@@ -93,5 +99,5 @@ def token_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
 
 
 def _encode_all(texts: list[bytes], definition: str, end_id: int) -> pa.Array:
-    encoder, end = _worker_encoder(definition), _packed([end_id])
-    return pa.array([encoder.encode(text) + end for text in texts], pa.binary())
+    ids = _worker_encoder(definition).encode(texts)
+    return pc.binary_join_element_wise(ids, _packed([end_id]), b"")

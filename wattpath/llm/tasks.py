@@ -68,10 +68,17 @@ def map_texts(text: Column, compute: Callable[[list[bytes]], pa.Array], returns:
         for texts in batches:
             for span in bounded_spans(texts):
                 yield compute(texts[span].to_pylist())
+            release_memory()
 
     return apply(utf8(text))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and would stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bounded_spans(values: pa.Array) -> Iterator[slice]:
     """Cut strings or binaries into runs of at most ``SLICE_BYTES`` plus one value."""
     return spans_by_size(pc.binary_length(values).to_numpy(), SLICE_BYTES)

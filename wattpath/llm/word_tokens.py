@@ -2,9 +2,10 @@
 
 Such a tokenizer gives a word the same ids wherever it stands. Each worker therefore remembers a
 bounded number of words and asks the library only about new ones, which is several times as fast.
+The words are kept in Arrow columns, because a worker holds them through all later jobs and a dict
+would take four times the memory.
 """
 
-import re
 import string
 import struct
 from functools import lru_cache
@@ -16,17 +17,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from wattpath.llm.tasks import map_texts
+from wattpath.llm.tasks import map_texts, release_memory
 
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 690_000
 
+_MAX_CHUNKS = 64
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
+
 # Most new words are Latin letters and perhaps some closing marks. Those skip the library's
 # normalizer and pre-tokenizer, which cost more than merging, unless the probe comes out wrong.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_MARKS = b".,;:!?#$%&*"
-_PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
-_PROBE = f"It's  TWO\twords,\n\nor 23. Größe{_MARKS.decode()} {_LETTERS} {'. '.join(_LETTERS)}"
+_MARKS = ".,;:!?#$%&*"
+_PROBE = f"It's  TWO\twords,\n\nor 23. Größe{_MARKS} {_LETTERS} {'. '.join(_LETTERS)}"
 
 
 class WordEncoder:
@@ -37,9 +40,9 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
+        release_memory()
         for symbols in ({ord(c): self._prepared(c) for c in _LETTERS}, None):
-            # A plain dict of bytes, because the garbage collector does not walk those.
-            self._symbols, self._known = symbols, {}
+            self._symbols, self._known = symbols, _WORD_IDS.empty_table()
             if self.encode([_PROBE.encode()])[0].as_py() == self._ask(_PROBE):
                 return
         raise ValueError("the tokenizer must drop the white space between words")
@@ -47,28 +50,42 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> pa.Array:
         """The ids of UTF-8 texts, as little-endian unsigned 32-bit numbers."""
         words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
-        coded = pc.dictionary_encode(words.values.cast(pa.binary()))
-        ids = pa.array(map(self._ids, coded.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
-        # Frequent words turn up early, so the latest arrivals are the ones to forget.
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            for _ in range(len(self._known) - MAX_REMEMBERED_WORDS * 9 // 10):
-                self._known.popitem()
+        coded = pc.dictionary_encode(words.values)
+        n_distinct = len(coded.dictionary)
+        parts = self._looked_up(pa.concat_arrays(self._stems_and_marks(coded.dictionary)))
+        ids = pc.binary_join_element_wise(parts[:n_distinct], parts[n_distinct:], b"")
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"")
 
-    def _ids(self, word: bytes) -> bytes:
-        """Only lower-case stems of plain words are remembered, so that more of them fit."""
-        if (ids := self._known.get(word)) is not None:
-            return ids
-        stem = word.rstrip(_MARKS)
-        if not (self._symbols and (stem.isalpha() or _PLAIN_WORD.fullmatch(stem.decode()))):
-            ids = self._ask(word.decode())
-        elif word != (lower := stem.lower()):
-            return self._ids(lower) + self._ids(word[len(stem) :])
-        else:
-            tokens = self._merge(word.decode().translate(self._symbols))
-            ids = _packed([token.id for token in tokens])
-        self._known[word] = ids
-        return ids
+    def _stems_and_marks(self, words: pa.Array) -> list[pa.Array]:
+        """Split plain words into a lower-case stem and closing marks, so that fewer are new."""
+        stems, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.binary_join_element_wise(stems, marks, ""), words)
+        splits = pc.and_(is_plain, self._symbols is not None)
+        return [pc.if_else(splits, pc.ascii_lower(stems), words), pc.if_else(splits, marks, "")]
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. New words are encoded once, and remembered while there is room."""
+        found = self._known.filter(pc.is_in(self._known["word"], words))
+        new = pc.unique(words.filter(pc.invert(pc.is_in(words, found["word"].combine_chunks()))))
+        only_letters = pc.equal(pc.utf8_ltrim(new, _LETTERS), "")
+        ids = pa.array(map(self._ids, new.to_pylist(), only_letters.to_pylist()), pa.binary())
+        learned = pa.table([new, ids], schema=_WORD_IDS)
+        self._remember(learned)
+        needed = pa.concat_tables([found, learned])
+        places = pc.index_in(words, needed["word"].combine_chunks())
+        return needed["ids"].combine_chunks().take(places)
+
+    def _remember(self, learned: pa.Table) -> None:
+        known = pa.concat_tables([self._known, learned])
+        # Frequent words turn up early, so the latest arrivals are the ones to forget.
+        if len(known) > MAX_REMEMBERED_WORDS:
+            known = known[: MAX_REMEMBERED_WORDS * 9 // 10]
+        self._known = known.combine_chunks() if known["word"].num_chunks > _MAX_CHUNKS else known
+
+    def _ids(self, word: str, only_letters: bool) -> bytes:
+        if only_letters and self._symbols:
+            return _packed([token.id for token in self._merge(word.translate(self._symbols))])
+        return self._ask(word)
 
     def _prepared(self, letter: str) -> str:
         """A letter as the tokenizer's model gets to see it."""

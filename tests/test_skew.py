@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, physical_plan
 from wattpath.operators.clustering import gmm_clusters, kmeans_clusters
 from wattpath.operators.observations import busy_segments
-from wattpath.skew import in_chunks, lookup, ordered_scan
+from wattpath.skew import in_chunks, lookup, ordered_scan, salted_join
 
 
 def test_a_chunked_scan_equals_plain_window_functions(spark, configure):
@@ -56,6 +56,16 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, configure):
     assert "skew=true" in physical_plan(joined)
 
 
+def test_a_salted_join_spreads_a_key_without_broadcast_or_adaptive_help(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    rows = spark.range(4000).selectExpr("id", "if(id % 10 > 0, 0, nullif(id % 4, 0)) AS key")
+    table = frame(spark, "key long, name string", [(0, "hot"), (2, "a"), (2, "b"), (None, "none")])
+    joined = salted_join(rows, table, ["key"], ["id"])
+    assert_same_rows(joined, rows.join(table, "key"))
+    shares = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(share["count"] for share in shares) < 4000 / 2
+
+
 def test_busy_segments_are_found_among_more_segments_than_counters(spark):
     log = spark.range(0, 300_000, 1, 8).selectExpr(
         "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 999 = 1 THEN -2 ELSE id END AS segment_id"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattpath.functions.geo import MAX_LATITUDE, MAX_LONGITUDE, Box, degree_cell
 from wattpath.functions.numeric import is_finite
+from wattpath.skew import salted_join
 
 _BOUNDS = ("min_x", "max_x", "min_y", "max_y")
 _AXES = {"x": MAX_LONGITUDE, "y": MAX_LATITUDE}
@@ -35,8 +36,8 @@ def crop_to_regions(segments: DataFrame, regions: DataFrame) -> DataFrame:
     """One row per region and segment whose origin is strictly inside the region's box.
 
     Adds ``region_name``, and ``leaves_box`` where the destination is known. Segments meet boxes
-    in an equi-join on whole degrees, so none is compared with every box. The box around all regions
-    is applied first, as constants that reach the scan.
+    in a salted join on whole degrees, so none is compared with every box. The box around all
+    regions is applied first, as constants that reach the scan.
     """
     outermost = regions.selectExpr(*(f"{bound[:3]}({bound}) AS {bound}" for bound in _BOUNDS))
     segments = segments.where(Box(**outermost.first().asDict()).contains("from_x", "from_y"))
@@ -48,8 +49,7 @@ def crop_to_regions(segments: DataFrame, regions: DataFrame) -> DataFrame:
     box = Box(**{bound: F.col(bound) for bound in _BOUNDS})
     leaves_box = F.when(is_finite("to_x", "to_y"), ~box.contains("to_x", "to_y"))
     return (
-        segments.withColumns(cells)
-        .join(boxes, list(cells))
+        salted_join(segments.withColumns(cells), boxes, list(cells), ["from_x", "from_y"])
         .where(box.contains("from_x", "from_y"))
         .select("region_name", *segments.columns, leaves_box.alias("leaves_box"))
     )

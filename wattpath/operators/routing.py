@@ -11,7 +11,7 @@ from wattpath.operators.blocks import BlockNetwork, split_into_blocks
 from wattpath.operators.policies import thompson_draw, weight_at
 from wattpath.operators.regions import crop_to_regions
 from wattpath.operators.search import pair_costs, shortest_costs, shortest_routes
-from wattpath.skew import lookup, one_per_id
+from wattpath.skew import lookup, one_per_id, salted_join
 from wattpath.workspace import stage
 
 ENDS = ["source_id", "target_id"]
@@ -109,14 +109,15 @@ def corridor(network: BlockNetwork, pairs: DataFrame, stretch: float) -> DataFra
     out, back = costs_out_and_back(network, pairs.drop("target_id"), pairs.drop("source_id"))
     arrivals = out.join(pairs.selectExpr("scenario", "target_id AS id"), ["scenario", "id"])
     via_cost = F.col("out_cost") + F.col("weight") + F.col("back_cost")
-    return (
+    priced = (
         network.edges.select("scenario", "segment_id", "from_id", "to_id", "weight")
         .join(out.withColumnRenamed("id", "from_id"), ["scenario", "from_id"])
         .join(back.withColumnRenamed("id", "to_id"), ["scenario", "to_id"])
-        .join(arrivals.selectExpr("scenario", "out_cost AS best_cost"), "scenario")
-        .select("scenario", "segment_id", via_cost.alias("via_cost"), "best_cost")
-        .where(F.col("via_cost") <= stretch * F.col("best_cost"))
+        .select("scenario", "segment_id", via_cost.alias("via_cost"))
     )
+    best = arrivals.selectExpr("scenario", "out_cost AS best_cost")
+    compared = salted_join(priced, best, ["scenario"], ["segment_id"])
+    return compared.where(F.col("via_cost") <= stretch * F.col("best_cost"))
 
 
 def narrowed(network: BlockNetwork, source_id: int, target_id: int) -> BlockNetwork:
@@ -181,10 +182,10 @@ def _limited_detours(network: BlockNetwork, closures: DataFrame, pair: DataFrame
         return closures
     via_cost = F.col("via_cost") / _ROUNDING_ALLOWANCE
     usable = (via_cost <= F.col("max_cost")) & (F.col("segment_id") != F.col("closed_id"))
-    detours = [
-        pair_costs(wave.with_edges(wave.edges.join(closures, "scenario").where(usable)), pair)
-        for wave in network.with_edges(network.edges.where(via_cost <= widest)).waves(names)
-    ]
+    detours = []
+    for wave in network.with_edges(network.edges.where(via_cost <= widest)).waves(names):
+        edges = salted_join(wave.edges, closures, ["scenario"], ["segment_id"])
+        detours.append(pair_costs(wave.with_edges(edges.where(usable)), pair))
     priced = reduce(DataFrame.union, detours).selectExpr("scenario", "cost AS detour_cost")
     return stage(closures.drop("detour_cost").join(priced, "scenario", "left"))
 

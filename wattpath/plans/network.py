@@ -8,6 +8,7 @@ from wattpath.operators import components, graph, segments
 from wattpath.operators.blocks import split_into_blocks
 from wattpath.operators.regions import crop_to_regions, find_region
 from wattpath.operators.routing import per_region, region_pairs
+from wattpath.skew import salted_join
 from wattpath.sources import segment_csv
 from wattpath.sources.tables import COORDINATES, END_IDS, read_table, read_tables
 from wattpath.sources.versioned import VersionedTable
@@ -110,9 +111,9 @@ def region_components(spark: SparkSession, data_dir: str) -> DataFrame:
     regions = read_table(spark, data_dir, "map_regions")
     network = per_region(split_into_blocks(_edges(spark, data_dir), keep=COORDINATES), regions)
     members = components.connected_components(network)
+    vertices = members.join(graph.graph_vertices(network.edges, ["scenario"]), ["scenario", "id"])
     return (
-        members.join(graph.graph_vertices(network.edges, ["scenario"]), ["scenario", "id"])
-        .join(region_pairs(regions), "scenario")
+        salted_join(vertices, region_pairs(regions), ["scenario"], ["id"])
         .groupBy(F.col("scenario").alias("region_name"), "label")
         .agg(
             F.min("id").alias("component_id"),

@@ -16,7 +16,7 @@ from wattpath.operators.regions import crop_to_regions, find_region
 from wattpath.operators.routing import ENDS
 from wattpath.operators.segments import costed, filter_bbox, with_true_costs
 from wattpath.operators.units import TIE_BREAK
-from wattpath.skew import in_chunks, ordered_scan
+from wattpath.skew import in_chunks, ordered_scan, salted_join
 from wattpath.sources.tables import COORDINATES, read_table, read_tables
 
 CORRIDOR_STRETCH = 1.05
@@ -96,7 +96,8 @@ def round_trip_range(spark: SparkSession, data_dir: str) -> DataFrame:
     depots = read_table(spark, data_dir, "depots").where(is_finite("energy_budget"))
     budgets = depots.selectExpr("junction_id AS source_id", "energy_budget AS max_cost")
     costs = routing.round_trip_costs(_energy_network(spark, data_dir), budgets)
-    in_range = costs.join(budgets, "source_id").where("out_cost + back_cost <= max_cost")
+    budgeted = salted_join(costs, budgets, ["source_id"], ["id"])
+    in_range = budgeted.where("out_cost + back_cost <= max_cost")
     return in_range.select(*_TREE_KEY, "out_cost", "back_cost")
 
 

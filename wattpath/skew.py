@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from wattpath.workspace import stage
 
 CHUNK = "chunk"
+N_SALTS = 16
+
+_SALT = "join_salt"
 
 
 def lookup(
@@ -24,6 +27,19 @@ def lookup(
     return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Join many rows to a ``table`` of few keys, without relying on a broadcast.
+
+    The table is repeated ``N_SALTS`` times, and the rows of a key are dealt among its copies by a
+    hash of their ``spread_by`` columns. Adaptive execution can split each share further.
+    """
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), N_SALTS))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
+    return salted.join(copies, [*on, _SALT]).drop(_SALT)
+
+
 def one_per_id(rows: DataFrame, id_col: str) -> DataFrame:
     """Drop the further copies of each row. A stream remembers its ids for good.
 

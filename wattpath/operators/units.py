@@ -38,7 +38,10 @@ class Units:
         spark = network.edges.sparkSession
         n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._n_shards = min(self._n_units, max(n_tasks, spark.sparkContext.defaultParallelism))
-        self._shard_of_unit = F.expr(f"int(unit % {self._n_shards})")
+        # Scenarios tend to have news at the same block, so a block's units are dealt in a row.
+        n_blocks, n_scenarios = network.n_blocks, len(scenarios)
+        turn = f"unit % {n_blocks} * {n_scenarios} + unit DIV {n_blocks}"
+        self._shard_of_unit = F.expr(f"int(({turn}) % {self._n_shards})")
         self._group = [F.col("shard"), F.col("unit")]
 
     def indexed(self, edges: DataFrame, amounts: Sequence[str]) -> AbstractContextManager:

@@ -2,7 +2,7 @@
 
 A round depends on earlier ones only through the observations that their routes revealed. Each pass
 therefore forecasts the coming routes from among those found so far, derives every round's weights
-from that forecast, and searches all these rounds at once, as scenarios of one network. They are
+from that forecast, and searches all these rounds at once, in lanes of one network. They are
 exact up to and including the first whose real route reveals something else than the forecast one.
 Those are recorded, and the next pass starts after them. A forecast only decides how far a pass
 gets: the results are those of :func:`wattpath.jobs.replay.replay`.
@@ -22,14 +22,14 @@ from wattpath.functions.gaussian import can_learn
 from wattpath.jobs.replay import Journal, scored_routes
 from wattpath.operators.beliefs import learn
 from wattpath.operators.blocks import BlockNetwork
+from wattpath.operators.lanes import Lanes
 from wattpath.operators.policies import Policy, per_scenario, weight_at
-from wattpath.operators.search import shortest_routes
 from wattpath.sources.tables import END_IDS
 from wattpath.workspace import checkpoint, short_lived_stages, stage
 
 log = logging.getLogger(__name__)
 
-ROUNDS_PER_PASS = 384
+ROUNDS_PER_PASS = 768
 # The forecast chooses among this many of the routes found most recently.
 MAX_KNOWN_ROUTES = 1024
 
@@ -53,7 +53,8 @@ def replay_ahead(
         totals: the log's ``n`` and ``total`` per ``segment_id`` and ``round_no``.
     """
     width = max(1, min(ROUNDS_PER_PASS, network.max_copies() // len(policies)))
-    demand = network.in_each_scenario(demand).withColumn("n_trips", F.lit(1))
+    lanes = Lanes(network, demand, width * len(policies))
+    demand = stage(network.in_each_scenario(demand).withColumn("n_trips", F.lit(1)))
     known = journal.rounds().select(*_ROUTE, "round_no").limit(0)
     while rounds := range(journal.n_finished() + 1, n_rounds + 1)[:width]:
         beliefs = journal.beliefs(network.edges, rounds[0] - 1)
@@ -61,7 +62,7 @@ def replay_ahead(
         with short_lived_stages(demand.sparkSession):
             forecast = _forecast(beliefs, network.in_each_scenario(known), policies, due, rounds)
             expected = stage(_lessons(beliefs, forecast, due))
-            routes = stage(_search(network.with_edges(beliefs), demand, policies, expected, rounds))
+            routes = stage(_search(lanes, beliefs, demand, policies, expected, rounds))
             lessons = stage(_lessons(beliefs, routes, due))
             surprises = lessons.union(expected).groupBy(_LESSON).count().where("count = 1")
             last = surprises.agg(F.min("round_no")).first()[0] or rounds[-1]
@@ -89,7 +90,8 @@ def _after_each_lesson(lessons: DataFrame) -> DataFrame:
 
 
 def _search(
-    network: BlockNetwork,
+    lanes: Lanes,
+    beliefs: DataFrame,
     demand: DataFrame,
     policies: Mapping[str, Policy],
     lessons: DataFrame,
@@ -99,21 +101,23 @@ def _search(
     key, round_no = ["scenario", "segment_id"], F.col("round_no")
     each_round = F.explode(F.sequence(F.lit(rounds[0]), F.lit(rounds[-1])))
     own_scenario = F.concat_ws(" ", round_no, "scenario")
+    policy_no = F.array_position(F.lit(list(policies)), F.col("scenario")) - 1
+    copy_no = (round_no - rounds[0]) * len(policies) + policy_no
     newest_first = F.sort_array(F.collect_list(F.struct(round_no, "mean", "variance")), asc=False)
     courses = _after_each_lesson(lessons).groupBy(key).agg(newest_first.alias("course"))
     latest = F.get(F.filter("course", lambda state: state["round_no"] < round_no), 0)
     weighted = (
-        network.edges.join(courses, key, "left")
+        lanes.numbered(beliefs.join(courses, key, "left"))
         .repartition(demand.sparkSession.sparkContext.defaultParallelism)
         .withColumn("round_no", each_round)
         .withColumns({name: F.coalesce(latest[name], name) for name in ("mean", "variance")})
         .withColumn("weight", weight_at(per_scenario(policies, methodcaller("z", round_no))))
-        .withColumn("scenario", own_scenario)
+        .withColumn("copy_no", copy_no)
     )
-    pairs = demand.withColumn("round_no", each_round)
+    pairs = demand.withColumn("round_no", each_round).withColumn("copy_no", copy_no)
     pairs = pairs.withColumns({"policy": F.col("scenario"), "scenario": own_scenario})
     started = time.perf_counter()
-    routes = shortest_routes(network.with_edges(weighted), pairs, carry=["true_cost"])
+    routes = lanes.routes(weighted, pairs, carry=["true_cost"])
     seconds = (time.perf_counter() - started) / len(rounds)
     return scored_routes(pairs, routes, seconds).withColumn("scenario", F.col("policy"))
 

@@ -74,6 +74,13 @@ class BlockNetwork:
         room = BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism * _max_block_edges(spark)
         return max(1, room // max(1, self.n_edges))
 
+    def copies_per_task(self, n_copies: int) -> int:
+        """How many copies of a block one task takes, so that all cores work and none overflows."""
+        spark = self.edges.sparkSession
+        even_share = math.ceil(n_copies / spark.sparkContext.defaultParallelism)
+        room = _max_block_edges(spark) * self.n_blocks // max(1, self.n_edges)
+        return max(1, min(even_share, room))
+
     def waves(self, scenarios: Sequence[str]) -> Iterator[Self]:
         """Like :meth:`copied`, but in as many goes as the cluster needs to hold the copies."""
         size = self.max_copies()

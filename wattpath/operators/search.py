@@ -170,12 +170,21 @@ class Search:
         return cls(network, ends, carry)
 
     @classmethod
-    def between(cls, network: BlockNetwork, pairs: DataFrame, carry: Sequence[str] = ()) -> Self:
-        """One search per ``source_id`` of the pairs, which watches all of that source's targets."""
+    def between(
+        cls,
+        network: BlockNetwork,
+        pairs: DataFrame,
+        carry: Sequence[str] = (),
+        together: bool = False,
+    ) -> Self:
+        """One search per ``source_id`` of the pairs, which watches all of that source's targets.
+
+        Sources that reach no junction in common may share one search ``together``.
+        """
         ends = network.in_each_scenario(pairs.where(is_present(*PAIR[1:]))).selectExpr(
             "scenario",
             "source_id",
-            "source_id AS search_id",
+            "0L AS search_id" if together else "source_id AS search_id",
             "stack(2, source_id, false, target_id, true) AS (id, is_target)",
             "double(NULL) AS max_cost",
         )

@@ -85,6 +85,16 @@ def test_turns_are_gathered_in_order_and_once(spark):
     assert gather_conversations(turns.limit(0)).collect() == []
 
 
+def test_copies_from_many_tasks_merge_in_one_shuffle(spark):
+    turns = spark.range(0, 60_000, numPartitions=6).selectExpr(
+        "id % 1000 AS conv_id", "id % 3 AS turn", "string(NULL) AS role", "string(id % 3) AS text"
+    )
+    gathered = gather_conversations(turns)
+    assert gathered._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    expected = [(None, "0"), (None, "1"), (None, "2")]
+    assert sorted(gathered.collect()) == [(conv_id, expected) for conv_id in range(1000)]
+
+
 def test_no_pairs_give_no_examples(spark, vocabulary):
     formatted = format_preferences(spark.createDataFrame([], PAIRS))
     assert tokenize_preferences(formatted, vocabulary).collect() == []

@@ -66,12 +66,12 @@ def gather_conversations(turns: DataFrame) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``conv_id`` and ``turns``.
 
     A conversation is one training example, so it has to fit in a row. Repeated rows count once,
-    and are thinned out before they are gathered. Turns with the same number go by role and text,
+    and are thinned out before the only shuffle. Turns with the same number go by role and text,
     and those without a number come last. Turns without a ``conv_id`` are in no conversation.
     """
-    rows = turns.select("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL").distinct()
+    rows = turns.select("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL")
     unnumbered = F.isnull("turn").alias("unnumbered")
-    ordered = F.sort_array(F.collect_list(F.struct(unnumbered, "turn", "role", "text")))
+    ordered = F.sort_array(F.collect_set(F.struct(unnumbered, "turn", "role", "text")))
     plain = F.transform(ordered, lambda turn: turn.dropFields("unnumbered", "turn"))
     return rows.groupBy("conv_id").agg(plain.alias("turns"))
 

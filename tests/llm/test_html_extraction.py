@@ -122,6 +122,18 @@ def test_pages_are_read_whole_through_a_wrapper_that_forgot_their_terms():
     assert article_blocks(parse_page(pages[7]), wrapper) == ["7 a", "7 b"]
 
 
+@pytest.mark.parametrize("long_page", [0, 5, 11])
+def test_a_notice_among_the_paragraphs_is_dropped_however_long_a_page_is(long_page):
+    articles = [
+        [f"Paragraph {at} of page {n}." for at in range(1000 if n == long_page else 5)]
+        for n in range(12)
+    ]
+    pages = ["<article><p>" + "<p>".join([*own[:2], NOTICE, *own[2:]]) for own in articles]
+    wrapper = infer(pages[:6])
+    wrapper.absorb(infer(pages[6:]))
+    assert [article_blocks(parse_page(page), wrapper) for page in pages] == articles
+
+
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [

@@ -32,7 +32,7 @@ class Term:
         joined: whether it is in one repeated group with the term before it.
         count, n_pages: the nodes that it matched, and the pages that had one.
         sketch: the least hashes of its texts, from which their variety is estimated.
-        constants: the hashes of the texts that it had on every one of those pages.
+        constants: the hashes of all texts that it had on every one of those pages.
     """
 
     key: str
@@ -147,7 +147,7 @@ class Term:
             if len(self.sketch) > SKETCH_SIZE:
                 self.sketch = set(sorted(self.sketch)[:SKETCH_SIZE])
             if same_pages:
-                self.constants = set(self.sketch if self.n_pages == 1 else other.constants)
+                self.constants |= other.constants
             else:
                 self.constants &= other.constants
 
@@ -189,6 +189,7 @@ def _literal(node: Node) -> Term:
     if node.tag == TEXT:
         term.chars, term.link_chars = len(node.text), node.link_chars
         term.sketch = {text_hash(node.text)}
+        term.constants = set(term.sketch)
     for child in node.children:
         term.terms.append(inner := _literal(child))
         term.chars += inner.chars

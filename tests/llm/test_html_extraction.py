@@ -1,6 +1,7 @@
 """All pages in these tests are made up, and some are broken on purpose."""
 
 import html
+import itertools
 import random
 import re
 
@@ -171,6 +172,55 @@ def test_odd_rows(spark, monkeypatch, broadcast_bytes):
     assert extract_main_text(pages.limit(0), infer_wrappers(pages.limit(0))).collect() == []
 
 
+def read_site(spark, pages, n_partitions):
+    """The blocks of each page of one host, and the host's wrapper."""
+    rows = [(n, f"http://a.example/{n}", page) for n, page in enumerate(pages)]
+    site = spark.createDataFrame(rows, "n long, url string, html string")
+    wrappers = infer_wrappers(site.repartitionByRange(n_partitions, "n"))
+    found = sorted(extract_main_text(site, wrappers).select("n", "text").collect())
+    (host,) = wrappers.collect()
+    return [text.split("\n") for _, text in found], Term.from_json(host.wrapper)
+
+
+@pytest.mark.parametrize("n_partitions", [1, 12])
+@pytest.mark.parametrize(("name", "n_terms"), [("p{at}", 609), ("p{n}x{at}", 9)])
+def test_the_template_of_large_pages_is_learned(spark, name, n_terms, n_partitions):
+    pages, articles = [], []
+    for n in range(12):
+        texts = [f"Paragraph {at} of page {n}." for at in range(300)]
+        body = "".join(f"<p id={name.format(n=n, at=at)}>{text}" for at, text in enumerate(texts))
+        comments = "".join(
+            f"<div id=c{n}x{at}><div>Reader {n}{at}</div><p>{prose(9 * n + at, 20)}</div>"
+            for at in range(n % 4)
+        )
+        pages.append(
+            f"<div class=x1><h1>Title {n}</h1>{body}<p>{NOTICE}"
+            f"<div class=x2><h3>Readers write</h3>{comments}</div></div>"
+        )
+        articles.append([f"Title {n}", *texts])
+    found, wrapper = read_site(spark, pages, n_partitions)
+    assert found == articles
+    assert len(list(wrapper.walk())) == n_terms
+
+
+def test_terms_that_recur_only_across_tasks_are_kept(spark):
+    pages = ["".join(f"<p id=p{n % 3}x{at}>{n} {at}" for at in range(300)) for n in range(6)]
+    _, wrapper = read_site(spark, pages, 2)
+    assert [term.n_pages for term in wrapper.terms] == [2] * 900
+
+
+@pytest.mark.parametrize("tag", ["p", "div"])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_forgetting_the_terms_of_single_pages_changes_no_text(layout, tag):
+    names = itertools.count()
+    pages = [make_page(LAYOUTS[layout], n)[0] for n in range(20)]
+    pages = [re.sub(f"<{tag}>", lambda _: f"<{tag} id=n{next(names)}>", page) for page in pages]
+    whole, small = infer(pages), infer(pages)
+    small.forget_rare_terms(0)
+    for page in map(parse_page, pages):
+        assert article_blocks(page, small) == article_blocks(page, whole)
+
+
 def test_the_query_returns_each_article(spark):
     def plain(page):
         article = re.search("(?s)<article>(.*)</article>", page)[1]

@@ -4,8 +4,9 @@ The article's body is the element whose slots yield the most text that changes f
 on average over the site. Within it, the wrapper tells the template's own text from the author's.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import cache, partial
 
 from wattpath.llm.html_tree import HEADINGS, PARAGRAPHS, TEXT, Node
 from wattpath.llm.html_wrappers import Term, text_hash
@@ -43,31 +44,31 @@ def article_blocks(page: Node, wrapper: Term | None) -> list[str]:
     A page without a wrapper, or a part of a page that its wrapper lacks, is read through a wrapper
     inferred from itself.
     """
-    matches = list(_match(page, wrapper, None).walk())
+    matches = list(_match(page, wrapper, None, cache(lambda: Term.of(page))).walk())
     texts = [match for match in matches if match.node.tag == TEXT]
     headlines = [text for text in texts if text.enclosing("h1")]
-    headline = max(headlines, key=lambda text: _novelty(text.term) > 0.5, default=None)
+    headline = max(headlines, key=lambda text: text.term.novelty > 0.5, default=None)
     following = texts[texts.index(headline) + 1 :] if headline else []
     opening = next((text for text in following if text.parent.node.tag == "p"), headline)
 
     def claim(match: _Match) -> tuple[float, int]:
-        prose = _prose(match.term) / match.term.count
+        prose = match.term.prose / match.term.count
         prose *= _IN_ARTICLE if match.enclosing("article", "main") else 1
         prose *= _UNDER_HEADLINE if opening and opening.parent.parent is match else 1
         return prose, len(match.children)
 
     containers = [m for m in matches if m.node.tag != TEXT and m.node.tag not in PARAGRAPHS]
     body = max(containers, key=claim)
-    slots = [term for term in body.term.walk() if term.tag == TEXT]
-    novelty = sum(_novelty(slot) * slot.chars for slot in slots) / max(body.term.chars, 1)
+    novelty = body.term.novel_chars / max(body.term.chars, 1)
     kept = {text for part in _parts(body, headline) for text in _authored(part, body, novelty)}
     if kept and headline and not _is_template(headline.term, novelty):
         kept.add(headline)
     return [text.node.text for text in texts if text in kept]
 
 
-def _match(node: Node, term: Term | None, parent: _Match | None) -> _Match:
-    match = _Match(node, term or Term.of(node), parent)
+def _match(node: Node, term: Term | None, parent: _Match | None, own: Callable[[], Term]) -> _Match:
+    """``own`` gives the node's term in the wrapper of its page alone, which few pages need."""
+    match = _Match(node, term or own(), parent)
     for child in node.children:
         if child.is_furniture and not _holds_article(child):
             # A header inside the content holds the headline, besides bylines and buttons.
@@ -75,10 +76,15 @@ def _match(node: Node, term: Term | None, parent: _Match | None) -> _Match:
                 continue
             headings = [inner for inner in child.children if inner.tag in HEADINGS]
             child = Node(child.tag, child.label, child.key, children=headings)
-        match.children.append(_match(child, match.term.by_key.get(child.key), match))
+        inner = match.term.by_key.get(child.key)
+        match.children.append(_match(child, inner, match, partial(_inside, own, child.key)))
     return match
 
 
+def _inside(outer: Callable[[], Term], key: str) -> Term:
+    return outer().by_key[key]
+
+
 def _holds_article(node: Node) -> bool:
     """Whether an element that is marked as furniture in fact wraps the page, as forms may."""
     tags = [child.tag for child in node.children]
@@ -91,7 +97,7 @@ def _parts(body: _Match, headline: _Match | None) -> list[_Match]:
     if article := body.enclosing("article"):
         return [article]
     if not body.parent:
-        return [child for child in body.children if _is_paragraph(child.term)]
+        return [child for child in body.children if child.term.is_paragraph]
     siblings = body.parent.children
     parts = [m for m in siblings if m is body or (m.term is body.term and m.term.repeated)]
     if headline and headline.parent in siblings:
@@ -106,7 +112,7 @@ def _authored(match: _Match, body: _Match, novelty: float) -> Iterator[_Match]:
     if node.tag == TEXT:
         is_constant_line = (
             term.n_pages >= _PAGES_FOR_CONSTANT_LINE
-            and _novelty(term) > 0.5
+            and term.novelty > 0.5
             and text_hash(node.text) in term.constants
         )
         is_template = is_constant_line or _is_usual_template(match, body, novelty)
@@ -120,7 +126,7 @@ def _authored(match: _Match, body: _Match, novelty: float) -> Iterator[_Match]:
 def _is_inset(match: _Match, body: _Match, novelty: float) -> bool:
     """Whether an element is a list of links, a box under a fixed title, or one of many records."""
     tag, term = match.node.tag, match.term
-    if tag in ("p", "li", "td", "th", "header") or tag in HEADINGS or not term.terms:
+    if tag in ("p", "li", "td", "th", "header") or tag in HEADINGS or not term.n_terms:
         return False
     if term.link_chars > _MENU_LINK_SHARE * term.chars:
         return True
@@ -129,9 +135,16 @@ def _is_inset(match: _Match, body: _Match, novelty: float) -> bool:
     title = next((inner for inner in match.walk() if inner.node.tag == TEXT), None)
     if title and title.parent.node.tag in HEADINGS - {"h1"}:
         return _is_usual_template(title, body, novelty)
+    return term.repeated and _is_signed(match)
+
+
+def _is_signed(match: _Match) -> bool:
+    """Whether an element always opens with a short field, such as a name, and has more after it."""
+    term, children = match.term, match.node.children
+    if term.n_terms < 2 or not children or children[0].key not in term.by_key:
+        return False
     lead = term.terms[0]
-    is_signed = len(term.terms) > 1 and not lead.optional and lead.chars < _FIELD_CHARS * lead.count
-    return term.repeated and is_signed
+    return not lead.optional and lead.chars < _FIELD_CHARS * lead.count
 
 
 def _is_usual_template(text: _Match, body: _Match, novelty: float) -> bool:
@@ -142,19 +155,3 @@ def _is_usual_template(text: _Match, body: _Match, novelty: float) -> bool:
 def _is_template(slot: Term, novelty: float) -> bool:
     """Whether a slot's texts recur across pages far more than those of the body."""
     return 2 * slot.n_distinct <= novelty * slot.n_pages
-
-
-def _is_paragraph(term: Term) -> bool:
-    is_line = (term.repeated or term.joined) and all(inner.tag == TEXT for inner in term.terms)
-    return not term.is_furniture and (term.tag == TEXT or term.tag in PARAGRAPHS or is_line)
-
-
-def _prose(term: Term) -> float:
-    """The unlinked, novel characters that a term's own paragraphs held on all pages."""
-    if term.tag == TEXT:
-        return (term.chars - term.link_chars) * _novelty(term)
-    return sum(_prose(inner) for inner in term.terms if _is_paragraph(inner))
-
-
-def _novelty(slot: Term) -> float:
-    return slot.n_distinct / slot.count

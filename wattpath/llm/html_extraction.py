@@ -3,10 +3,15 @@
 Every task aligns the pages that it reads into partial wrappers, so no HTML is shuffled to learn.
 Those are merged by host and a salt, and then by host: a host with a third of all pages is spread
 over all tasks, and reaches the last step as a few small rows.
+
+No term that recurs on a host is dropped. Names that only one page uses would make a wrapper grow
+with every page, so the pages of each term are counted over the whole host before the merge.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,12 +24,16 @@ from wattpath.llm.rows import unpacked
 from wattpath.llm.tasks import prepare_tasks, valid_text
 from wattpath.workspace import measured, stage
 
-# Beyond this size a wrapper drops its rarest terms. Pages that have them supply their own.
+# Beyond this size a host's wrapper leaves the terms of a single page for that page to supply.
 MAX_TERMS = 512
 MAX_BROADCAST_BYTES = 32 << 20
 
 _HOSTS_IN_MEMORY = 256
+# A task hands on its partial wrappers, whole, when one or all of them have grown to these sizes.
+_TERMS_IN_PART = 4096
+_TERMS_IN_MEMORY = 1 << 17
 _SALTS = 32
+_PARTS = "host string, wrapper string, terms array<struct<path: long, n_pages: long>>"
 _WRAPPERS = "host string, n_pages long, expression string, wrapper string"
 
 Batches = Iterator[pa.RecordBatch]
@@ -40,10 +49,12 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """
     prepare_tasks()
     hosted = pages.select(_host(F.col("url")), valid_text(F.col("html"))).toDF("host", "html")
-    wrappers = hosted.where("host IS NOT NULL AND html != ''").mapInArrow(_align_pages, _WRAPPERS)
-    wrappers = wrappers.withColumn("salt", F.spark_partition_id() % _SALTS)
-    for keys in (["host", "salt"], ["host"]):
-        gathered = wrappers.repartition(*keys).select("host", "wrapper")
+    parts = hosted.where("host IS NOT NULL AND html != ''").mapInArrow(_align_pages, _PARTS)
+    parts = parts.withColumn("salt", F.spark_partition_id() % _SALTS)
+    parts = stage(parts.withColumn("part", F.monotonically_increasing_id()))
+    wrappers = parts.join(_rare_paths(parts), "part", "left")
+    for keys, rare in ((["host", "salt"], ["rare"]), (["host"], [])):
+        gathered = wrappers.repartition(*keys).select("host", "wrapper", *rare)
         wrappers = gathered.sortWithinPartitions("host", "wrapper").mapInArrow(_merge, _WRAPPERS)
     return wrappers
 
@@ -72,41 +83,74 @@ def _host(url: Column) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def _align_pages(batches: Batches) -> Batches:
-    return _by_host((host, Term.of(parse_page(html))) for host, html in _pairs(batches))
-
-
-def _merge(batches: Batches) -> Batches:
-    return _by_host((host, Term.from_json(wrapper)) for host, wrapper in _pairs(batches))
+def _rare_paths(parts: DataFrame) -> DataFrame:
+    """For each ``part`` of a host with over ``MAX_TERMS``, the paths that only one page has."""
+    support = (
+        parts.select("host", "part", F.inline("terms"))
+        .groupBy("host", "path")
+        .agg(F.sum("n_pages").alias("n_pages"), F.min("part").alias("part"))
+    )
+    large = support.groupBy("host").count().where(F.col("count") > MAX_TERMS)
+    paths = F.collect_list("path").alias("rare")
+    rare = support.where("n_pages = 1").groupBy("host", "part").agg(paths)
+    return rare.join(large, "host", "left_semi").drop("host")
 
 
-def _by_host(samples: Iterable[tuple[str, Term]]) -> Batches:
-    """Align the samples of each host in bounded memory. Sorted hosts come out once each."""
+def _align_pages(batches: Batches) -> Batches:
+    """Align the pages of each host in bounded memory. A host may come out in several parts."""
     wrappers: dict[str, Term] = {}
-    for host, sample in samples:
-        if host in wrappers:
+    sizes: dict[str, int] = {}
+    for host, html in _rows(batches):
+        sample = Term.of(parse_page(html))
+        if wrappers.setdefault(host, sample) is not sample:
             wrappers[host].absorb(sample)
-        else:
-            if len(wrappers) == _HOSTS_IN_MEMORY:
-                yield _as_batch(wrappers)
-                wrappers = {}
-            wrappers[host] = sample
-        wrappers[host].forget_rare_terms(MAX_TERMS)
+        sizes[host] = sum(1 for _ in wrappers[host].walk())
+        if sizes[host] >= _TERMS_IN_PART:
+            yield _as_parts({host: wrappers.pop(host)})
+            del sizes[host]
+        elif len(wrappers) > _HOSTS_IN_MEMORY or sum(sizes.values()) >= _TERMS_IN_MEMORY:
+            yield _as_parts(wrappers)
+            wrappers, sizes = {}, {}
     if wrappers:
-        yield _as_batch(wrappers)
+        yield _as_parts(wrappers)
 
 
-def _as_batch(wrappers: dict[str, Term]) -> pa.RecordBatch:
+def _as_parts(wrappers: dict[str, Term]) -> pa.RecordBatch:
+    terms = [[(path, term.n_pages) for path, term in own.paths()] for own in wrappers.values()]
+    support = pa.struct({"path": pa.int64(), "n_pages": pa.int64()})
     return pa.record_batch(
         {
             "host": list(wrappers),
-            "n_pages": [wrapper.n_pages for wrapper in wrappers.values()],
-            "expression": [wrapper.expression() for wrapper in wrappers.values()],
             "wrapper": [wrapper.to_json() for wrapper in wrappers.values()],
+            "terms": pa.array(terms, pa.list_(support)),
         }
     )
 
 
+def _merge(batches: Batches) -> Batches:
+    """One wrapper for each host of rows that are sorted by host."""
+    for host, rows in groupby(_rows(batches), itemgetter(0)):
+        samples = (_restored(*row[1:]) for row in rows)
+        wrapper = next(samples)
+        for sample in samples:
+            wrapper.absorb(sample)
+        yield pa.record_batch(
+            {
+                "host": [host],
+                "n_pages": [wrapper.n_pages],
+                "expression": [wrapper.expression()],
+                "wrapper": [wrapper.to_json()],
+            }
+        )
+
+
+def _restored(text: str, rare: list[int] | None = None) -> Term:
+    wrapper = Term.from_json(text)
+    if rare:
+        wrapper.forget_rare_terms(among=set(rare))
+    return wrapper
+
+
 def _read_articles(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
     load = lru_cache(_HOSTS_IN_MEMORY)(lambda text: text and Term.from_json(text))
     articles = (
@@ -116,5 +160,5 @@ def _read_articles(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
     return pa.array(articles, pa.string())
 
 
-def _pairs(batches: Batches) -> Iterator[tuple[str, str]]:
-    return ((a.as_py(), b.as_py()) for batch in batches for a, b in zip(*batch.columns))
+def _rows(batches: Batches) -> Iterator[list]:
+    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))

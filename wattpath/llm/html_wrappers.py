@@ -12,13 +12,13 @@ key occurs once among its siblings, which keeps the wrappers of free-form articl
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field, fields
 from functools import cached_property
 
-from xxhash import xxh32_intdigest
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
-from wattpath.llm.html_tree import TEXT, Node
+from wattpath.llm.html_tree import PARAGRAPHS, TEXT, Node
 
 SKETCH_SIZE = 32
 
@@ -33,6 +33,8 @@ class Term:
         count, n_pages: the nodes that it matched, and the pages that had one.
         sketch: the least hashes of its texts, from which their variety is estimated.
         constants: the hashes of all texts that it had on every one of those pages.
+        n_forgotten: the terms directly inside it that were left to the one page that has them.
+        forgotten_prose, forgotten_novel_chars: their part of ``prose`` and ``novel_chars``.
     """
 
     key: str
@@ -48,6 +50,9 @@ class Term:
     sketch: set[int] = field(default_factory=set)
     constants: set[int] = field(default_factory=set)
     terms: list["Term"] = field(default_factory=list)
+    n_forgotten: int = 0
+    forgotten_prose: float = 0
+    forgotten_novel_chars: float = 0
 
     @classmethod
     def of(cls, node: Node) -> "Term":
@@ -87,12 +92,49 @@ class Term:
             return len(self.sketch)
         return min(self.count, (len(self.sketch) - 1) * 2**32 / max(self.sketch))
 
+    @property
+    def novelty(self) -> float:
+        """The different texts of a slot as a share of all that it matched."""
+        return self.n_distinct / self.count
+
+    @property
+    def novel_chars(self) -> float:
+        """The characters inside the term, each weighted by the novelty of its slot."""
+        if self.tag == TEXT:
+            return self.chars * self.novelty
+        return self.forgotten_novel_chars + sum(term.novel_chars for term in self.terms)
+
+    @property
+    def prose(self) -> float:
+        """The unlinked, novel characters that the term's own paragraphs held on all pages."""
+        if self.tag == TEXT:
+            return (self.chars - self.link_chars) * self.novelty
+        return self.forgotten_prose + sum(term.prose for term in self.terms if term.is_paragraph)
+
+    @property
+    def n_terms(self) -> int:
+        """How many terms are directly inside this one, with the forgotten ones."""
+        return len(self.terms) + self.n_forgotten
+
+    @property
+    def is_paragraph(self) -> bool:
+        """Whether the term is running text of the element around it."""
+        is_line = (self.repeated or self.joined) and self.n_terms == (TEXT in self.by_key)
+        return not self.is_furniture and (self.tag == TEXT or self.tag in PARAGRAPHS or is_line)
+
     def walk(self) -> Iterator["Term"]:
         """This term and all inside it."""
         yield self
         for term in self.terms:
             yield from term.walk()
 
+    def paths(self, above: int = 0) -> Iterator[tuple[int, "Term"]]:
+        """Each term of :meth:`walk` after a 63-bit hash of the keys that lead to it."""
+        path = xxh64_intdigest(self.key.encode(), above) >> 1
+        yield path, self
+        for term in self.terms:
+            yield from term.paths(path)
+
     def expression(self) -> str:
         """The wrapper as a regular expression over tags, ``#slot`` and ``#constant``."""
         if self.tag == TEXT:
@@ -128,13 +170,25 @@ class Term:
                     ends = [self.by_key[other.terms[end].key] for end in (first, last)]
                     self._allow_jump(self.terms.index(ends[1]) + 1, self.terms.index(ends[0]))
 
-    def forget_rare_terms(self, max_terms: int) -> None:
-        """Shrink to ``max_terms`` by dropping the terms that the fewest pages had."""
-        support = sorted((term.n_pages for term in self.walk()), reverse=True)
-        if len(support) > max_terms:
-            for term in self.walk():
-                term.terms = [inner for inner in term.terms if inner.n_pages > support[max_terms]]
-                term.by_key = {inner.key: inner for inner in term.terms}
+    def forget_rare_terms(self, max_terms: int = 0, among: Container[int] | None = None) -> None:
+        """Beyond ``max_terms``, keep only sums of the elements that a single page had.
+
+        That page can supply them again. Terms that recur all stay, however many they are. If the
+        wrapper has seen only a part of its site, ``among`` must hold the :meth:`paths` that a
+        single page of the whole site has.
+        """
+        paths = {term: path for path, term in self.paths()}
+        if len(paths) <= max_terms:
+            return
+        for term in paths:
+            for inner in term.terms:
+                is_rare = inner.n_pages == 1 and (among is None or paths[inner] in among)
+                if is_rare and inner.tag != TEXT:
+                    term.n_forgotten += 1
+                    term.forgotten_prose += inner.prose if inner.is_paragraph else 0
+                    term.forgotten_novel_chars += inner.novel_chars
+                    del term.by_key[inner.key]
+            term.terms = [inner for inner in term.terms if inner.key in term.by_key]
 
     def _add_counts(self, other: "Term", same_pages: bool) -> None:
         self.is_furniture &= other.is_furniture
@@ -142,6 +196,10 @@ class Term:
         self.n_pages = other.n_pages if same_pages else self.n_pages + other.n_pages
         self.chars += other.chars
         self.link_chars += other.link_chars
+        if other.n_forgotten:
+            self.n_forgotten += other.n_forgotten
+            self.forgotten_prose += other.forgotten_prose
+            self.forgotten_novel_chars += other.forgotten_novel_chars
         if self.tag == TEXT:
             self.sketch |= other.sketch
             if len(self.sketch) > SKETCH_SIZE:

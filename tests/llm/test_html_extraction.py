@@ -135,6 +135,56 @@ def test_a_notice_among_the_paragraphs_is_dropped_however_long_a_page_is(long_pa
     assert [article_blocks(parse_page(page), wrapper) for page in pages] == articles
 
 
+SECTIONS = {
+    "section": "<section><h2>{title}</h2>{body}</section>",
+    "named section": "<section id={title}><h2>{title}</h2>{body}</section>",
+    "div": "<div><h2>{title}</h2>{body}</div>",
+    "header": "<section><header><h2>{title}</h2></header>{body}</section>",
+    "bare": "<h2>{title}</h2>{body}",
+    "wrapped": "<div class=x1><h2>{title}</h2></div>{body}",
+}
+
+
+def make_sections(section, n):
+    """The content of an article whose headings every page has, and its blocks."""
+    content, blocks = f"<h1>Study {n}</h1>", [f"Study {n}"]
+    for title in ("Background", "Methods", "Results"):
+        texts = [f"Paragraph {at} on the {title} of study {n}." for at in range(2)]
+        content += section.format(title=title, body="".join(f"<p>{text}</p>" for text in texts))
+        blocks += [title, *texts]
+    return content, blocks
+
+
+@pytest.mark.parametrize("n_pages", [3, 60])
+@pytest.mark.parametrize("tag", ["article", "main"])
+@pytest.mark.parametrize("section", SECTIONS)
+def test_sections_under_standard_headings_come_out_whole(section, tag, n_pages):
+    contents, articles = zip(*(make_sections(SECTIONS[section], n) for n in range(n_pages)))
+    pages = [f"<{tag}>{content}</{tag}>" for content in contents]
+    wrapper = infer(pages)
+    assert tuple(article_blocks(parse_page(page), wrapper) for page in pages) == articles
+
+
+@pytest.mark.parametrize(
+    "box",
+    [
+        f"<div><h3>About us</h3><p>{NOTICE}</div>",
+        f"<section><h2>About us</h2><p>{NOTICE}</section>",
+        f"<section><h2>See also</h2>{MENU * 50}</section>",
+        f"<h2>See also</h2>{MENU}",
+        "<div><h3>More to read on this site</h3><p><a href='/'>Story {n}</a></div>",
+        "<div><h3>Readers write</h3><ol><li><div>A{n}</div><p>Yes {n}<li><div>B{n}</div><p>No {n}",
+        "<div><h4>Paid content</h4></div>",
+    ],
+    ids=["constant", "constant section", "menus", "bare menu", "link", "records", "empty"],
+)
+def test_boxes_beside_standard_sections_are_dropped(box):
+    contents, articles = zip(*(make_sections(SECTIONS["section"], n) for n in range(60)))
+    pages = [f"<article>{own}{box.format(n=n)}</article>" for n, own in enumerate(contents)]
+    wrapper = infer(pages)
+    assert tuple(article_blocks(parse_page(page), wrapper) for page in pages) == articles
+
+
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [

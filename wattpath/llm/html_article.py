@@ -4,7 +4,7 @@ The article's body is the element whose slots yield the most text that changes f
 on average over the site. Within it, the wrapper tells the template's own text from the author's.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cache, partial
 
@@ -19,6 +19,9 @@ _MENU_LINK_SHARE = 0.6
 _FIELD_CHARS = 40
 _PAGES_FOR_CONSTANT_LINE = 8
 
+_BOXES = ("div", "section", "article")
+_SUBHEADINGS = HEADINGS - {"h1"}
+
 
 @dataclass(slots=True, eq=False)
 class _Match:
@@ -34,6 +37,9 @@ class _Match:
         for child in self.children:
             yield from child.walk()
 
+    def texts(self) -> Iterator["_Match"]:
+        return (match for match in self.walk() if match.node.tag == TEXT)
+
     def enclosing(self, *tags: str) -> "_Match | None":
         return self if self.node.tag in tags else self.parent and self.parent.enclosing(*tags)
 
@@ -61,6 +67,7 @@ def article_blocks(page: Node, wrapper: Term | None) -> list[str]:
     body = max(containers, key=claim)
     novelty = body.term.novel_chars / max(body.term.chars, 1)
     kept = {text for part in _parts(body, headline) for text in _authored(part, body, novelty)}
+    kept = _without_idle_headings([text for text in texts if text in kept], body, novelty)
     if kept and headline and not _is_template(headline.term, novelty):
         kept.add(headline)
     return [text.node.text for text in texts if text in kept]
@@ -103,39 +110,91 @@ def _parts(body: _Match, headline: _Match | None) -> list[_Match]:
     if headline and headline.parent in siblings:
         lead = siblings[siblings.index(headline.parent) : siblings.index(body)]
         parts += [match for match in lead if match.node.tag in PARAGRAPHS]
+        sections = [match for match in siblings if match.node.tag == "section" and _title(match)]
+        if body in sections:
+            parts += [m for m in siblings[siblings.index(headline.parent) :] if m in sections]
     return parts
 
 
-def _authored(match: _Match, body: _Match, novelty: float) -> Iterator[_Match]:
-    """The texts below ``match`` without menus, boxes, comments and the template's own lines."""
-    node, term = match.node, match.term
-    if node.tag == TEXT:
-        is_constant_line = (
-            term.n_pages >= _PAGES_FOR_CONSTANT_LINE
-            and term.novelty > 0.5
-            and text_hash(node.text) in term.constants
-        )
-        is_template = is_constant_line or _is_usual_template(match, body, novelty)
-        if match.enclosing("h1") or not is_template:
-            yield match
-    elif not _is_inset(match, body, novelty) or body in match.walk():
-        for child in match.children:
-            yield from _authored(child, body, novelty)
-
-
-def _is_inset(match: _Match, body: _Match, novelty: float) -> bool:
-    """Whether an element is a list of links, a box under a fixed title, or one of many records."""
+def _authored(match: _Match, body: _Match, novelty: float) -> list[_Match]:
+    """The texts below ``match`` without menus, boxes, comments and the template's own lines.
+
+    A recurring title does not tell a box from a standard section: what stands under it decides.
+    """
+    if match.node.tag == TEXT:
+        is_kept = not _is_template_line(match, body, novelty) or match.enclosing(*HEADINGS)
+        return [match] if is_kept else []
+    if _is_inset(match) and body not in match.walk():
+        return []
+    texts = [text for child in match.children for text in _authored(child, body, novelty)]
+    # A title that is left alone may head the text after its element, and is judged as a heading.
+    title = len(texts) > 1 and _title(match)
+    if title and _is_usual_template(title, body, novelty) and body not in match.walk():
+        signed = {text for inner in match.walk() if _is_entry(inner) for text in inner.texts()}
+        content = [text for text in texts if text is not title and text not in signed]
+        if not content or _is_mostly_links(content):
+            return []
+    return texts
+
+
+def _without_idle_headings(texts: list[_Match], body: _Match, novelty: float) -> set[_Match]:
+    """The texts, given in page order, without recurring subheadings that head none of them."""
+    kept: list[_Match] = []
+    for text in reversed(texts):
+        heading = text.enclosing(*_SUBHEADINGS)
+        recurs = heading and _is_template_line(text, body, novelty)
+        if not recurs or (kept and _heads(heading, text.term, kept[-1])):
+            kept.append(text)
+    return set(kept)
+
+
+def _heads(heading: _Match, slot: Term, following: _Match) -> bool:
+    """Whether the next text after a heading stands under it."""
+    other = following.enclosing(*HEADINGS)
+    if other and other is not heading and other.node.tag <= heading.node.tag:
+        return False
+    scope = heading.parent
+    # Look past what only wraps the heading, unless that is one fixed label in the midst of a text.
+    while scope.parent and scope.term.n_terms == 1 == len(scope.node.children):
+        if slot.n_distinct == 1 and scope is not scope.parent.children[0]:
+            break
+        scope = scope.parent
+    while following and following is not scope:
+        following = following.parent
+    return following is scope
+
+
+def _title(match: _Match) -> _Match | None:
+    """The text of the subheading with which a box opens."""
+    first = next(match.texts(), None) if match.node.tag in _BOXES else None
+    return first if first and first.parent.node.tag in _SUBHEADINGS else None
+
+
+def _is_inset(match: _Match) -> bool:
+    """Whether an element is a list of links, or one of many records."""
     tag, term = match.node.tag, match.term
     if tag in ("p", "li", "td", "th", "header") or tag in HEADINGS or not term.n_terms:
         return False
     if term.link_chars > _MENU_LINK_SHARE * term.chars:
-        return True
-    if tag not in ("div", "section", "article"):
+        # The sections of a page share a term, so the links may all be those of another one.
+        return not (term.count > term.n_pages and _title(match)) or _is_mostly_links(match.texts())
+    return tag in _BOXES and term.repeated and _is_signed(match) and not _title(match)
+
+
+def _is_mostly_links(texts: Iterable[_Match]) -> bool:
+    return sum(text.node.link_chars - _MENU_LINK_SHARE * len(text.node.text) for text in texts) > 0
+
+
+def _is_entry(match: _Match) -> bool:
+    """Whether an element is one of a box's signed records, which may each have their own name."""
+    tag = match.node.tag
+    if tag not in (*_BOXES, "li") or not _is_signed(match) or _title(match):
+        return False
+    lead, around = match.node.children[0].tag, match.parent.term
+    if lead in PARAGRAPHS or (tag, lead) == ("li", TEXT):
         return False
-    title = next((inner for inner in match.walk() if inner.node.tag == TEXT), None)
-    if title and title.parent.node.tag in HEADINGS - {"h1"}:
-        return _is_usual_template(title, body, novelty)
-    return term.repeated and _is_signed(match)
+    others = (term for term in around.terms if term.tag == tag and term is not match.term)
+    return match.term.repeated or around.n_forgotten > 1 or any(others)
 
 
 def _is_signed(match: _Match) -> bool:
@@ -147,6 +206,15 @@ def _is_signed(match: _Match) -> bool:
     return not lead.optional and lead.chars < _FIELD_CHARS * lead.count
 
 
+def _is_template_line(text: _Match, body: _Match, novelty: float) -> bool:
+    is_constant_line = (
+        text.term.n_pages >= _PAGES_FOR_CONSTANT_LINE
+        and text.term.novelty > 0.5
+        and text_hash(text.node.text) in text.term.constants
+    )
+    return is_constant_line or _is_usual_template(text, body, novelty)
+
+
 def _is_usual_template(text: _Match, body: _Match, novelty: float) -> bool:
     """A slot that few pages have may lack variety only because those pages are copies."""
     return 4 * text.term.n_pages >= body.term.n_pages > 2 and _is_template(text.term, novelty)

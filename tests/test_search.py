@@ -2,13 +2,15 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame
 from wattpath import workspace
-from wattpath.operators import search
+from wattpath.operators import parcels, search
 from wattpath.operators.blocks import MAX_BLOCK_EDGES_SETTING, blocks_of_layout, split_into_blocks
 from wattpath.operators.components import strong_components
 from wattpath.operators.places import with_places
@@ -184,6 +186,38 @@ def test_a_thousand_sources_take_turns_on_one_copy_of_the_edges(spark, monkeypat
     assert cached_rows == [2, 2, 2]
 
 
+def test_a_step_stores_a_few_rows_per_block_however_many_targets_there_are(spark, monkeypatch):
+    stored = []
+
+    def checkpoint_and_note(rows):
+        stored.append(workspace.checkpoint(rows))
+        return stored[-1]
+
+    network = network_of(spark, {"g": [(n, n // 2, n, 1.0, n // 1024) for n in range(2, 2048)]})
+    pairs = frame(spark, PAIRS, [("g", 1, n) for n in range(1, 2048)])
+    prepared = search.Search.between(network, pairs)
+    monkeypatch.setattr(search, "checkpoint", checkpoint_and_note)
+    found = prepared.routes(network.edges).select("target_id", "path")
+    paths = [(n, [n >> up for up in reversed(range(n.bit_length()))]) for n in range(1, 2048)]
+    assert_same_rows(found, paths)
+    assert max(rows.count() for rows in stored) <= 3 * network.n_blocks
+
+
+def test_equal_offers_from_two_blocks_give_one_label(spark):
+    network = network_of(spark, {"g": [(1, 0, 1, 1.0, 0), (1, 0, 1, 1.0, 1), (2, 1, 2, 1.0, 2)]})
+    found = search.shortest_costs(network, frame(spark, PAIRS, [("g", 0, 0)]))
+    assert_same_rows(found.select("id", "cost"), [(0, 0.0), (1, 1.0), (2, 2.0)])
+
+
+def test_rows_that_fill_several_parcels_all_reach_their_units(monkeypatch):
+    monkeypatch.setattr(parcels, "PARCEL_BYTES", 80)
+    ids = np.arange(75)
+    packed = parcels.pack("ids", pa.table({"id": ids}), ids % 3)
+    assert packed["unit"].to_pylist() == [0, 0, 0, 1, 1, 1, 2, 2, 2]
+    arrived = pa.concat_tables(parcels.unpack(packed, "ids"))["id"].to_pylist()
+    assert arrived == sorted(range(75), key=lambda id_: id_ % 3)
+
+
 def test_blocks_follow_the_roads_when_there_are_no_coordinates_and_ids_are_hashed(spark, configure):
     configure({MAX_BLOCK_EDGES_SETTING: 2000})
     grid = spark.range(3600).selectExpr("id", "explode(array(id + 1, id + 60)) AS next")

@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from wattpath.operators.blocks import BlockNetwork
 from wattpath.operators.search import nearest_sources
-from wattpath.workspace import checkpoint, measured, stage
+from wattpath.workspace import cached, checkpoint, measured, stage
 
 # Each edge is charged a little more than rounding can take off, so a sum of zero never counts.
 _NEXT_SCORE = "score + weight + 1e-11 + 1e-15 * (abs(score) + abs(weight))"
 _OFFER = f"struct({_NEXT_SCORE} AS score, true AS news, legs) AS label"
 _LEG = "struct(segment_id, from_id, weight)"
 _KEY = ["scenario", "id"]
+# With the block in the key, a junction with very many edges is spread over many tasks.
+_ORIGIN = ["from_id", "block", "scenario"]
+# Only news is followed further, so an older label needs no more than its score.
+_OLDER = "struct(score, false AS news, slice(legs, 1, 0) AS legs) AS label"
 
 
 def negative_cycles(network: BlockNetwork, sources: DataFrame) -> DataFrame:
@@ -30,8 +34,13 @@ def negative_cycles(network: BlockNetwork, sources: DataFrame) -> DataFrame:
     free = network.with_edges(network.edges.withColumn("weight", F.lit(0.0)))
     reached = nearest_sources(free, sources).selectExpr("scenario", "id AS from_id")
     edges = network.edges.join(reached, ["scenario", "from_id"], "left_semi")
-    edges = stage(edges.select("scenario", "segment_id", "from_id", "to_id", "weight"))
+    by_origin = edges.select(*_ORIGIN, "segment_id", "to_id", "weight").repartition(*_ORIGIN)
+    with cached(by_origin.sortWithinPartitions(_ORIGIN)) as placed:
+        return _follow_descents(placed, network.junctions)
 
+
+def _follow_descents(edges: DataFrame, junctions: DataFrame) -> DataFrame:
+    """The cycles among edges that stay in place; in each step, the labels come to them."""
     arriving = edges.where("weight < 0").selectExpr("*", "0d AS score", f"array({_LEG}) AS legs")
     older, found = [], []
     while True:
@@ -50,9 +59,9 @@ def negative_cycles(network: BlockNetwork, sources: DataFrame) -> DataFrame:
             labels = labels.join(found[-1], "scenario", "left_anti")
         if not progress["n_news"]:
             return reduce(DataFrame.union, found)
-        older = [labels.selectExpr(*_KEY, "struct(score, false AS news, legs) AS label")]
-        frontier = labels.where("news").withColumnRenamed("id", "from_id")
-        arriving = frontier.join(edges, ["scenario", "from_id"])
+        older = [labels.selectExpr(*_KEY, _OLDER)]
+        frontier = labels.where("news").join(junctions, "id").withColumnRenamed("id", "from_id")
+        arriving = edges.join(frontier.withColumn("block", F.explode("blocks")), _ORIGIN)
         arriving = arriving.withColumn("legs", F.expr(f"array_append(legs, {_LEG})"))
 
 

@@ -8,23 +8,38 @@ invertible, so two junctions never share a label.
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattpath.operators.blocks import BlockNetwork
 from wattpath.operators.graph import edge_ends
 from wattpath.operators.search import nearest_sources
 from wattpath.skew import lookup
+from wattpath.sources.tables import END_IDS
 from wattpath.workspace import measured, stage
 
 _EDGE = ["block", "segment_id", "from_id", "to_id"]
+_PIECE = ["scenario", "piece"]
 _SWAP_ENDS = {"from_id": "to_id", "to_id": "from_id"}
 
 
 def connected_components(network: BlockNetwork) -> DataFrame:
-    """``scenario``, ``id`` and a ``label`` shared by junctions connected in either direction."""
-    edges = network.edges.select("scenario", *_EDGE)
-    return _least_labels(network, edges.unionByName(_reversed(edges)))
+    """``scenario``, ``id`` and a ``label`` shared by junctions connected in either direction.
+
+    Each block first shrinks to its connected pieces. Only the links between pieces and their gates
+    are searched, so no task has to index a whole block in both directions.
+    """
+    pieces = stage(_pieces(network.edges))
+    at_gates = pieces.join(network.junctions.where("size(blocks) > 1"), "id", "left_semi")
+    link = ["xxhash64(id, block) AS segment_id", "id AS from_id", "piece AS to_id"]
+    links = stage(at_gates.selectExpr("scenario", "block", *link))
+    labels = _least_labels(network, links.unionByName(_reversed(links)))
+    labelled = lookup(pieces, labels.toDF("scenario", "piece", "label"), _PIECE, "left")
+    label = F.coalesce("label", F.xxhash64("piece"))
+    return labelled.groupBy("scenario", "id").agg(F.min(label).alias("label"))
 
 
 def strong_components(network: BlockNetwork) -> DataFrame:
@@ -58,6 +73,27 @@ def strong_components(network: BlockNetwork) -> DataFrame:
     return lookup(members, components, "label").drop("label")
 
 
+def _pieces(edges: DataFrame) -> DataFrame:
+    """Per ``scenario``, ``block`` and ``id``: the least id connected to it there, as ``piece``."""
+
+    def merge(key: tuple, block: pa.Table) -> pa.Table:
+        ends = np.stack([block[end].to_numpy() for end in END_IDS])
+        ids, (tail, head) = np.unique(ends, return_inverse=True)
+        root = np.arange(len(ids))
+        while (apart := tail != head).any():
+            tail, head = tail[apart], head[apart]
+            np.minimum.at(root, np.maximum(tail, head), np.minimum(tail, head))
+            while (root[root] != root).any():
+                root = root[root]
+            tail, head = root[tail], root[head]
+        columns = [*(pa.repeat(value, len(ids)) for value in key), ids, ids[root]]
+        return pa.table(columns, names=["scenario", "block", "id", "piece"]).cast(schema)
+
+    schema = pa.schema({"scenario": "string", "block": "int32", "id": "int64", "piece": "int64"})
+    blocks = edges.select("block", "scenario", *END_IDS).groupBy("scenario", "block")
+    return blocks.applyInArrow(merge, from_arrow_schema(schema))
+
+
 def _colours(network: BlockNetwork, edges: DataFrame) -> DataFrame:
     """Each junction's ``colour``: the least labels ``upstream`` and ``downstream`` of it."""
     ways = {"upstream": edges, "downstream": _reversed(edges)}

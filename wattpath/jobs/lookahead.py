@@ -1,40 +1,60 @@
 """Long learning runs for one route, hundreds of rounds per search.
 
 A round depends on earlier ones only through the observations that their routes revealed. Each pass
-therefore forecasts the coming routes from among those found so far, derives every round's weights
-from that forecast, and searches all these rounds at once, in lanes of one network. They are
-exact up to and including the first whose real route reveals something else than the forecast one.
-Those are recorded, and the next pass starts after them. A forecast only decides how far a pass
-gets: the results are those of :func:`wattpath.jobs.replay.replay`.
+therefore forecasts the coming routes on a few likely roads, derives every round's weights from that
+forecast, and searches all these rounds at once, in lanes of one network. They are exact up to and
+including the first whose real route reveals something else than the forecast one. Those are
+recorded, and the next pass starts after them. A forecast only decides how far a pass gets and how
+much it has to search: the results are those of :func:`wattpath.jobs.replay.replay`.
+
+A round's lane holds only the edges through which a route can be as light as the forecast one.
 """
 
+import heapq
 import logging
+import math
 import time
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Mapping
+from itertools import accumulate
 from operator import methodcaller
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattpath.functions.gaussian import can_learn
 from wattpath.jobs.replay import Journal, scored_routes
 from wattpath.operators.beliefs import learn
-from wattpath.operators.blocks import BlockNetwork
+from wattpath.operators.blocks import BlockNetwork, split_into_blocks
 from wattpath.operators.lanes import Lanes
 from wattpath.operators.policies import Policy, per_scenario, weight_at
+from wattpath.operators.routing import ROUNDING_ALLOWANCE, corridor
+from wattpath.operators.search import PAIR
 from wattpath.sources.tables import END_IDS
 from wattpath.workspace import checkpoint, short_lived_stages, stage
 
 log = logging.getLogger(__name__)
 
 ROUNDS_PER_PASS = 768
-# The forecast chooses among this many of the routes found most recently.
+# The forecast keeps to the junctions of this many of the routes found most recently,
 MAX_KNOWN_ROUTES = 1024
+# and of this many edges on routes that cost at most LIKELY_STRETCH times the cheapest one.
+MAX_LIKELY_EDGES = 2048
+LIKELY_STRETCH = 1.25
+# Bounds loosen as beliefs move. They are renewed once the run is this many times as old.
+RENEWAL_AGE = 8
 
 _ROUTE = ["path", "segment_ids"]
-_LESSON = ["scenario", "round_no", "segment_id"]
+_EDGE = ["scenario", "segment_id"]
+_ROUND = ["scenario", "round_no"]
+_LESSON = [*_ROUND, "segment_id"]
+_FORECAST = pa.schema(
+    {"scenario": pa.string(), "round_no": pa.int32(), **dict.fromkeys(_ROUTE, pa.list_(pa.int64()))}
+)
 
 
 def replay_ahead(
@@ -48,24 +68,34 @@ def replay_ahead(
     """Run the rounds up to ``n_rounds`` that the journal lacks, and return all of its rounds.
 
     Args:
-        network: edges with a ``scenario`` per policy, a prior belief and a ``true_cost``.
+        network: the same edges in a ``scenario`` per policy, with a prior and a ``true_cost``.
         demand: one row of ``source_id``, ``target_id`` and ``best_cost``.
         totals: the log's ``n`` and ``total`` per ``segment_id`` and ``round_no``.
     """
-    width = max(1, min(ROUNDS_PER_PASS, network.max_copies() // len(policies)))
-    lanes = Lanes(network, demand, width * len(policies))
+    spark, ahead = demand.sparkSession, range(journal.n_finished() + 1, n_rounds + 1)
+    if not ahead:
+        return journal.rounds()
+    dealt = network.edges.repartition(max(network.n_blocks, spark.sparkContext.defaultParallelism))
+    greatest_z = per_scenario(policies, methodcaller("greatest_z", ahead))
+    network = network.with_edges(stage(dealt.withColumn("greatest_z", greatest_z)))
     demand = stage(network.in_each_scenario(demand).withColumn("n_trips", F.lit(1)))
-    known = journal.rounds().select(*_ROUTE, "round_no").limit(0)
-    while rounds := range(journal.n_finished() + 1, n_rounds + 1)[:width]:
-        beliefs = journal.beliefs(network.edges, rounds[0] - 1)
+    known, renewed_in = journal.rounds().select(*_ROUTE, "round_no").limit(0), 0
+    while rounds := range(journal.n_finished() + 1, n_rounds + 1)[:ROUNDS_PER_PASS]:
+        if rounds[0] > RENEWAL_AGE * renewed_in:
+            priors, renewed_in = _with_bounds(network, demand, journal), rounds[0]
         due = totals.where(F.col("round_no").between(rounds[0], rounds[-1]))
-        with short_lived_stages(demand.sparkSession):
-            forecast = _forecast(beliefs, network.in_each_scenario(known), policies, due, rounds)
+        with short_lived_stages(spark):
+            beliefs = stage(journal.beliefs(priors, rounds[0] - 1))
+            forecast = stage(_forecast(_likely(beliefs, known), demand, policies, due, rounds))
             expected = stage(_lessons(beliefs, forecast, due))
-            routes = stage(_search(lanes, beliefs, demand, policies, expected, rounds))
+            courses = _with_courses(beliefs, expected)
+            limits = stage(_limits(courses, demand, policies, forecast, rounds))
+            if len(rounds) * len(policies) > network.max_copies():
+                rounds = _fitting(beliefs, limits, rounds, network.max_copies() * network.n_edges)
+            routes = stage(_search(courses, demand, policies, limits, rounds))
             lessons = stage(_lessons(beliefs, routes, due))
             surprises = lessons.union(expected).groupBy(_LESSON).count().where("count = 1")
-            last = surprises.agg(F.min("round_no")).first()[0] or rounds[-1]
+            last = min(surprises.agg(F.min("round_no")).first()[0] or n_rounds, rounds[-1])
             exact = F.col("round_no") <= last
             changed = _after_each_lesson(lessons.where(exact))
             journal.record(range(rounds[0], last + 1), routes.where(exact), changed)
@@ -74,10 +104,23 @@ def replay_ahead(
     return journal.rounds()
 
 
+def _with_bounds(network: BlockNetwork, demand: DataFrame, journal: Journal) -> DataFrame:
+    """The priors of the edges that lie between source and target, with bounds for coming rounds.
+
+    ``low`` is an edge's least weight unless it learns more. Under these weights, ``via_cost`` is
+    that of the best route through the edge and ``least_cost`` that of the best of all.
+    """
+    beliefs = journal.beliefs(network.edges, journal.n_finished())
+    lowest = stage(beliefs.withColumn("weight", weight_at(F.col("greatest_z"))))
+    via = corridor(network.with_edges(lowest), demand.select(PAIR), math.inf)
+    bounds = via.join(lowest.selectExpr(*_EDGE, "weight AS low"), _EDGE)
+    return stage(network.edges.join(bounds.withColumnRenamed("best_cost", "least_cost"), _EDGE))
+
+
 def _lessons(beliefs: DataFrame, routes: DataFrame, totals: DataFrame) -> DataFrame:
     """Each edge that has both ends on a round's ``path``, with that round's ``n`` and ``total``."""
     observed = totals.join(beliefs.where(can_learn()), "segment_id")
-    driven = observed.join(routes.select(*_LESSON[:2], "path"), _LESSON[:2])
+    driven = observed.join(routes.select(*_ROUND, "path"), _ROUND)
     revealed = driven.where("array_contains(path, from_id) AND array_contains(path, to_id)")
     return revealed.drop("path")
 
@@ -89,32 +132,92 @@ def _after_each_lesson(lessons: DataFrame) -> DataFrame:
     return learn(running, F.col("n"), F.col("total"))
 
 
+def _with_courses(beliefs: DataFrame, lessons: DataFrame) -> DataFrame:
+    """Add the ``course`` of each belief that learns: its state after each lesson, newest first."""
+    states = F.sort_array(F.collect_list(F.struct("round_no", "mean", "variance")), asc=False)
+    courses = _after_each_lesson(lessons).groupBy(_EDGE).agg(states.alias("course"))
+    return beliefs.join(stage(courses), _EDGE, "left")
+
+
+def _weighed(courses: DataFrame, policies: Mapping[str, Policy]) -> DataFrame:
+    """Add each row's ``weight`` in its ``round_no``."""
+    round_no = F.col("round_no")
+    latest = F.get(F.filter("course", lambda state: state["round_no"] < round_no), 0)
+    current = {name: F.coalesce(latest[name], name) for name in ("mean", "variance")}
+    weight = weight_at(per_scenario(policies, methodcaller("z", round_no)))
+    return courses.withColumns(current).withColumn("weight", weight)
+
+
+def _each(rounds: range) -> Column:
+    return F.explode(F.sequence(F.lit(rounds[0]), F.lit(rounds[-1]))).alias("round_no")
+
+
+def _limits(
+    courses: DataFrame,
+    demand: DataFrame,
+    policies: Mapping[str, Policy],
+    forecast: DataFrame,
+    rounds: range,
+) -> DataFrame:
+    """Per scenario and round, a ``max_cost`` that no ``via_cost`` on its lightest route exceeds.
+
+    That route weighs no more than the forecast one, and falls short of its edges' ``low`` weights
+    by no more than all edges together do. A round without a forecast has no limit.
+    """
+
+    def may_sink(belief: Column) -> Column:
+        return belief["mean"] - F.col("greatest_z") * F.sqrt(belief["variance"]) < F.col("low")
+
+    learned_less = (weight_at(F.col("greatest_z")) < F.col("low")) | F.exists("course", may_sink)
+    sinking = _weighed(courses.where(learned_less).select("*", _each(rounds)), policies)
+    legs = forecast.select(*_ROUND, F.explode("segment_ids").alias("segment_id"))
+    shares = (
+        _weighed(legs.join(courses, _EDGE), policies)
+        .select(*_ROUND, "weight")
+        .union(sinking.selectExpr(*_ROUND, "greatest(low - weight, 0d)"))
+    )
+    unknown = demand.select("scenario", _each(rounds)).join(forecast, _ROUND, "left_anti")
+    shares = shares.union(unknown.withColumn("weight", F.lit(math.inf)))
+    return shares.groupBy(_ROUND).agg((F.sum("weight") * ROUNDING_ALLOWANCE).alias("max_cost"))
+
+
+def _within(edges: DataFrame, limits: DataFrame) -> DataFrame:
+    """Each edge once per limit that admits it. A pass has few limits, whatever the network."""
+    compared = edges.join(F.broadcast(limits), "scenario")
+    return compared.where("via_cost <= max_cost").drop("max_cost")
+
+
+def _within_any(edges: DataFrame, limits: DataFrame) -> DataFrame:
+    return _within(edges, limits.groupBy("scenario").agg(F.max("max_cost").alias("max_cost")))
+
+
+def _fitting(edges: DataFrame, limits: DataFrame, rounds: range, room: int) -> range:
+    """The first rounds whose lanes hold no more than ``room`` edges together; at least one."""
+    sizes = dict(_within(_within_any(edges, limits), limits).groupBy("round_no").count().collect())
+    so_far = list(accumulate(sizes.get(round_no, 0) for round_no in rounds))
+    log.debug("the next %d rounds can use %d copies of edges", len(rounds), so_far[-1])
+    return rounds[: max(1, bisect_right(so_far, room))]
+
+
 def _search(
-    lanes: Lanes,
-    beliefs: DataFrame,
+    courses: DataFrame,
     demand: DataFrame,
     policies: Mapping[str, Policy],
-    lessons: DataFrame,
+    limits: DataFrame,
     rounds: range,
 ) -> DataFrame:
-    """The route of each scenario and round, if the rounds before it taught ``lessons``."""
-    key, round_no = ["scenario", "segment_id"], F.col("round_no")
-    each_round = F.explode(F.sequence(F.lit(rounds[0]), F.lit(rounds[-1])))
+    """The route of each scenario and round, if the beliefs take their ``course``."""
+    round_no = F.col("round_no")
+    limits = limits.where(round_no <= rounds[-1])
+    part = split_into_blocks(_within_any(courses, limits))
+    lanes = Lanes(part, demand, len(rounds) * len(policies))
     own_scenario = F.concat_ws(" ", round_no, "scenario")
     policy_no = F.array_position(F.lit(list(policies)), F.col("scenario")) - 1
     copy_no = (round_no - rounds[0]) * len(policies) + policy_no
-    newest_first = F.sort_array(F.collect_list(F.struct(round_no, "mean", "variance")), asc=False)
-    courses = _after_each_lesson(lessons).groupBy(key).agg(newest_first.alias("course"))
-    latest = F.get(F.filter("course", lambda state: state["round_no"] < round_no), 0)
-    weighted = (
-        lanes.numbered(beliefs.join(courses, key, "left"))
-        .repartition(demand.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("round_no", each_round)
-        .withColumns({name: F.coalesce(latest[name], name) for name in ("mean", "variance")})
-        .withColumn("weight", weight_at(per_scenario(policies, methodcaller("z", round_no))))
-        .withColumn("copy_no", copy_no)
-    )
-    pairs = demand.withColumn("round_no", each_round).withColumn("copy_no", copy_no)
+    n_tasks = demand.sparkSession.sparkContext.defaultParallelism
+    copies = _within(lanes.numbered(part.edges).repartition(n_tasks), limits)
+    weighted = _weighed(copies, policies).withColumn("copy_no", copy_no)
+    pairs = demand.select("*", _each(rounds)).withColumn("copy_no", copy_no)
     pairs = pairs.withColumns({"policy": F.col("scenario"), "scenario": own_scenario})
     started = time.perf_counter()
     routes = lanes.routes(weighted, pairs, carry=["true_cost"])
@@ -127,47 +230,73 @@ def _most_recent(routes: DataFrame) -> DataFrame:
     return distinct.orderBy(F.desc("round_no"), "segment_ids").limit(MAX_KNOWN_ROUTES)
 
 
+def _likely(beliefs: DataFrame, known: DataFrame) -> DataFrame:
+    """The edges between junctions that lie on a known route or on a nearly cheapest one."""
+    stretch = F.nvl(F.try_divide("via_cost", "least_cost"), F.col("via_cost") + 1)
+    near = beliefs.where(stretch <= LIKELY_STRETCH).orderBy(stretch, *_EDGE).limit(MAX_LIKELY_EDGES)
+    paths = known.select("path").union(near.select(F.array(*END_IDS)))
+    junctions = stage(paths.select(F.explode("path")).distinct())
+    for end in END_IDS:
+        beliefs = beliefs.join(junctions.toDF(end), end, "left_semi")
+    return beliefs
+
+
 def _forecast(
     beliefs: DataFrame,
-    known: DataFrame,
+    demand: DataFrame,
     policies: Mapping[str, Policy],
     totals: DataFrame,
     rounds: range,
 ) -> DataFrame:
-    """The ``path`` of each scenario and round, if it could choose only among the known routes."""
+    """The route of each scenario and round if there were only these few edges; no row if none."""
 
-    def choose(edges: pa.Table, routes: pa.Table) -> pa.Table:
-        if not edges.num_rows:
-            return routes.slice(0, 0).drop_columns("segment_ids")
-        ids, tail, head, mean, variance, noise = (
-            edges[name].to_numpy().copy()
+    def lightest(leaving: dict, weights: list, source: int, target: int) -> list[int] | None:
+        reached, queue = set(), [(0.0, 0, (), source)]
+        while queue:
+            cost, hops, backwards, junction = heapq.heappop(queue)
+            if junction == target:
+                return list(reversed(backwards))
+            if junction not in reached:
+                reached.add(junction)
+                for edge, end in leaving[junction]:
+                    heapq.heappush(queue, (cost + weights[edge], hops + 1, (edge, *backwards), end))
+        return None
+
+    def choose(edges: pa.Table, pair: pa.Table) -> pa.Table:
+        scenario, source, target = (pair[name][0].as_py() for name in PAIR)
+        edges = edges.sort_by("segment_id")
+        ids, tail, head, prior_mean, prior_variance, noise = (
+            edges[name].to_numpy()
             for name in ("segment_id", *END_IDS, "mean", "variance", "noise_variance")
         )
-        drives = np.array([np.isin(ids, own) for own in routes["segment_ids"].to_pylist()], float)
-        reveals = [np.isin(tail, path) & np.isin(head, path) for path in routes["path"].to_pylist()]
-        seen = np.zeros((len(rounds), 2, len(ids)))
+        seen, leaving = np.zeros((len(rounds), 2, len(ids))), defaultdict(list)
         for edge, observed in enumerate(edges["observed"].to_pylist()):
+            leaving[int(tail[edge])].append((edge, int(head[edge])))
             for row in observed or []:
                 seen[row["round_no"] - rounds[0], :, edge] = row["n"], row["total"]
+        shifts = np.reshape(edges["z"].combine_chunks().flatten(), (len(ids), len(rounds))).T
+        mean, variance, learned = prior_mean.copy(), prior_variance.copy(), np.zeros_like(seen[0])
         chosen = []
-        for z, (n, total) in zip(np.transpose(edges["z"].to_pylist()), seen):
-            chosen.append(np.argmin(drives @ np.maximum(mean - z * np.sqrt(variance), 0)))
-            at = reveals[chosen[-1]] & (n > 0)
-            scale = noise[at] + n[at] * variance[at]
-            mean[at] = (mean[at] * noise[at] + total[at] * variance[at]) / scale
-            variance[at] *= noise[at] / scale
-        paths = routes.take(chosen).select(["scenario", "path"])
-        return paths.append_column("round_no", pa.array(rounds, pa.int32()))
+        for round_no, z, news in zip(rounds, shifts, seen):
+            weights = np.fmax(mean - z * np.sqrt(variance), 0).tolist()
+            if (route := lightest(leaving, weights, source, target)) is None:
+                break
+            path = [source, *head[route].tolist()]
+            chosen.append((scenario, round_no, path, ids[route].tolist()))
+            at = np.isin(tail, path) & np.isin(head, path) & (news[0] > 0)
+            learned[:, at] += news[:, at]
+            n, total = learned[:, at]
+            scale = noise[at] + n * prior_variance[at]
+            mean[at] = (prior_mean[at] * noise[at] + total * prior_variance[at]) / scale
+            variance[at] = prior_variance[at] * noise[at] / scale
+        return pa.Table.from_pylist([dict(zip(_FORECAST.names, row)) for row in chosen], _FORECAST)
 
-    for end in END_IDS:
-        beliefs = beliefs.join(known.select(F.explode("path").alias(end)), end, "left_semi")
     by_round = F.collect_list(F.struct("round_no", "n", "total")).alias("observed")
     observed = totals.join(beliefs, "segment_id", "left_semi").groupBy("segment_id").agg(by_round)
-    edges = beliefs.join(observed, "segment_id", "left").withColumns(
-        {
-            "observed": F.when(can_learn(), F.col("observed")),
-            "z": per_scenario(policies, methodcaller("all_z", rounds)),
-        }
+    edges = (
+        beliefs.withColumn("z", per_scenario(policies, methodcaller("all_z", rounds)))
+        .join(observed, "segment_id", "left")
+        .withColumn("observed", F.when(can_learn(), F.col("observed")))
     )
-    groups = edges.groupBy("scenario").cogroup(known.groupBy("scenario"))
-    return groups.applyInArrow(choose, "scenario string, round_no int, path array<long>")
+    groups = edges.groupBy("scenario").cogroup(demand.groupBy("scenario"))
+    return groups.applyInArrow(choose, from_arrow_schema(_FORECAST))

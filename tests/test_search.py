@@ -1,6 +1,7 @@
 """The distributed search returns exactly the best routes, however the network is cut."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -241,3 +242,13 @@ def test_strong_components_of_a_sparse_random_graph(spark):
     edges = [(n, *pair) for n, pair in enumerate(sorted(pairs))]
     network = split_into_blocks(frame(spark, "segment_id long, from_id long, to_id long", edges))
     assert_same_rows(strong_components(network), brute_force.strong_components(pairs))
+
+
+def test_the_steps_across_a_scattered_layout_share_checkpoints(spark, monkeypatch, caplog):
+    network = network_of(spark, {"g": [(n, n, n + 1, 1.0, n % 3) for n in range(14)]})
+    prepared = search.Search.between(network, frame(spark, PAIRS, [("g", 0, 14)]))
+    monkeypatch.setattr(search, "checkpoint", storing := Mock(wraps=workspace.checkpoint))
+    with caplog.at_level("DEBUG", search.__name__):
+        assert prepared.routes(network.edges).first().path == list(range(15))
+    assert "took 14 steps" in caplog.text
+    assert storing.call_count == 3

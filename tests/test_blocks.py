@@ -1,6 +1,7 @@
 """Cutting a network does not repeat the work behind its edges."""
 
-from wattpath.operators.blocks import split_into_blocks
+from tests.support import assert_same_rows
+from wattpath.operators.blocks import MAX_BLOCK_EDGES_SETTING, blocks_of_layout, split_into_blocks
 
 
 def test_the_edges_are_computed_once(spark):
@@ -14,3 +15,12 @@ def test_the_edges_are_computed_once(spark):
     chain = spark.range(100).selectExpr("id AS segment_id", "id AS from_id", "id + 1 AS to_id")
     network = split_into_blocks(chain.mapInArrow(counting, chain.schema))
     assert computed.value == network.n_edges == network.edges.count() == 100
+
+
+def test_parts_that_each_fit_in_a_block_are_not_cut_again(spark, configure):
+    configure({MAX_BLOCK_EDGES_SETTING: 200})
+    chain = spark.range(300).selectExpr(
+        "id AS segment_id", "id AS from_id", "id + 1 AS to_id", "int(id % 3) AS part_id"
+    )
+    sizes = blocks_of_layout(chain).edges.groupBy("part_id", "block").count()
+    assert_same_rows(sizes, [(part, part, 100) for part in range(3)])

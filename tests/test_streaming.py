@@ -135,3 +135,17 @@ def test_online_learning_turns_away_from_a_road_that_proved_dear(landing, belief
     requests.deliver((1, 5, 6, None), (2, 5, 6, None))
     job.catch_up()
     assert_same_rows(job.result().select("request_id", "expected_cost"), [(1, 100.0), (2, 101.0)])
+
+
+def test_rounds_that_observe_most_roads_leave_no_changes_to_merge(
+    spark, landing, beliefs, tmp_path
+):
+    requests, log = landing("route_requests"), landing("observations")
+    job = learn_online(requests.stream, log.stream, beliefs, Policy("greedy"), str(tmp_path))
+    log.deliver(observation(1, 200.0))
+    job.catch_up()
+    log.deliver(observation(2, 50.0))
+    crash_after_writing(job)
+    job.catch_up()
+    stored = spark.read.parquet(f"{tmp_path}/evidence")
+    assert_same_rows(stored.select("segment_id", "n", "total"), [(1, 2, 250.0)])

@@ -15,6 +15,10 @@ from wattpath.operators.search import shortest_routes
 from wattpath.sources.versioned import VersionedTable
 from wattpath.streaming.job import StreamJob, accumulate, batch_tag
 
+# Each round reads all evidence, so a batch that observes more than this share of the edges
+# rewrites that table and leaves no changes to merge.
+MAX_UPSERTED_SHARE = 1 / 8
+
 _REQUEST = ["request_id", *ENDS]
 
 
@@ -71,6 +75,7 @@ def learn_online(
             observed.selectExpr("segment_id", "1L AS n", "observed_cost AS total"),
             [F.sum(name).alias(name) for name in ("n", "total")],
             batch_id,
+            max_upserts=MAX_UPSERTED_SHARE * network.n_edges,
         )
 
     measured = usable_observations(observations.dropna(subset="segment_id"), "segment_id")

@@ -15,8 +15,10 @@ from wattpath.operators import parcels, search
 from wattpath.operators.blocks import MAX_BLOCK_EDGES_SETTING, blocks_of_layout, split_into_blocks
 from wattpath.operators.components import strong_components
 from wattpath.operators.places import with_places
+from wattpath.operators.relaxation import LEGS
 from wattpath.operators.routing import one_pair
 from wattpath.operators.search import NegativeCycleError
+from wattpath.operators.units import Units
 
 EDGES = "scenario string, segment_id long, from_id long, to_id long, weight double, part_id int"
 PAIRS = "scenario string, source_id long, target_id long"
@@ -252,3 +254,19 @@ def test_the_steps_across_a_scattered_layout_share_checkpoints(spark, monkeypatc
         assert prepared.routes(network.edges).first().path == list(range(15))
     assert "took 14 steps" in caplog.text
     assert storing.call_count == 3
+
+
+def test_only_the_legs_of_the_route_leave_their_parcels(spark, monkeypatch):
+    unpack, opened = Units.unpacked, {}
+
+    def note_and_unpack(units, packed, kind, **options):
+        opened[kind] = unpack(units, packed, kind, **options)
+        return opened[kind]
+
+    monkeypatch.setattr(Units, "unpacked", note_and_unpack)
+    to_gates = [(n, 0, n, float(n), 0) for n in range(1, 200)]
+    from_gates = [(200 + n, n, 200, 1.0, 1) for n in range(1, 200)]
+    network = network_of(spark, {"g": to_gates + from_gates})
+    route = search.shortest_routes(network, frame(spark, PAIRS, [("g", 0, 200)])).first()
+    assert route.path == [0, 1, 200]
+    assert_same_rows(opened[LEGS].select("id"), [(1,), (200,)])

@@ -5,9 +5,9 @@ from unittest.mock import Mock, create_autospec
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan
+from tests.support import frame, physical_plan
 from wattpath import workspace
-from wattpath.jobs import replay
+from wattpath.jobs import replay, runs
 from wattpath.jobs.runs import LearningRun, RunSettings
 from wattpath.operators import search
 from wattpath.operators.blocks import split_into_blocks
@@ -17,7 +17,7 @@ from wattpath.operators.routing import one_pair
 from wattpath.operators.units import Units
 from wattpath.plans import beliefs, layouts, learning, network
 from wattpath.plans.catalog import all_plans
-from wattpath.sources.tables import read_tables
+from wattpath.sources.tables import COORDINATES, SCHEMAS, read_tables
 
 DATASETS = ["quirks"]
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -79,3 +79,16 @@ def test_filters_and_projections_reach_the_scan(spark, configure, open_dataset):
     assert "GreaterThan(from_x," in physical_plan(network.filter_bbox(spark, folder))
     narrow = "ReadSchema: struct<obs_id:bigint,segment_id:bigint,observed_cost:double>"
     assert narrow in physical_plan(beliefs.update_beliefs(spark, folder))
+
+
+def test_a_layout_run_cuts_its_parts_without_the_map_columns(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs, "blocks_of_layout", cutting := Mock(wraps=runs.blocks_of_layout))
+    road = (1, 5, 6, 55.5, 13.0, 55.6, 13.1, 100.0, 50.0, 10.0, 7.0)
+    roads = frame(spark, SCHEMAS["road_segments"], [road])
+    log = frame(spark, SCHEMAS["observations"], [(1, 1, None, 1, 9.0, None, None)])
+    settings = RunSettings(source_id=5, target_id=6, policy=Policy("ucb"), layout=Layout("gmm", 1))
+    run = LearningRun.from_segments(roads, settings, str(tmp_path))
+    assert run.advance(log, 1).first().path == [5, 6]
+    of_the_map = {*COORDINATES, "length", "mean_consumption"}
+    assert of_the_map <= set(run.priors().columns)
+    assert of_the_map.isdisjoint(cutting.call_args.args[0].columns)
